@@ -69,14 +69,13 @@ _READERS = {
     # Adding zero turns -0.0 into 0.0.
     Kind.DECIMAL: f"CAST(IF({_IS_DIGITS}, cell, {_capture(_DECIMAL)}) AS DOUBLE) + 0D",
 }
+CELL_CLASSES = ("missing", "integer", "decimal", "text")
 _CLASS = f"""CASE
-    WHEN {_IS_DIGITS} THEN 'integer'
-    WHEN cell IS NULL OR cell NOT RLIKE r'{_TEXT}' THEN 'missing'
-    WHEN cell RLIKE r'{_INTEGER}' THEN 'integer'
-    WHEN cell RLIKE r'{_DECIMAL}' THEN 'decimal'
-    ELSE 'text'
+    WHEN {_IS_DIGITS} OR cell RLIKE r'{_INTEGER}' THEN {CELL_CLASSES.index("integer")}
+    WHEN cell IS NULL OR cell NOT RLIKE r'{_TEXT}' THEN {CELL_CLASSES.index("missing")}
+    WHEN cell RLIKE r'{_DECIMAL}' THEN {CELL_CLASSES.index("decimal")}
+    ELSE {CELL_CLASSES.index("text")}
 END"""
-CELL_CLASSES = ("missing", "integer", "decimal", "text")
 
 
 def _for_each_cell(columns: Iterable[str], expression: str) -> str:
@@ -100,5 +99,5 @@ def any_unreadable(columns: Iterable[str], kind: Kind) -> Column:
 
 
 def cell_classes(columns: Iterable[str]) -> Column:
-    """For each cell, the first of ``CELL_CLASSES`` that fits it."""
+    """For each cell, the index of the first of ``CELL_CLASSES`` that fits it."""
     return F.expr(_for_each_cell(columns, _CLASS))

@@ -1,68 +1,133 @@
-"""Sparse, class-balanced logistic regression, fitted by MLlib."""
+"""Sparse, class-balanced logistic regression by reweighted least squares (Friedman et al. 2010).
+
+Each pass is one Spark aggregate: the loss, its gradient and its Hessian, for all cohorts at once.
+The small penalized quadratic that they define gives the next coefficients. About eight passes
+reach the minimum, for which MLlib's quasi-Newton solver scans the data hundreds of times per fit.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from natalink.models.blocks import TrainingSet
-from natalink.models.fitted import LinearModel
+from natalink.models.blocks import ClassSizes, TrainingSet
+from natalink.models.fitted import LinearModel, sigmoid
 from natalink.names import COHORT, FEATURES, LABEL
 from natalink.operators.profile import unit_variance_scale
-from natalink.runtime.session import run_concurrently
+from natalink.runtime.matrices import as_matrix
+from natalink.runtime.session import ship_package
 
-TOLERANCE = 1e-13
+STEP_TOLERANCE = 1e-8
+_MAX_SWEEPS = 1000
 
 
 @dataclass(frozen=True)
 class SparseLogistic:
     """Minimizes the sum of absolute coefficients plus ``c`` times the weighted logistic loss.
 
-    Features are scaled to unit variance without centring, and both classes weigh the same in
-    total. With one class there is no minimum: the model predicts that class, at a NaN objective.
+    Features are scaled to unit variance, and both classes weigh the same in total. With one class
+    there is no minimum: the model then predicts that class, and its objective is NaN.
     """
 
     c: float = 0.1
     max_iterations: int = 6000
 
     def fit(self, data: TrainingSet, seed: int) -> dict[int, LinearModel]:
-        scales = {cohort: np.ones(data.n_features) for cohort in data.cohorts}
+        ship_package(data.spark)
+        searches = {c: _Search(self.c, data.sizes[c], data.n_features) for c in data.cohorts}
         values = data.examples.select(COHORT, F.posexplode(FEATURES).alias("place", "value"))
-        deviations = values.groupBy(COHORT, "place").agg(unit_variance_scale("value"))
-        for cohort, place, deviation in deviations.collect():
-            scales[cohort][place] = deviation
-        fits = (partial(self._fit_cohort, data, cohort, scales[cohort]) for cohort in data.cohorts)
-        return dict(zip(data.cohorts, run_concurrently(data.spark, fits)))
-
-    def _fit_cohort(self, data: TrainingSet, cohort: int, scale: np.ndarray) -> LinearModel:
-        negatives, positives = data.sizes[cohort]
-        if not (negatives and positives):
-            return LinearModel(scale, 0 * scale, math.inf if positives else -math.inf, math.nan)
-        rows = negatives + positives
-        weighted = data.examples.where(F.col(COHORT) == cohort).select(
-            F.col(LABEL).alias("label"),
-            F.expr(f"{rows} / IF({LABEL} = 1, {2 * positives}, {2 * negatives}) AS weight"),
-            array_to_vector(F.col(FEATURES)).alias("unscaled"),
-        )
-        scaler = ElementwiseProduct(
-            scalingVec=Vectors.dense(1 / scale), inputCol="unscaled", outputCol="features"
-        )
-        # MLlib minimizes the mean loss, which is this objective divided by c times the rows.
-        fitted = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (self.c * rows),
-            elasticNetParam=1.0,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=TOLERANCE,
-        ).fit(scaler.transform(weighted))
-        objective = fitted.summary.objectiveHistory[-1] * self.c * rows
-        return LinearModel(scale, fitted.coefficients.toArray(), fitted.intercept, objective)
+        moments = values.groupBy(COHORT, "place").agg(F.avg("value"), unit_variance_scale("value"))
+        for cohort, place, mean, deviation in moments.collect():
+            searches[cohort].mean[place], searches[cohort].scale[place] = mean, deviation
+        for _ in range(self.max_iterations):
+            running = {cohort: search for cohort, search in searches.items() if not search.is_done}
+            if not running:
+                break
+            for cohort, sums in _sum_derivatives(data, running).items():
+                running[cohort].update(sums)
+        return {cohort: search.model() for cohort, search in searches.items()}
+
+
+def _sum_derivatives(data: TrainingSet, searches: dict[int, _Search]) -> dict[int, np.ndarray]:
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            owner, labels = batch[COHORT].to_numpy(), batch[LABEL].to_numpy()
+            features = as_matrix(batch[FEATURES])
+            for cohort in np.unique(owner):
+                sums = searches[cohort].derivatives(features[owner == cohort], labels[owner == cohort])
+                totals[cohort] = totals.get(cohort, 0) + sums
+        for cohort, sums in totals.items():
+            places = np.arange(len(sums))
+            yield pa.record_batch({COHORT: np.full(len(sums), cohort), "place": places, "sum": sums})
+
+    rows = data.examples.where(F.col(COHORT).isin(list(searches))).select(COHORT, LABEL, FEATURES)
+    parts = rows.mapInArrow(per_partition, f"{COHORT} int, place long, sum double")
+    totals = parts.groupBy(COHORT, "place").agg(F.sum("sum").alias("sum")).toArrow()
+    ordered = totals.sort_by([(COHORT, "ascending"), ("place", "ascending")])["sum"].to_numpy()
+    return dict(zip(sorted(searches), ordered.reshape(len(searches), -1)))
+
+
+class _Search:
+    """One cohort's way to the minimum; entry 0 of a vector of weights is the intercept.
+
+    It works on centred features, which changes nothing but the intercept and converges better.
+    """
+
+    def __init__(self, c: float, sizes: ClassSizes, n_features: int):
+        self.c, self.sizes = c, sizes
+        self.mean, self.scale = np.zeros(n_features), np.ones(n_features)
+        self.best, self.trial = np.zeros((2, n_features + 1))
+        self.objective = math.nan
+        self.is_done = 0 in sizes
+        if self.is_done:
+            self.best[0] = math.inf if sizes.positives else -math.inf
+
+    def derivatives(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """In a task: some rows' loss, gradient and Hessian at the trial weights, as one vector."""
+        design = np.column_stack([np.ones(len(labels)), (features - self.mean) / self.scale])
+        weight = self.c * sum(self.sizes) / (2 * np.take(self.sizes, labels))
+        log_odds = design @ self.trial
+        chance = sigmoid(log_odds)
+        loss = weight @ np.logaddexp(0, np.where(labels, -log_odds, log_odds))
+        hessian = (design.T * (weight * chance * (1 - chance))) @ design
+        return np.concatenate([[loss], (weight * (chance - labels)) @ design, hessian.ravel()])
+
+    def update(self, sums: np.ndarray) -> None:
+        """Accept the trial and take a Newton step from it, or halve a step that went too far."""
+        width = len(self.trial)
+        objective = sums[0] + np.abs(self.trial[1:]).sum()
+        if objective > self.objective * (1 + 1e-12):
+            self.trial = (self.trial + self.best) / 2
+        else:
+            self.is_done = objective >= self.objective
+            self.best, self.objective = self.trial, objective
+            gradient, hessian = sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
+            self.trial = _minimize_quadratic(self.best, gradient, hessian)
+        self.is_done |= np.abs(self.trial - self.best).max() < STEP_TOLERANCE
+
+    def model(self) -> LinearModel:
+        intercept = self.best[0] - self.best[1:] @ (self.mean / self.scale)
+        return LinearModel(self.scale, self.best[1:], float(intercept), float(self.objective))
+
+
+def _minimize_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """Coordinate descent on a quadratic plus the absolute values of all weights but the first."""
+    weights, slope = start.copy(), gradient.copy()
+    for _ in range(_MAX_SWEEPS):
+        previous = weights.copy()
+        for index in np.flatnonzero(hessian.diagonal() > 0):
+            pull = hessian[index, index] * weights[index] - slope[index]
+            if index:
+                pull -= min(max(pull, -1.0), 1.0)
+            new = pull / hessian[index, index]
+            slope += (new - weights[index]) * hessian[index]
+            weights[index] = new
+        if np.abs(weights - previous).max() <= 1e-4 * np.abs(weights - start).max() + 1e-14:
+            break
+    return weights

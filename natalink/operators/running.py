@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -49,10 +50,17 @@ def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """Like :func:`running_totals_by_value`, for any order without ties."""
-    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *by, *order)
-    # Spark draws the range bounds anew for every job, so the slices are fixed by a checkpoint.
-    sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return _running_totals(sliced, by, order, amounts)
+    return _running_totals(_range_slices(df, [*by, *order]), by, order, amounts)
+
+
+def with_position(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``: 1 plus the number of rows that come earlier, so ties share a position."""
+    sliced = _range_slices(df, order)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    earlier = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    offset = F.expr(f"array({', '.join(map(str, earlier))})[{_SLICE}]")
+    within = F.rank().over(Window.partitionBy(_SLICE).orderBy(*order))
+    return sliced.withColumn("position", offset + within).drop(_SLICE)
 
 
 def shuffled_rank(df: DataFrame, by: Sequence[str], draw: Column, ties: Sequence[str]) -> DataFrame:
@@ -66,6 +74,12 @@ def shuffled_rank(df: DataFrame, by: Sequence[str], draw: Column, ties: Sequence
     )
 
 
+def _range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+    # Spark draws the range bounds anew for every job, so the slices are fixed by a checkpoint.
+    return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
 def _slice_count(spark: SparkSession) -> int:
     return min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
 
@@ -93,4 +107,4 @@ def _running_totals(
     totals = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
     totals |= {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
     stacked = sliced.unionByName(carries, allowMissingColumns=True)
-    return stacked.withColumns(totals).where("_is_carry IS NULL").drop("_is_carry")
+    return stacked.withColumns(totals).where("_is_carry IS NULL").drop("_is_carry", _SLICE)

@@ -61,13 +61,9 @@ def evaluation_table(master: DataFrame, prepared: Prepared, winner: RiskModel) -
 def held_out_metrics(prepared: Prepared, winner: RiskModel) -> DataFrame:
     """One row that measures the model on the test rows, at the threshold chosen in validation."""
     probability = score(prepared.table.sparkSession, winner.model, FEATURES)
-    scores = checkpoint(prepared.test.select(LABEL, probability.alias(SCORE)))
-    return binary_metrics(scores, [], winner.threshold, LABEL).select(
-        F.lit(winner.name).alias(MODEL),
-        "threshold",
-        F.expr(" + ".join(COUNTS)).alias("n_test"),
-        *COUNTS,
-        *METRICS,
+    named = prepared.test.select(F.lit(winner.name).alias(MODEL), LABEL, probability.alias(SCORE))
+    return binary_metrics(checkpoint(named), [MODEL], winner.threshold, LABEL).select(
+        MODEL, "threshold", F.expr(" + ".join(COUNTS)).alias("n_test"), *COUNTS, *METRICS
     )
 
 

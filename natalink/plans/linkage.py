@@ -89,10 +89,11 @@ JOIN_ORDER = (
 
 
 def check_required_files(survey: Survey) -> None:
-    """Stop before any work is done if the linkage would miss a file or column."""
+    """Stop before any work is done if the master table would miss a file or column."""
     for layout in REQUIRED_FILES:
         survey.check(layout)
     survey.require_any(CHILD_HEALTH_FILES)
+    survey.provinces()
 
 
 def family_sides(roster: DataFrame, from_head: Sequence[str] = ()) -> dict[str, Side]:

@@ -35,12 +35,16 @@ def locate(df: DataFrame, provinces: DataFrame) -> DataFrame:
     return located.withColumn(DISTANCE, distance)
 
 
+def add_provinces(linked: DataFrame, provinces: DataFrame) -> DataFrame:
+    """:func:`locate` linked births, packing the province's figures with their other values."""
+    return pack(locate(linked, provinces), LEADING_COLUMNS, linkage.OTHER_VALUES, drop=[PROVINCE])
+
+
 def build_master(
     linked: DataFrame, provinces: DataFrame, counts: Observation | None = None
 ) -> DataFrame:
     """Linked births without duplicates across years, and only those with a listed province."""
-    located = locate(dedupe_across_years(linked, counts), provinces)
-    return pack(located, LEADING_COLUMNS, linkage.OTHER_VALUES, drop=[PROVINCE])
+    return add_provinces(dedupe_across_years(linked, counts), provinces)
 
 
 def survey_master(survey: Survey, counts: Observation | None = None) -> DataFrame:

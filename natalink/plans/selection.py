@@ -113,9 +113,10 @@ def train_and_select(
         examples, resampling = rebalanced.where("NOT removed"), _count_changes(folded, rebalanced)
 
     with TrainingSet(examples, EVERY_FOLD, _feature_count(folded)) as data:
-        scores = checkpoint(out_of_fold_scores(candidates, data, folded, [LABEL], seed))
-    by_fold = metrics.binary_metrics(scores, [MODEL, FOLD], threshold_metric, LABEL)
-    means = metrics.leaderboard(by_fold, [], MODEL).drop("n_folds")
+        scores = out_of_fold_scores(candidates, data, folded, [LABEL], seed)
+    log = checkpoint(scores.withColumn("run", F.lit(seed)))
+    by_fold = metrics.binary_metrics(log, ["run", MODEL, FOLD], threshold_metric, LABEL)
+    means = metrics.leaderboard(by_fold, ["run"], MODEL).drop("run", "n_folds")
     comparison = checkpoint(means.select("*", *resampling))
     best = comparison.where("is_best").first()
     if best is None:
