@@ -79,9 +79,7 @@ class TrainingSet:
             if self._binned is None:
                 ship_package(self.spark)
                 edges = self._fit_edges()
-                blocks = self._cut_blocks(edges).persist(StorageLevel.MEMORY_AND_DISK)
-                blocks.count()
-                self._binned = edges, blocks
+                self._binned = edges, self.cached_blocks(edges)
             return self._binned
 
     def _fit_edges(self) -> dict[int, np.ndarray]:
@@ -93,7 +91,8 @@ class TrainingSet:
         edges = {cohort: np.full(shape, np.inf) for cohort in self.cohorts}
         return edges | {c: np.frombuffer(raw).reshape(shape) for c, raw in fitted.collect()}
 
-    def _cut_blocks(self, edges: dict[int, np.ndarray]) -> RDD[Block]:
+    def cached_blocks(self, edges: dict[int, np.ndarray]) -> RDD[Block]:
+        """The rows, binned by the given edges, with one block per partition."""
         rows = [sum(sizes) for sizes in self.sizes.values()]
         # Every block adds a histogram to each pass, so small inputs get only a few of them.
         balanced = round(math.sqrt(sum(rows) / 1024) / len(rows))
@@ -117,6 +116,7 @@ class TrainingSet:
             .sortWithinPartitions(ROW_ID, LABEL, FEATURES)
             .mapInArrow(bin_partition, "cohort long, number long, bins binary, labels binary")
             .rdd.map(_as_block)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
 

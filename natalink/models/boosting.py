@@ -19,6 +19,7 @@ from pyspark import RDD, StorageLevel
 
 from natalink.models.blocks import Block, ClassSizes, TrainingSet, bin_counts
 from natalink.models.fitted import TreeModel, sigmoid
+from natalink.models.histograms import LEVELS, histogram, pack_amounts
 from natalink.models.trees import NO_CUT, SplitRule, Trees
 from natalink.runtime.scratch import shared_folder
 
@@ -72,6 +73,11 @@ class _Loss(NamedTuple):
         weights = np.where(labels, self.positive_weight, 1.0) / self.quantum
         return np.rint(weights * np.stack([chance - labels, chance * (1 - chance)])) * self.quantum
 
+    def coarse_units(self) -> np.ndarray:
+        """What a histogram's 1 stands for: of the gradient, of the Hessian and of the rows."""
+        steepest = max(self.positive_weight, 1.0)
+        return np.array([[steepest / LEVELS], [steepest / 4 / LEVELS], [1.0]])
+
 
 class Boosting:
     """A fit in progress, which can be advanced for some cohorts while others have stopped."""
@@ -104,9 +110,8 @@ class Boosting:
             self._run_pass()
             self._release(keep=1)
         return {
-            cohort: TreeModel(self._edges[cohort], own.between(0, rounds), loss.prior, True)
-            for cohort, own in self._trees.items()
-            for loss in [self._losses[cohort]]
+            c: TreeModel(self._edges[c], trees.between(0, rounds), self._losses[c].prior, True)
+            for c, trees in self._trees.items()
         }
 
     @property
@@ -166,7 +171,8 @@ def _measure(steps: dict[int, _Step], scored: Iterable[tuple]) -> Iterator[Sums]
 
 def _merge(first: Sums, second: Sums) -> Sums:
     both = first.keys() & second.keys()
-    return first | second | {c: list(map(np.add, first[c], second[c])) for c in both}
+    add = partial(np.add, dtype=float)
+    return first | second | {c: list(map(add, first[c], second[c])) for c in both}
 
 
 @dataclass(frozen=True)
@@ -187,15 +193,21 @@ class _Step:
         unfinished = self._unfinished()
         log_odds = self.trees.between(0, unfinished[0][0]).add_to(log_odds, block.bins)
         derivatives = self.loss.derivatives(log_odds, block.labels)
+        random = np.random.default_rng([self.seed, 0, self.passes, block.cohort, block.number])
+        amounts = pack_amounts(derivatives / self.loss.coarse_units()[:2], random)
         sums, wave = [], []
+        by_row = np.ascontiguousarray(block.bins.T) if self.settings.row_share < 1 else None
         for tree, level in unfinished:
-            random = np.random.default_rng([self.seed, self.first + tree, block.cohort, block.number])
-            rows = np.flatnonzero(random.random(len(log_odds)) < self.settings.row_share)
-            if level < self.settings.max_depth:
-                sums.append(self._histogram(block, tree, level, rows, derivatives.take(rows, 1)))
-            else:
+            rows = self._rows(block, tree)
+            if level == self.settings.max_depth:
                 wave.append(self.trees.leaves(block.bins, tree))
                 sums.append(self._leaf_sums([own[rows] for own in wave], *derivatives.take(rows, 1)))
+                continue
+            features, leaves = self.features[tree], self._leaves_so_far(tree, level)
+            leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level))
+            leaf = leaf_at.take(self.trees.route(block.bins, tree, rows, level))
+            bins = block.bins if by_row is None else by_row.take(rows, 0).T
+            sums.append(histogram(bins[features], self.bins[features], leaf, len(leaves), amounts[rows]))
         return sums
 
     def grow(self, sums: list[np.ndarray]) -> None:
@@ -203,7 +215,7 @@ class _Step:
         wave = []
         for (tree, level), own in zip(self._unfinished(), sums, strict=True):
             if level < self.settings.max_depth:
-                self._split(tree, level, own)
+                self._split(tree, level, own * self.loss.coarse_units())
                 continue
             # Trees that finish just before this one shift its gradients by Hessian times value.
             gradient = own[0] + (own[2:] * self.trees.value[wave].reshape(-1, 1)).sum(axis=0)
@@ -219,26 +231,15 @@ class _Step:
         return [(tree, level) for tree, level in enumerate(levels) if level <= depth]
 
     def _leaves_so_far(self, tree: int, level: int) -> np.ndarray:
-        nodes = [1]
+        nodes, is_split = [1], (self.trees.cut[tree] != NO_CUT).tolist()
         for _ in range(level):
-            is_split = self.trees.cut[tree] != NO_CUT
             nodes = [2 * node + side for node in nodes for side in range(1 + is_split[node])]
         return np.array(nodes)
 
-    def _histogram(
-        self, block: Block, tree: int, level: int, rows: np.ndarray, derivatives: np.ndarray
-    ) -> np.ndarray:
-        leaves = self._leaves_so_far(tree, level)
-        leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level))
-        leaf = leaf_at.take(self.trees.route(block.bins, tree, rows, level))
-        amounts = [*derivatives, None] if self.settings.rule.min_rows else derivatives
-        histogram = [[] for _ in amounts]
-        for feature in self.features[tree]:
-            width = self.bins[feature]
-            cells = leaf * width + block.bins[feature].take(rows)
-            for parts, amount in zip(histogram, amounts):
-                parts.append(np.bincount(cells, amount, len(leaves) * width))
-        return np.array([np.concatenate(parts) for parts in histogram], float)
+    def _rows(self, block: Block, tree: int) -> np.ndarray:
+        """The block's rows that the tree learns from, the same in all of its passes."""
+        random = np.random.default_rng([self.seed, 1, self.first + tree, block.cohort, block.number])
+        return np.flatnonzero(random.random(len(block.labels), np.float32) < self.settings.row_share)
 
     def _leaf_sums(self, wave: list[np.ndarray], gradient: np.ndarray, hessian: np.ndarray):
         """Per leaf of the wave's last tree: gradient, Hessian, and Hessian by earlier trees' leaf."""
@@ -247,11 +248,11 @@ class _Step:
         own = (np.bincount(leaf, amount, width) for amount in (gradient, hessian))
         return np.concatenate([*own, *shared]).reshape(-1, width)
 
-    def _split(self, tree: int, level: int, histogram: np.ndarray) -> None:
+    def _split(self, tree: int, level: int, sums: np.ndarray) -> None:
         """Split the most promising leaves, saving some of the leaf limit for later levels."""
         leaves = self._leaves_so_far(tree, level)
         candidates = np.repeat(self.features[tree][:, None], len(leaves), axis=1)
-        splits = self.settings.rule.best_splits(histogram, candidates, self.bins)
+        splits = self.settings.rule.best_splits(sums, candidates, self.bins)
         levels_left = self.settings.max_depth - level
         allowance = math.ceil((self.settings.max_leaves - len(leaves)) / levels_left)
         best = np.argsort(-splits.gain, kind="stable")[:allowance]

@@ -35,9 +35,8 @@ class TreeModel:
         total = self.trees.add_to(self.offset, to_bins(features, self.edges))
         return sigmoid(total) if self.is_log_odds else np.clip(total, 0, 1)
 
-    def staged_probability(self, features: np.ndarray, start: int) -> Iterator[np.ndarray]:
-        """A boosted model's probability after each of its trees but the first ``start``."""
-        bins = to_bins(features, self.edges)
+    def staged_probability(self, bins: np.ndarray, start: int) -> Iterator[np.ndarray]:
+        """A boosted model's probability for binned rows after each tree but the first ``start``."""
         total = self.trees.between(0, start).add_to(self.offset, bins)
         for tree in range(start, self.trees.size):
             total = self.trees.between(tree, tree + 1).add_to(total, bins)

@@ -1,27 +1,23 @@
-"""Cross-validation with early stopping. All folds are cohorts of one table and share each job."""
+"""Cross-validation. All folds are cohorts of one table, and share each Spark job."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalink.models.blocks import TrainingSet
-from natalink.models.boosting import BoostedTrees, Boosting
-from natalink.models.fitted import Learner, Model, TreeModel, score_by_cohort
-from natalink.names import COHORT, FEATURES, LABEL
-from natalink.operators.metrics import SCORE, ranking_areas
-from natalink.runtime.matrices import as_matrix
+from natalink.models.boosting import BoostedTrees
+from natalink.models.fitted import Learner, Model, score_by_cohort
+from natalink.models.stopping import boost_with_early_stopping
+from natalink.names import COHORT, FEATURES
+from natalink.operators.metrics import SCORE
 from natalink.runtime.session import run_concurrently
 
 FOLD = "fold"
 MODEL = "modelo"
-PATIENCE = 50
 ALL_FOLDS = 0
 
 
@@ -30,52 +26,9 @@ def fitting_examples(folded: DataFrame, cohorts: Sequence[int]) -> DataFrame:
     return folded.withColumn(COHORT, F.explode(F.array_remove(F.lit(list(cohorts)), F.col(FOLD))))
 
 
-@dataclass
-class Trace:
-    """Held-out average precision after each boosting round, up to the one that ends the fit."""
-
-    limit: int
-    patience: int
-    areas: list[float | None] = field(default_factory=list)
-    best_round: int = 1
-
-    @property
-    def has_ended(self) -> bool:
-        return len(self.areas) >= min(self.limit, self.best_round + self.patience)
-
-    def record(self, area: float | None) -> None:
-        if self.has_ended:
-            return
-        self.areas.append(area)
-        best = self.areas[self.best_round - 1]
-        if area is not None and (best is None or area > best):
-            self.best_round = len(self.areas)
-
-
-def boost_with_early_stopping(
-    learner: BoostedTrees, data: TrainingSet, folded: DataFrame, seed: int, patience: int = PATIENCE
-) -> tuple[dict[int, TreeModel], dict[int, Trace]]:
-    """Per fold, the model as of its best round, and the trace that led to it.
-
-    A fold ends when ``patience`` rounds in a row have not raised the average precision of its own
-    rows. Rounds are fitted and measured in stretches; what lies past the end is discarded.
-    """
-    traces = {fold: Trace(learner.rounds, patience) for fold in data.cohorts}
-    latest, measured = {}, 0
-    with Boosting(learner, data, seed) as boosting:
-        while running := [fold for fold, trace in traces.items() if not trace.has_ended]:
-            target = min(max(measured, patience) + patience, learner.rounds)
-            models = boosting.advance(target, running)
-            areas = _areas_by_round(folded, models, measured)
-            for fold in running:
-                for round_no in range(measured + 1, target + 1):
-                    traces[fold].record(areas.get((fold, round_no)))
-            latest, measured = latest | models, target
-    best = {
-        fold: replace(model, trees=model.trees.between(0, traces[fold].best_round))
-        for fold, model in latest.items()
-    }
-    return best, traces
+def held_out_rows(folded: DataFrame, data: TrainingSet) -> TrainingSet:
+    """For each cohort of ``data``, the fold that it leaves out."""
+    return TrainingSet(folded.withColumn(COHORT, F.col(FOLD)), data.cohorts, data.n_features)
 
 
 def out_of_fold_scores(
@@ -89,7 +42,7 @@ def out_of_fold_scores(
 
     def fit(learner: Learner) -> dict[int, Model]:
         if isinstance(learner, BoostedTrees):
-            return boost_with_early_stopping(learner, data, folded, seed)[0]
+            return boost_with_early_stopping(learner, data, held_out_rows(folded, data), seed)[0]
         return learner.fit(data, seed)
 
     fitted = run_concurrently(data.spark, (partial(fit, learner) for learner in learners.values()))
@@ -99,23 +52,3 @@ def out_of_fold_scores(
     )
     scored = folded.select(FOLD, *keep, *scores).unpivot([FOLD, *keep], list(learners), MODEL, SCORE)
     return scored.select(MODEL, FOLD, *keep, SCORE)
-
-
-def _areas_by_round(
-    folded: DataFrame, models: Mapping[int, TreeModel], after: int
-) -> dict[tuple[int, int], float | None]:
-    def staged_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fold, model in models.items():
-                own = batch.filter(batch[FOLD].to_numpy() == fold)
-                stages = model.staged_probability(as_matrix(own[FEATURES]), after) if own else ()
-                for round_no, scores in enumerate(stages, after + 1):
-                    rounds = np.full(len(own), round_no, np.int32)
-                    yield pa.record_batch(
-                        {FOLD: own[FOLD], "round_no": rounds, LABEL: own[LABEL], SCORE: scores}
-                    )
-
-    held_out = folded.where(F.col(FOLD).isin(list(models))).select(FOLD, LABEL, FEATURES)
-    scores = held_out.mapInArrow(staged_scores, f"{FOLD} int, round_no int, {LABEL} int, {SCORE} double")
-    areas = ranking_areas(scores, [FOLD, "round_no"], LABEL).select(FOLD, "round_no", "auc_pr")
-    return {(fold, round_no): area for fold, round_no, area in areas.collect()}

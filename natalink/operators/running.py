@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from natalink.functions.cells import quoted
+from natalink.operators.columns import columns_except
 from natalink.runtime.scratch import checkpoint
 from natalink.runtime.session import shuffle_partitions
 
@@ -107,4 +109,5 @@ def _running_totals(
     totals = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
     totals |= {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
     stacked = sliced.unionByName(carries, allowMissingColumns=True)
-    return stacked.withColumns(totals).where("_is_carry IS NULL").drop("_is_carry", _SLICE)
+    summed = stacked.withColumns(totals).where("_is_carry IS NULL")
+    return summed.selectExpr(*map(quoted, [*columns_except(sliced, [_SLICE]), *totals]))

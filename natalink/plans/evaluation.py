@@ -18,7 +18,7 @@ from natalink.operators.packing import packed
 from natalink.plans.linkage import OTHER_VALUES
 from natalink.plans.master import LEADING_COLUMNS
 from natalink.plans.scoring import RiskModel
-from natalink.plans.training import CONTEXT, ROW_KEY, Prepared, encode_births
+from natalink.plans.training import CONTEXT, Prepared, encode_births
 from natalink.runtime.scratch import checkpoint
 
 TOP_FEATURES = 5
@@ -49,9 +49,10 @@ def evaluation_table(master: DataFrame, prepared: Prepared, winner: RiskModel) -
     readable = F.struct(*leading, packed(master, sorted(shown - set(leading)), OTHER_VALUES))
     sources = master.withColumn("readable", readable)
     encoded = encode_births(sources, prepared.preparation, prepared.features, carry=["readable"])
-    key = [BIRTH_ROW, *ROW_KEY]
-    matched = encoded.join(prepared.test, key, "left_semi")
-    rows = matched.groupBy(*key).agg(F.min("readable").alias("readable"))
+    key = [BIRTH_ROW, *CONTEXT, FEATURES]
+    test = prepared.test.select(*key, LABEL)
+    origins = encoded.join(test, key, "left_semi").groupBy(*key).agg(F.min("readable").alias("readable"))
+    rows = origins.join(test, key)
     probability = score(master.sparkSession, winner.model, FEATURES)
     scored = rows.select("readable.*", F.col(LABEL).alias("real"), probability.alias(SCORE))
     front = [*BIRTH_IDENTITY, "real", SCORE]

@@ -14,13 +14,14 @@ from natalink.models.boosting import BoostedTrees
 from natalink.models.fitted import Learner, Model, score
 from natalink.models.forest import BalancedForest
 from natalink.models.logistic import SparseLogistic
+from natalink.models.stopping import boost_with_early_stopping
 from natalink.models.trees import SplitRule
 from natalink.models.validation import (
     ALL_FOLDS,
     FOLD,
     MODEL,
-    boost_with_early_stopping,
     fitting_examples,
+    held_out_rows,
     out_of_fold_scores,
 )
 from natalink.names import BIRTH_ROW, COHORT, FEATURES, LABEL, ROW_ID
@@ -81,8 +82,8 @@ def trace_early_stopping(
     boosters = {name: one for name, one in candidates.items() if isinstance(one, BoostedTrees)}
     folded = deal_folds(prepared.train, seed=seed)
     with _outside_folds(folded, EVERY_FOLD) as data:
-        fits = (partial(boost_with_early_stopping, b, data, folded, seed) for b in boosters.values())
-        results = run_concurrently(data.spark, fits)
+        fit = partial(boost_with_early_stopping, held_out=held_out_rows(folded, data), seed=seed)
+        results = run_concurrently(data.spark, (partial(fit, b, data) for b in boosters.values()))
     rows = [
         (name, fold, round_no, area, round_no == trace.best_round)
         for name, (_, traces) in zip(boosters, results)

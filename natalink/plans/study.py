@@ -21,7 +21,7 @@ from natalink.plans.linkage import check_required_files, link_survey
 from natalink.plans.master import build_master
 from natalink.plans.scoring import RiskModel
 from natalink.plans.selection import CANDIDATES, Selection, train_and_select
-from natalink.plans.training import Prepared, prepare_training
+from natalink.plans.training import Prepared, prepare_fitted_on_train, prepare_training
 from natalink.runtime.files import Files
 from natalink.runtime.session import run_concurrently
 from natalink.sources.sinks import read_result, write_result
@@ -40,6 +40,7 @@ class StudySettings:
     test_share: float = TEST_SHARE
     threshold_metric: str = "f1"
     resample: bool = False
+    fit_on_train: bool = False
     result_format: str = "parquet"
 
 
@@ -61,6 +62,8 @@ class Study:
         self.spark, self.output = survey.spark, str(output).rstrip("/")
         self._files = Files(self.spark)
         check_threshold_metric(settings.threshold_metric)
+        if not self._has("master"):
+            check_required_files(survey)
         self._claim_output()
 
     def run(self) -> DataFrame:
@@ -78,11 +81,7 @@ class Study:
 
     @cached_property
     def linked(self) -> DataFrame:
-        def link(counts: Observation) -> DataFrame:
-            check_required_files(self.survey)
-            return link_survey(self.survey, counts)
-
-        return self._deduped_stage("linked", link)
+        return self._deduped_stage("linked", lambda counts: link_survey(self.survey, counts))
 
     @cached_property
     def master(self) -> DataFrame:
@@ -105,7 +104,8 @@ class Study:
 
     @cached_property
     def _fresh_preparation(self) -> Prepared:
-        return prepare_training(self.master, self.settings.test_share, self.settings.seed)
+        prepare = prepare_fitted_on_train if self.settings.fit_on_train else prepare_training
+        return prepare(self.master, self.settings.test_share, self.settings.seed)
 
     @cached_property
     def _selection(self) -> Selection:

@@ -21,8 +21,8 @@ from natalink.names import (
     WEIGHT,
     YEAR,
 )
-from natalink.operators.columns import matching
-from natalink.operators.dedupe import dedupe_ignoring, log_counts, observe_copies
+from natalink.operators.columns import columns_except, matching, text_columns
+from natalink.operators.dedupe import COPIES, dedupe_ignoring, log_counts, observe_copies
 from natalink.operators.packing import pack, packed_columns, value_column, value_names
 from natalink.operators.preparation import Preparation
 from natalink.operators.sampling import FOLDS, SEED, TEST_SHARE, stratified_folds, stratified_split
@@ -41,6 +41,7 @@ POST_BIRTH_PATTERNS = (
 CONTEXT = ("ubigeo", "latitud", "longitud", WEIGHT, "latitude", "longitude")
 # No two prepared rows agree in all of these, whereas one birth may have several rows.
 ROW_KEY = (YEAR, *CONTEXT, LABEL, FEATURES)
+PREPARED_COLUMNS = (*BIRTH_IDENTITY, *CONTEXT, LABEL, "split", FEATURES)
 
 
 @dataclass(frozen=True)
@@ -70,19 +71,26 @@ def feature_names(master: DataFrame, patterns: Sequence[str] = POST_BIRTH_PATTER
 
 
 def fit_preparation(master: DataFrame, features: Sequence[str]) -> Preparation:
-    columns = list(dict.fromkeys([*features, *CONTEXT, SEX]))
+    columns = list(dict.fromkeys([*features, *CONTEXT]))
     return Preparation.fit(master, columns, position=BIRTH_ROW, latest_first=YEAR)
 
 
+def with_label(births: DataFrame) -> DataFrame:
+    return births.withColumn(LABEL, is_low_weight(sex=value_column(births, SEX)))
+
+
 def encode_births(
     master: DataFrame, preparation: Preparation, features: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Fill and encode master rows, label them by the filled weight, and pack their features."""
+    """Fill and encode master rows and pack their features.
+
+    Rows that have no label yet get the one of their filled weight and sex.
+    """
     filled = preparation.transform(master)
-    label = is_low_weight(sex=value_column(filled, SEX))
+    if LABEL not in filled.columns:
+        filled = with_label(filled)
     keep = [*BIRTH_IDENTITY, *CONTEXT, LABEL, *carry]
-    unused = set(value_names(filled)) - set(features)
-    return pack(filled.withColumn(LABEL, label), keep, FEATURES, drop=unused)
+    return pack(filled, keep, FEATURES, drop=set(value_names(filled)) - set(features))
 
 
 def prepare_unsplit(master: DataFrame, patterns: Sequence[str] = POST_BIRTH_PATTERNS) -> Prepared:
@@ -91,7 +99,7 @@ def prepare_unsplit(master: DataFrame, patterns: Sequence[str] = POST_BIRTH_PATT
     ``master`` is read three times, so it should be stored or materialized.
     """
     features = feature_names(master, patterns)
-    preparation = fit_preparation(master, features)
+    preparation = fit_preparation(master, [*features, SEX])
     encoded, counts = encode_births(master, preparation, features), Observation()
     distinct = observe_copies(dedupe_ignoring(encoded, [BIRTH_ROW, *IDS], [BIRTH_ROW]), counts)
     table = materialize(distinct, "encoded")
@@ -108,7 +116,31 @@ def prepare_training(
     """:func:`prepare_unsplit`, with a ``split`` that keeps the mix of years and labels."""
     unsplit = prepare_unsplit(master, patterns)
     table = stratified_split(unsplit.table, [YEAR, LABEL], ROW_KEY, test_share, seed)
-    return Prepared(materialize(table, "prepared"), unsplit.preparation)
+    return Prepared(materialize(table.select(*PREPARED_COLUMNS), "prepared"), unsplit.preparation)
+
+
+def prepare_fitted_on_train(
+    master: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    patterns: Sequence[str] = POST_BIRTH_PATTERNS,
+) -> Prepared:
+    """A stricter :func:`prepare_training`, for measures that are to be published.
+
+    A birth without a weight is left out instead of getting a made-up label, and the split comes
+    first, so that no fill or code owes anything to a test row.
+    """
+    features = feature_names(master, patterns)
+    weighed = with_label(master).where(F.col(LABEL).isNotNull())
+    plain = [*BIRTH_IDENTITY, *CONTEXT, LABEL, *text_columns(master, features)]
+    known = pack(weighed, plain, "numbers", drop=set(value_names(master)) - set(features))
+    distinct = dedupe_ignoring(known, [BIRTH_ROW, *IDS], [BIRTH_ROW]).drop(COPIES)
+    keys = columns_except(distinct, [BIRTH_ROW, *IDS])
+    drawn = stratified_split(materialize(distinct, "weighed"), [YEAR, LABEL], keys, test_share, seed)
+    split = materialize(drawn, "split")
+    preparation = fit_preparation(split.where("split = 'train'"), features)
+    table = encode_births(split, preparation, features, carry=["split"]).select(*PREPARED_COLUMNS)
+    return Prepared(materialize(table, "prepared"), preparation)
 
 
 def deal_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

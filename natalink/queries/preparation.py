@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import Kind
-from natalink.names import BIRTH_IDENTITY, FEATURES, LABEL, ROW, YEAR
+from natalink.names import ROW, YEAR
 from natalink.operators import profile
 from natalink.operators.preparation import Preparation
 from natalink.plans import births, modules, training
@@ -54,8 +54,12 @@ def low_weight_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table as numbers, labelled and split, without post-birth columns."""
-    table = training.prepare_training(stored_master(spark, data_dir)).table
-    return table.select(*BIRTH_IDENTITY, *training.CONTEXT, LABEL, "split", FEATURES)
+    return training.prepare_training(stored_master(spark, data_dir)).table
+
+
+def prepare_fitted_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of weighed births only, with fills and codes from train rows alone."""
+    return training.prepare_fitted_on_train(stored_master(spark, data_dir)).table
 
 
 def stored_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ class Files:
         """Yield a sibling path to write to, and give it the final name only on success."""
         path = path.rstrip("/")
         if self.exists(path):
-            raise FileExistsError(path)
+            raise FileExistsError(f"{path} exists already")
         staging = f"{path}.unfinished-{uuid.uuid4().hex}"
         yield staging
         system, location = self._resolve(path)

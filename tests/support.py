@@ -8,13 +8,30 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from natalink.operators.bounded import local_frame
 
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """Rows spread over several partitions, so that no test leans on their order."""
+    return local_frame(spark, rows, schema).repartition(3)
+
+
+def examples_frame(spark: SparkSession, cohorts: dict) -> DataFrame:
+    """A table of examples from ``{cohort: (feature matrix, labels)}``; ids are row numbers."""
+    rows = [
+        (cohort, row_id, int(label), list(map(float, features)))
+        for cohort, (matrix, labels) in cohorts.items()
+        for row_id, (features, label) in enumerate(zip(matrix, labels, strict=True))
+    ]
+    return frame(spark, rows, "cohort int, row_id long, bajo_peso int, features array<double>")
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB statement with the folder's tables as views."""
     with duckdb.connect() as database:
