@@ -69,9 +69,12 @@ class _Loss(NamedTuple):
         return cls(weight, math.log(positive / negative), quantum)
 
     def derivatives(self, log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Each row's gradient, Hessian and third derivative."""
         chance = sigmoid(log_odds)
-        weights = np.where(labels, self.positive_weight, 1.0) / self.quantum
-        return np.rint(weights * np.stack([chance - labels, chance * (1 - chance)])) * self.quantum
+        spread = chance * (1 - chance)
+        unweighted = np.stack([chance - labels, spread, spread * (1 - 2 * chance)])
+        weights = np.where(labels, self.positive_weight, 1.0)
+        return np.rint(weights * unweighted / self.quantum) * self.quantum
 
     def coarse_units(self) -> np.ndarray:
         """What a histogram's 1 stands for: of the gradient, of the Hessian and of the rows."""
@@ -194,14 +197,14 @@ class _Step:
         log_odds = self.trees.between(0, unfinished[0][0]).add_to(log_odds, block.bins)
         derivatives = self.loss.derivatives(log_odds, block.labels)
         random = np.random.default_rng([self.seed, 0, self.passes, block.cohort, block.number])
-        amounts = pack_amounts(derivatives / self.loss.coarse_units()[:2], random)
+        amounts = pack_amounts(derivatives[:2] / self.loss.coarse_units()[:2], random)
         sums, wave = [], []
         by_row = np.ascontiguousarray(block.bins.T) if self.settings.row_share < 1 else None
         for tree, level in unfinished:
             rows = self._rows(block, tree)
             if level == self.settings.max_depth:
                 wave.append(self.trees.leaves(block.bins, tree))
-                sums.append(self._leaf_sums([own[rows] for own in wave], *derivatives.take(rows, 1)))
+                sums.append(self._leaf_sums([own[rows] for own in wave], derivatives.take(rows, 1)))
                 continue
             features, leaves = self.features[tree], self._leaves_so_far(tree, level)
             leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level))
@@ -216,13 +219,9 @@ class _Step:
         for (tree, level), own in zip(self._unfinished(), sums, strict=True):
             if level < self.settings.max_depth:
                 self._split(tree, level, own * self.loss.coarse_units())
-                continue
-            # Trees that finish just before this one shift its gradients by Hessian times value.
-            gradient = own[0] + (own[2:] * self.trees.value[wave].reshape(-1, 1)).sum(axis=0)
-            rule = self.settings.rule
-            step = rule.shrink(gradient) / np.maximum(own[1] + rule.l2, rule.min_hessian)
-            self.trees.value[tree] = -self.settings.learning_rate * step
-            wave.append(tree)
+            else:
+                self.trees.value[tree] = self._leaf_values(own, self.trees.value[wave])
+                wave.append(tree)
 
     def _unfinished(self) -> list[tuple[int, int]]:
         """Each tree that still needs a pass, with the number of levels that it has."""
@@ -241,13 +240,26 @@ class _Step:
         random = np.random.default_rng([self.seed, 1, self.first + tree, block.cohort, block.number])
         return np.flatnonzero(random.random(len(block.labels), np.float32) < self.settings.row_share)
 
-    def _leaf_sums(self, wave: list[np.ndarray], gradient: np.ndarray, hessian: np.ndarray):
-        """Per leaf of the wave's last tree: gradient, Hessian, and Hessian by earlier trees' leaf."""
+    def _leaf_sums(self, wave: list[np.ndarray], derivatives: np.ndarray) -> np.ndarray:
+        """Sums per leaf of the wave's last tree, and per pair of that leaf and an earlier tree's."""
         (*earlier, leaf), width = wave, self.trees.value.shape[1]
-        shared = (np.bincount(other * width + leaf, hessian, width * width) for other in earlier)
-        own = (np.bincount(leaf, amount, width) for amount in (gradient, hessian))
+        own = (np.bincount(leaf, amount, width) for amount in derivatives[:2])
+        shared = (
+            np.bincount(other * width + leaf, amount, width * width)
+            for amount in derivatives[1:]
+            for other in earlier
+        )
         return np.concatenate([*own, *shared]).reshape(-1, width)
 
+    def _leaf_values(self, sums: np.ndarray, earlier_values: np.ndarray) -> np.ndarray:
+        """A Newton step. The wave's earlier trees are accounted for by a Taylor expansion."""
+        shift, (second, third) = earlier_values.reshape(-1, 1), np.split(sums[2:], 2)
+        gradient = sums[0] + (second * shift + third * shift**2 / 2).sum(axis=0)
+        hessian = np.maximum(sums[1] + (third * shift).sum(axis=0), sums[1] / 2)
+        rule = self.settings.rule
+        step = rule.shrink(gradient) / np.maximum(hessian + rule.l2, rule.min_hessian)
+        return -self.settings.learning_rate * step
+
     def _split(self, tree: int, level: int, sums: np.ndarray) -> None:
         """Split the most promising leaves, saving some of the leaf limit for later levels."""
         leaves = self._leaves_so_far(tree, level)
