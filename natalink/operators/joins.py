@@ -15,14 +15,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalink.names import ROW
+from natalink.names import ROW, YEAR
 from natalink.operators.bounded import MAX_BROADCAST_ROWS, has_at_most, local_frame
 from natalink.operators.columns import union_all
 from natalink.runtime.files import Files
 from natalink.runtime.scratch import checkpoint
 from natalink.runtime.session import shuffle_partitions
 
-SMALL_INPUT_BYTES = 16 << 20
+SMALL_INPUT_BYTES = 128 << 20
 SAMPLE_SHARE = 0.001
 ROWS_PER_PART = 100_000
 MAX_HOT_KEYS = 10_000
@@ -41,20 +41,22 @@ class Side:
     reduced: bool = False
 
 
-def join_sides(base: DataFrame, sides: Sequence[Side]) -> DataFrame:
+def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None = None) -> DataFrame:
     """Join the sides in turn, on key columns of ``base``.
 
     Null keys match nothing, and every combination of matches gives a row. Where both frames have
-    a ``row_no``, the result keeps the first that is not null.
+    a ``row_no``, the result keeps the first that is not null. ``probe`` is a frame with the same
+    keys as ``base`` that is cheaper to sample.
     """
     kinds = [side.how for side in sides]
     if "inner" in kinds and "full" in kinds[kinds.index("inner"):]:
         raise ValueError("Full joins must come before inner joins")
     base_keys = list(dict.fromkeys(key for side in sides for key in side.keys))
-    left_samples = _key_samples(base, base_keys)
+    left_samples = _key_samples(base if probe is None else probe, base_keys)
     joined = base
     for side in sides:
-        keys = list(side.keys)
+        # A sort is quickest if its first column tells most rows apart, which the year does not.
+        keys = sorted(side.keys, key=lambda key: key == YEAR)
         right_samples = [] if side.reduced else _key_samples(side.frame, keys)
         hot = _hot_keys(left_samples, right_samples, keys)
         joined = _join(joined, side.frame, keys, side.how, hot)
@@ -84,7 +86,12 @@ def _key_samples(df: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     sizes = accumulate(map(Files(df.sparkSession).size_of_uri, inputs))
     if inputs and all(size <= SMALL_INPUT_BYTES for size in sizes):
         return []
-    return [checkpoint(df.select(*keys).sample(SAMPLE_SHARE, seed=0))]
+    if ROW in df.columns:
+        # Unlike a random sample, this filter reaches the scan, so other records are not parsed.
+        sample = df.where(F.pmod(F.xxhash64(ROW), F.lit(round(1 / SAMPLE_SHARE))) == 0)
+    else:
+        sample = df.sample(SAMPLE_SHARE, seed=0)
+    return [checkpoint(sample.select(*keys))]
 
 
 def _hot_keys(

@@ -148,10 +148,11 @@ def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataF
         return Side(distinct(name, step.frame, step.keys), step.keys, step.how, reduced=True)
 
     births = distinct("births", modules["births"], (YEAR, *IDS), F.min(ROW).alias(BIRTH_ROW))
+    roster = modules["births"].select(ROW, YEAR, *IDS).distinct()
     joined, labels = run_concurrently(
         births.sparkSession,
         [
-            lambda: join_sides(births, [side(name) for name in JOIN_ORDER]),
+            lambda: join_sides(births, [side(name) for name in JOIN_ORDER], probe=roster),
             lambda: Lookup(codebook, QUESTIONS.values()),
         ],
     )

@@ -29,6 +29,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The linkage chains joins on one key; a skewed one is worth splitting even in mid-chain.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The linkage alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
