@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from natalink.names import COHORT, EXAMPLE_COLUMNS, FEATURES, LABEL, ROW_ID
 from natalink.operators.sampling import stratum_sizes
 from natalink.runtime.matrices import as_matrix
+from natalink.runtime.scratch import shared_folder
 from natalink.runtime.session import ship_package
 
 MAX_BINS = 64
@@ -79,7 +80,11 @@ class TrainingSet:
             if self._binned is None:
                 ship_package(self.spark)
                 edges = self._fit_edges()
-                self._binned = edges, self.cached_blocks(edges)
+                blocks = self.cached_blocks(edges)
+                shared_folder(self.spark)
+                blocks.checkpoint()
+                blocks.count()
+                self._binned = edges, blocks
             return self._binned
 
     def _fit_edges(self) -> dict[int, np.ndarray]:

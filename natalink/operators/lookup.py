@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import Kind, literal_sql, quoted, read_cell
@@ -13,7 +13,6 @@ from natalink.operators.columns import text_columns
 from natalink.operators.joins import Side, join_sides
 
 MAX_INLINE_ENTRIES = 64
-MAX_INLINE_BYTES = 64 << 10
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 48
 
@@ -28,40 +27,38 @@ class Lookup:
     def __init__(self, table: DataFrame, dictionaries: Iterable[str]):
         table = table.toDF("dictionary", "key", "value")
         self._table = table.where(F.col("dictionary").isin(sorted(set(dictionaries))))
-        entry_bytes = F.octet_length(F.concat_ws("", "key", "value")) + _BYTES_PER_ENTRY
-        sizes = self._table.groupBy("dictionary").agg(F.count("*"), F.sum(entry_bytes)).collect()
-        self._bytes = {name: size for name, _, size in sizes}
-        tiny = [
-            name
-            for name, entries, size in sizes
-            if entries <= MAX_INLINE_ENTRIES and size <= MAX_INLINE_BYTES
-        ]
-        self._inline: dict[str, dict] = defaultdict(dict)
-        for name, key, value in self._table.where(F.col("dictionary").isin(tiny)).collect():
-            self._inline[name][key] = value
+        place = F.row_number().over(Window.partitionBy("dictionary").orderBy("key"))
+        heads = self._table.withColumn("place", place).where(f"place <= {MAX_INLINE_ENTRIES + 1}")
+        self._first_entries: dict[str, dict] = defaultdict(dict)
+        for dictionary, key, value, _ in heads.collect():
+            self._first_entries[dictionary][key] = value
 
     def add(self, df: DataFrame, wanted: Mapping[str, tuple[str, Column]]) -> DataFrame:
         """Add a column per entry of ``{new name: (dictionary, key)}``; null for an unknown key."""
         literals = {}
         for name, (dictionary, key) in wanted.items():
-            if dictionary not in self._bytes:
-                literals[name] = F.lit(None).cast(self._table.schema["value"].dataType)
-            elif dictionary in self._inline:
+            if self._is_tiny(dictionary):
                 literals[name] = F.try_element_at(self._map_literal(dictionary), key)
             else:
                 df = self._join(df.withColumn("_key", key), dictionary, name).drop("_key")
         return df.withColumns(literals) if literals else df
 
+    def _is_tiny(self, dictionary: str) -> bool:
+        return len(self._first_entries[dictionary]) <= MAX_INLINE_ENTRIES
+
+    def _entries(self, dictionary: str) -> DataFrame:
+        return self._table.where(F.col("dictionary") == dictionary).select("key", "value")
+
     def _map_literal(self, dictionary: str) -> Column:
         _, key_type, value_type = (kind for _, kind in self._table.dtypes)
-        pairs = sorted(self._inline[dictionary].items())
+        pairs = self._first_entries[dictionary].items()
         items = ", ".join(literal_sql(item) for pair in pairs for item in pair)
         return F.expr(f"CAST(map({items}) AS MAP<{key_type}, {value_type}>)")
 
     def _join(self, df: DataFrame, dictionary: str, name: str) -> DataFrame:
-        entries = self._table.where(F.col("dictionary") == dictionary)
-        entries = entries.select(F.col("key").alias("_key"), F.col("value").alias(name))
-        if self._bytes[dictionary] <= MAX_BROADCAST_BYTES:
+        entries = self._entries(dictionary).toDF("_key", name)
+        entry_bytes = F.octet_length(F.concat_ws("", *entries.columns)) + _BYTES_PER_ENTRY
+        if entries.agg(F.sum(entry_bytes)).first()[0] <= MAX_BROADCAST_BYTES:
             return df.join(F.broadcast(entries), "_key", "left")
         return join_sides(df, [Side(entries, ["_key"], reduced=True)])
 

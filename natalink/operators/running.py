@@ -77,7 +77,7 @@ def shuffled_rank(df: DataFrame, by: Sequence[str], draw: Column, ties: Sequence
 
 
 def _range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+    ranges = df.repartitionByRange(*order)
     # Spark draws the range bounds anew for every job, so the slices are fixed by a checkpoint.
     return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
 

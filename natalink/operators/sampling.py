@@ -1,29 +1,33 @@
 """Splits, folds and samples with exact sizes.
 
-Rows are shuffled by a seeded hash of their ``keys``, which must tell them apart. So a draw does
-not depend on how the input is stored or divided, and a retried task repeats it exactly. The input
-is read more than once: materialize it first if it is expensive to compute.
+Rows are ordered by a seeded hash of their ``keys``, which must tell them apart. So a draw does not
+depend on how the input is stored or divided, and a retried task repeats it exactly. The table is
+not shuffled for this, but read three times: materialize it first if it is expensive to compute.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from natalink.functions.cells import quoted
 from natalink.operators.bounded import collect_bounded, local_frame
-from natalink.operators.running import shuffled_rank
+from natalink.runtime.scratch import checkpoint
+from natalink.runtime.session import shuffle_partitions
 
 SEED = 42
 TEST_SHARE = 0.3
 FOLDS = 5
+SLICES_PER_PARTITION = 32
 
 Stratum = tuple
+Sizes = Mapping[Stratum, int]
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
@@ -40,14 +44,15 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
     )
 
 
-def stratum_sizes(df: DataFrame, strata: Sequence[str]) -> dict[Stratum, int]:
-    """The number of rows of each stratum, in ascending order of strata, nulls first."""
-    rows = collect_bounded(df.groupBy(*strata).count(), "strata")
+def stratum_sizes(df: DataFrame, strata: Sequence[str], count: str | None = None) -> Sizes:
+    """The rows, or summed ``count``, of each stratum, in ascending order of strata, nulls first."""
+    sizes = df.groupBy(*strata).agg(F.sum(count) if count else F.count("*"))
+    rows = collect_bounded(sizes, "strata")
     rows.sort(key=lambda row: [(value is not None, value) for value in row])
     return {tuple(row[:-1]): row[-1] for row in rows}
 
 
-def apportion(sizes: Mapping[Stratum, int], seats: int) -> dict[Stratum, int]:
+def apportion(sizes: Sizes, seats: int) -> Sizes:
     """Share out seats in proportion, by largest remainder; ties go to the earlier stratum."""
     total = sum(sizes.values())
     quotas = {stratum: seats * size // total for stratum, size in sizes.items()}
@@ -67,44 +72,44 @@ def stratified_split(
     """Add ``split``: ``test`` for the given share, rounded up, and spread over the strata."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-    sizes = stratum_sizes(df, strata)
-    quotas = apportion(sizes, math.ceil(Fraction(str(test_share)) * sum(sizes.values())))
-    ranked = _rank_in_strata(df, strata, keys, f"split {seed}", quotas)
-    return ranked.selectExpr(*map(quoted, df.columns), "IF(rank < _number, 'test', 'train') AS split")
+
+    def cuts(sizes: Sizes) -> dict[Stratum, list[int]]:
+        seats = math.ceil(Fraction(str(test_share)) * sum(sizes.values()))
+        return {stratum: [quota] for stratum, quota in apportion(sizes, seats).items()}
+
+    split = F.expr("IF(_part = 0, 'test', 'train') AS split")
+    return _cut_strata(df, strata, keys, f"split {seed}", cuts, split)
 
 
 def stratified_folds(
-    df: DataFrame,
-    label: str,
-    keys: Sequence[str],
-    folds: int = FOLDS,
-    seed: int = SEED,
-    position: str | None = None,
+    df: DataFrame, label: str, keys: Sequence[str], folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Add ``fold``, from 1. Fold sizes differ by at most 1, in each class and in total.
-
-    The classes are shuffled, lined up and dealt like cards. ``position`` names an extra column
-    for each row's place in that line, which is a dense and reproducible id.
-    """
+    """Add ``fold``, from 1. Fold sizes differ by at most 1, in each class and in total."""
     if folds < 2:
         raise ValueError(f"Validation needs at least two folds, not {folds}")
-    sizes = stratum_sizes(df, [label])
-    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    ranked = _rank_in_strata(df, [label], keys, f"folds {seed}", starts)
-    extra = [f"_number + rank AS {quoted(position)}"] if position else []
-    fold = f"int((_number + rank) % {folds} + 1) AS fold"
-    return ranked.selectExpr(*map(quoted, df.columns), fold, *extra)
+
+    def cuts(sizes: Sizes) -> dict[Stratum, list[int]]:
+        # As in dealing cards, each class starts at the fold where the one before it stopped.
+        dealt = accumulate(sizes.values(), initial=0)
+        return {
+            stratum: list(accumulate(len(range((f - start) % folds, size, folds)) for f in range(folds)))
+            for (stratum, size), start in zip(sizes.items(), dealt)
+        }
+
+    return _cut_strata(df, [label], keys, f"folds {seed}", cuts, F.expr("_part + 1 AS fold"))
 
 
 def balanced_undersample(
     df: DataFrame, label: str, keys: Sequence[str], seed: int = SEED
 ) -> DataFrame:
     """Add ``kept``: true for all rows of the rarer class, 0 or 1, and as many of the other."""
-    sizes = stratum_sizes(df, [label])
-    rarer = min(sizes.get((0,), 0), sizes.get((1,), 0))
-    quotas = {stratum: rarer if stratum in ((0,), (1,)) else 0 for stratum in sizes}
-    ranked = _rank_in_strata(df, [label], keys, f"undersample {seed}", quotas)
-    return ranked.selectExpr(*map(quoted, df.columns), "rank < _number AS kept")
+    classes = [(0,), (1,)]
+
+    def cuts(sizes: Sizes) -> dict[Stratum, list[int]]:
+        rarer = min(sizes.get(stratum, 0) for stratum in classes)
+        return {stratum: [rarer if stratum in classes else 0] for stratum in sizes}
+
+    return _cut_strata(df, [label], keys, f"undersample {seed}", cuts, F.expr("_part = 0 AS kept"))
 
 
 def value_shares(df: DataFrame, by: str, variables: Sequence[str]) -> DataFrame:
@@ -116,17 +121,46 @@ def value_shares(df: DataFrame, by: str, variables: Sequence[str]) -> DataFrame:
     return counts.withColumn("share", F.col("n_rows") / total)
 
 
-def _rank_in_strata(
+def _cut_strata(
     df: DataFrame,
     strata: Sequence[str],
     keys: Sequence[str],
     salt: str,
-    numbers: Mapping[Stratum, int],
+    choose_cuts: Callable[[Sizes], Mapping[Stratum, list[int]]],
+    outcome: Column,
 ) -> DataFrame:
-    """Add each row's shuffled ``rank`` in its stratum, and that stratum's ``_number``."""
-    ranked = shuffled_rank(df, strata, F.xxhash64(F.lit(salt), *keys), keys)
-    names = [f"_stratum_{index}" for index in range(len(strata))]
-    schema = df.select(*strata, F.lit(0).cast("long")).toDF(*names, "_number").schema
-    table = local_frame(df.sparkSession, [(*s, n) for s, n in numbers.items()], schema)
-    same = [ranked[a].eqNullSafe(table[b]) for a, b in zip(strata, names, strict=True)]
-    return ranked.join(F.broadcast(table), same)
+    """Put each stratum in hash order, and cut it after the chosen numbers of rows.
+
+    ``outcome`` turns ``_part``, the number of cuts before a row, into the new column. Rows are
+    counted by the first bits of their hash, and only the slices that a cut falls in are ranked.
+    """
+    spark = df.sparkSession
+    bits = (SLICES_PER_PARTITION * shuffle_partitions(spark)).bit_length()
+    drawn = df.withColumns({"_stratum": F.struct(*strata), "_draw": F.xxhash64(F.lit(salt), *keys)})
+    sliced = drawn.withColumn("_slice", F.shiftright("_draw", 64 - bits))
+    counts = checkpoint(sliced.groupBy(*strata, "_slice").agg(F.count("*").alias("_rows")))
+
+    def per_stratum(values: Mapping[Stratum, list], column: str) -> DataFrame:
+        schema = StructType([sliced.schema["_stratum"], *StructType.fromDDL(column)])
+        return F.broadcast(local_frame(spark, values.items(), schema))
+
+    cuts = choose_cuts(stratum_sizes(counts, strata, "_rows"))
+    start = F.sum("_rows").over(Window.partitionBy(*strata).orderBy("_slice")) - F.col("_rows")
+    located = (
+        counts.select(F.struct(*strata).alias("_stratum"), "_slice", "_rows", start.alias("start"))
+        .join(per_stratum(cuts, "cuts array<long>"), "_stratum")
+        .selectExpr("*", "explode(cuts) AS cut")
+        .where("start <= cut AND cut < start + _rows")
+        .selectExpr("_stratum", "_slice", "cut - start")
+    )
+    places = {stratum: [] for stratum in cuts}
+    for stratum, slice_no, rank in located.collect():
+        places[tuple(stratum)].append((slice_no, rank))
+
+    marked = sliced.join(per_stratum(places, "_cuts array<struct<slice long, rank long>>"), "_stratum")
+    is_divided = F.array_contains("_cuts.slice", F.col("_slice"))
+    rank = F.row_number().over(Window.partitionBy(*strata, "_slice").orderBy("_draw", *keys)) - 1
+    ranked = marked.where(~is_divided).withColumn("_rank", F.lit(0))
+    ranked = ranked.union(marked.where(is_divided).withColumn("_rank", rank))
+    passed = "filter(_cuts, cut -> cut.slice < _slice OR cut.slice = _slice AND cut.rank <= _rank)"
+    return ranked.withColumn("_part", F.size(F.expr(passed))).select(*map(quoted, df.columns), outcome)

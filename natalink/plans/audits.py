@@ -12,7 +12,6 @@ from natalink.functions.cells import CELL_CLASSES, Kind, cell_classes
 from natalink.names import BIRTH, HOUSEHOLD, HOUSEHOLD_KEY, YEAR
 from natalink.operators.bounded import local_frame
 from natalink.operators.columns import columns_except, union_all
-from natalink.operators.packing import gather
 from natalink.operators.profile import approximate_profile, profile, stack_values
 from natalink.plans.births import birth_identities
 from natalink.plans.linkage import HEAD, QUESTIONS, SPOUSE
@@ -21,6 +20,7 @@ from natalink.sources.layouts import CELL_LAYOUTS, LAYOUTS, RECH1, Layout
 from natalink.sources.survey import Survey
 
 FILE = "source_file"
+_NO_VALUE = {Kind.TEXT: "''", Kind.INTEGER: f"{10**18}L", Kind.DECIMAL: "double('NaN')"}
 
 
 def infer_column_types(survey: Survey, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -33,12 +33,13 @@ def infer_column_types(survey: Survey, layouts: Sequence[Layout] = LAYOUTS) -> D
         found = cell_classes(field.raw for field in layout.fields)
         return survey.cells(layout, required=False).select(YEAR, found.alias("classes"))
 
-    cells = _stack(survey, layouts, classes).select(
-        YEAR, "file_no", F.posexplode("classes").alias("place", "class")
-    )
-    counts = cells.groupBy(YEAR, "file_no", "place").agg(
-        *(F.count_if(F.col("class") == code).alias(f"n_{name}") for code, name in enumerate(CELL_CLASSES))
-    )
+    # Most records share a few patterns of classes, so those are counted before they are taken apart.
+    patterns = _stack(survey, layouts, classes).groupBy(YEAR, "file_no", "classes").count()
+    cells = patterns.select("*", F.posexplode("classes").alias("place", "class"))
+    counts = cells.groupBy(YEAR, "file_no", "place").agg(*(
+        F.expr(f"sum(IF(class = {code}, count, 0)) AS n_{name}")
+        for code, name in enumerate(CELL_CLASSES)
+    ))
     columns = [
         (file_no, place, layout.name, field.raw, field.kind is Kind.TEXT)
         for file_no, layout in enumerate(layouts)
@@ -55,26 +56,26 @@ def infer_column_types(survey: Survey, layouts: Sequence[Layout] = LAYOUTS) -> D
 
 
 def duplicate_key_report(survey: Survey, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Per year and keyed file: records without a key, and keys that repeat or even conflict."""
+    """Per year and keyed file: records without a key, and keys that repeat or even conflict.
+
+    Answers are compared by a 64-bit fingerprint, so only keys and fingerprints are shuffled.
+    """
     keyed = [layout for layout in layouts if layout.key]
 
     def versions(layout: Layout) -> DataFrame:
         records = survey.records(layout, required=False)
-        texts = [name for name in layout.answers if layout.field(name).kind is Kind.TEXT]
-        numbers = gather(records, [name for name in layout.answers if name not in texts])
         owner, *part = layout.key
-        return records.select(
+        # A hash skips nulls, so each becomes a value that no cell can have.
+        answers = (f"coalesce({n}, {_NO_VALUE[layout.field(n).kind]})" for n in layout.answers)
+        return records.selectExpr(
             YEAR,
-            F.col(owner).alias("owner"),
-            (F.col(*part).cast("string") if part else F.lit("")).alias("part"),
-            F.array(*texts).cast("array<string>").alias("texts"),
-            numbers.alias("numbers"),
+            f"{owner} AS owner",
+            f"string({part[0] if part else 0}) AS part",
+            f"xxhash64({', '.join(answers)}) AS version",
         )
 
-    # A key's records conflict if any of them differ, so the least and the greatest tell.
     keys = _stack(survey, keyed, versions).groupBy(YEAR, "file_no", "owner", "part").agg(
-        F.expr("count(*) AS records"),
-        F.expr("min(struct(texts, numbers)) <> max(struct(texts, numbers)) AS conflicts"),
+        F.expr("count(*) AS records"), F.expr("min(version) <> max(version) AS conflicts")
     )
     has_key = "owner IS NOT NULL AND part IS NOT NULL"
     name = F.lit([layout.name for layout in keyed])[F.col("file_no")]

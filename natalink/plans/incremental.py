@@ -14,6 +14,7 @@ from natalink.plans.linkage import OTHER_VALUES, link_survey
 from natalink.plans.master import FILING_COLUMNS, add_provinces, dedupe_across_years
 from natalink.plans.modules import with_household
 from natalink.runtime.scratch import materialize
+from natalink.runtime.session import run_concurrently
 from natalink.sources.layouts import REC41
 from natalink.sources.sinks import YearlyTable
 from natalink.sources.survey import Survey, read_fields
@@ -52,9 +53,11 @@ def upsert_deliveries(cells: DataFrame, current: YearlyTable, quarantine: Yearly
     """
     records = read_deliveries(cells, keep=cells.columns)
     keyless = records.where(f"NOT ({HAS_BIRTH_KEY})").select(*cells.columns)
-    upsert(quarantine, keyless, [YEAR, ROW], [SENT_AT])
     keyed = records.where(HAS_BIRTH_KEY).drop(*columns_except(cells, ARRIVAL_COLUMNS))
-    upsert(current, keyed, BIRTH_KEY, [SENT_AT, ROW])
+    run_concurrently(cells.sparkSession, [
+        lambda: upsert(current, keyed, BIRTH_KEY, [SENT_AT, ROW]),
+        lambda: upsert(quarantine, keyless, [YEAR, ROW], [SENT_AT]),
+    ])
 
 
 def add_survey_year(master: YearlyTable, survey: Survey, year: str) -> None:

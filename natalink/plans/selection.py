@@ -31,7 +31,7 @@ from natalink.operators.packing import packed_columns
 from natalink.operators.resampling import rebalance
 from natalink.operators.sampling import FOLDS, SEED
 from natalink.plans.scoring import RiskModel
-from natalink.plans.training import ROW_KEY, Prepared, deal_folds, prepare_unsplit
+from natalink.plans.training import Prepared, deal_folds, prepare_unsplit, with_row_id
 from natalink.runtime.scratch import checkpoint
 from natalink.runtime.session import run_concurrently
 
@@ -61,7 +61,7 @@ class Selection:
 
 def fit_model(rows: DataFrame, learner: Learner, seed: int = SEED) -> Model:
     """Fit one learner on some prepared rows."""
-    examples = rows.withColumns({COHORT: F.lit(ALL_FOLDS), ROW_ID: F.xxhash64(*ROW_KEY)})
+    examples = with_row_id(rows).withColumn(COHORT, F.lit(ALL_FOLDS))
     with TrainingSet(examples, [ALL_FOLDS], _feature_count(rows)) as data:
         return learner.fit(data, seed)[ALL_FOLDS]
 

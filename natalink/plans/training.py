@@ -143,7 +143,12 @@ def prepare_fitted_on_train(
     return Prepared(materialize(table, "prepared"), preparation)
 
 
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """Prepared rows with a ``row_id`` that follows from their content, and so from no file layout."""
+    return rows.withColumn(ROW_ID, F.xxhash64(*ROW_KEY))
+
+
 def deal_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Prepared rows with their validation ``fold`` and a dense ``row_id``."""
-    dealt = stratified_folds(rows, LABEL, ROW_KEY, folds, seed, position=ROW_ID)
+    """Prepared rows with their validation ``fold``."""
+    dealt = with_row_id(stratified_folds(rows, LABEL, ROW_KEY, folds, seed))
     return materialize(dealt.select(BIRTH_ROW, ROW_ID, "fold", LABEL, FEATURES), "folds")

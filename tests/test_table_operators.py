@@ -114,7 +114,8 @@ def test_a_summary_that_is_not_small_is_refused(spark):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_totals_cross_slices(spark, descending):
+def test_running_totals_cross_slices(spark, setting, descending):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw, rows, expected = random.Random(1), [], []
     for group, size in (("large", 900), ("single", 1), (None, 40)):
         values = sorted((value / 7 for value in draw.sample(range(-999, 999), size)), reverse=descending)
@@ -127,7 +128,8 @@ def test_running_totals_cross_slices(spark, descending):
     assert_same_rows(running_totals(table, ["g"], [F.desc("v") if descending else "v"], ["n"]), expected)
 
 
-def test_ties_share_a_position(spark):
+def test_ties_share_a_position(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     values = random.Random(2).choices(range(30), k=200)
     placed = with_position(frame(spark, zip(values), "v long"), [F.desc("v")])
     assert_same_rows(placed, [(v, 1 + sum(other > v for other in values)) for v in values])
