@@ -137,9 +137,9 @@ class Boosting:
             for cohort, trees in self._trees.items()
         }
         levels = math.ceil(math.log(max(self._scored.getNumPartitions(), 2), _MERGE_FAN_IN))
-        sums = self._scored.mapPartitions(partial(_measure, steps)).treeReduce(_merge, levels)
-        for cohort, own in sums.items():
-            steps[cohort].grow(own)
+        per_block = self._scored.mapPartitions(partial(_measure, steps))
+        for cohort, sums in per_block.treeAggregate({}, _merge, _merge, levels).items():
+            steps[cohort].grow(sums)
         self._passes += 1
 
     def _renew_log_odds(self) -> None:
@@ -166,7 +166,6 @@ def _apply(trees: dict[int, Trees], scored: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _measure(steps: dict[int, _Step], scored: Iterable[tuple]) -> Iterator[Sums]:
-    yield {}
     for block, log_odds in scored:
         if block.cohort in steps:
             yield {block.cohort: steps[block.cohort].measure(block, log_odds)}

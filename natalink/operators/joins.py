@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natalink.functions.cells import quoted
 from natalink.names import ROW, YEAR
 from natalink.operators.bounded import MAX_BROADCAST_ROWS, has_at_most, local_frame
 from natalink.operators.columns import union_all
@@ -115,7 +116,6 @@ def _hot_keys(
     is_left = F.col("_is_left")
     hot = (
         union_all(sampled)
-        .dropna()
         .groupBy(*keys)
         .agg(parts(is_left).alias("_left_parts"), parts(~is_left).alias("_right_parts"))
         .where("_left_parts > 1 OR _right_parts > 1")
@@ -158,6 +158,9 @@ def _join_in_parts(
 def _deal(df: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one of its own side's parts, with a copy for each of the other side's."""
     own_parts, other_parts = (F.coalesce(f"_{side}_parts", F.lit(1)) for side in (own, other))
+    # A row with a null in its key matches nothing, so it may go anywhere.
+    keyless = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
+    own_parts = F.when(keyless, shuffle_partitions(df.sparkSession)).otherwise(own_parts)
     return df.join(F.broadcast(hot), keys, "left").select(
         *df.columns,
         F.pmod(F.xxhash64(*df.columns), own_parts).cast("int").alias(f"_{own}_part"),

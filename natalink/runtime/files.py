@@ -41,6 +41,10 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.isFile(location)
+
     def size_of_uri(self, uri: str) -> int:
         location = self._path_class(getattr(self._jvm, "java.net.URI")(uri))
         return location.getFileSystem(self._settings).getFileStatus(location).getLen()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,18 +47,17 @@ class Survey(ABC):
     logged, listed in ``skipped`` and treated as empty, so no result ever loses a column.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, years: Iterable[str] | None):
         self.spark = spark
+        self._years = None if years is None else sorted(set(map(str, years)))
         self.skipped: list[str] = []
+        self._opened: dict[Hashable, Any] = {}
+        self._opening: dict[Hashable, threading.Lock] = {}
 
     @abstractmethod
     def years(self) -> list[str]:
         """The survey years, oldest first."""
 
-    @abstractmethod
-    def only(self, years: Iterable[str]) -> Survey:
-        """The same source, limited to the given years."""
-
     @abstractmethod
     def check(self, layout: Layout, required: bool = True) -> None:
         """Look for the file and its columns without reading any record."""
@@ -80,6 +82,12 @@ class Survey(ABC):
     def codebook(self) -> DataFrame:
         """``question``, ``code`` and ``label``, with one row per question and code."""
 
+    def only(self, years: Iterable[str]) -> Self:
+        """The same source, limited to the given years."""
+        limited = copy.copy(self)
+        limited._years = sorted(set(map(str, years)))
+        return limited
+
     def records(
         self, layout: Layout, columns: Iterable[str] | None = None, required: bool = True
     ) -> DataFrame:
@@ -87,6 +95,13 @@ class Survey(ABC):
         fields = layout.fields if columns is None else map(layout.field, columns)
         return read_fields(self.cells(layout, required), fields, keep=(ROW, YEAR))
 
+    def _open_once(self, key: Hashable, open_it: Callable[[], Any]) -> Any:
+        """Modules are read side by side, and those that share a file must not both open it."""
+        with self._opening.setdefault(key, threading.Lock()):
+            if key not in self._opened:
+                self._opened[key] = open_it()
+            return self._opened[key]
+
     def _report(self, problem: str, required: bool) -> None:
         if required:
             raise SurveyFileError(problem)

@@ -31,22 +31,20 @@ class SurveyTables(Survey):
     """A folder of ``<table>.parquet``. Tables that hold several files have a ``source_file``."""
 
     def __init__(self, spark: SparkSession, folder: str, years: Iterable[str] | None = None):
-        super().__init__(spark)
+        super().__init__(spark, years)
         self.folder = str(folder)
-        self._years = None if years is None else sorted(set(map(str, years)))
         self._files = Files(spark)
-        self._tables: dict[str, DataFrame] = {}
-        self._opening: dict[str, threading.Lock] = {}
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, limited to this source's years."""
-        with self._opening.setdefault(name, threading.Lock()):
-            if name not in self._tables:
-                path = table_path(self.folder, name)
-                if not self._files.exists(path):
-                    raise SurveyFileError(f"{path} is absent")
-                self._tables[name] = self.spark.read.parquet(path)
-        table = self._tables[name]
+        path = table_path(self.folder, name)
+
+        def read() -> DataFrame:
+            if not self._files.exists(path):
+                raise SurveyFileError(f"{path} is absent")
+            return self.spark.read.parquet(path)
+
+        table = self._open_once(name, read)
         if self._years is not None and name in RECORD_TABLES:
             table = table.where(F.col(YEAR).isin(self._years))
         return table
@@ -60,11 +58,6 @@ class SurveyTables(Survey):
             raise SurveyFileError(f"{self.folder} holds no survey table")
         return distinct_years(*tables)
 
-    def only(self, years: Iterable[str]) -> SurveyTables:
-        limited = SurveyTables(self.spark, self.folder, years)
-        limited.skipped, limited._tables = self.skipped, self._tables
-        return limited
-
     def check(self, layout: Layout, required: bool = True) -> None:
         if problem := self._problem(layout):
             self._report(problem, required)

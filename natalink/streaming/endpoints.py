@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from natalink.names import YEAR
-from natalink.runtime.files import escape_glob
+from natalink.runtime.files import Files, escape_glob
 from natalink.sources.layouts import Layout
 from natalink.sources.sinks import YearlyTable, read_by_year
 from natalink.sources.tables import distinct_years
@@ -39,9 +39,12 @@ def arrivals(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path only if it is a folder, but a pattern may match a file.
-    folder, separator, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{escape_glob(folder)}{separator}{{{escape_glob(name)}}}")
+    path = str(path)
+    if Files(spark).is_file(path):
+        # The file source takes a plain path only if it is a folder, but a pattern may match a file.
+        folder, separator, name = escape_glob(path).rpartition("/")
+        path = f"{folder}{separator}{{{name}}}"
+    return reader.parquet(path)
 
 
 def finish(*queries: StreamingQuery) -> None:

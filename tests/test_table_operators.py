@@ -39,6 +39,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, small_keys_are_hot, setting, hot_
     assert sum(sizes) == 4000 and max(sizes) < 2200
 
 
+def test_null_keys_are_spread_too(spark, small_keys_are_hot, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    side = Side(keyed(spark, "b", {None: 4000}), ["k"], "full")
+    joined = join_sides(keyed(spark, "a", {None: 1}), [side])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4001 and max(sizes) < 2200
+
+
 def test_a_full_join_cannot_follow_an_inner_one(spark):
     table = keyed(spark, "a", {"x": 1})
     with pytest.raises(ValueError, match="Full joins"):
