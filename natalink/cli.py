@@ -36,7 +36,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def link(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the linked births of the given years."""
     survey, counts = _survey(spark, args), Observation()
-    YearlyTable(spark, args.output).replace_years(linkage.link_survey(survey, counts), survey.years())
+    linked = linkage.link_survey(survey, counts)
+    YearlyTable(spark, args.output).replace_years(linked, survey.years())
     log_counts(log, "linked births", counts)
 
 
@@ -76,7 +77,8 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def upsert_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet batch of raw delivery records into the table of current ones."""
-    current, keyless = (YearlyTable(spark, f"{args.output}/{name}") for name in ("current", "keyless"))
+    current = YearlyTable(spark, f"{args.output}/current")
+    keyless = YearlyTable(spark, f"{args.output}/keyless")
     incremental.upsert_deliveries(spark.read.parquet(args.batch), current, keyless)
 
 

@@ -90,7 +90,8 @@ class TrainingSet:
     def _fit_edges(self) -> dict[int, np.ndarray]:
         """Candidate cuts come from a bounded sample; the trees then learn from all rows."""
         largest = max(1, *map(sum, self.sizes.values()))
-        sample = self.examples.where(f"pmod(xxhash64('bins', {ROW_ID}), {largest}) < {BIN_SAMPLE_ROWS}")
+        draw = f"pmod(xxhash64('bins', {ROW_ID}), {largest})"
+        sample = self.examples.where(f"{draw} < {BIN_SAMPLE_ROWS}")
         fitted = sample.groupBy(COHORT).applyInArrow(_sample_edges, f"{COHORT} int, edges binary")
         shape = (self.n_features, MAX_BINS - 1)
         edges = {cohort: np.full(shape, np.inf) for cohort in self.cohorts}

@@ -209,7 +209,8 @@ class _Step:
             leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level))
             leaf = leaf_at.take(self.trees.route(block.bins, tree, rows, level))
             bins = block.bins if by_row is None else by_row.take(rows, 0).T
-            sums.append(histogram(bins[features], self.bins[features], leaf, len(leaves), amounts[rows]))
+            widths = self.bins[features]
+            sums.append(histogram(bins[features], widths, leaf, len(leaves), amounts[rows]))
         return sums
 
     def grow(self, sums: list[np.ndarray]) -> None:
@@ -236,11 +237,12 @@ class _Step:
 
     def _rows(self, block: Block, tree: int) -> np.ndarray:
         """The block's rows that the tree learns from, the same in all of its passes."""
-        random = np.random.default_rng([self.seed, 1, self.first + tree, block.cohort, block.number])
-        return np.flatnonzero(random.random(len(block.labels), np.float32) < self.settings.row_share)
+        seed = [self.seed, 1, self.first + tree, block.cohort, block.number]
+        draws = np.random.default_rng(seed).random(len(block.labels), np.float32)
+        return np.flatnonzero(draws < self.settings.row_share)
 
     def _leaf_sums(self, wave: list[np.ndarray], derivatives: np.ndarray) -> np.ndarray:
-        """Sums per leaf of the wave's last tree, and per pair of that leaf and an earlier tree's."""
+        """Sums per leaf of the wave's last tree, alone and paired with earlier trees' leaves."""
         (*earlier, leaf), width = wave, self.trees.value.shape[1]
         own = (np.bincount(leaf, amount, width) for amount in derivatives[:2])
         shared = (

@@ -50,7 +50,7 @@ class BalancedForest:
         edges, blocks = data.binned()
         context = data.spark.sparkContext
         earlier = _earlier_rows(blocks, data.cohorts)
-        cohorts = {c: _Cohort(data.sizes[c], bin_counts(edges[c]), earlier[c]) for c in data.cohorts}
+        cohorts = {c: _Cohort(data.sizes[c], bin_counts(edges[c]), earlier[c]) for c in edges}
         growth = _Growth(self, cohorts, seed)
         groves = {
             (cohort, start): growth.plant((cohort, start), min(TREES_PER_GROVE, self.trees - start))
@@ -72,7 +72,8 @@ class BalancedForest:
             positives, rows = np.concatenate([grove.sums for grove in own], axis=1)
             votes = positives / np.maximum(rows, 1) / self.trees
             only_positives = data.sizes[cohort].positives > data.sizes[cohort].negatives == 0
-            return TreeModel(edges[cohort], trees._replace(value=votes), float(only_positives), False)
+            trees = trees._replace(value=votes)
+            return TreeModel(edges[cohort], trees, offset=float(only_positives), is_log_odds=False)
 
         return {cohort: assemble(cohort) for cohort in data.cohorts}
 
@@ -159,7 +160,8 @@ class _Growth:
             splits = rule.best_splits(histogram, grove.candidates, self.cohorts[key[0]].bins)
             gains = splits.gain > 0
             tree, node = (index[gains] for index in np.nonzero(grove.is_open))
-            level.feature[tree, node], level.cut[tree, node] = splits.feature[gains], splits.cut[gains]
+            level.feature[tree, node] = splits.feature[gains]
+            level.cut[tree, node] = splits.cut[gains]
             level.gain[tree, node], left[:, tree, node] = splits.gain[gains], splits.left[:, gains]
         trees = Trees(*map(np.hstack, zip(grove.trees, level)))
         sums = np.stack([left, grove.sums - left], axis=-1).reshape(2, trees.size, -1)

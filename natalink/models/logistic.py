@@ -60,11 +60,13 @@ def _sum_derivatives(data: TrainingSet, searches: dict[int, _Search]) -> dict[in
             owner, labels = batch[COHORT].to_numpy(), batch[LABEL].to_numpy()
             features = as_matrix(batch[FEATURES])
             for cohort in np.unique(owner):
-                sums = searches[cohort].derivatives(features[owner == cohort], labels[owner == cohort])
+                own = owner == cohort
+                sums = searches[cohort].derivatives(features[own], labels[own])
                 totals[cohort] = totals.get(cohort, 0) + sums
         for cohort, sums in totals.items():
             places = np.arange(len(sums))
-            yield pa.record_batch({COHORT: np.full(len(sums), cohort), "place": places, "sum": sums})
+            cohorts = np.full(len(sums), cohort)
+            yield pa.record_batch({COHORT: cohorts, "place": places, "sum": sums})
 
     rows = data.examples.where(F.col(COHORT).isin(list(searches))).select(COHORT, LABEL, FEATURES)
     parts = rows.mapInArrow(per_partition, f"{COHORT} int, place long, sum double")

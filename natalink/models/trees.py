@@ -88,7 +88,9 @@ class SplitRule:
     def shrink(self, gradient: np.ndarray) -> np.ndarray:
         return gradient - np.clip(gradient, -self.l1, self.l1) if self.l1 else gradient
 
-    def best_splits(self, histogram: np.ndarray, candidates: np.ndarray, bins: np.ndarray) -> Splits:
+    def best_splits(
+        self, histogram: np.ndarray, candidates: np.ndarray, bins: np.ndarray
+    ) -> Splits:
         """``candidates[slot, node]`` are features; the histogram has their bins in that order."""
         widths = bins[candidates].ravel()
         ends = np.cumsum(widths)

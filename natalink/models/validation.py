@@ -50,5 +50,6 @@ def out_of_fold_scores(
         score_by_cohort(data.spark, models, FOLD, FEATURES).alias(name)
         for name, models in zip(learners, fitted)
     )
-    scored = folded.select(FOLD, *keep, *scores).unpivot([FOLD, *keep], list(learners), MODEL, SCORE)
+    side_by_side = folded.select(FOLD, *keep, *scores)
+    scored = side_by_side.unpivot([FOLD, *keep], list(learners), MODEL, SCORE)
     return scored.select(MODEL, FOLD, *keep, SCORE)

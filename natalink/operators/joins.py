@@ -73,7 +73,7 @@ def join_exists_flag(df: DataFrame, other: DataFrame, keys: Sequence[str], name:
 
 
 def join_dimension(df: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast a list of reference values if a count shows it is small, else shuffle it."""
+    """Broadcast a dimension table if a count shows it is small, else shuffle it."""
     if has_at_most(dimension, MAX_BROADCAST_ROWS):
         return df.join(F.broadcast(dimension), list(keys), how)
     return join_sides(df, [Side(dimension, keys, how)])
@@ -151,7 +151,7 @@ def _join_in_parts(
     )
     # A row is only copied if the other side is known to have its key. So a copy that met an
     # empty part is not an unmatched row.
-    idle_copy = "(_left_copied AND _right_copied IS NULL) OR (_right_copied AND _left_copied IS NULL)"
+    idle_copy = "_left_copied AND _right_copied IS NULL OR _right_copied AND _left_copied IS NULL"
     return joined.where(f"({idle_copy}) IS NOT TRUE").drop(*parts, "_left_copied", "_right_copied")
 
 

@@ -76,8 +76,9 @@ def gather(df: DataFrame, names: Sequence[str]) -> Column:
     joined = f"concat({', '.join(parts)})" if parts[1:] else parts[0]
     if order == list(names):
         return F.expr(joined)
-    places = ", ".join(str(order.index(name)) for name in names)
-    return F.expr(f"transform(array({joined}), v -> transform(array({places}), i -> v[i]))[0]")
+    members = ", ".join(f"joined[{order.index(name)}]" for name in names)
+    # The lambda keeps this long expression out of the code that is generated for its stage.
+    return F.expr(f"transform(array({joined}), joined -> array({members}))[0]")
 
 
 def packed(df: DataFrame, names: Sequence[str], into: str) -> Column:
@@ -112,7 +113,7 @@ def fill_packed(df: DataFrame, column: str, fills: dict[str, float]) -> Column:
     """The packed column with the nulls of some members replaced; those members become doubles."""
     members = _members(df, column)
     defaults = ", ".join(literal_sql(fills[n]) if n in fills else "NULL" for n, _ in members)
-    filled = f"zip_with({quoted(column)}, array({defaults}), (value, fill) -> coalesce(value, fill))"
+    filled = f"zip_with({quoted(column)}, array({defaults}), (x, fill) -> coalesce(x, fill))"
     types = [f"{name}:{'double' if name in fills else sql_type}" for name, sql_type in members]
     return F.expr(filled).alias(column, metadata={_MEMBERS: types})
 

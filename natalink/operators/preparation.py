@@ -131,7 +131,8 @@ def _by_column(values: dict[str, str]) -> str:
 def _fit_numbers(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
     if not names:
         return {}
-    fills = dict(profile(stack_values(df, names), ["place"]).select("place", "fill_value").collect())
+    statistics = profile(stack_values(df, names), ["place"])
+    fills = dict(statistics.select("place", "fill_value").collect())
     return {name: fills.get(place, 0.0) for place, name in enumerate(names)}
 
 

@@ -60,11 +60,11 @@ def profile(
 
 def approximate_profile(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts, distinct values and quartiles from sketches; only the sketches are shuffled."""
-    hashed = "IF(value IS NULL, NULL, xxhash64(value))"
+    hashed = F.expr("IF(value IS NULL, NULL, xxhash64(value))")
     sketches = values.groupBy(*by).agg(
         F.expr("count(*) AS n_records"),
         F.expr("count(*) - count(value) AS n_null"),
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_HLL_PRECISION})) AS approx_distinct"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_PRECISION)).alias("approx_distinct"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("q"),
     )
     return sketches.selectExpr("* EXCEPT (q)", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75")

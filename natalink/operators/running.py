@@ -66,7 +66,7 @@ def with_position(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def shuffled_rank(df: DataFrame, by: Sequence[str], draw: Column, ties: Sequence[str]) -> DataFrame:
-    """Add ``rank``, from 0 within each group, in the order of a 64-bit hash and then of ``ties``."""
+    """Add ``rank``, from 0 in each group, in the order of a 64-bit hash and then of ``ties``."""
     bits = _slice_count(df.sparkSession).bit_length() - 1
     drawn = df.withColumns({"_draw": draw, "_row": F.lit(1)})
     sliced = drawn.withColumn(_SLICE, F.shiftright("_draw", 64 - bits))

@@ -92,7 +92,7 @@ def stratified_folds(
         # As in dealing cards, each class starts at the fold where the one before it stopped.
         dealt = accumulate(sizes.values(), initial=0)
         return {
-            stratum: list(accumulate(len(range((f - start) % folds, size, folds)) for f in range(folds)))
+            stratum: list(accumulate(_hands(size, folds, first=start)))
             for (stratum, size), start in zip(sizes.items(), dealt)
         }
 
@@ -113,7 +113,7 @@ def balanced_undersample(
 
 
 def value_shares(df: DataFrame, by: str, variables: Sequence[str]) -> DataFrame:
-    """The count and share of each category of some variables with few levels, per value of ``by``."""
+    """Per value of ``by``, the count and share of each level of some categorical variables."""
     as_text = [df[name].cast("string").alias(name) for name in variables]
     cells = df.select(by, *as_text).unpivot(by, variables, "variable", "category")
     counts = cells.groupBy(by, "variable", "category").agg(F.count("*").alias("n_rows"))
@@ -121,6 +121,11 @@ def value_shares(df: DataFrame, by: str, variables: Sequence[str]) -> DataFrame:
     return counts.withColumn("share", F.col("n_rows") / total)
 
 
+def _hands(cards: int, players: int, first: int) -> list[int]:
+    """How many cards each player gets if they are dealt in turn, starting with ``first``."""
+    return [len(range((player - first) % players, cards, players)) for player in range(players)]
+
+
 def _cut_strata(
     df: DataFrame,
     strata: Sequence[str],
@@ -157,10 +162,12 @@ def _cut_strata(
     for stratum, slice_no, rank in located.collect():
         places[tuple(stratum)].append((slice_no, rank))
 
-    marked = sliced.join(per_stratum(places, "_cuts array<struct<slice long, rank long>>"), "_stratum")
+    cut_places = per_stratum(places, "_cuts array<struct<slice long, rank long>>")
+    marked = sliced.join(cut_places, "_stratum")
     is_divided = F.array_contains("_cuts.slice", F.col("_slice"))
     rank = F.row_number().over(Window.partitionBy(*strata, "_slice").orderBy("_draw", *keys)) - 1
     ranked = marked.where(~is_divided).withColumn("_rank", F.lit(0))
     ranked = ranked.union(marked.where(is_divided).withColumn("_rank", rank))
     passed = "filter(_cuts, cut -> cut.slice < _slice OR cut.slice = _slice AND cut.rank <= _rank)"
-    return ranked.withColumn("_part", F.size(F.expr(passed))).select(*map(quoted, df.columns), outcome)
+    parts = ranked.withColumn("_part", F.size(F.expr(passed)))
+    return parts.select(*map(quoted, df.columns), outcome)

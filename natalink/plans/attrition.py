@@ -41,7 +41,8 @@ def trace_births(survey: Survey) -> DataFrame:
 
     linked = materialize(link_births(modules, survey.codebook()), "linked")
     kept = materialize(dedupe_across_years(linked).select(BIRTH_ROW, *PLACE), "kept")
-    survivors = {"dedupe_year": linked, "dedupe_all": kept, "province": locate(kept, survey.provinces())}
+    located = locate(kept, survey.provinces())
+    survivors = {"dedupe_year": linked, "dedupe_all": kept, "province": located}
     for name, frame in survivors.items():
         traced = traced.join(count(frame, [BIRTH_ROW], name), BIRTH_ROW, "left")
 
@@ -64,7 +65,7 @@ def linkage_attrition(trace: DataFrame) -> DataFrame:
 
 
 def unlinked_births(trace: DataFrame) -> DataFrame:
-    """The births of :func:`trace_births` that miss the master table, and the stage that lost them."""
+    """The traced births that miss the master table, each with the stage that lost it."""
     first_empty = " ".join(f"WHEN {stage} = 0 THEN '{stage}'" for stage in STAGES)
     lost = trace.where(F.col(STAGES[-1]) == 0)
     return lost.selectExpr(BIRTH_ROW, YEAR, WOMAN, BIRTH, f"CASE {first_empty} END AS stage")

@@ -33,7 +33,7 @@ def infer_column_types(survey: Survey, layouts: Sequence[Layout] = LAYOUTS) -> D
         found = cell_classes(field.raw for field in layout.fields)
         return survey.cells(layout, required=False).select(YEAR, found.alias("classes"))
 
-    # Most records share a few patterns of classes, so those are counted before they are taken apart.
+    # Most records share a few patterns of classes, which are counted before they are taken apart.
     patterns = _stack(survey, layouts, classes).groupBy(YEAR, "file_no", "classes").count()
     cells = patterns.select("*", F.posexplode("classes").alias("place", "class"))
     counts = cells.groupBy(YEAR, "file_no", "place").agg(*(
@@ -137,7 +137,8 @@ def _profile_answers(survey: Survey, layouts: Sequence[Layout], summarize: Calla
         return [f.name for f in layout.fields if f.kind is not Kind.TEXT and f.name != BIRTH]
 
     def values(layout: Layout) -> DataFrame:
-        return stack_values(survey.records(layout, numeric(layout), required=False), numeric(layout))
+        names = numeric(layout)
+        return stack_values(survey.records(layout, names, required=False), names)
 
     layouts = [layout for layout in layouts if numeric(layout)]
     columns = [

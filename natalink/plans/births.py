@@ -78,7 +78,10 @@ def birth_examples(survey: Survey) -> DataFrame:
     measured = join_sides(births, [Side(mothers, WOMAN_KEY, "inner", reduced=True)])
     coordinates = [*CARE_MEASURES, *MOTHER_MEASURES]
     return measured.dropna(subset=coordinates).select(
-        F.lit(0).alias(COHORT), F.col(ROW).alias(ROW_ID), LABEL, packed(measured, coordinates, FEATURES)
+        F.lit(0).alias(COHORT),
+        F.col(ROW).alias(ROW_ID),
+        LABEL,
+        packed(measured, coordinates, FEATURES),
     )
 
 
@@ -87,7 +90,8 @@ def birth_parents(survey: Survey) -> DataFrame:
     roles = family_sides(survey.records(files.RECH1))
     joined = join_sides(birth_identities(survey), list(roles.values()))
     family = joined.select(*BIRTH_IDENTITY, *columns_except(joined, [*BIRTH_IDENTITY, ROW]))
-    return decode(family, Lookup(survey.codebook(), EDUCATION_QUESTIONS.values()), EDUCATION_QUESTIONS)
+    labels = Lookup(survey.codebook(), EDUCATION_QUESTIONS.values())
+    return decode(family, labels, EDUCATION_QUESTIONS)
 
 
 def link_remaining_modules(survey: Survey) -> DataFrame:

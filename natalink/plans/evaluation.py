@@ -51,7 +51,8 @@ def evaluation_table(master: DataFrame, prepared: Prepared, winner: RiskModel) -
     encoded = encode_births(sources, prepared.preparation, prepared.features, carry=["readable"])
     key = [BIRTH_ROW, *CONTEXT, FEATURES]
     test = prepared.test.select(*key, LABEL)
-    origins = encoded.join(test, key, "left_semi").groupBy(*key).agg(F.min("readable").alias("readable"))
+    matched = encoded.join(test, key, "left_semi")
+    origins = matched.groupBy(*key).agg(F.min("readable").alias("readable"))
     rows = origins.join(test, key)
     probability = score(master.sparkSession, winner.model, FEATURES)
     scored = rows.select("readable.*", F.col(LABEL).alias("real"), probability.alias(SCORE))
@@ -68,7 +69,9 @@ def held_out_metrics(prepared: Prepared, winner: RiskModel) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, winner: RiskModel, top: int = TOP_FEATURES) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, winner: RiskModel, top: int = TOP_FEATURES
+) -> DataFrame:
     """All features by falling importance: their share of the trees' gain, or coefficient size."""
     importances = dict(zip(winner.features, winner.model.importances().tolist(), strict=True))
     ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
@@ -83,7 +86,8 @@ def feature_importance(spark: SparkSession, winner: RiskModel, top: int = TOP_FE
 def top_features(importance: DataFrame, labels: Mapping[str, str] = FEATURE_LABELS) -> DataFrame:
     """The top rows of :func:`feature_importance` with a display ``label``, null if unlisted."""
     names = local_frame(importance.sparkSession, labels.items(), "feature string, label string")
-    return importance.where("is_top").drop("is_top").join(names, "feature", "left").orderBy("position")
+    top = importance.where("is_top").drop("is_top")
+    return top.join(names, "feature", "left").orderBy("position")
 
 
 def coefficient_table(spark: SparkSession, model: LinearModel, features: list[str]) -> DataFrame:
@@ -92,8 +96,10 @@ def coefficient_table(spark: SparkSession, model: LinearModel, features: list[st
         *zip(features, model.scale.tolist(), model.coefficients.tolist(), strict=True),
         ("intercept", 1.0, model.intercept),
     ]
+    is_solved = not math.isnan(model.objective)
     rows = [
-        (name, scale, None, None) if math.isnan(model.objective) else (name, scale, b, model.objective)
-        for name, scale, b in terms
+        (name, scale, coefficient, model.objective) if is_solved else (name, scale, None, None)
+        for name, scale, coefficient in terms
     ]
-    return local_frame(spark, rows, "feature string, scale double, coefficient double, objective double")
+    schema = "feature string, scale double, coefficient double, objective double"
+    return local_frame(spark, rows, schema)

@@ -21,10 +21,12 @@ from natalink.sources.survey import Survey, read_fields
 def decode_dwellings(survey: Survey) -> DataFrame:
     """Services and materials by their labels. An answer without one keeps its cleaned text."""
     as_text = (
-        replace(files.RECH23.field(name), kind=Kind.TEXT) for name in (HOUSEHOLD, *DWELLING_QUESTIONS)
+        replace(files.RECH23.field(name), kind=Kind.TEXT)
+        for name in (HOUSEHOLD, *DWELLING_QUESTIONS)
     )
     answers = read_fields(survey.cells(files.RECH23), as_text, keep=(ROW, YEAR))
-    return decode(answers, Lookup(survey.codebook(), DWELLING_QUESTIONS.values()), DWELLING_QUESTIONS)
+    labels = Lookup(survey.codebook(), DWELLING_QUESTIONS.values())
+    return decode(answers, labels, DWELLING_QUESTIONS)
 
 
 def dedupe_dwellings(survey: Survey) -> DataFrame:

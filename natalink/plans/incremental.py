@@ -30,7 +30,9 @@ def read_deliveries(cells: DataFrame, keep: Sequence[str] = ARRIVAL_COLUMNS) ->
     return with_household(read_fields(cells, REC41.fields, keep))
 
 
-def upsert(table: YearlyTable, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+def upsert(
+    table: YearlyTable, batch: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> None:
     """Make the table hold, per key, the whole row with the greatest ``version``, nulls oldest.
 
     Only the batch's years are rewritten. The result depends neither on how batches are cut and
@@ -42,8 +44,9 @@ def upsert(table: YearlyTable, batch: DataFrame, keys: Sequence[str], version: S
     # Stored rows that the batch does not touch pass by the aggregate.
     touched = batch.select(*keys).distinct()
     versions = stored.join(touched, keys, "left_semi").unionByName(batch)
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*batch.columns), F.struct(*version)).alias("row"))
-    table.replace_years(latest.select("row.*").unionByName(stored.join(touched, keys, "left_anti")), years)
+    newest = F.max_by(F.struct(*batch.columns), F.struct(*version)).alias("row")
+    latest = versions.groupBy(*keys).agg(newest).select("row.*")
+    table.replace_years(latest.unionByName(stored.join(touched, keys, "left_anti")), years)
 
 
 def upsert_deliveries(cells: DataFrame, current: YearlyTable, quarantine: YearlyTable) -> None:
@@ -79,7 +82,8 @@ def add_survey_year(master: YearlyTable, survey: Survey, year: str) -> None:
         def with_answers(df: DataFrame) -> DataFrame:
             return df.withColumn("answers", F.struct(*plain, gather(df, numbers).alias("numbers")))
 
-        earlier, answers = with_answers(master.read(earlier_years)), with_answers(new).select("answers")
+        earlier = with_answers(master.read(earlier_years))
+        answers = with_answers(new).select("answers")
         changed = distinct_years(earlier.join(answers, "answers", "left_semi"))
         staying = earlier.where(F.col(YEAR).isin(changed)).join(answers, "answers", "left_anti")
         rows = rows.unionByName(staying.drop("answers"))

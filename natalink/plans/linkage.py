@@ -58,7 +58,7 @@ UNUSED_COLUMNS = (
 MOTHER_NAMES = {"idioma_materno": "idioma_madre", "etnicidad_mujer": "etnicidad_madre"}
 
 # The codebook question that labels each column.
-EDUCATION_QUESTIONS = dict.fromkeys(("educacion_nino", "educacion_padre", "educacion_madre"), "hv109")
+EDUCATION_QUESTIONS = {f"educacion_{role}": "hv109" for role in ("nino", "padre", "madre")}
 DWELLING_QUESTIONS = {
     "fuente_agua_beber": "hv201",
     "tipo_servicio_higienico": "hv205",
@@ -78,7 +78,8 @@ QUESTIONS = {
 OTHER_VALUES = "other_values"
 LEADING_COLUMNS = (
     *BIRTH_IDENTITY, "educacion_nino", "educacion_padre", "ubigeo", "latitud", "longitud",
-    "educacion_madre", *DWELLING_QUESTIONS, "idioma_madre", "etnicidad_madre", "lugar_parto", WEIGHT,
+    "educacion_madre", *DWELLING_QUESTIONS, "idioma_madre", "etnicidad_madre", "lugar_parto",
+    WEIGHT,
 )
 
 # Steps on one key are adjacent and share a shuffle; the most selective ones come first.
@@ -97,7 +98,7 @@ def check_required_files(survey: Survey) -> None:
 
 
 def family_sides(roster: DataFrame, from_head: Sequence[str] = ()) -> dict[str, Side]:
-    """The roster in three roles. "Father" is the head and "mother" the spouse, whatever their sex."""
+    """The roster in three roles. "Father" is the head and "mother" the spouse, of either sex."""
 
     def role(members: DataFrame, suffix: str, keys: Sequence[str], *extra: str) -> Side:
         named = (f"edad_anios AS edad_{suffix}", f"nivel_educativo AS educacion_{suffix}")
@@ -159,7 +160,8 @@ def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataF
     counts = [f"_copies_{name}" for name in ("births", *JOIN_ORDER)]
     # The product may be far beyond the range of a long.
     copies = F.expr(" * ".join(f"coalesce({count}, 1D)" for count in counts))
-    packed = pack(joined.withColumn(COPIES, copies), [*LEADING_COLUMNS, COPIES], OTHER_VALUES, counts)
+    counted = joined.withColumn(COPIES, copies)
+    packed = pack(counted, [*LEADING_COLUMNS, COPIES], OTHER_VALUES, drop=counts)
     return decode(packed, labels, QUESTIONS)
 
 

@@ -66,10 +66,10 @@ def read_stored_modules(
 
 def module_sizes(modules: dict[str, DataFrame], years: Iterable[str]) -> DataFrame:
     """Rows and distinct households per year and module; 0 where a module has no rows."""
-    households = {name: rows.select(YEAR, HOUSEHOLD, F.lit(1).alias("row")) for name, rows in modules.items()}
-    tagged = union_tagged(households, "module_name")
+    households = {name: rows.select(YEAR, HOUSEHOLD) for name, rows in modules.items()}
+    stored = union_tagged(households, "module_name").withColumn("row", F.lit(1))
     placeholders = [(name, year, None, 0) for year in years for name in modules]
-    schema = f"module_name string, {YEAR} string, {HOUSEHOLD} string, row int"
-    return tagged.union(local_frame(tagged.sparkSession, placeholders, schema)).groupBy(
-        YEAR, "module_name"
-    ).agg(F.sum("row").alias("n_rows"), F.count_distinct(HOUSEHOLD).alias("n_households"))
+    rows = stored.union(local_frame(stored.sparkSession, placeholders, stored.schema.toNullable()))
+    return rows.groupBy(YEAR, "module_name").agg(
+        F.sum("row").alias("n_rows"), F.count_distinct(HOUSEHOLD).alias("n_households")
+    )

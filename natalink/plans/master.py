@@ -53,7 +53,8 @@ def survey_master(survey: Survey, counts: Observation | None = None) -> DataFram
     A row that wins across years also wins within its year, so one dedupe does the work of both.
     """
     modules = read_modules(survey, linkage.LINKED_MODULES)
-    return build_master(linkage.join_modules(modules, survey.codebook()), survey.provinces(), counts)
+    joined = linkage.join_modules(modules, survey.codebook())
+    return build_master(joined, survey.provinces(), counts)
 
 
 def preview(master: DataFrame, rows: int = 5) -> DataFrame:

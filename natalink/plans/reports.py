@@ -45,10 +45,13 @@ RISK_FACTORS = (
 def low_weight_by_macroregion(master: DataFrame) -> DataFrame:
     """Per year and macro-region, the low-weight rate and the mean distance to the capital."""
     births = _weighed_births(master, [YEAR, MACROREGION, DISTANCE])
-    return births.groupBy(YEAR, MACROREGION).agg(*_rate(), F.avg(DISTANCE).alias("mean_distance_km"))
+    mean_distance = F.avg(DISTANCE).alias("mean_distance_km")
+    return births.groupBy(YEAR, MACROREGION).agg(*_rate(), mean_distance)
 
 
-def low_weight_by_risk_factor(master: DataFrame, factors: Sequence[str] = RISK_FACTORS) -> DataFrame:
+def low_weight_by_risk_factor(
+    master: DataFrame, factors: Sequence[str] = RISK_FACTORS
+) -> DataFrame:
     """The low-weight rate at each level of each factor, and its ``lift`` over the cohort's rate."""
     as_text = [F.col(name).cast("string").alias(name) for name in factors]
     levels = _weighed_births(master, factors).unpivot(LABEL, as_text, "factor", "category")
@@ -68,7 +71,8 @@ def province_priority(survey: Survey) -> DataFrame:
     weighted_rate = (F.sum(weight * F.col(LABEL)) / F.sum(weight)).alias("weighted_rate")
     rates = placed.groupBy(province_of("ubigeo").alias(PROVINCE)).agg(*_rate(), weighted_rate)
     poverty = survey.provinces().groupBy(PROVINCE).agg(F.max(POVERTY).alias(POVERTY))
-    table = rates.join(poverty, PROVINCE, "left").withColumn("exact", exact_fraction("n_low", "n_births"))
+    exact_rate = exact_fraction("n_low", "n_births")
+    table = rates.join(poverty, PROVINCE, "left").withColumn("exact", exact_rate)
     return with_position(table, [F.desc("exact")]).drop("exact")
 
 
@@ -86,7 +90,7 @@ def distance_by_province(distances: DataFrame) -> DataFrame:
 
 
 def predicted_risk_by_province(scored: DataFrame) -> DataFrame:
-    """Scored births, with their ``ubigeo``, counted by risk tier; the neediest province is first."""
+    """Count scored births, which have an ``ubigeo``, by tier; the neediest province is first."""
     tiers = (F.count_if(F.col("risk_tier") == tier).alias(f"n_{tier}_risk") for tier in RISK_TIERS)
     provinces = scored.groupBy(province_of("ubigeo").alias(PROVINCE)).agg(
         F.count("*").alias("n_births"), *tiers, F.avg(SCORE).alias("mean_probability")

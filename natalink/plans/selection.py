@@ -125,7 +125,8 @@ def train_and_select(
 
     with TrainingSet(examples, [ALL_FOLDS], _feature_count(folded)) as data:
         model = candidates[best[MODEL]].fit(data, seed)[ALL_FOLDS]
-    winner = RiskModel(best[MODEL], model, best["threshold"], prepared.features, prepared.preparation)
+    threshold = best["threshold"]
+    winner = RiskModel(best[MODEL], model, threshold, prepared.features, prepared.preparation)
     return Selection(comparison, winner)
 
 

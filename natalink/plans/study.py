@@ -16,7 +16,7 @@ from natalink.operators.dedupe import log_counts
 from natalink.operators.metrics import check_threshold_metric
 from natalink.operators.preparation import Preparation
 from natalink.operators.sampling import SEED, TEST_SHARE
-from natalink.plans import evaluation
+from natalink.plans.evaluation import evaluation_table, feature_importance
 from natalink.plans.linkage import check_required_files, link_survey
 from natalink.plans.master import build_master
 from natalink.plans.scoring import RiskModel
@@ -111,14 +111,18 @@ class Study:
     def _selection(self) -> Selection:
         settings = self.settings
         return train_and_select(
-            self.prepared, self.candidates, settings.seed, settings.threshold_metric, settings.resample
+            self.prepared,
+            self.candidates,
+            settings.seed,
+            settings.threshold_metric,
+            settings.resample,
         )
 
     def _results(self) -> dict[str, DataFrame]:
         tables = {
             METRICS_TABLE: lambda: self._selection.comparison,
-            SCORED_TABLE: lambda: evaluation.evaluation_table(self.master, self.prepared, self.model),
-            IMPORTANCE_TABLE: lambda: evaluation.feature_importance(self.spark, self.model),
+            SCORED_TABLE: lambda: evaluation_table(self.master, self.prepared, self.model),
+            IMPORTANCE_TABLE: lambda: feature_importance(self.spark, self.model),
         }
         result_format = self.settings.result_format
         return {name: self._stage(name, compute, result_format) for name, compute in tables.items()}
@@ -128,7 +132,9 @@ class Study:
     ) -> DataFrame:
         if self._has(name):
             return read_result(self.spark, self._path(name))
-        return write_result(compute(), self._path(name), result_format)
+        stored = write_result(compute(), self._path(name), result_format)
+        log.info("Stored %s", self._path(name))
+        return stored
 
     def _deduped_stage(self, name: str, compute: Callable[[Observation], DataFrame]) -> DataFrame:
         is_new, counts = not self._has(name), Observation()

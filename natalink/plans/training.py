@@ -136,7 +136,8 @@ def prepare_fitted_on_train(
     known = pack(weighed, plain, "numbers", drop=set(value_names(master)) - set(features))
     distinct = dedupe_ignoring(known, [BIRTH_ROW, *IDS], [BIRTH_ROW]).drop(COPIES)
     keys = columns_except(distinct, [BIRTH_ROW, *IDS])
-    drawn = stratified_split(materialize(distinct, "weighed"), [YEAR, LABEL], keys, test_share, seed)
+    distinct = materialize(distinct, "weighed")
+    drawn = stratified_split(distinct, [YEAR, LABEL], keys, test_share, seed)
     split = materialize(drawn, "split")
     preparation = fit_preparation(split.where("split = 'train'"), features)
     table = encode_births(split, preparation, features, carry=["split"]).select(*PREPARED_COLUMNS)
@@ -144,7 +145,7 @@ def prepare_fitted_on_train(
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
-    """Prepared rows with a ``row_id`` that follows from their content, and so from no file layout."""
+    """Prepared rows with a ``row_id`` that follows from their content alone."""
     return rows.withColumn(ROW_ID, F.xxhash64(*ROW_KEY))
 
 

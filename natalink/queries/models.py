@@ -69,7 +69,8 @@ def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out births with the winner's score and their readable attributes."""
     master = stored_master(spark, data_dir)
     prepared = prepare_training(master)
-    rows = evaluation.evaluation_table(master, prepared, selection.train_and_select(prepared).winner)
+    winner = selection.train_and_select(prepared).winner
+    rows = evaluation.evaluation_table(master, prepared, winner)
     return write_result(rows, f"{scratch_path(spark, 'results')}/{SCORED_TABLE}")
 
 

@@ -83,7 +83,8 @@ def _cells(layout: Layout) -> str:
     if not layout.arrives_as_lines:
         shares_table = sum(other.table == layout.table for other in _FILES.values()) > 1
         return f"SELECT * FROM {layout.table} {own if shares_table else ''}"
-    cells = ", ".join(f"fields[list_position(names, {f.header!r})] AS {f.raw}" for f in layout.fields)
+    cell = "fields[list_position(names, {0.header!r})] AS {0.raw}"
+    cells = ", ".join(map(cell.format, layout.fields))
     return f"SELECT row_no, anio, names, {cells} FROM {{judged_lines}} {own} AND NOT rejected"
 
 

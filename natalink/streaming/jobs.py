@@ -77,8 +77,9 @@ def monthly_low_weight(delivery_cells: DataFrame, sexes: DataFrame) -> DataFrame
 
 
 def risk_alerts(scores: DataFrame) -> DataFrame:
-    """One alert the first time that a model puts a case in the medium tier, and one for the high."""
-    tiers = scores.select("run_name", "modelo", "case_id", risk_tier("probability").alias("risk_tier"))
+    """One alert the first time a model puts a case in the medium tier, and one for the high."""
+    tier = risk_tier("probability").alias("risk_tier")
+    tiers = scores.select("run_name", "modelo", "case_id", tier)
     return drop_repeats(tiers.where(F.col("risk_tier") != RISK_TIERS[0]))
 
 
