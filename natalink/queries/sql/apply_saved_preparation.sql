@@ -1,6 +1,8 @@
 -- All households, filled and encoded by the rules of 2023.
 WITH vocabulary AS (FROM {household_vocabularies} WHERE fitted_on = '2023'),
-fill_codes AS (SELECT column_name, fill, code AS fill_code FROM vocabulary WHERE category = lower(fill)),
+fill_codes AS (
+    SELECT column_name, fill, code AS fill_code FROM vocabulary WHERE category = lower(fill)
+),
 encoded AS (
     SELECT row_no, map(list(t.column_name), list(coalesce(code, fill_code))) AS codes,
         count(*) FILTER (code IS NULL)::INT AS n_unseen

@@ -14,7 +14,8 @@ records AS (
     FROM cells GROUP BY ALL
 ),
 per_key AS (
-    SELECT anio, source_file, record_key, has_key, count(*) AS n, count(DISTINCT answers) AS versions
+    SELECT anio, source_file, record_key, has_key, count(*) AS n,
+        count(DISTINCT answers) AS versions
     FROM records GROUP BY ALL
 )
 SELECT anio, source_file, sum(n)::BIGINT AS n_records,

@@ -55,7 +55,8 @@ def sort_rows(rows) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected) -> None:
     """Equal as bags of rows, with doubles compared to nine digits."""
     found = rows_of(actual)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else sort_rows(expected)
+    is_table = isinstance(expected, DataFrame | pa.Table)
+    wanted = rows_of(expected) if is_table else sort_rows(expected)
     for one, other in zip(found, wanted):
         assert _is_close(one, other), f"{one} != {other} among {len(found)} and {len(wanted)} rows"
     assert len(found) == len(wanted)

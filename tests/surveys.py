@@ -14,7 +14,8 @@ from natalink.sources.layouts import LAYOUTS, RECORD_TABLES
 from tests.support import data_dir
 
 ODD_CELLS = [
-    None, "", "\t", "NA", " #N/A N/A ", "na", "-0", "-0.0", "+1", "01", "1.", " 2.000\n", ".5", "1e2",
+    None, "", "\t", "NA", " #N/A N/A ", "na",
+    "-0", "-0.0", "+1", "01", "1.", " 2.000\n", ".5", "1e2",
     "1e100", "1d", "3,5", "9" * 15, "9" * 16, "\N{NO-BREAK SPACE}1", "\N{ARABIC-INDIC DIGIT ONE}",
     "it's ${x}",
 ]

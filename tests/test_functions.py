@@ -24,7 +24,8 @@ from natalink.functions.outcome import apply_threshold, is_low_weight, risk_tier
 from natalink.operators.bounded import local_frame
 from tests.surveys import ODD_CELLS
 
-WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+# Python also counts four separator controls as space; Unicode does not.
+WHITE_SPACE = re.sub(r"[\S\x1c-\x1f]", "", "".join(map(chr, range(0x3001))))
 
 
 def evaluate(spark, schema, rows, column):
@@ -43,7 +44,8 @@ def read_by_hand(cell):
     return text, None, None, "text"
 
 
-PIECES = st.sampled_from([*"0019.+-eE:/x\x1c\N{ZERO WIDTH SPACE}", *WHITE_SPACE[:9], "NA", "123456"])
+CHARACTERS = "0019.+-eE:/x\x1c\N{ZERO WIDTH SPACE}" + WHITE_SPACE[:9]
+PIECES = st.sampled_from([*CHARACTERS, "NA", "123456"])
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -51,7 +53,8 @@ PIECES = st.sampled_from([*"0019.+-eE:/x\x1c\N{ZERO WIDTH SPACE}", *WHITE_SPACE[
 def test_cells_read_by_the_rules(spark, drawn):
     cells = [*drawn, *ODD_CELLS, *MISSING_TOKENS, *(f"{space}7{space}" for space in WHITE_SPACE)]
     readers = F.struct(*(read_cell("c", kind) for kind in Kind), cell_classes(["c"])[0])
-    found = [(*row[:3], CELL_CLASSES[row[3]]) for row in evaluate(spark, "c string", cells, readers)]
+    rows = evaluate(spark, "c string", cells, readers)
+    found = [(*row[:3], CELL_CLASSES[row[3]]) for row in rows]
     assert found == list(map(read_by_hand, cells))
 
 
@@ -111,7 +114,8 @@ def test_decisions_on_a_score(spark):
     scores = [0.49, 0.5, 0.75, 0.76, math.nan, None, 1.1]
     tiers = ["low", "medium", "medium", "high", None, None, None]
     assert evaluate(spark, "p double", scores, risk_tier("p")) == tiers
-    assert evaluate(spark, "p double", scores, apply_threshold("p", 0.5)) == [0, 1, 1, 1, *tiers[4:]]
+    predicted = [0, 1, 1, 1, None, None, None]
+    assert evaluate(spark, "p double", scores, apply_threshold("p", 0.5)) == predicted
 
 
 def test_percent_text(spark):
@@ -121,7 +125,7 @@ def test_percent_text(spark):
 
 
 def test_sort_keys(spark):
-    years = ["2023", "2024", "202", "", "20240", "ñ", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}"]
+    years = ["2023", "2024", "202", "", "20240", "ñ", chr(0x1F600), chr(0xFFFD)]
     keys = evaluate(spark, "y string", years, text_descending("y"))
     assert [year for _, year in sorted(zip(keys, years))] == sorted(years, reverse=True)
     assert evaluate(spark, "x long", [3, None, 2], F.min(nulls_last("x"))["value"]) == [2]
@@ -132,4 +136,4 @@ def test_fractions_that_doubles_confuse_sort_exactly(spark):
     pairs = [(big, big + 1), (big - 1, big), (1, 3), (big, 3 * big), (0, 5), (7, 7)]
     keys = evaluate(spark, "a long, b long", pairs, exact_fraction("a", "b"))
     fractions = [Fraction(*pair) for pair in pairs]
-    assert [sorted(keys).index(key) for key in keys] == [sorted(fractions).index(f) for f in fractions]
+    assert list(map(sorted(keys).index, keys)) == list(map(sorted(fractions).index, fractions))

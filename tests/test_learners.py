@@ -19,7 +19,11 @@ BOOSTER = BoostedTrees(
     rule=SplitRule(l1=0.5, l2=10.0, min_rows=20), trees_per_wave=2,
 )
 FOREST = BalancedForest(trees=30, max_depth=5, min_leaf_rows=5)
-LEARNERS = {"booster": replace(BOOSTER, row_share=0.6), "forest": FOREST, "logistic": SparseLogistic()}
+LEARNERS = {
+    "booster": replace(BOOSTER, row_share=0.6),
+    "forest": FOREST,
+    "logistic": SparseLogistic(),
+}
 WIDTH, CONSTANT = 9, 4
 
 
@@ -28,7 +32,8 @@ def planted(seed, count=3000):
     random = np.random.default_rng(seed)
     features = random.normal(size=(count, WIDTH))
     features[:, 1] = random.choice([1, 2, 8], count)
-    labels = random.random(count) < sigmoid(1.5 * features[:, 0] + 1.5 * (features[:, 1] == 8) - 3.5)
+    risk = sigmoid(1.5 * features[:, 0] + 1.5 * (features[:, 1] == 8) - 3.5)
+    labels = random.random(count) < risk
     features[:, 2] = 1000 * features[:, 3] + 50 * features[:, 2] + 1e6
     features[:, CONSTANT] = 0.1
     return features, labels
@@ -87,7 +92,8 @@ def test_a_fit_repeats_and_scores_alike_after_storage(spark, name):
 def test_histograms_equal_plain_sums():
     random, rows, widths = np.random.default_rng(0), 40_000, np.array([1, 64, 3])
     bins = random.integers(widths[:, None], size=(3, rows)).astype(np.uint8)
-    units = np.stack([random.integers(-LEVELS, LEVELS + 1, rows), random.integers(LEVELS + 1, size=rows)])
+    gradients = random.integers(-LEVELS, LEVELS + 1, rows)
+    units = np.stack([gradients, random.integers(LEVELS + 1, size=rows)])
     leaf = random.integers(5, size=rows)
     units[:, :17_000], leaf[:17_000] = [[-LEVELS], [LEVELS]], 0
     expected = [
@@ -144,7 +150,8 @@ def test_balanced_samples_are_exact_across_blocks():
     times, is_rare = np.hstack(drawn), np.concatenate(labels)
     assert times.max() == 1 and times[:, is_rare].all()
     assert (times[:, ~is_rare].sum(axis=1) == sizes.positives).all()
-    assert times[:, ~is_rare].mean(axis=0) == pytest.approx(sizes.positives / sizes.negatives, abs=0.04)
+    chance = sizes.positives / sizes.negatives
+    assert times[:, ~is_rare].mean(axis=0) == pytest.approx(chance, abs=0.04)
 
 
 def test_forest_leaves_hold_their_class_share_after_best_gini_cuts(spark):
@@ -155,12 +162,15 @@ def test_forest_leaves_hold_their_class_share_after_best_gini_cuts(spark):
 
     def impurity(goes_left):
         sides = [labels[goes_left], labels[~goes_left]]
-        return sum(len(side) * side.var() for side in sides) if min(map(len, sides)) >= 5 else np.inf
+        if min(map(len, sides)) < 5:
+            return np.inf
+        return sum(len(side) * side.var() for side in sides)
 
     for tree in range(FOREST.trees):
         leaves, leaf, rows = np.unique(model.trees.leaves(bins, tree), False, True, True)
         assert rows.min() >= 5
-        assert model.trees.value[tree, leaves] * FOREST.trees == pytest.approx(np.bincount(leaf, labels) / rows)
+        shares = np.bincount(leaf, labels) / rows
+        assert model.trees.value[tree, leaves] * FOREST.trees == pytest.approx(shares)
         root = bins[model.trees.feature[tree, 1]]
         best = min(impurity(root <= cut) for cut in range(blocks.MAX_BINS))
         assert impurity(root <= model.trees.cut[tree, 1]) == pytest.approx(best)
@@ -169,10 +179,13 @@ def test_forest_leaves_hold_their_class_share_after_best_gini_cuts(spark):
 def test_the_logistic_fit_meets_the_optimality_conditions(spark):
     features, labels = planted(0)
     model = fit(spark, SparseLogistic(c=0.1), features, labels)
-    assert np.delete(model.scale, CONSTANT) == pytest.approx(np.delete(features.std(axis=0), CONSTANT))
-    chance, weights = model.probability(features), 0.05 / np.where(labels, labels.mean(), 1 - labels.mean())
+    deviations = np.delete(features.std(axis=0), CONSTANT)
+    assert np.delete(model.scale, CONSTANT) == pytest.approx(deviations)
+    chance = model.probability(features)
+    weights = 0.05 / np.where(labels, labels.mean(), 1 - labels.mean())
     residual = weights * (chance - labels)
-    slope, kept = residual @ ((features - features.mean(axis=0)) / model.scale), model.coefficients != 0
+    slope = residual @ ((features - features.mean(axis=0)) / model.scale)
+    kept = model.coefficients != 0
     assert residual.sum() == pytest.approx(0, abs=1e-5)
     assert slope[kept] == pytest.approx(-np.sign(model.coefficients[kept]), abs=1e-5)
     assert not kept.all() and (np.abs(slope[~kept]) <= 1).all()
@@ -201,6 +214,7 @@ def test_early_stopping_follows_exact_average_precision(spark, monkeypatch, scor
         models, traces = boost_with_early_stopping(BOOSTER, data, held_out, seed=1, patience=6)
     stages = models[1].staged_probability(to_bins(features, models[1].edges), 0)
     best = traces[1].best_round
-    assert traces[1].areas[:best] == pytest.approx([average_precision(labels, own) for own in stages])
+    expected = [average_precision(labels, scores) for scores in stages]
+    assert traces[1].areas[:best] == pytest.approx(expected)
     assert best == 1 + np.argmax(traces[1].areas) and len(traces[1].areas) == min(best + 6, 30)
     assert traces[2].areas == [None] * 7 and models[2].trees.size == 1

@@ -10,7 +10,11 @@ UNUSABLE = [(None, 0.5), (2, 0.5), (1, None), (1, float("nan")), (0, -0.1)]
 
 
 def scored(spark, **groups):
-    rows = [(name, int(o) if o is not None else o, p) for name, pairs in groups.items() for o, p in pairs]
+    rows = [
+        (name, None if outcome is None else int(outcome), score)
+        for name, pairs in groups.items()
+        for outcome, score in pairs
+    ]
     return frame(spark, rows, "g string, outcome int, probability double")
 
 
@@ -25,7 +29,8 @@ def test_a_worked_example(spark):
 
 def test_precision_falls_back_to_one_half(spark):
     table = scored(spark, a=EIGHT[1:])
-    assert_same_rows(metrics.select_threshold(table, ["g"], ["PRECISION"]), [("a", "precision", 0.5, 3)])
+    chosen = metrics.select_threshold(table, ["g"], ["PRECISION"])
+    assert_same_rows(chosen, [("a", "precision", 0.5, 3)])
     with pytest.raises(ValueError, match="accuracy"):
         metrics.select_threshold(table, ["g"], ["accuracy"])
 
@@ -47,7 +52,8 @@ def test_areas_equal_their_definitions(spark):
 
 
 def test_huge_counts_do_not_overflow(spark):
-    counts = frame(spark, [(3 * 10**12, 2 * 10**12, 0, 3 * 10**12)], "tp long, fp long, fn long, tn long")
+    trillions = [count * 10**12 for count in (3, 2, 0, 3)]
+    counts = frame(spark, [trillions], "tp long, fp long, fn long, tn long")
     assert metrics.with_rates(counts).first().mcc == pytest.approx(0.6)
 
 
@@ -86,5 +92,6 @@ def test_estimates_hold_for_awkward_scores(spark, monkeypatch):
 
 
 def test_estimates_for_the_score_log(spark, odd):
-    exact = metrics.ranking_areas(spark.read.parquet(f"{odd}/fold_scores.parquet"), queries.BY_MODEL)
+    log = spark.read.parquet(f"{odd}/fold_scores.parquet")
+    exact = metrics.ranking_areas(log, queries.BY_MODEL)
     assert_estimates_hold(queries.approx_ranking_areas(spark, odd), exact)

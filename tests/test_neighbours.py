@@ -48,11 +48,11 @@ def test_a_task_finds_what_brute_force_finds(seed, count, width, k):
 
 
 @pytest.mark.parametrize("unit_points, depth", [(1 << 17, 13), (40, 13), (100, 1)])
-def test_the_search_is_exact_however_space_is_divided(spark, monkeypatch, setting, unit_points, depth):
+def test_the_search_is_exact_however_space_is_cut(spark, monkeypatch, setting, unit_points, depth):
     monkeypatch.setattr(neighbours, "UNIT_POINTS", unit_points)
     monkeypatch.setattr(neighbours, "MAX_CELL_DEPTH", depth)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
-    cohorts = {cohort: awkward_points(cohort, count) for cohort, count in enumerate([1200, 300, 3, 1])}
+    cohorts = {c: awkward_points(c, count) for c, count in enumerate([1200, 300, 3, 1])}
     expected = [(c, *row) for c, points in cohorts.items() for row in brute_force(points, 5)]
     assert_same_rows(nearest_neighbours(unlabelled(spark, cohorts), 5), expected)
 
@@ -64,12 +64,14 @@ def test_no_points_have_no_neighbours(spark):
 def test_slack_costs_few_true_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "UNIT_POINTS", 300)
     points = np.random.default_rng(0).normal(size=(3000, 7))
-    found = np.array(rows_of(nearest_neighbours(unlabelled(spark, {0: points}), 5, queries.NEIGHBOUR_SLACK)))
+    nearest = nearest_neighbours(unlabelled(spark, {0: points}), 5, queries.NEIGHBOUR_SLACK)
+    found = np.array(rows_of(nearest))
     exact = np.array(brute_force(points, 5))[:, 3].reshape(-1, 5)
     distances, pairs = found[:, 4].reshape(-1, 5), found[:, [1, 3]].astype(int)
     assert (distances <= exact[:, -1:]).mean() >= 0.9
     assert (distances <= exact * (1 + queries.NEIGHBOUR_SLACK)).all()
-    assert np.allclose(found[:, 4], np.linalg.norm(points[pairs[:, 0]] - points[pairs[:, 1]], axis=1))
+    offsets = points[pairs[:, 0]] - points[pairs[:, 1]]
+    assert np.allclose(found[:, 4], np.linalg.norm(offsets, axis=1))
 
 
 def test_neighbours_of_low_weight_births(spark, odd):
@@ -85,9 +87,10 @@ def test_neighbours_of_low_weight_births(spark, odd):
 
 def test_tomek_links_of_the_births(spark, odd):
     ids, labels, points = survey_points(odd)
-    label_of, nearest = dict(zip(ids, labels)), {row[0]: row[2:] for row in brute_force(points, 1, ids)}
+    label = dict(zip(ids, labels))
+    nearest = {row[0]: row[2:] for row in brute_force(points, 1, ids)}
     expected = [
-        (own, label_of[own], other, gap, nearest[other][0] == own and label_of[own] != label_of[other])
+        (own, label[own], other, gap, nearest[other][0] == own and label[own] != label[other])
         for own, (other, gap) in nearest.items()
     ]
     assert any(row[-1] for row in expected)
@@ -102,7 +105,8 @@ def test_a_lone_point_is_no_link(spark):
 def test_oversampling_adds_what_the_ratio_lacks(spark):
     points = np.random.default_rng(0).normal(size=(140, 3))
     positives = {0: 8, 1: 2, 2: 1, 3: 40}
-    table = examples_frame(spark, {c: (points[: 100 + n], [0] * 100 + [1] * n) for c, n in positives.items()})
+    cohorts = {c: (points[: 100 + n], [0] * 100 + [1] * n) for c, n in positives.items()}
+    table = examples_frame(spark, cohorts)
     added = rows_of(resampling.synthetic_examples(table))
     assert [row[0] for row in added] == [0] * 12 + [1] * 18
     assert rows_of(resampling.synthetic_examples(table.repartition(5))) == added
@@ -112,7 +116,8 @@ def test_synthetic_births_lie_between_neighbours(spark):
     folder = data_dir("sf0.01")
     ids, labels, points = survey_points(folder)
     at = dict(zip(ids, points))
-    places = {(row[0], row[2]): row[1] for row in brute_force(points[labels == 1], 5, ids[labels == 1])}
+    nearest = brute_force(points[labels == 1], 5, ids[labels == 1])
+    places = {(base, neighbour): place for base, place, neighbour, _ in nearest}
     added = rows_of(queries.synthetic_oversample(spark, folder))
     assert len(added) == (labels == 0).sum() // 5 - labels.sum()
     for base, neighbour, step, *coordinates, label in added:

@@ -99,7 +99,8 @@ def test_sketches_stay_within_their_error(spark):
 
 
 def test_the_estimated_profile_agrees_with_the_exact_one(spark, odd):
-    estimates = {row[:4]: row.approx_distinct for row in audits.approx_column_profile(spark, odd).collect()}
+    profile = audits.approx_column_profile(spark, odd).collect()
+    estimates = {row[:4]: row.approx_distinct for row in profile}
     exact = [tuple(row.values()) for row in run_sql(statement("column_profile"), odd).to_pylist()]
     assert estimates == pytest.approx({row[:4]: row[4] for row in exact}, rel=0.05, abs=1)
 
@@ -122,7 +123,8 @@ def test_nothing_known_only_after_the_birth_is_a_feature(odd_master):
 def test_the_strict_preparation_learns_from_weighed_train_rows_alone(odd_master):
     master = odd_master.dropDuplicates(["birth_row"]).checkpoint()
     prepared = training.prepare_fitted_on_train(master)
-    sources = unpack(master).join(prepared.table.select("birth_row", "split"), "birth_row").collect()
+    splits = prepared.table.select("birth_row", "split")
+    sources = unpack(master).join(splits, "birth_row").collect()
     assert all(row.peso_bebe_nacimiento_gr is not None for row in sources)
     train = [row for row in sources if row.split == "train"]
     for name, fill in prepared.preparation.number_fills.items():

@@ -52,7 +52,9 @@ def test_on_odd_records(spark, odd, query):
     check(spark, query, odd)
 
 
-@pytest.mark.parametrize("query", [linkage.build_master, metrics.fold_metrics, audits.column_profile])
+@pytest.mark.parametrize("query", [
+    linkage.build_master, metrics.fold_metrics, audits.column_profile,
+])
 def test_on_a_larger_survey(spark, query):
     check(spark, query, data_dir("sf0.01"))
 

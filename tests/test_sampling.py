@@ -38,13 +38,16 @@ def test_a_split_meets_its_quotas(spark, sizes, quotas):
 
 
 def test_folds_are_even_in_each_class_and_in_total(spark):
-    folds = tally(sampling.stratified_folds(strata(spark, {0: 103, 1: 13}), "label", ["id"]), "label", "fold")
+    dealt = sampling.stratified_folds(strata(spark, {0: 103, 1: 13}), "label", ["id"])
+    folds = tally(dealt, "label", "fold")
     sizes = np.array([[folds[label, fold] for fold in range(1, 6)] for label in (0, 1)])
     assert sizes.sum() == 116
     assert np.ptp(sizes, axis=1).max() == 1 and np.ptp(sizes.sum(axis=0)) == 1
 
 
-@pytest.mark.parametrize("sizes, kept", [({0: 50, 1: 7}, 7), ({0: 4, 1: 9, None: 2}, 4), ({0: 5}, 0)])
+@pytest.mark.parametrize("sizes, kept", [
+    ({0: 50, 1: 7}, 7), ({0: 4, 1: 9, None: 2}, 4), ({0: 5}, 0),
+])
 def test_undersampling_keeps_the_rarer_class_whole(spark, sizes, kept):
     sample = sampling.balanced_undersample(strata(spark, sizes), "label", ["id"])
     assert tally(sample.where("kept"), "label") == Counter({(0,): kept, (1,): kept})
