@@ -94,7 +94,8 @@ def test_one_child_file_is_enough_but_needed(spark, tmp_path):
     publish(tmp_path, files.REC42, None)
     with pytest.raises(SurveyFileError, match="none of REC43_2023.csv"):
         modules.child_health(SurveyFolder(spark, tmp_path))
-    for year, name in (("2022", "Q1465ED CC B"), ("2023", "Q1465ED.CC.B"), ("2024", "Q1465ED_CC_B.")):
+    spellings = {"2022": "Q1465ED CC B", "2023": "Q1465ED.CC.B", "2024": "Q1465ED_CC_B."}
+    for year, name in spellings.items():
         publish(tmp_path, files.REC95, [name, "IDX95", "CASEID"], ["2", "01", ANN], year=year)
     health = modules.child_health(SurveyFolder(spark, tmp_path))
     found = health.select("id_nacimiento", "dx_anemia_bebe", "tuvo_control_cred")
@@ -116,7 +117,8 @@ def test_cells_may_hold_line_breaks_in_pieces_of_any_size(spark, tmp_path, monke
     for limit in (1 << 20, 0):
         monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", limit)
         dwellings = modules.dwelling(SurveyFolder(spark, tmp_path))
-        assert_same_rows(dwellings.select("row_no", "id_hogar", "num_habitaciones_dormir"), expected)
+        found = dwellings.select("row_no", "id_hogar", "num_habitaciones_dormir")
+        assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("layout", [files.REC83, files.REC91], ids=["cells", "lines"])
@@ -139,7 +141,8 @@ def test_standard_labels_stand_in_for_a_codebook(spark, tmp_path):
 
 @pytest.mark.parametrize("result_format", ["parquet", "csv"])
 def test_a_result_appears_whole_or_not_at_all(spark, tmp_path, result_format):
-    table = frame(spark, [(' a,"b"\nc ', 1, 0.5), (None, None, 2.0)], "text string, x long, y double")
+    rows = [(' a,"b"\nc ', 1, 0.5), (None, None, 2.0)]
+    table = frame(spark, rows, "text string, x long, y double")
     path = tmp_path / "result"
     with pytest.raises(Exception, match="stopped"):
         write_result(failing(table), str(path), result_format)
@@ -163,4 +166,7 @@ def test_years_are_replaced_in_one_step(spark, tmp_path):
     assert_same_rows(table.read(), [("2023", 1), ("2024", 9), ("", 4)])
     assert_same_rows(table.read(["2024"]), [("2024", 9)])
     assert_same_rows(before, first)
-    assert not any(folder in file for folder in table.unused_folders() for file in before.inputFiles())
+    table.replace_years(frame(spark, [], schema), table.years())
+    assert table.read().count() == 0
+    (first_folder,) = {file.split("/")[-3] for file in before.inputFiles()}
+    assert first_folder in {folder.split("/")[-1] for folder in table.unused_folders()}

@@ -27,7 +27,8 @@ def test_upserts_commute_and_repeat(spark, tmp_path):
     for name, batches in {"in order": [early, late], "shuffled": [late, early, late]}.items():
         current, quarantine = (YearlyTable(spark, tmp_path / name / part) for part in "cq")
         for batch in batches:
-            incremental.upsert_deliveries(frame(spark, batch, cells_schema(REC41)), current, quarantine)
+            cells = frame(spark, batch, cells_schema(REC41))
+            incremental.upsert_deliveries(cells, current, quarantine)
         kept = current.read().select("row_no", "peso_bebe_nacimiento_gr")
         assert_same_rows(kept, [(1, 3000.0), (5, None), (3, 1.0)])
         assert_same_rows(quarantine.read().select("row_no", "m19"), [(7, "s/d")])
@@ -85,10 +86,12 @@ def test_the_linkage_counts_what_plain_joins_would_give(spark, odd):
 def test_the_linkage_names_a_missing_module(spark, tiny):
     survey = SurveyTables(spark, tiny)
     with pytest.raises(ValueError, match="needs module programs"):
-        linkage.link_births(modules.read_modules(survey, linkage.LINKED_MODULES[:-1]), survey.codebook())
+        all_but_one = modules.read_modules(survey, linkage.LINKED_MODULES[:-1])
+        linkage.link_births(all_but_one, survey.codebook())
 
 
 def test_a_value_that_one_year_lacks_is_null_there(odd_master):
-    years = [odd_master.where("anio = '2024'"), unpack(odd_master.where("anio = '2023'")).drop("tiene_tv")]
+    narrower = unpack(odd_master.where("anio = '2023'")).drop("tiene_tv")
+    years = [odd_master.where("anio = '2024'"), narrower]
     stacked = unpack(linkage.stack_years(years)).groupBy("anio").agg(F.count("tiene_tv") > 0)
     assert_same_rows(stacked, [("2023", False), ("2024", True)])

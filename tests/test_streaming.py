@@ -1,4 +1,4 @@
-"""Records arrive out of order in several files, and each job is restarted between two deliveries."""
+"""Records arrive out of order in several files, and each job is restarted in between."""
 
 import pyarrow.parquet as pq
 import pytest

@@ -55,7 +55,8 @@ def test_test_rows_play_no_part_in_the_selection(prepared, short_candidates, sel
 def test_resampling_changes_fitting_rows_only(prepared, short_candidates):
     logistic = {"l1_logistic": short_candidates["l1_logistic"]}
     row = selection.train_and_select(prepared, logistic, resample=True).comparison.first()
-    folds, labels = np.array(rows_of(training.deal_folds(prepared.train).select("fold", "bajo_peso"))).T
+    folded = training.deal_folds(prepared.train)
+    folds, labels = np.array(rows_of(folded.select("fold", "bajo_peso"))).T
     fitting = [np.bincount(labels[folds != fold]) for fold in range(1, 6)]
     assert row.n_added == sum(negatives // 5 - positives for negatives, positives in fitting)
     assert row.n_validated == len(labels) and row.n_removed > 0 and row.n_removed % 2 == 0
@@ -63,9 +64,12 @@ def test_resampling_changes_fitting_rows_only(prepared, short_candidates):
 
 def test_one_best_round_per_model_and_fold(prepared, short_candidates):
     trace = selection.trace_early_stopping(prepared, short_candidates)
-    summary = trace.groupBy("modelo", "fold").agg(F.count("*"), F.max("round_no"), F.count_if("is_best"))
+    summary = trace.groupBy("modelo", "fold").agg(
+        F.count("*"), F.max("round_no"), F.count_if("is_best")
+    )
     limits = {"boosted_balanced": 12, "boosted_sqrt": 24}
-    assert_same_rows(summary, [(m, fold, n, n, 1) for m, n in limits.items() for fold in range(1, 6)])
+    expected = [(name, fold, n, n, 1) for name, n in limits.items() for fold in range(1, 6)]
+    assert_same_rows(summary, expected)
 
 
 @pytest.mark.parametrize("prepare", [training.prepare_training, training.prepare_fitted_on_train])
@@ -97,16 +101,20 @@ def test_features_are_ranked_and_the_top_ones_labelled(spark, selected):
 
 
 def test_one_class_has_no_coefficients(spark, prepared):
-    model = selection.fit_model(prepared.table.where("bajo_peso = 0"), selection.CANDIDATES["l1_logistic"])
+    negatives = prepared.table.where("bajo_peso = 0")
+    model = selection.fit_model(negatives, selection.CANDIDATES["l1_logistic"])
     table = evaluation.coefficient_table(spark, model, prepared.features)
-    assert_same_rows(table.selectExpr("scale > 0", "coefficient", "objective"), [(True, None, None)] * 75)
+    found = table.selectExpr("scale > 0", "coefficient", "objective")
+    assert_same_rows(found, [(True, None, None)] * 75)
 
 
 def test_a_stored_model_scores_from_features_alone(spark, tmp_path, odd_master, last_years_model):
     last_years_model.save(str(tmp_path / "model"))
-    stored, births = RiskModel.load(spark, str(tmp_path / "model")), odd_master.where("anio = '2024'")
+    stored = RiskModel.load(spark, str(tmp_path / "model"))
+    births = odd_master.where("anio = '2024'")
     only_features = unpack(births, ["birth_row", *reversed(stored.features)])
-    assert_same_rows(stored.score(only_features, ["birth_row"]), last_years_model.score(births, ["birth_row"]))
+    expected = last_years_model.score(births, ["birth_row"])
+    assert_same_rows(stored.score(only_features, ["birth_row"]), expected)
     with pytest.raises(ValueError, match="lacks column madre_imc"):
         stored.score(only_features.drop("madre_imc"), ["birth_row"])
 
@@ -121,10 +129,12 @@ def test_a_stream_is_scored_like_a_batch(spark, tmp_path, odd_master, last_years
 
 
 def test_provinces_are_ranked_by_predicted_risk(odd_master, last_years_model):
-    rows = reports.predicted_risk_by_province(last_years_model.score(odd_master, ["ubigeo"])).collect()
+    scored = last_years_model.score(odd_master, ["ubigeo"])
+    rows = reports.predicted_risk_by_province(scored).collect()
     rows.sort(key=lambda row: (-row.n_high_risk, -row.n_medium_risk, row.ubigeo_prov))
     assert [row.position for row in rows] == list(range(1, len(rows) + 1))
-    assert sum(row.n_low_risk + row.n_medium_risk + row.n_high_risk for row in rows) == odd_master.count()
+    by_tier = sum(row.n_low_risk + row.n_medium_risk + row.n_high_risk for row in rows)
+    assert by_tier == odd_master.count()
 
 
 def test_a_stopped_study_resumes(spark, tmp_path, csv_tree, tiny, short_candidates, monkeypatch):

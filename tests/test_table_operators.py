@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, frame
 
 def keyed(spark, name, counts):
     keys = Counter(counts).elements()
-    return frame(spark, [(key, number) for number, key in enumerate(keys)], f"k string, {name} long")
+    rows = [(key, number) for number, key in enumerate(keys)]
+    return frame(spark, rows, f"k string, {name} long")
 
 
 @pytest.mark.parametrize("kinds", [("inner", "left"), ("left", "inner"), ("full", "full")])
@@ -54,7 +55,8 @@ def test_a_full_join_cannot_follow_an_inner_one(spark):
 
 
 def test_an_exists_flag_never_multiplies(spark):
-    women, siblings = keyed(spark, "a", {"x": 1, "y": 1, None: 1}), keyed(spark, "b", {"x": 3, None: 1})
+    women = keyed(spark, "a", {"x": 1, "y": 1, None: 1})
+    siblings = keyed(spark, "b", {"x": 3, None: 1})
     flagged = join_exists_flag(women, siblings, ["k"], "flag")
     assert_same_rows(flagged, [("x", 0, 1), ("y", 1, 0), (None, 2, 0)])
 
@@ -75,7 +77,8 @@ def test_decoding_by_literal_broadcast_and_shuffle(spark, monkeypatch, entries,
     monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", entries)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", size)
     codebook = frame(spark, [("q", 2, "two"), ("other", 8, "no")], "q string, c long, l string")
-    answers = frame(spark, [(2, "2.0", 2), (8, "s/d", 8), (None, None, None)], "a long, b string, c long")
+    rows = [(2, "2.0", 2), (8, "s/d", 8), (None, None, None)]
+    answers = frame(spark, rows, "a long, b string, c long")
     questions = {"a": "q", "b": "q", "c": "unlisted"}
     decoded = lookup.decode(answers, lookup.Lookup(codebook, questions.values()), questions)
     assert_same_rows(decoded, [("two", "two", "2"), ("8", "s/d", "8"), (None, None, None)])
@@ -105,7 +108,8 @@ def test_packing_is_reversible_and_by_name(spark):
     assert_same_rows(unpack(packed, table.columns), table)
 
     joined = keyed(spark, "aa", {"y": 1, "z": 1}).join(packed, "k", "left")
-    assert_same_rows(pack(joined, ["b"], "rest", drop=["k"]), [(None, [2.0, 0.0]), (None, [None, 1.0])])
+    repacked = pack(joined, ["b"], "rest", drop=["k"])
+    assert_same_rows(repacked, [(None, [2.0, 0.0]), (None, [None, 1.0])])
     with pytest.raises(ValueError, match="lacks column c"):
         gather(packed, ["a", "c"])
 
@@ -126,14 +130,16 @@ def test_running_totals_cross_slices(spark, setting, descending):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw, rows, expected = random.Random(1), [], []
     for group, size in (("large", 900), ("single", 1), (None, 40)):
-        values = sorted((value / 7 for value in draw.sample(range(-999, 999), size)), reverse=descending)
+        values = [value / 7 for value in draw.sample(range(-999, 999), size)]
+        values.sort(reverse=descending)
         amounts = draw.choices(range(5), k=size)
         for value, amount, running in zip(values, amounts, accumulate(amounts)):
             rows.append((group, value, amount))
             expected.append((group, value, amount, running, sum(amounts)))
     table = frame(spark, rows, "g string, v double, n long")
     assert_same_rows(running_totals_by_value(table, ["g"], "v", ["n"], descending), expected)
-    assert_same_rows(running_totals(table, ["g"], [F.desc("v") if descending else "v"], ["n"]), expected)
+    order = [F.desc("v") if descending else "v"]
+    assert_same_rows(running_totals(table, ["g"], order, ["n"]), expected)
 
 
 def test_ties_share_a_position(spark, setting):
