@@ -16,11 +16,14 @@ from natalink.plans import evaluation, incremental, linkage, loading, master
 from natalink.plans.modules import MODULES
 from natalink.plans.scoring import RiskModel
 from natalink.plans.study import Study, StudySettings
+from natalink.queries.catalog import QUERIES
 from natalink.runtime.session import build_session
 from natalink.sources.folder import SurveyFolder
 from natalink.sources.sinks import RESULT_FORMATS, YearlyTable, write_result
 from natalink.sources.survey import Survey, SurveyFileError
 from natalink.sources.tables import SurveyTables
+from natalink.streaming import endpoints
+from natalink.streaming.jobs import JOBS
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +85,17 @@ def upsert_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     incremental.upsert_deliveries(spark.read.parquet(args.batch), current, keyless)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that arrive in the landed tables."""
+    trigger = {"processingTime": args.every} if args.every else endpoints.AVAILABLE_NOW
+    endpoints.run(JOBS[args.job](spark, args.tables, args.output), trigger)
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the result of a ready-made query, and show its first rows."""
+    write_result(QUERIES[args.name](spark, args.tables), args.output, args.result_format).show()
+
+
 def _survey(spark: SparkSession, args: argparse.Namespace) -> Survey:
     if args.csv:
         return SurveyFolder(spark, args.csv, args.years)
@@ -132,6 +146,16 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(upsert_deliveries, reads_survey=False)
     options.add_argument("--batch", required=True, help="Parquet file or folder")
+
+    options = command(stream, reads_survey=False)
+    options.add_argument("job", choices=JOBS)
+    options.add_argument("--tables", required=True, help="folder of landed Parquet tables")
+    options.add_argument("--every", help='such as "1 minute"; default: catch up, then stop')
+
+    options = command(query, reads_survey=False)
+    options.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    options.add_argument("--tables", required=True, help="folder of landed Parquet tables")
+    options.add_argument("--result-format", choices=RESULT_FORMATS, default="parquet")
     return parser
 
 

@@ -8,6 +8,7 @@ from natalink.operators import metrics
 from natalink.operators.columns import columns_except
 from natalink.plans.study import METRICS_TABLE
 from natalink.runtime.scratch import checkpoint, scratch_path
+from natalink.sources.layouts import SCORES_TABLE
 from natalink.sources.sinks import write_result
 from natalink.sources.tables import table_path
 
@@ -66,4 +67,4 @@ def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "fold_scores"))
+    return spark.read.parquet(table_path(data_dir, SCORES_TABLE))

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from natalink.models.fitted import score
 from natalink.names import BIRTH_ROW, FEATURES, LABEL, YEAR
 from natalink.operators.metrics import SCORE
 from natalink.plans import evaluation, selection
-from natalink.plans.scoring import RiskModel
 from natalink.plans.study import IMPORTANCE_TABLE, SCORED_TABLE, Study
 from natalink.plans.training import Prepared, prepare_training, prepare_unsplit
-from natalink.queries.preparation import FITTING_YEAR, SCORING_YEAR, stored_master
+from natalink.queries.shared import stored_master, stored_model_and_new_births
 from natalink.runtime.scratch import scratch_path
 from natalink.sources.sinks import write_result
 from natalink.sources.tables import SurveyTables
@@ -103,13 +101,6 @@ def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(SurveyTables(spark, data_dir), scratch_path(spark, "study")).run()
 
 
-def stored_model_and_new_births(spark: SparkSession, data_dir: str) -> tuple[RiskModel, DataFrame]:
-    """A model of the fitting year as loaded from storage, and the scoring year's master rows."""
-    master, path = stored_master(spark, data_dir), scratch_path(spark, "model")
-    selection.fit_for_scoring(master.where(F.col(YEAR) == FITTING_YEAR)).save(path)
-    return RiskModel.load(spark, path), master.where(F.col(YEAR) == SCORING_YEAR)
-
-
 def _prepared(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare_training(stored_master(spark, data_dir))
 

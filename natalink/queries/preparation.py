@@ -10,14 +10,12 @@ from natalink.names import ROW, YEAR
 from natalink.operators import profile
 from natalink.operators.preparation import Preparation
 from natalink.plans import births, modules, training
-from natalink.plans.master import survey_master
-from natalink.runtime.scratch import materialize, scratch_path
+from natalink.queries.shared import FITTING_YEAR, stored_master
+from natalink.runtime.scratch import scratch_path
 from natalink.sources.layouts import REC42, RECH0, RECH23, Field
 from natalink.sources.survey import read_fields
 from natalink.sources.tables import SurveyTables
 
-# Rules and models that are stored for later use are fitted on one year and applied to the next.
-FITTING_YEAR, SCORING_YEAR = "2023", "2024"
 HOUSEHOLD_TEXTS = ("acepta", "zona", "localidad", "ubigeo")
 HOUSEHOLD_NUMBERS = ("altitud_metros", "area_residencia")
 
@@ -62,11 +60,6 @@ def prepare_fitted_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.prepare_fitted_on_train(stored_master(spark, data_dir)).table
 
 
-def stored_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table, computed once for jobs that read it several times."""
-    return materialize(survey_master(SurveyTables(spark, data_dir)), "master")
-
-
 def _households(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = (Field(name.upper(), name, Kind.TEXT) for name in HOUSEHOLD_TEXTS)
     cells = SurveyTables(spark, data_dir).table(RECH0.table)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from natalink.plans import households, reports
 from natalink.plans.master import survey_master
-from natalink.queries.models import stored_model_and_new_births
+from natalink.queries.shared import stored_model_and_new_births
 from natalink.sources.tables import SurveyTables
 
 

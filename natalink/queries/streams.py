@@ -1,63 +1,39 @@
-"""The streaming jobs, run until they have caught up with a landed table."""
+"""The streaming jobs, run until they have caught up with the landed tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from natalink.plans.births import sex_by_birth
-from natalink.queries.models import stored_model_and_new_births
-from natalink.runtime.scratch import materialize, scratch_path
-from natalink.sources.layouts import REC21, REC41, RECH1, Layout
+from natalink.queries.shared import stored_model_and_new_births
+from natalink.runtime.scratch import scratch_path
 from natalink.sources.sinks import write_result
-from natalink.sources.tables import SurveyTables, table_path
 from natalink.streaming import jobs
-from natalink.streaming.endpoints import (
-    SCORES_SCHEMA,
-    AppendedTable,
-    SummaryTable,
-    arrivals,
-    catch_up,
-    cells_schema,
-    finish,
-)
+from natalink.streaming.endpoints import AppendedTable, arrivals, catch_up
 
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery record, validated on arrival and stored once: accepted or in quarantine."""
-    valid, faulty = jobs.validate_deliveries(_records(spark, data_dir, REC41))
-    accepted = AppendedTable(valid, scratch_path(spark, "deliveries"))
-    quarantine = AppendedTable(faulty, scratch_path(spark, "quarantine"))
-    finish(accepted.start(), quarantine.start())
-    return accepted.read().unionByName(quarantine.read().select(*valid.columns))
+    return catch_up(*jobs.ingest_deliveries(spark, data_dir, scratch_path(spark, "deliveries")))
 
 
 def stream_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster without the records that were sent again, however much later."""
-    schema = f"{cells_schema(RECH1)}, source_file string"
-    members = arrivals(spark, table_path(data_dir, RECH1.table), schema)
-    roster = jobs.distinct_members(members.where(F.col("source_file") == RECH1.name))
-    return catch_up(AppendedTable(roster, scratch_path(spark, "members")))
+    return catch_up(*jobs.distinct_members(spark, data_dir, scratch_path(spark, "members")))
 
 
 def stream_link_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birth and delivery records from two streams, paired and labelled."""
-    births, deliveries = (_records(spark, data_dir, layout) for layout in (REC21, REC41))
-    pairs = jobs.pair_births_with_deliveries(births, deliveries)
-    return catch_up(AppendedTable(pairs, scratch_path(spark, "pairs")))
+    return catch_up(*jobs.link_deliveries(spark, data_dir, scratch_path(spark, "pairs")))
 
 
 def stream_monthly_low_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low-weight rate per month of fieldwork, late records included."""
-    sexes = materialize(sex_by_birth(SurveyTables(spark, data_dir)), "sexes")
-    monthly = jobs.monthly_low_weight(_records(spark, data_dir, REC41), sexes)
-    return catch_up(SummaryTable(monthly, scratch_path(spark, "monthly")))
+    return catch_up(*jobs.monthly_low_weight(spark, data_dir, scratch_path(spark, "monthly")))
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per model, case and risk tier."""
-    scores = arrivals(spark, table_path(data_dir, "fold_scores"), SCORES_SCHEMA)
-    return catch_up(AppendedTable(jobs.risk_alerts(scores), scratch_path(spark, "alerts")))
+    return catch_up(*jobs.risk_alerts(spark, data_dir, scratch_path(spark, "alerts")))
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +42,3 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = scratch_path(spark, "new-births")
     births = arrivals(spark, inbox, write_result(new_births, inbox).schema)
     return catch_up(AppendedTable(model.score(births), scratch_path(spark, "scored")))
-
-
-def _records(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    return arrivals(spark, table_path(data_dir, layout.table), cells_schema(layout))

@@ -9,6 +9,7 @@ from natalink.names import BIRTH, HOUSEHOLD, MEMBER, WOMAN
 
 TEXT, DECIMAL = Kind.TEXT, Kind.DECIMAL
 LINES_TABLE = "survey_lines"
+SCORES_TABLE = "fold_scores"
 
 # Spellings of a header name that count as equal: characters, and what replaces each of them.
 SPACES_AS_UNDERSCORES = (" ", "_")

@@ -31,7 +31,7 @@ _CSV_SCHEMA_FILE = "_schema.json"
 def write_result(df: DataFrame, path: str, result_format: str = "parquet") -> DataFrame:
     """Write a folder that appears only when it is complete, and return what was stored.
 
-    CSV has no arrays, so packed values get their own columns there.
+    CSV has no arrays, so packed values get their own columns there, and other lists become JSON.
     """
     if result_format not in RESULT_FORMATS:
         raise ValueError(f"The format must be one of {RESULT_FORMATS}, not {result_format!r}")
@@ -41,6 +41,8 @@ def write_result(df: DataFrame, path: str, result_format: str = "parquet") -> Da
             df.write.parquet(staging)
         else:
             flat = unpack(df)
+            arrays = (name for name, kind in flat.dtypes if kind.startswith("array"))
+            flat = flat.withColumns({name: F.to_json(name) for name in arrays})
             flat.write.options(**CSV_OPTIONS).csv(staging)
             files.write_bytes(f"{staging}/{_CSV_SCHEMA_FILE}", flat.schema.json().encode())
     return read_result(df.sparkSession, path)

@@ -6,7 +6,7 @@ So a job that is started again on the same folder neither loses nor repeats a ro
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from natalink.names import YEAR
+from natalink.operators.columns import union_all
 from natalink.runtime.files import Files, escape_glob
 from natalink.sources.layouts import Layout
 from natalink.sources.sinks import YearlyTable, read_by_year
@@ -21,6 +22,8 @@ from natalink.sources.tables import distinct_years
 
 # Work through what has arrived, then stop. ``{"processingTime": "1 minute"}`` keeps running.
 AVAILABLE_NOW: Mapping = {"availableNow": True}
+# A backlog is worked off in batches of this size, so a failure repeats only one of them.
+BYTES_PER_BATCH = 16 << 30
 SCORES_SCHEMA = (
     "case_id bigint, run_name string, modelo string, fold int, outcome int, probability double"
 )
@@ -39,6 +42,8 @@ def arrivals(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     path = str(path)
     if Files(spark).is_file(path):
         # The file source takes a plain path only if it is a folder, but a pattern may match a file.
@@ -47,16 +52,6 @@ def arrivals(
     return reader.parquet(path)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for queries that stop by themselves. If one fails, none is left running."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 @dataclass(frozen=True)
 class AppendedTable:
     """A stream's rows in ``<folder>/rows``, partitioned by year if they have one."""
@@ -102,7 +97,20 @@ class SummaryTable:
         return YearlyTable(self.stream.sparkSession, f"{self.folder}/rows")
 
 
-def catch_up(table: AppendedTable | SummaryTable) -> DataFrame:
-    """Process everything that has arrived since the last run, and return the whole table."""
-    finish(table.start())
-    return table.read()
+def run(tables: Sequence[AppendedTable | SummaryTable], trigger: Mapping = AVAILABLE_NOW) -> None:
+    """Feed the tables until their streams end. If one fails, none is left running."""
+    queries = []
+    try:
+        queries.extend(table.start(trigger) for table in tables)
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def catch_up(*tables: AppendedTable | SummaryTable) -> DataFrame:
+    """Process what has arrived since the last run; return all rows in the first one's columns."""
+    run(tables)
+    return union_all(table.read().select(*tables[0].stream.columns) for table in tables)

@@ -1,98 +1,67 @@
-"""Transformations of arriving records and scores.
-
-None of them sets a watermark. Field teams send records months late or without a time, and no
-record may be dropped or repeated for that. State therefore grows with the distinct keys: use the
-RocksDB state store on a cluster, and one output folder per survey year to bound it.
-"""
+"""Each streaming job, wired from a folder of landed tables to the tables that it keeps."""
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalink.functions.cells import Kind, any_unreadable
-from natalink.functions.outcome import RISK_TIERS, is_low_weight, risk_tier
-from natalink.names import BIRTH, BIRTH_KEY, BIRTH_ROW, LABEL, ROW, SEX, WEIGHT, WOMAN, YEAR
-from natalink.operators.columns import columns_except
-from natalink.plans.births import label_deliveries
-from natalink.plans.incremental import ARRIVAL_COLUMNS, HAS_BIRTH_KEY, SENT_AT, read_deliveries
-from natalink.sources.layouts import REC21, REC41, RECH1, Layout
-from natalink.sources.survey import read_fields
-
-SECONDS_PER_DAY = 86_400
-
-
-def validate_deliveries(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed delivery records with a ``status``: the accepted ones, and those for quarantine.
-
-    The latter name no birth (``no_key``) or have an ``unreadable`` cell, and keep their raw cells.
-    """
-    unreadable = [
-        any_unreadable((field.raw for field in REC41.fields if field.kind is kind), kind)
-        for kind in (Kind.INTEGER, Kind.DECIMAL)
-    ]
-    status = (
-        F.when(~F.expr(HAS_BIRTH_KEY), "no_key")
-        .when(unreadable[0] | unreadable[1], "unreadable")
-        .otherwise("accepted")
-    )
-    records = read_deliveries(cells, keep=cells.columns).withColumn("status", status)
-    accepted = records.where("status = 'accepted'").drop(*columns_except(cells, ARRIVAL_COLUMNS))
-    return accepted, records.where("status <> 'accepted'")
-
+from natalink.plans.births import sex_by_birth
+from natalink.runtime.scratch import materialize
+from natalink.sources.layouts import REC21, REC41, RECH1, SCORES_TABLE, Layout
+from natalink.sources.tables import SurveyTables, table_path
+from natalink.streaming import transforms
+from natalink.streaming.endpoints import (
+    SCORES_SCHEMA,
+    AppendedTable,
+    SummaryTable,
+    arrivals,
+    cells_schema,
+)
 
-def distinct_members(cells: DataFrame) -> DataFrame:
-    """Roster records whose cleaned answers have not been seen before."""
-    return drop_repeats(read_fields(cells, RECH1.fields, keep=[YEAR]))
+Tables = list[AppendedTable | SummaryTable]
 
 
-def pair_births_with_deliveries(birth_cells: DataFrame, delivery_cells: DataFrame) -> DataFrame:
-    """A labelled row for every pair of records of one birth, as soon as both have arrived."""
+def ingest_deliveries(spark: SparkSession, landed: str, output: str) -> Tables:
+    """Accepted delivery records by year, and a quarantine for the others."""
+    valid, faulty = transforms.validate_deliveries(_records(spark, landed, REC41))
+    accepted = AppendedTable(valid, f"{output}/accepted")
+    return [accepted, AppendedTable(faulty, f"{output}/quarantine")]
 
-    def side(cells: DataFrame, layout: Layout, answer: str, row: str) -> DataFrame:
-        records = read_fields(cells, map(layout.field, (WOMAN, BIRTH, answer)), keep=(ROW, YEAR))
-        return records.where(HAS_BIRTH_KEY).withColumnRenamed(ROW, row)
 
-    births = side(birth_cells, REC21, SEX, BIRTH_ROW)
-    deliveries = side(delivery_cells, REC41, WEIGHT, "delivery_row")
-    return births.join(deliveries, list(BIRTH_KEY)).select(
-        BIRTH_ROW, "delivery_row", *BIRTH_KEY, SEX, WEIGHT, is_low_weight().alias(LABEL)
-    )
+def distinct_members(spark: SparkSession, landed: str, output: str) -> Tables:
+    """Each distinct roster record, once."""
+    schema = f"{cells_schema(RECH1)}, source_file string"
+    members = arrivals(spark, table_path(landed, RECH1.table), schema)
+    roster = members.where(F.col("source_file") == RECH1.name)
+    return [AppendedTable(transforms.distinct_members(roster), output)]
 
 
-def monthly_low_weight(delivery_cells: DataFrame, sexes: DataFrame) -> DataFrame:
-    """The low-weight rate per year and month of sending, in UTC whatever the session's zone.
+def link_deliveries(spark: SparkSession, landed: str, output: str) -> Tables:
+    """Each pair of a birth record and its delivery record, labelled."""
+    births, deliveries = _records(spark, landed, REC21), _records(spark, landed, REC41)
+    return [AppendedTable(transforms.pair_births_with_deliveries(births, deliveries), output)]
 
-    ``sexes`` is read for every batch, so it should be a stored table.
-    """
-    fields = map(REC41.field, (WOMAN, BIRTH, WEIGHT))
-    labelled = label_deliveries(read_fields(delivery_cells, fields, (YEAR, SENT_AT)), sexes)
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(SENT_AT) / SECONDS_PER_DAY).cast("int"))
-    return labelled.groupBy(YEAR, F.date_format(day, "yyyy-MM").alias("sent_month")).agg(
-        F.expr("count(*) AS n_births"),
-        F.expr(f"sum({LABEL}) AS n_low"),
-        F.expr(f"sum({LABEL}) / count(*) AS low_rate"),
-    )
 
+def monthly_low_weight(spark: SparkSession, landed: str, output: str) -> Tables:
+    """Monthly rates, by the birth roster as it is when the job starts."""
+    sexes = materialize(sex_by_birth(SurveyTables(spark, landed)), "sexes")
+    monthly = transforms.monthly_low_weight(_records(spark, landed, REC41), sexes)
+    return [SummaryTable(monthly, output)]
 
-def risk_alerts(scores: DataFrame) -> DataFrame:
-    """One alert the first time a model puts a case in the medium tier, and one for the high."""
-    tier = risk_tier("probability").alias("risk_tier")
-    tiers = scores.select("run_name", "modelo", "case_id", tier)
-    return drop_repeats(tiers.where(F.col("risk_tier") != RISK_TIERS[0]))
 
+def risk_alerts(spark: SparkSession, landed: str, output: str) -> Tables:
+    """One alert per model, case and risk tier."""
+    scores = arrivals(spark, table_path(landed, SCORES_TABLE), SCORES_SCHEMA)
+    return [AppendedTable(transforms.risk_alerts(scores), output)]
 
-def drop_repeats(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row once.
 
-    Streaming deduplication has no map-side step, so a flood of copies would all go to one task.
-    They are first thinned out where they are read.
-    """
+JOBS = {
+    job.__name__: job
+    for job in (
+        ingest_deliveries, distinct_members, link_deliveries, monthly_low_weight, risk_alerts
+    )
+}
 
-    def distinct_in_batch(batches):
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_in_batch, stream.schema.toNullable()).dropDuplicates()
+def _records(spark: SparkSession, landed: str, layout: Layout) -> DataFrame:
+    return arrivals(spark, table_path(landed, layout.table), cells_schema(layout))

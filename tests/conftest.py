@@ -4,7 +4,7 @@ import pytest
 
 from natalink.operators import joins
 from natalink.plans.selection import CANDIDATES
-from natalink.queries.preparation import stored_master
+from natalink.queries.shared import stored_master
 from natalink.runtime.session import build_session
 from tests.support import data_dir
 from tests.surveys import write_csv_tree, write_odd_survey

@@ -9,7 +9,7 @@ from natalink.operators.packing import unpack
 from natalink.plans import incremental, linkage, loading, master, modules
 from natalink.queries.sql import statement
 from natalink.sources.layouts import REC41
-from natalink.sources.sinks import YearlyTable
+from natalink.sources.sinks import YearlyTable, read_result
 from natalink.sources.tables import SurveyTables
 from natalink.streaming.endpoints import cells_schema
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
@@ -53,6 +53,19 @@ def test_the_command_line_names_a_missing_file(spark, tmp_path, csv_tree, capsys
     assert "_1999.csv is absent" in capsys.readouterr().err
 
 
+def test_queries_and_streams_run_from_the_command_line(spark, tmp_path, tiny):
+    calendar, alerts = str(tmp_path / "calendar"), str(tmp_path / "alerts")
+    as_csv = ["--result-format", "csv"]
+    cli.main(["query", "calendar_by_woman", "--tables", tiny, "--output", calendar, *as_csv])
+    stored = read_result(spark, calendar).withColumns({
+        "column_numbers": F.from_json("column_numbers", "array<long>"),
+        "calendars": F.from_json("calendars", "array<string>"),
+    })
+    assert_matches_sql(stored, statement("calendar_by_woman"), tiny)
+    cli.main(["stream", "risk_alerts", "--tables", tiny, "--output", alerts])
+    assert_matches_sql(spark.read.parquet(f"{alerts}/rows"), statement("risk_alerts"), tiny)
+
+
 def test_loading_resumes_and_reloads_by_year(spark, tmp_path, tiny):
     survey, output = SurveyTables(spark, tiny), str(tmp_path)
 

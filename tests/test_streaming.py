@@ -7,7 +7,7 @@ from natalink.plans.births import sex_by_birth
 from natalink.queries.sql import statement
 from natalink.sources.layouts import REC21, REC41, RECH1
 from natalink.sources.tables import SurveyTables
-from natalink.streaming import jobs
+from natalink.streaming import transforms
 from natalink.streaming.endpoints import (
     SCORES_SCHEMA,
     AppendedTable,
@@ -38,7 +38,8 @@ def deliver(spark, odd, tmp_path):
 
 def test_every_delivery_is_stored_once(deliver, odd, tmp_path):
     for thirds in INSTALMENTS:
-        valid, faulty = jobs.validate_deliveries(deliver("deliveries", cells_schema(REC41), thirds))
+        deliveries = deliver("deliveries", cells_schema(REC41), thirds)
+        valid, faulty = transforms.validate_deliveries(deliveries)
         accepted = catch_up(AppendedTable(valid, str(tmp_path / "accepted")))
         quarantined = catch_up(AppendedTable(faulty, str(tmp_path / "quarantine")))
     assert "m19" in quarantined.columns and (tmp_path / "accepted/rows/anio=2024").is_dir()
@@ -49,7 +50,7 @@ def test_every_delivery_is_stored_once(deliver, odd, tmp_path):
 def test_repeats_are_dropped_however_late(deliver, odd, tmp_path):
     for thirds in INSTALMENTS:
         members = deliver("members", f"{cells_schema(RECH1)}, source_file string", thirds)
-        roster = jobs.distinct_members(members.where("source_file = 'RECH1'"))
+        roster = transforms.distinct_members(members.where("source_file = 'RECH1'"))
         stored = catch_up(AppendedTable(roster, str(tmp_path / "roster")))
     assert_matches_sql(stored, statement("distinct_members"), odd)
 
@@ -58,7 +59,7 @@ def test_pairs_form_whichever_side_comes_first(deliver, odd, tmp_path):
     for birth_thirds, delivery_thirds in zip(INSTALMENTS, reversed(INSTALMENTS)):
         births = deliver("births", cells_schema(REC21), birth_thirds)
         deliveries = deliver("deliveries", cells_schema(REC41), delivery_thirds)
-        pairs = jobs.pair_births_with_deliveries(births, deliveries)
+        pairs = transforms.pair_births_with_deliveries(births, deliveries)
         stored = catch_up(AppendedTable(pairs, str(tmp_path / "pairs")))
     assert_matches_sql(stored, statement("paired_deliveries"), odd)
 
@@ -67,13 +68,14 @@ def test_late_records_count_in_their_own_utc_month(spark, deliver, odd, tmp_path
     setting("spark.sql.session.timeZone", "Pacific/Kiritimati")
     sexes = sex_by_birth(SurveyTables(spark, odd))
     for thirds in INSTALMENTS:
-        monthly = jobs.monthly_low_weight(deliver("deliveries", cells_schema(REC41), thirds), sexes)
+        deliveries = deliver("deliveries", cells_schema(REC41), thirds)
+        monthly = transforms.monthly_low_weight(deliveries, sexes)
         stored = catch_up(SummaryTable(monthly, str(tmp_path / "monthly")))
     assert_matches_sql(stored, statement("monthly_low_weight"), odd)
 
 
 def test_an_alert_is_raised_once(deliver, odd, tmp_path):
     for thirds in INSTALMENTS:
-        alerts = jobs.risk_alerts(deliver("fold_scores", SCORES_SCHEMA, thirds))
+        alerts = transforms.risk_alerts(deliver("fold_scores", SCORES_SCHEMA, thirds))
         stored = catch_up(AppendedTable(alerts, str(tmp_path / "alerts")))
     assert_matches_sql(stored, statement("risk_alerts"), odd)
