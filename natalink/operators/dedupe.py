@@ -1,6 +1,6 @@
 """Keep one row per group.
 
-Both operators are aggregates, so every task reduces its own copies before the shuffle and a
+These operators are aggregates, so every task reduces its own copies before the shuffle and a
 group of any size costs one row per task.
 """
 
@@ -18,6 +18,16 @@ from natalink.operators.columns import columns_except
 COPIES = "n_copies"
 
 
+def total_copies(df: DataFrame) -> Column:
+    """Aggregate to the number of rows, where a row with ``n_copies`` stands for that many."""
+    return F.sum(COPIES) if COPIES in df.columns else F.count("*")
+
+
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row once, with its ``n_copies``."""
+    return df.groupBy(*columns_except(df, [COPIES])).agg(total_copies(df).alias(COPIES))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """The row with the lowest ``position``, which must be unique, for each complete key."""
     values = columns_except(df, [*keys, position])
@@ -37,11 +47,10 @@ def dedupe_ignoring(
     ignored = [quoted(name) for name in columns if name in ignore]
     compared = [quoted(name) for name in columns if name not in ignore]
     candidate = F.struct(F.struct(*prefer).alias("_preference"), *ignored)
-    copies = F.sum(COPIES) if COPIES in df.columns else F.count("*")
     # The leading hash settles nearly every comparison of the sort without reading the wide row.
     digest = F.expr(f"xxhash64({', '.join(compared)})").alias("_digest")
     groups = df.groupBy(digest, *compared).agg(
-        F.min(candidate).alias("_kept"), copies.alias(COPIES)
+        F.min(candidate).alias("_kept"), total_copies(df).alias(COPIES)
     )
     restored = (f"_kept.{quoted(name)}" if name in ignore else quoted(name) for name in columns)
     return groups.selectExpr(*restored, COPIES)

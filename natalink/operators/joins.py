@@ -19,6 +19,7 @@ from natalink.functions.cells import quoted
 from natalink.names import ROW, YEAR
 from natalink.operators.bounded import MAX_BROADCAST_ROWS, has_at_most, local_frame
 from natalink.operators.columns import union_all
+from natalink.operators.dedupe import COPIES
 from natalink.runtime.files import Files
 from natalink.runtime.scratch import checkpoint
 from natalink.runtime.session import shuffle_partitions
@@ -45,9 +46,9 @@ class Side:
 def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None = None) -> DataFrame:
     """Join the sides in turn, on key columns of ``base``.
 
-    Null keys match nothing, and every combination of matches gives a row. Where both frames have
-    a ``row_no``, the result keeps the first that is not null. ``probe`` is a frame with the same
-    keys as ``base`` that is cheaper to sample.
+    Null keys match nothing, and every combination of matches gives a row. Of several ``row_no``,
+    a row keeps the first that is not null; several ``n_copies`` are multiplied. ``probe`` is a
+    frame with the same keys as ``base`` that is cheaper to sample.
     """
     kinds = [side.how for side in sides]
     if "inner" in kinds and "full" in kinds[kinds.index("inner"):]:
@@ -128,18 +129,19 @@ def _hot_keys(
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
-    both_numbered = ROW in left.columns and ROW in right.columns and ROW not in keys
-    if both_numbered:
-        right = right.withColumnRenamed(ROW, "_right_row")
+    merged = {}
+    if how == "full" and ROW in left.columns and ROW in right.columns:
+        merged[ROW] = F.coalesce(ROW, "_right_row")
+    if COPIES in right.columns:
+        # In doubles, because the product may be far beyond the range of a long.
+        so_far = COPIES if COPIES in left.columns else "1"
+        merged[COPIES] = F.expr(f"coalesce({so_far}, 1D) * coalesce(_right_copies, 1D)")
+    right = right.withColumnsRenamed({ROW: "_right_row", COPIES: "_right_copies"})
     if hot is None:
         joined = left.join(right, keys, how)
     else:
         joined = _join_in_parts(left, right, keys, how, hot)
-    if both_numbered:
-        if how == "full":
-            joined = joined.withColumn(ROW, F.coalesce(ROW, "_right_row"))
-        joined = joined.drop("_right_row")
-    return joined
+    return joined.withColumns(merged).drop("_right_row", "_right_copies")
 
 
 def _join_in_parts(

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalink.names import BIRTH, BIRTH_IDENTITY, BIRTH_ROW, ROW, WOMAN, YEAR
+from natalink.operators.dedupe import total_copies
 from natalink.operators.joins import Side, join_sides
-from natalink.plans.linkage import JOIN_ORDER, LINKED_MODULES, link_births, linkage_steps
+from natalink.plans.linkage import JOIN_ORDER, link_births, linkage_steps, read_linked_modules
 from natalink.plans.master import PLACE, dedupe_across_years, locate
-from natalink.plans.modules import read_modules
 from natalink.runtime.scratch import materialize
 from natalink.sources.survey import Survey
 
@@ -26,11 +26,11 @@ STAGES = (
 
 def trace_births(survey: Survey) -> DataFrame:
     """One row per record of the birth roster, and per stage the number of rows it has after it."""
-    modules = read_modules(survey, LINKED_MODULES)
+    modules = read_linked_modules(survey)
     steps = linkage_steps(modules)
 
     def count(frame: DataFrame, keys, name: str) -> DataFrame:
-        return frame.groupBy(*keys).agg(F.count("*").alias(name))
+        return frame.groupBy(*keys).agg(total_copies(frame).alias(name))
 
     matches = [
         Side(count(steps[name].frame, steps[name].keys, name), steps[name].keys, reduced=True)
@@ -58,7 +58,7 @@ def linkage_attrition(trace: DataFrame) -> DataFrame:
     """Per year and stage of :func:`trace_births`, the rows and the births that remain."""
     rows = trace.select(YEAR, F.posexplode(F.array(*STAGES)).alias("place", "rows"))
     totals = rows.groupBy(YEAR, "place").agg(
-        F.expr("sum(rows) AS n_rows"), F.expr("count_if(rows > 0) AS n_births")
+        F.expr("sum(bigint(rows)) AS n_rows"), F.expr("count_if(rows > 0) AS n_births")
     )
     stage = F.lit(list(STAGES))[F.col("place")].alias("stage")
     return totals.select(YEAR, F.expr("place + 1 AS stage_no"), stage, "n_rows", "n_births")

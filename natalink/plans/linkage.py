@@ -1,8 +1,8 @@
 """Link nine modules into one decoded row per birth.
 
-The result holds no duplicates, so every module is first reduced to its distinct rows, with a
-count of their copies. Records that were sent many times then cannot multiply each other in the
-joins, and the product of the counts still tells how many rows the plain joins would give.
+The result holds no duplicates, so files and modules are reduced to their distinct rows, with a
+count of their copies, before they are joined. Records that were sent many times then cannot
+multiply each other, and the product of the counts tells how many rows the plain joins would give.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from natalink.names import (
     WOMAN,
     YEAR,
 )
-from natalink.operators.columns import columns_except, text_columns, union_all
-from natalink.operators.dedupe import COPIES, dedupe_ignoring, observe_copies
+from natalink.operators.columns import select_present, text_columns, union_all
+from natalink.operators.dedupe import COPIES, dedupe_ignoring, observe_copies, total_copies
 from natalink.operators.joins import Side, join_sides
 from natalink.operators.lookup import Lookup, decode
 from natalink.operators.packing import pack, unpack
@@ -101,8 +101,9 @@ def family_sides(roster: DataFrame, from_head: Sequence[str] = ()) -> dict[str,
     """The roster in three roles. "Father" is the head and "mother" the spouse, of either sex."""
 
     def role(members: DataFrame, suffix: str, keys: Sequence[str], *extra: str) -> Side:
-        named = (f"edad_anios AS edad_{suffix}", f"nivel_educativo AS educacion_{suffix}")
-        return Side(members.selectExpr(ROW, *keys, *named, *extra), keys)
+        names = {"edad_anios": f"edad_{suffix}", "nivel_educativo": f"educacion_{suffix}"}
+        columns = [ROW, *keys, *names.values(), *extra, COPIES]
+        return Side(select_present(members.withColumnsRenamed(names), columns), keys)
 
     relation = F.col("parentesco_jefe_hogar")
     return {
@@ -134,21 +135,29 @@ def linkage_steps(modules: Mapping[str, DataFrame]) -> dict[str, Side]:
     }
 
 
+def read_linked_modules(survey: Survey) -> dict[str, DataFrame]:
+    return read_modules(survey, LINKED_MODULES, collapse=True)
+
+
+def _distinct(name: str, module: DataFrame) -> DataFrame:
+    """The distinct rows, numbers packed, with their copies and any first ``row_no``."""
+    texts = text_columns(module, module.columns)
+    plain = [column for column in module.columns if column in IDS or column in texts]
+    tallies = [column for column in (ROW, COPIES) if column in module.columns]
+    groups = pack(module, plain + tallies, f"_{name}").groupBy(*plain, f"_{name}")
+    first_row = [F.min(ROW).alias(ROW)] if ROW in tallies else []
+    return groups.agg(total_copies(module).alias(COPIES), *first_row)
+
+
 def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataFrame:
     """The decoded combinations of matching records, with their ``n_copies``."""
     steps = linkage_steps(modules)
 
-    def distinct(name: str, frame: DataFrame, keys: Sequence[str], *aggregates) -> DataFrame:
-        plain = [*keys, *text_columns(frame, columns_except(frame, keys))]
-        numbered = [ROW] if aggregates else []
-        groups = pack(frame, plain + numbered, f"_{name}", drop=[ROW]).groupBy(*plain, f"_{name}")
-        return groups.agg(F.expr(f"count(*) AS _copies_{name}"), *aggregates)
-
     def side(name: str) -> Side:
         step = steps[name]
-        return Side(distinct(name, step.frame, step.keys), step.keys, step.how, reduced=True)
+        return Side(_distinct(name, step.frame.drop(ROW)), step.keys, step.how, reduced=True)
 
-    births = distinct("births", modules["births"], (YEAR, *IDS), F.min(ROW).alias(BIRTH_ROW))
+    births = _distinct("births", modules["births"]).withColumnRenamed(ROW, BIRTH_ROW)
     roster = modules["births"].select(ROW, YEAR, *IDS).distinct()
     joined, labels = run_concurrently(
         births.sparkSession,
@@ -157,12 +166,7 @@ def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataF
             lambda: Lookup(codebook, QUESTIONS.values()),
         ],
     )
-    counts = [f"_copies_{name}" for name in ("births", *JOIN_ORDER)]
-    # The product may be far beyond the range of a long.
-    copies = F.expr(" * ".join(f"coalesce({count}, 1D)" for count in counts))
-    counted = joined.withColumn(COPIES, copies)
-    packed = pack(counted, [*LEADING_COLUMNS, COPIES], OTHER_VALUES, drop=counts)
-    return decode(packed, labels, QUESTIONS)
+    return decode(pack(joined, [*LEADING_COLUMNS, COPIES], OTHER_VALUES), labels, QUESTIONS)
 
 
 def link_births(
@@ -184,7 +188,7 @@ def link_births(
 
 def link_survey(survey: Survey, counts: Observation | None = None) -> DataFrame:
     """:func:`link_births`, straight from the files."""
-    return link_births(read_modules(survey, LINKED_MODULES), survey.codebook(), counts)
+    return link_births(read_linked_modules(survey), survey.codebook(), counts)
 
 
 def stack_years(linked_years: Iterable[DataFrame]) -> DataFrame:

@@ -12,7 +12,6 @@ from natalink.operators.dedupe import dedupe_ignoring, observe_copies
 from natalink.operators.joins import join_dimension
 from natalink.operators.packing import pack
 from natalink.plans import linkage
-from natalink.plans.modules import read_modules
 from natalink.sources.survey import Survey
 
 PLACE = ("ubigeo", "latitud", "longitud")
@@ -52,7 +51,7 @@ def survey_master(survey: Survey, counts: Observation | None = None) -> DataFram
 
     A row that wins across years also wins within its year, so one dedupe does the work of both.
     """
-    modules = read_modules(survey, linkage.LINKED_MODULES)
+    modules = linkage.read_linked_modules(survey)
     joined = linkage.join_modules(modules, survey.codebook())
     return build_master(joined, survey.provinces(), counts)
 

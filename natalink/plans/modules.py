@@ -2,6 +2,9 @@
 
 Matches stay within a year, null keys match nothing, and repeated records are kept: every
 combination of matching records gives a row. Each function reads all years of its source.
+
+With ``collapse``, a module joins only the distinct records of its further files, and says in
+``n_copies`` how many equal rows each of its rows stands for. Copies then never multiply each other.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from natalink.names import (
     WOMAN_KEY,
     YEAR,
 )
-from natalink.operators.columns import union_all
+from natalink.operators.columns import select_present, union_all
+from natalink.operators.dedupe import COPIES, collapse_copies
 from natalink.operators.joins import Side, join_exists_flag, join_sides
 from natalink.runtime.session import run_concurrently
 from natalink.sources import layouts as files
@@ -49,10 +53,18 @@ def _names(*layouts: Layout) -> list[str]:
     return list(dict.fromkeys(name for layout in layouts for name in layout.names))
 
 
-def _extend(survey: Survey, main: Layout, extra: Layout, keys: Sequence[str]) -> DataFrame:
+def _side(records: DataFrame, keys: Sequence[str], how: str, collapse: bool) -> Side:
+    frame = collapse_copies(records.drop(ROW)) if collapse else records
+    return Side(frame, keys, how, reduced=collapse)
+
+
+def _extend(
+    survey: Survey, main: Layout, extra: Layout, keys: Sequence[str], collapse: bool
+) -> DataFrame:
     """A required file's records, with the matching ones of an optional file."""
-    joined = join_sides(survey.records(main), [Side(survey.records(extra, required=False), keys)])
-    return joined.selectExpr(ROW, YEAR, *_names(main, extra))
+    side = _side(survey.records(extra, required=False), keys, "left", collapse)
+    joined = join_sides(survey.records(main), [side])
+    return select_present(joined, [ROW, YEAR, *_names(main, extra), COPIES])
 
 
 def _combine_members(survey: Survey, *layouts: Layout) -> DataFrame:
@@ -62,14 +74,15 @@ def _combine_members(survey: Survey, *layouts: Layout) -> DataFrame:
     return joined.selectExpr(YEAR, *_names(*layouts))
 
 
-def members(survey: Survey) -> DataFrame:
+def members(survey: Survey, collapse: bool = False) -> DataFrame:
     """The household roster: every member, with the household's location and their insurance."""
     sides = [
-        Side(survey.records(files.RECH0), HOUSEHOLD_KEY),
-        Side(survey.records(files.RECH4, required=False), MEMBER_KEY),
+        _side(survey.records(files.RECH0), HOUSEHOLD_KEY, "left", collapse),
+        _side(survey.records(files.RECH4, required=False), MEMBER_KEY, "left", collapse),
     ]
     joined = join_sides(survey.records(files.RECH1), sides)
-    return joined.selectExpr(ROW, YEAR, *_names(files.RECH1, files.RECH0, files.RECH4))
+    names = _names(files.RECH1, files.RECH0, files.RECH4)
+    return select_present(joined, [ROW, YEAR, *names, COPIES])
 
 
 def dwelling(survey: Survey) -> DataFrame:
@@ -77,29 +90,29 @@ def dwelling(survey: Survey) -> DataFrame:
     return survey.records(files.RECH23)
 
 
-def women(survey: Survey) -> DataFrame:
+def women(survey: Survey, collapse: bool = False) -> DataFrame:
     """Each interviewed woman's background, language and ethnicity."""
-    return _extend(survey, files.REC0111, files.REC91, WOMAN_KEY)
+    return _extend(survey, files.REC0111, files.REC91, WOMAN_KEY, collapse)
 
 
-def births(survey: Survey) -> DataFrame:
+def births(survey: Survey, collapse: bool = False) -> DataFrame:
     """The birth roster, with each mother's reproductive history."""
-    return with_household(_extend(survey, files.REC21, files.RE223132, WOMAN_KEY))
+    return with_household(_extend(survey, files.REC21, files.RE223132, WOMAN_KEY, collapse))
 
 
-def prenatal(survey: Survey) -> DataFrame:
+def prenatal(survey: Survey, collapse: bool = False) -> DataFrame:
     """Prenatal care, delivery and birth weight, in grams, of each recent birth."""
-    return with_household(_extend(survey, files.REC41, files.REC94, BIRTH_KEY))
+    return with_household(_extend(survey, files.REC41, files.REC94, BIRTH_KEY, collapse))
 
 
-def child_health(survey: Survey) -> DataFrame:
+def child_health(survey: Survey, collapse: bool = False) -> DataFrame:
     """Every birth found in one of the three child files, with the mother's body measures."""
     survey.require_any(CHILD_HEALTH_FILES)
     first, *others = (survey.records(layout, required=False) for layout in CHILD_HEALTH_FILES)
-    sides = [Side(other, BIRTH_KEY, "full") for other in others]
-    sides.append(Side(survey.records(files.REC42, required=False), WOMAN_KEY))
-    joined = join_sides(first, sides)
-    return with_household(joined.selectExpr(YEAR, *_names(*CHILD_HEALTH_FILES, files.REC42)))
+    sides = [_side(other, BIRTH_KEY, "full", collapse) for other in others]
+    sides.append(_side(survey.records(files.REC42, required=False), WOMAN_KEY, "left", collapse))
+    names = _names(*CHILD_HEALTH_FILES, files.REC42)
+    return with_household(select_present(join_sides(first, sides), [YEAR, *names, COPIES]))
 
 
 def autonomy(survey: Survey) -> DataFrame:
@@ -160,10 +173,17 @@ MODULES: dict[str, Callable[[Survey], DataFrame]] = {
         anthropometry, discipline, health, programs,
     )
 }
+_COLLAPSIBLE = (members, women, births, prenatal, child_health)
 
 
-def read_modules(survey: Survey, names: Iterable[str] = MODULES) -> dict[str, DataFrame]:
+def read_modules(
+    survey: Survey, names: Iterable[str] = MODULES, collapse: bool = False
+) -> dict[str, DataFrame]:
     """The named modules. Their files are looked up and checked side by side."""
+
+    def read(name: str) -> DataFrame:
+        module = MODULES[name]
+        return module(survey, collapse) if module in _COLLAPSIBLE else module(survey)
+
     names = list(names)
-    frames = run_concurrently(survey.spark, (partial(MODULES[name], survey) for name in names))
-    return dict(zip(names, frames, strict=True))
+    return dict(zip(names, run_concurrently(survey.spark, (partial(read, n) for n in names))))

@@ -72,6 +72,17 @@ def write_odd_survey(folder: Path) -> str:
     return str(folder)
 
 
+def write_flooded_survey(folder: Path, household: str, times: int) -> str:
+    """Every record of one household, in every file, sent again many times."""
+    for name in (*RECORD_TABLES, "provinces", "codebook"):
+        table = read_table(name)
+        own = [row for row in table.to_pylist() if "row_no" in row and household in str(row)]
+        offsets = range(10**6, (times + 1) * 10**6, 10**6)
+        again = [row | {"row_no": row["row_no"] + offset} for offset in offsets for row in own]
+        _append(table, again, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_empty_survey(folder: Path) -> str:
     for name in (*RECORD_TABLES, "provinces", "codebook", "fold_scores"):
         pq.write_table(read_table(name).slice(0, 0), folder / f"{name}.parquet")

@@ -13,6 +13,7 @@ from natalink.sources.sinks import YearlyTable, read_result
 from natalink.sources.tables import SurveyTables
 from natalink.streaming.endpoints import cells_schema
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
+from tests.surveys import write_flooded_survey
 
 
 def delivery(row, woman, day, grams):
@@ -96,6 +97,14 @@ def test_the_linkage_counts_what_plain_joins_would_give(spark, odd):
     assert linked.num_rows == rows["dedupe_year"]
 
 
+def test_copies_in_every_file_do_not_multiply_each_other(spark, tmp_path, tiny):
+    expected = run_sql(statement("build_master"), tiny)
+    flooded = write_flooded_survey(tmp_path, min(expected["id_hogar"].to_pylist()), times=2000)
+    counts = Observation()
+    assert_same_rows(master.survey_master(SurveyTables(spark, flooded), counts), expected)
+    assert counts.get["rows_before"] > 2000**10
+
+
 def test_the_linkage_names_a_missing_module(spark, tiny):
     survey = SurveyTables(spark, tiny)
     with pytest.raises(ValueError, match="needs module programs"):
