@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from natalink.names import BIRTH, BIRTH_IDENTITY, BIRTH_ROW, ROW, WOMAN, YEAR
 from natalink.operators.dedupe import total_copies
 from natalink.operators.joins import Side, join_sides
-from natalink.plans.linkage import JOIN_ORDER, link_births, linkage_steps, read_linked_modules
+from natalink.plans.linkage import (
+    JOIN_ORDER,
+    birth_keys,
+    link_births,
+    linkage_steps,
+    read_linked_modules,
+)
 from natalink.plans.master import PLACE, dedupe_across_years, locate
 from natalink.runtime.scratch import materialize
 from natalink.sources.survey import Survey
@@ -37,7 +43,7 @@ def trace_births(survey: Survey) -> DataFrame:
         for name in JOIN_ORDER
     ]
     births = modules["births"].withColumnRenamed(ROW, BIRTH_ROW)
-    traced = join_sides(count(births, BIRTH_IDENTITY, "births"), matches)
+    traced = join_sides(count(births, BIRTH_IDENTITY, "births"), matches, birth_keys(modules))
 
     linked = materialize(link_births(modules, survey.codebook()), "linked")
     kept = materialize(dedupe_across_years(linked).select(BIRTH_ROW, *PLACE), "kept")

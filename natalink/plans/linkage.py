@@ -139,6 +139,11 @@ def read_linked_modules(survey: Survey) -> dict[str, DataFrame]:
     return read_modules(survey, LINKED_MODULES, collapse=True)
 
 
+def birth_keys(modules: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids of the birth roster. Being distinct, they need none of the module's joins."""
+    return modules["births"].select(ROW, YEAR, *IDS).distinct()
+
+
 def _distinct(name: str, module: DataFrame) -> DataFrame:
     """The distinct rows, numbers packed, with their copies and any first ``row_no``."""
     texts = text_columns(module, module.columns)
@@ -158,11 +163,10 @@ def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataF
         return Side(_distinct(name, step.frame.drop(ROW)), step.keys, step.how, reduced=True)
 
     births = _distinct("births", modules["births"]).withColumnRenamed(ROW, BIRTH_ROW)
-    roster = modules["births"].select(ROW, YEAR, *IDS).distinct()
     joined, labels = run_concurrently(
         births.sparkSession,
         [
-            lambda: join_sides(births, [side(name) for name in JOIN_ORDER], probe=roster),
+            lambda: join_sides(births, [side(name) for name in JOIN_ORDER], birth_keys(modules)),
             lambda: Lookup(codebook, QUESTIONS.values()),
         ],
     )

@@ -7,15 +7,19 @@ inner ones doubled. Splitting needs nothing but the row itself, so it never shuf
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import PADDING
 from natalink.names import ROW, YEAR
+from natalink.operators.running import running_totals
+from natalink.runtime.scratch import checkpoint, materialize
 from natalink.sources.layouts import LINE_LAYOUTS, Layout
 
 LINES_SCHEMA = "row_no bigint, anio string, source_file string, header string, line string"
 BYTE_ORDER_MARK = chr(0xFEFF)
+# Quotes that lie further apart than this are taken for strays.
+MAX_LINES_PER_RECORD = 100_000
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
@@ -40,6 +44,10 @@ def _header_names(layout: Layout) -> str:
     return _fields(respelled if characters else _HEADER)
 
 
+def has_open_quote(line: str) -> Column:
+    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1""")
+
+
 def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The raw cells of one file's usable lines, found by header name.
 
@@ -61,6 +69,28 @@ def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def rejoin_records(lines: DataFrame) -> DataFrame | None:
+    """Put together the consecutively numbered lines of records whose cells hold line breaks.
+
+    Such a record runs from a line with an odd number of quotes to the next one. None if the quotes
+    do not pair up into well-formed records.
+    """
+    ends = lines.where(has_open_quote("line")).select(YEAR, ROW, F.lit(1).alias("one"))
+    numbered = running_totals(ends, [YEAR], [ROW], ["one"])
+    pairs = numbered.groupBy(YEAR, F.expr("(running_one - 1) div 2 AS pair"))
+    spans = checkpoint(pairs.agg(F.min(ROW).alias("first"), F.max(ROW).alias("last")))
+    if not spans.where(f"last - first NOT BETWEEN 1 AND {MAX_LINES_PER_RECORD}").isEmpty():
+        return None
+    parts = spans.selectExpr("first", f"explode(sequence(first, last)) AS {ROW}")
+    marked = lines.join(parts, ROW, "left")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(ROW, "line")))["line"], "\n")
+    broken = marked.where("first IS NOT NULL").groupBy("first", YEAR, "source_file", "header")
+    rejoined = broken.agg(text.alias("line")).withColumnRenamed("first", ROW)
+    whole = marked.where("first IS NULL").drop("first")
+    records = materialize(whole.unionByName(rejoined), "records")
+    return records if records.where(f"({_fields('line')}) IS NULL").isEmpty() else None
+
+
 def _judge_headers(df: DataFrame) -> DataFrame:
     """Add ``names``, ``missing_columns`` and ``status`` for each row's file and header."""
 

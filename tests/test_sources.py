@@ -10,7 +10,7 @@ from natalink.sources.lines import LINES_SCHEMA, check_headers, faulty_lines, sp
 from natalink.sources.sinks import YearlyTable, write_result
 from natalink.sources.survey import SurveyFileError
 from natalink.sources.tables import SurveyTables
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 from tests.surveys import write_csv
 
 ANN = "000000001  2"
@@ -19,6 +19,7 @@ ANN = "000000001  2"
 def publish(root, layout, header, *rows, year="2023"):
     path = root / year / "any module" / f"{layout.name}_{year}.csv"
     write_csv(path, [header or [field.header for field in layout.fields], *rows], layout.encoding)
+    return path
 
 
 def failing(df):
@@ -108,17 +109,24 @@ def test_a_lenient_latin_1_file(spark, tmp_path):
     assert row[2:6] == ("ñandú", 0, None, 1)
 
 
-def test_cells_may_hold_line_breaks_in_pieces_of_any_size(spark, tmp_path, monkeypatch, setting):
-    remarks = [f'line "{number}",\n\nand more' if number % 3 else "" for number in range(40)]
-    rows = ([remark, str(number)] for number, remark in enumerate(remarks))
-    publish(tmp_path, files.RECH23, [chr(0xFEFF) + "HHID", "HV216", "hhid"], *rows)
-    expected = [(2023 * 10**14 + n + 1, remark or None, n) for n, remark in enumerate(remarks)]
+@pytest.mark.parametrize("one_task_bytes, stray", [(1 << 20, False), (0, False), (0, True)])
+def test_cells_may_hold_line_breaks(
+    spark, tmp_path, monkeypatch, setting, caplog, one_task_bytes, stray
+):
+    remarks = [f'line "{number}",\n\nand more' if number % 3 else None for number in range(40)]
+    rows = ([remark, str(number), remark] for number, remark in enumerate(remarks))
+    path = publish(tmp_path, files.RECH23, [chr(0xFEFF) + "HHID", "HV216", "hhid"], *rows)
+    if stray:
+        remarks += ['5" tall', "plain", '6" tall']
+        with path.open("a", newline="") as file:
+            file.writelines(f"{remarks[number]},{number}\r\n" for number in range(40, 43))
+    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", one_task_bytes)
     setting("spark.sql.files.maxPartitionBytes", "100")
-    for limit in (1 << 20, 0):
-        monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", limit)
-        dwellings = modules.dwelling(SurveyFolder(spark, tmp_path))
-        found = dwellings.select("row_no", "id_hogar", "num_habitaciones_dormir")
-        assert_same_rows(found, expected)
+    records = SurveyFolder(spark, tmp_path).records(files.RECH23)
+    in_order = rows_of(records.select("row_no", "num_habitaciones_dormir", "id_hogar"))
+    assert [row[1:] for row in in_order] == list(enumerate(remarks))
+    assert len({row[0] for row in in_order}) == len(remarks)
+    assert ("read by one task" in caplog.text) == stray
 
 
 @pytest.mark.parametrize("layout", [files.REC83, files.REC91], ids=["cells", "lines"])
