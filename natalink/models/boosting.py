@@ -27,9 +27,9 @@ from natalink.runtime.scratch import shared_folder
 # checkpointed, which bounds the work that the loss of an executor can cause.
 TREES_PER_RENEWAL = 20
 RENEWALS_PER_CHECKPOINT = 6
-_MERGE_FAN_IN = 40
 
-Sums = dict[int, list[np.ndarray]]
+SUMS_PER_REDUCER = 48
+MAX_COLLECTED_SUMS = 6
 
 
 @dataclass(frozen=True)
@@ -136,9 +136,9 @@ class Boosting:
             )
             for cohort, trees in self._trees.items()
         }
-        levels = math.ceil(math.log(max(self._scored.getNumPartitions(), 2), _MERGE_FAN_IN))
         per_block = self._scored.mapPartitions(partial(_measure, steps))
-        for cohort, sums in per_block.treeAggregate({}, _merge, _merge, levels).items():
+        blocks = self._scored.getNumPartitions() // len(self._losses)
+        for cohort, sums in _sum_by_cohort(per_block, blocks, len(steps)).items():
             steps[cohort].grow(sums)
         self._passes += 1
 
@@ -165,16 +165,23 @@ def _apply(trees: dict[int, Trees], scored: Iterable[tuple]) -> Iterator[tuple]:
             yield block, trees[block.cohort].add_to(log_odds, block.bins)
 
 
-def _measure(steps: dict[int, _Step], scored: Iterable[tuple]) -> Iterator[Sums]:
+def _measure(steps: dict[int, _Step], scored: Iterable[tuple]) -> Iterator[tuple]:
     for block, log_odds in scored:
         if block.cohort in steps:
-            yield {block.cohort: steps[block.cohort].measure(block, log_odds)}
+            yield (block.cohort, block.number), steps[block.cohort].measure(block, log_odds)
 
 
-def _merge(first: Sums, second: Sums) -> Sums:
-    both = first.keys() & second.keys()
-    add = partial(np.add, dtype=float)
-    return first | second | {c: list(map(add, first[c], second[c])) for c in both}
+def _sum_by_cohort(sums: RDD, blocks: int, cohorts: int) -> dict[int, list[np.ndarray]]:
+    """Add up each cohort's ``blocks`` in stages, so that only a few sums leave the executors."""
+
+    def add(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.add(one, other, dtype=float) for one, other in zip(first, second, strict=True)]
+
+    while blocks > MAX_COLLECTED_SUMS:
+        blocks = math.ceil(blocks / SUMS_PER_REDUCER)
+        grouped = sums.map(lambda item, n=blocks: ((item[0][0], item[0][1] % n), item[1]))
+        sums = grouped.reduceByKey(add, blocks * cohorts)
+    return sums.map(lambda item: (item[0][0], item[1])).reduceByKeyLocally(add)
 
 
 @dataclass(frozen=True)

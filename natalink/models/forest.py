@@ -14,6 +14,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD, Broadcast
 
 from natalink.models.blocks import Block, ClassSizes, TrainingSet, bin_counts
 from natalink.models.fitted import TreeModel
@@ -65,20 +66,23 @@ class BalancedForest:
             grown = summed.map(partial(_split_grove, shared)).collectAsMap()
             shared.destroy()
             groves = {key: grown.get(key) or growth.deepen(key, groves[key]) for key in groves}
+        return {
+            c: _as_model([groves[key] for key in groves if key[0] == c], edges[c], data.sizes[c])
+            for c in data.cohorts
+        }
 
-        def assemble(cohort: int) -> TreeModel:
-            own = [grove for key, grove in groves.items() if key[0] == cohort]
-            trees = Trees(*map(np.concatenate, zip(*(grove.trees for grove in own))))
-            positives, rows = np.concatenate([grove.sums for grove in own], axis=1)
-            votes = positives / np.maximum(rows, 1) / self.trees
-            only_positives = data.sizes[cohort].positives > data.sizes[cohort].negatives == 0
-            trees = trees._replace(value=votes)
-            return TreeModel(edges[cohort], trees, offset=float(only_positives), is_log_odds=False)
 
-        return {cohort: assemble(cohort) for cohort in data.cohorts}
+def _as_model(groves: list[_Grove], edges: np.ndarray, sizes: ClassSizes) -> TreeModel:
+    """The mean, over the trees, of the share of positives in a row's leaf."""
+    trees = Trees(*map(np.concatenate, zip(*(grove.trees for grove in groves))))
+    positives, rows = np.concatenate([grove.sums for grove in groves], axis=1)
+    votes = positives / np.maximum(rows, 1) / trees.size
+    # With a single class every sample is empty, and the model predicts that class.
+    offset = float(sizes.positives > 0 and sizes.negatives == 0)
+    return TreeModel(edges, trees._replace(value=votes), offset, is_log_odds=False)
 
 
-def _earlier_rows(blocks, cohorts: list[int]) -> dict[int, dict[int, tuple[int, int]]]:
+def _earlier_rows(blocks: RDD[Block], cohorts: list[int]) -> dict[int, dict[int, tuple[int, int]]]:
     sizes = blocks.map(lambda b: (b.cohort, b.number, len(b.labels), int(b.labels.sum())))
     earlier, so_far = {cohort: {} for cohort in cohorts}, dict.fromkeys(cohorts, (0, 0))
     for cohort, number, rows, positives in sorted(sizes.collect()):
@@ -87,14 +91,14 @@ def _earlier_rows(blocks, cohorts: list[int]) -> dict[int, dict[int, tuple[int,
     return earlier
 
 
-def _count_block(shared, block: Block) -> Iterator[tuple[tuple, np.ndarray]]:
+def _count_block(shared: Broadcast, block: Block) -> Iterator[tuple[tuple, np.ndarray]]:
     growth, groves = shared.value
     for key, grove in groves.items():
         if key[0] == block.cohort and grove.is_open.any():
             yield key, growth.count(key, grove, block)
 
 
-def _split_grove(shared, counted: tuple[tuple, np.ndarray]) -> tuple[tuple, _Grove]:
+def _split_grove(shared: Broadcast, counted: tuple[tuple, np.ndarray]) -> tuple[tuple, _Grove]:
     (growth, groves), (key, counts) = shared.value, counted
     return key, growth.deepen(key, groves[key], counts)
 

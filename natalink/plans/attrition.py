@@ -7,6 +7,8 @@ without building any of their results.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,17 @@ from natalink.plans.master import PLACE, dedupe_across_years, locate
 from natalink.runtime.scratch import materialize
 from natalink.sources.survey import Survey
 
-STAGES = (
-    "births", "child", "head", "spouse", "dwelling", "women", "prenatal", "child_health",
-    "autonomy", "violence", "programs", "dedupe_year", "dedupe_all", "province",
-)
+OPTIONAL_JOINS = ("child", "head", "spouse", "dwelling")
+REQUIRED_JOINS = ("women", "prenatal", "child_health", "autonomy", "violence", "programs")
+FILTERS = ("dedupe_year", "dedupe_all", "province")
+STAGES = ("births", *OPTIONAL_JOINS, *REQUIRED_JOINS, *FILTERS)
 
 
 def trace_births(survey: Survey) -> DataFrame:
-    """One row per record of the birth roster, and per stage the number of rows it has after it."""
+    """One row per record of the birth roster, with a count for each stage.
+
+    For a join, that is the number of its matches; for a later stage, the rows it still has.
+    """
     modules = read_linked_modules(survey)
     steps = linkage_steps(modules)
 
@@ -48,21 +53,16 @@ def trace_births(survey: Survey) -> DataFrame:
     linked = materialize(link_births(modules, survey.codebook()), "linked")
     kept = materialize(dedupe_across_years(linked).select(BIRTH_ROW, *PLACE), "kept")
     located = locate(kept, survey.provinces())
-    survivors = {"dedupe_year": linked, "dedupe_all": kept, "province": located}
-    for name, frame in survivors.items():
+    for name, frame in zip(FILTERS, (linked, kept, located), strict=True):
         traced = traced.join(count(frame, [BIRTH_ROW], name), BIRTH_ROW, "left")
-
-    rows, after_joins = "births", []
-    for name, step in steps.items():
-        rows = f"{rows} * coalesce({name}, {int(step.how == 'left')})"
-        after_joins.append(f"{rows} AS {name}")
-    after_dedupes = (f"coalesce({name}, 0) AS {name}" for name in survivors)
-    return traced.selectExpr(*BIRTH_IDENTITY, "births", *after_joins, *after_dedupes)
+    return traced.select(*BIRTH_IDENTITY, *STAGES).fillna(0, STAGES)
 
 
 def linkage_attrition(trace: DataFrame) -> DataFrame:
     """Per year and stage of :func:`trace_births`, the rows and the births that remain."""
-    rows = trace.select(YEAR, F.posexplode(F.array(*STAGES)).alias("place", "rows"))
+    factors = ["births", *(f"greatest({name}, 1)" for name in OPTIONAL_JOINS), *REQUIRED_JOINS]
+    after = [*accumulate(factors, lambda rows, matches: f"{rows} * {matches}"), *FILTERS]
+    rows = trace.selectExpr(YEAR, f"posexplode(array({', '.join(after)})) AS (place, rows)")
     totals = rows.groupBy(YEAR, "place").agg(
         F.expr("sum(bigint(rows)) AS n_rows"), F.expr("count_if(rows > 0) AS n_births")
     )
@@ -72,6 +72,6 @@ def linkage_attrition(trace: DataFrame) -> DataFrame:
 
 def unlinked_births(trace: DataFrame) -> DataFrame:
     """The traced births that miss the master table, each with the stage that lost it."""
-    first_empty = " ".join(f"WHEN {stage} = 0 THEN '{stage}'" for stage in STAGES)
+    first_empty = " ".join(f"WHEN {name} = 0 THEN '{name}'" for name in REQUIRED_JOINS + FILTERS)
     lost = trace.where(F.col(STAGES[-1]) == 0)
     return lost.selectExpr(BIRTH_ROW, YEAR, WOMAN, BIRTH, f"CASE {first_empty} END AS stage")

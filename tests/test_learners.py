@@ -130,7 +130,8 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     expected = fit(spark, learner, features, labels).probability(features)
     monkeypatch.setattr(boosting, "TREES_PER_RENEWAL", 2)
     monkeypatch.setattr(boosting, "RENEWALS_PER_CHECKPOINT", 3)
-    monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 3)
+    monkeypatch.setattr(boosting, "SUMS_PER_REDUCER", 3)
+    monkeypatch.setattr(boosting, "MAX_COLLECTED_SUMS", 2)
     with training_set(spark, {0: (features, labels)}) as data, Boosting(learner, data, 1) as run:
         for trees in (4, 10):
             run.advance(trees, [0])

@@ -70,6 +70,11 @@ def test_a_required_file_is_missed_by_name(spark, tmp_path):
         modules.dwelling(SurveyTables(spark, tmp_path))
 
 
+def test_a_module_folder_can_be_read_by_itself(spark, tmp_path):
+    folder = publish(tmp_path, files.RE516171, None, [ANN, *"1" * 9]).parent
+    assert modules.autonomy(SurveyFolder(spark, folder, [2023])).first().id_hogar == ANN[:9]
+
+
 def test_a_required_column_is_missed_by_name(spark, tmp_path):
     publish(tmp_path, files.REC21, ["CASEID", "BIDX", "B4", "B5", "b11", "B16"])
     with pytest.raises(SurveyFileError, match="REC21_2023.csv lacks column B11"):
