@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from natalink.functions.cells import quoted
 from natalink.names import ROW, YEAR
 from natalink.operators.bounded import MAX_BROADCAST_ROWS, has_at_most, local_frame
-from natalink.operators.columns import union_all
+from natalink.operators.columns import matching, union_all
 from natalink.operators.dedupe import COPIES
 from natalink.runtime.files import Files
 from natalink.runtime.scratch import checkpoint
@@ -46,9 +46,9 @@ class Side:
 def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None = None) -> DataFrame:
     """Join the sides in turn, on key columns of ``base``.
 
-    Null keys match nothing, and every combination of matches gives a row. Of several ``row_no``,
-    a row keeps the first that is not null; several ``n_copies`` are multiplied. ``probe`` is a
-    frame with the same keys as ``base`` that is cheaper to sample.
+    Null keys match nothing, and every combination of matches gives a row. The result's ``row_no``
+    is that of ``base``, and its ``n_copies`` the product of all there are. ``probe`` is a frame
+    with the same keys as ``base`` that is cheaper to sample.
     """
     kinds = [side.how for side in sides]
     if "inner" in kinds and "full" in kinds[kinds.index("inner"):]:
@@ -56,15 +56,23 @@ def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None =
     base_keys = list(dict.fromkeys(key for side in sides for key in side.keys))
     left_samples = _key_samples(base if probe is None else probe, base_keys)
     joined = base
-    for side in sides:
+    for number, side in enumerate(sides):
         # A sort is quickest if its first column tells most rows apart, which the year does not.
         keys = sorted(side.keys, key=lambda key: key == YEAR)
         right_samples = [] if side.reduced else _key_samples(side.frame, keys)
-        hot = _hot_keys(left_samples, right_samples, keys)
-        joined = _join(joined, side.frame, keys, side.how, hot)
+        # A side's row numbers stay to the end, since they tell copies apart when a key is split.
+        right = side.frame.withColumnsRenamed({ROW: f"_row_{number}", COPIES: f"_copies_{number}"})
+        if (hot := _hot_keys(left_samples, right_samples, keys)) is None:
+            joined = joined.join(right, keys, side.how)
+        else:
+            joined = _join_in_parts(joined, right, keys, side.how, hot)
         if side.how == "full":
             left_samples += right_samples
-    return joined
+    if counts := matching(joined.columns, [f"^{COPIES}$", r"^_copies_\d+$"]):
+        # In doubles, because the product may be far beyond the range of a long.
+        product = " * ".join(f"coalesce({count}, 1D)" for count in counts)
+        joined = joined.withColumn(COPIES, F.expr(product))
+    return joined.drop(*matching(joined.columns, [r"^_(row|copies)_\d+$"]))
 
 
 def join_exists_flag(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -126,24 +134,6 @@ def _hot_keys(
     return local_frame(spark, rows, hot.schema) if rows else None
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: DataFrame | None
-) -> DataFrame:
-    merged = {}
-    if how == "full" and ROW in left.columns and ROW in right.columns:
-        merged[ROW] = F.coalesce(ROW, "_right_row")
-    if COPIES in right.columns:
-        # In doubles, because the product may be far beyond the range of a long.
-        so_far = COPIES if COPIES in left.columns else "1"
-        merged[COPIES] = F.expr(f"coalesce({so_far}, 1D) * coalesce(_right_copies, 1D)")
-    right = right.withColumnsRenamed({ROW: "_right_row", COPIES: "_right_copies"})
-    if hot is None:
-        joined = left.join(right, keys, how)
-    else:
-        joined = _join_in_parts(left, right, keys, how, hot)
-    return joined.withColumns(merged).drop("_right_row", "_right_copies")
-
-
 def _join_in_parts(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: DataFrame
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Transformations of arriving records and scores.
 
 None of them sets a watermark. Field teams send records months late or without a time, and no
-record may be dropped or repeated for that. State therefore grows with the distinct keys: use the
-RocksDB state store on a cluster, and one output folder per survey year to bound it.
+record may be dropped or repeated for that. State therefore grows with the distinct keys, and
+belongs in the RocksDB state store, which the library's own sessions select.
 """
 
 from __future__ import annotations

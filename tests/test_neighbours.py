@@ -59,6 +59,7 @@ def test_the_search_is_exact_however_space_is_cut(spark, monkeypatch, setting, u
 
 def test_no_points_have_no_neighbours(spark):
     assert nearest_neighbours(unlabelled(spark, {}), 5).count() == 0
+    assert resampling.synthetic_examples(unlabelled(spark, {})).count() == 0
 
 
 def test_slack_costs_few_true_neighbours(spark, monkeypatch):
@@ -112,6 +113,14 @@ def test_oversampling_adds_what_the_ratio_lacks(spark):
     assert rows_of(resampling.synthetic_examples(table.repartition(5))) == added
 
 
+def test_equal_points_breed_equal_points(spark):
+    points = [[0.0]] * 200 + [[5.0]] * 10 + [[9.0]] * 10
+    table = examples_frame(spark, {0: (points, [0] * 200 + [1] * 20)})
+    rows = resampling.synthetic_examples(table).collect()
+    assert len(rows) == 20 and all(row.base_id != row.neighbour_id for row in rows)
+    assert all(row.features == points[row.base_id] == points[row.neighbour_id] for row in rows)
+
+
 def test_synthetic_births_lie_between_neighbours(spark):
     folder = data_dir("sf0.01")
     ids, labels, points = survey_points(folder)

@@ -48,6 +48,14 @@ def test_null_keys_are_spread_too(spark, small_keys_are_hot, setting):
     assert sum(sizes) == 4001 and max(sizes) < 2200
 
 
+def test_copies_multiply_and_the_first_row_number_stays(spark):
+    schema = "k string, row_no long, n_copies long"
+    base = frame(spark, [("x", 1, 2), ("y", 2, 5)], schema)
+    side = frame(spark, [("x", 9, 3)], schema)
+    joined = join_sides(base, [Side(side, ["k"]), Side(side, ["k"])])
+    assert_same_rows(joined, [("x", 1, 18.0), ("y", 2, 5.0)])
+
+
 def test_a_full_join_cannot_follow_an_inner_one(spark):
     table = keyed(spark, "a", {"x": 1})
     with pytest.raises(ValueError, match="Full joins"):
