@@ -107,7 +107,8 @@ class Boosting:
     def advance(self, rounds: int, cohorts: Iterable[int]) -> dict[int, TreeModel]:
         """The models after ``rounds`` trees. A cohort that is left out cannot be resumed."""
         self._trees = {cohort: self._trees[cohort] for cohort in cohorts}
-        while self._finished < rounds:
+        has_rows = self._scored.getNumPartitions() > 0
+        while has_rows and self._finished < rounds:
             if self._finished - self._applied >= TREES_PER_RENEWAL:
                 self._renew_log_odds()
             self._run_pass()

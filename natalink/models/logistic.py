@@ -2,7 +2,7 @@
 
 Each pass is one Spark aggregate: the loss, its gradient and its Hessian, for all cohorts at once.
 The small penalized quadratic that they define gives the next coefficients. About eight passes
-reach the minimum, for which MLlib's quasi-Newton solver scans the data hundreds of times per fit.
+reach the minimum, which MLlib's quasi-Newton solver approaches far more slowly, one fit at a time.
 """
 
 from __future__ import annotations

@@ -89,6 +89,12 @@ def test_a_fit_repeats_and_scores_alike_after_storage(spark, name):
     assert [own for _, own in sorted(scored)] == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("name", LEARNERS)
+def test_a_fit_without_any_row_still_scores(spark, name):
+    scores = fit(spark, LEARNERS[name], [], []).probability(np.zeros((1, WIDTH)))
+    assert 0 <= scores[0] <= 0.5
+
+
 def test_histograms_equal_plain_sums():
     random, rows, widths = np.random.default_rng(0), 40_000, np.array([1, 64, 3])
     bins = random.integers(widths[:, None], size=(3, rows)).astype(np.uint8)

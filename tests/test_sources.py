@@ -75,6 +75,14 @@ def test_a_module_folder_can_be_read_by_itself(spark, tmp_path):
     assert modules.autonomy(SurveyFolder(spark, folder, [2023])).first().id_hogar == ANN[:9]
 
 
+def test_an_unpaired_quote_is_reported(spark, tmp_path, caplog):
+    path = publish(tmp_path, files.REC83, None, [ANN])
+    # The unclosed quote is made up for the test.
+    path.write_text(path.read_text() + '"open\nhidden\n')
+    SurveyFolder(spark, tmp_path).records(files.REC83)
+    assert "REC83_2023.csv has an unpaired quote" in caplog.text
+
+
 def test_a_required_column_is_missed_by_name(spark, tmp_path):
     publish(tmp_path, files.REC21, ["CASEID", "BIDX", "B4", "B5", "b11", "B16"])
     with pytest.raises(SurveyFileError, match="REC21_2023.csv lacks column B11"):
