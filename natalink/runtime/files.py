@@ -87,6 +87,11 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    def remove_folder(self, path: str) -> None:
+        """For scratch folders that this application made."""
+        system, location = self._resolve(path)
+        system.delete(location, True)
+
     @contextmanager
     def staged(self, path: str) -> Iterator[str]:
         """Yield a sibling path to write to, and give it the final name only on success."""

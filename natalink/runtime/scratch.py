@@ -16,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.split("[")[0] != "local":
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-            folder = tempfile.mkdtemp(prefix="natalink-")
+            folder = Files(spark).make_temporary_folder(tempfile.gettempdir(), "natalink")
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
@@ -49,7 +50,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`materialize` returned; other frames are left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            Files(table.sparkSession).remove_folder(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
