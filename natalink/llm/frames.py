@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from natalink.functions.cells import quoted
 from natalink.llm.text import text_slices
@@ -67,7 +68,9 @@ def attach(
 
 
 def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
 ) -> DataFrame:
     """Replace every Arrow batch by the batches that ``function`` makes of it."""
     ship_package(df.sparkSession)

@@ -11,15 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalink.llm import bpe
+from natalink.llm.decontamination import flag_contaminated
 from natalink.llm.exact_dedup import exact_duplicates
-from natalink.llm.frames import tokenizer_file
+from natalink.llm.frames import attach, stored, tokenizer_file
 from natalink.llm.language_id import fit_language_model, identify_languages
 from natalink.llm.lattice import PieceVocabulary
+from natalink.llm.line_dedup import drop_recurring_lines
+from natalink.llm.near_dedup import near_duplicates
 from natalink.llm.sharding import assign_shards
+from natalink.llm.toxicity import fit_chain, score_toxicity
+from natalink.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from natalink.llm.warc import read_archives, write_archives
+from natalink.runtime.scratch import scratch_path
 
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 16
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +59,38 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+responses AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000
+        THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM responses
+"""
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages and read them back. A revisit shows the payload of its response."""
+    path = scratch_path(spark, "archives")
+    write_archives(read_table(spark, sf_dir, "pages"), path)
+    records = read_archives(spark, path).select(
+        F.col("page_id").cast("long"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        F.coalesce("refers_to", "record_id").alias("response_id"),
+    )
+    records = stored(records, "archived-pages")
+    responses = records.where("record_type = 'response'")
+    targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    resolved = attach(revisits, targets, ["response_id"], "page_id", "left")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's shard and slot after a shuffle into shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
@@ -78,3 +123,42 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays among those of equal text."""
     copies = exact_duplicates(read_table(spark, sf_dir, "documents"))
     return copies.withColumnRenamed("digest", "text_sha256")
+
+
+def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template recurs across documents."""
+    return drop_recurring_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict, by the rules or else by the purity of its path template.
+
+    A page whose path ends in the number of a labelled document shows that document. It is labelled
+    bad if the document is toxic or of low quality; all other pages are unlabelled.
+    """
+    number = F.regexp_extract("url", r"^[^?#]*/([0-9]{1,18})(?:\.html|/)?(?:[?#]|\z)", 1)
+    pages = read_table(spark, sf_dir, "pages").select(
+        "page_id", "url", F.nullif(number, F.lit("")).cast("long").alias("doc_id")
+    )
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("max(quality = 0 OR toxic = 1) AS is_bad"))
+    return judge_urls(attach(pages, labels, ["doc_id"], "page_id", "left"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's score and flag for spam (low quality), and then for toxic language."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").withColumn("spam", F.col("quality") == 0)
+    scored = score_toxicity(docs, fit_chain(docs, labels, ["spam", "toxic"]))
+    return scored.select("doc_id", "is_toxic", "toxic_score", "is_spam", "spam_score")
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its class of exact and near copies, and whether it stays."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document, and whether it holds a benchmark item as it is or with other values."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)

@@ -51,12 +51,27 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all strings, and each one's offset among them."""
-    strings = strings.cast(pa.string())
+    strings = strings.cast(pa.binary())
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of numbers as binary cells, which Spark moves far faster than arrays."""
+    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpack(cells: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that :func:`pack` was given."""
+    if isinstance(cells, pa.ChunkedArray):
+        cells = cells.combine_chunks()
+    data, offsets = raw_bytes(cells)
+    return data.view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 
