@@ -45,16 +45,15 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    matrix: SparseMatrix, targets: np.ndarray, used: np.ndarray, penalty: float
+    matrix: SparseMatrix, targets: np.ndarray, counts: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Minimise the log loss of the ``used`` rows plus ``penalty / 2`` times the squared weights."""
+    """Minimise the log loss, a row taken ``counts`` times, plus a penalty on squared weights."""
     transposed, squares = matrix.transposed(), matrix.squared().transposed()
 
     def loss(weights: np.ndarray) -> float:
-        margins = (matrix @ weights)[used]
-        return (np.logaddexp(0, margins) - targets[used] * margins).sum() + (
-            penalty / 2 * weights @ weights
-        )
+        margins = matrix @ weights
+        losses = np.logaddexp(0, margins) - targets * margins
+        return counts @ losses + penalty / 2 * weights @ weights
 
     def newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         """By conjugate gradients, scaled by the Hessian's diagonal."""
@@ -74,8 +73,8 @@ def fit_logistic(
     weights = np.zeros(matrix.shape[1])
     for _ in range(_NEWTON_STEPS):
         fitted = sigmoid(matrix @ weights)
-        gradient = transposed @ ((fitted - targets) * used) + penalty * weights
-        step = newton_step(gradient, fitted * (1 - fitted) * used)
+        gradient = transposed @ ((fitted - targets) * counts) + penalty * weights
+        step = newton_step(gradient, fitted * (1 - fitted) * counts)
         if gradient @ step < _TOLERANCE:
             break
         current = loss(weights)

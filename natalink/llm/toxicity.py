@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from natalink.functions.cells import quoted
 from natalink.llm.frames import column, map_batches, per_text, stored, text_or_empty, with_fields
 from natalink.llm.linear import SparseMatrix, fit_logistic, sigmoid
-from natalink.llm.text import filter_lists, hash_strings, list_lengths, lists_of, split_tokens
+from natalink.llm.text import filter_lists, hash_strings, list_lengths, lists_of, mix, split_tokens
 from natalink.runtime.scratch import release
 
+STEM_LETTERS = (4, 6)
+# One word says more about a text that is shorter than this. No length drowns a word out.
+SHORT_TEXT_WORDS = 300
+
 
 @dataclass(frozen=True)
 class ChainSettings:
@@ -52,7 +56,7 @@ class Link:
     weights: np.ndarray
 
     def predict(self, words: pa.Array, earlier: np.ndarray) -> np.ndarray:
-        return sigmoid(_features(words, self.words, earlier) @ self.weights)
+        return sigmoid(_features(words, list_lengths(words), self.words, earlier) @ self.weights)
 
 
 def fit_chain(
@@ -74,16 +78,17 @@ def fit_chain(
     sample = _restricted_sample(examples, np.concatenate(list(signals.values())), settings)
     release(examples)
 
-    words, fold = sample["words"].combine_chunks(), sample["fold"].to_numpy()
+    words = sample["words"].combine_chunks()
+    fold, lengths = sample["fold"].to_numpy(), sample["length"].to_numpy()
     marks = pc.list_flatten(sample["labels"]).to_numpy().reshape(len(sample), len(categories))
     chain, earlier = [], np.empty((len(sample), 0))
     for place, category in enumerate(categories):
         targets, out_of_fold = marks[:, place], np.zeros(len(sample))
         # Fold number ``settings.folds`` has no rows, so leaving it out gives the final model.
         for left_out in _folds_to_leave_out(place, len(categories), settings):
-            features = _features(words, signals[place, left_out], earlier)
-            used = (targets >= 0) & (fold != left_out)
-            weights = fit_logistic(features, targets, used, settings.penalty)
+            features = _features(words, lengths, signals[place, left_out], earlier)
+            counts = _softly_balanced(np.where(fold == left_out, -1, targets))
+            weights = fit_logistic(features, targets, counts, settings.penalty)
             out_of_fold[fold == left_out] = sigmoid(features @ weights)[fold == left_out]
         chain.append(Link(category, signals[place, settings.folds], weights))
         earlier = np.column_stack([earlier, out_of_fold])
@@ -117,21 +122,37 @@ def score_toxicity(
 
 
 def _word_hashes(texts: pa.Array) -> pa.ListArray:
-    """Runs of punctuation count as words, since abuse and spam are full of them."""
+    """Stems count as words, which catches unseen inflections; so do runs of punctuation."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", r" \0 ")
     words = split_tokens(spaced)
-    return lists_of(hash_strings(words.flatten()).view(np.int64), list_lengths(words))
-
-
-def _features(words: pa.Array, vocabulary: np.ndarray, earlier: np.ndarray) -> SparseMatrix:
+    coded = words.flatten().dictionary_encode()
+    forms, lengths = [hash_strings(coded.dictionary)], pc.utf8_length(coded.dictionary).to_numpy()
+    for letters in STEM_LETTERS:
+        stems = mix(hash_strings(pc.utf8_slice_codeunits(coded.dictionary, 0, letters)))
+        forms.append(np.where(lengths > letters, stems, forms[0]))
+    hashes = np.column_stack(forms).take(coded.indices.to_numpy(), axis=0).view(np.int64)
+    return lists_of(hashes.ravel(), list_lengths(words) * len(forms))
+
+
+def _features(
+    words: pa.Array, lengths: np.ndarray, vocabulary: np.ndarray, earlier: np.ndarray
+) -> SparseMatrix:
+    """``lengths`` counts all hashes of each text, of which ``words`` may hold only some."""
     places = pc.index_in(words.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
     owners = np.repeat(np.arange(len(words)), list_lengths(words))
     cells = np.unique(owners[places >= 0] * len(vocabulary) + places[places >= 0])
     rows, columns = np.divmod(cells, max(len(vocabulary), 1))
-    present = SparseMatrix(rows, columns, np.ones(len(cells)), (len(words), len(vocabulary)))
+    emphasis = np.sqrt(np.maximum(SHORT_TEXT_WORDS * (1 + len(STEM_LETTERS)) / lengths[rows], 1))
+    present = SparseMatrix(rows, columns, emphasis, (len(words), len(vocabulary)))
     return present.beside(np.column_stack([earlier, np.ones(len(words))]))
 
 
+def _softly_balanced(targets: np.ndarray) -> np.ndarray:
+    """A positive counts the square root of negatives per positive, and an unknown not at all."""
+    negative, positive = targets == 0, targets == 1
+    return negative + positive * np.sqrt(max(negative.sum(), 1) / max(positive.sum(), 1))
+
+
 def _folds_to_leave_out(place: int, categories: int, settings: ChainSettings) -> range:
     """The last category feeds no other, so it needs no out-of-fold predictions."""
     return range(settings.folds if place == categories - 1 else 0, settings.folds + 1)
@@ -145,7 +166,7 @@ def _examples(
     text: str,
     settings: ChainSettings,
 ) -> DataFrame:
-    """The sample's distinct ``words``, ``labels`` (-1 if unknown) and ``fold``."""
+    """The sample's distinct ``words``, ``length``, ``labels`` (-1 if unknown) and ``fold``."""
     marks = [F.max(column(name).cast("boolean")).cast("int") for name in categories]
     marks = F.array(*(F.coalesce(mark, F.lit(-1)) for mark in marks)).alias("labels")
     texts = docs.select(column(key).alias("id"), text_or_empty(text).alias("text"))
@@ -153,12 +174,13 @@ def _examples(
     known = known.join(texts.select("id").distinct(), "id", "left_semi")
     drawn = known.orderBy(F.xxhash64("id"), "id").limit(settings.max_examples)
     words = per_text(docs.sparkSession, "text", _word_hashes, "array<long>")
-    return texts.join(F.broadcast(drawn), "id").select(
+    return texts.join(F.broadcast(drawn), "id").withColumn("words", words).select(
         F.xxhash64("id", "text").alias("draw"),
         # Copies of a text share a fold, so that none predicts another.
         F.pmod(F.xxhash64("text"), F.lit(settings.folds)).alias("fold"),
         "labels",
-        F.array_distinct(words).alias("words"),
+        F.size("words").alias("length"),
+        F.array_distinct("words").alias("words"),
     )
 
 
@@ -175,8 +197,8 @@ def _signalling_words(
     def count(place: int, left_out: int, mark: int) -> Column:
         return F.count_if(F.expr(f"fold != {left_out} AND labels[{place}] = {mark}")).cast("double")
 
-    tallies = (F.struct(count(*fit, 1).alias("hits"), count(*fit, 0).alias("misses")) for fit in fits)
-    tallies = F.array(*tallies).alias("tallies")
+    pairs = (F.struct(count(*fit, 1).alias("hits"), count(*fit, 0).alias("misses")) for fit in fits)
+    tallies = F.array(*pairs).alias("tallies")
     totals = examples.agg(tallies).first().tallies
     positives, negatives = (F.lit(list(counts))[F.col("fit")] for counts in zip(*totals))
     hits, misses, size = F.col("tally.hits"), F.col("tally.misses"), positives + negatives
@@ -209,6 +231,6 @@ def _restricted_sample(examples: DataFrame, words: np.ndarray, settings: ChainSe
         kept = filter_lists(batch["words"], wanted.to_numpy(zero_copy_only=False))
         yield batch.drop_columns("words").append_column("words", kept)
 
-    schema = "draw long, fold long, labels array<int>, words array<long>"
+    schema = "draw long, fold long, labels array<int>, length int, words array<long>"
     ordered = map_batches(examples, restrict, schema).orderBy("draw")
     return ordered.limit(settings.max_examples).toArrow()
