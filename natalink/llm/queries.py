@@ -130,6 +130,24 @@ def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame
     return drop_recurring_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+URL_RULES_SQL = """
+WITH rules(domain, prefix, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+),
+urls AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's verdict, by the rules or else by the purity of its path template.
 
