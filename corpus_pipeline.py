@@ -45,8 +45,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     cut = drop_recurring_lines(rows, keep_first=True)
     cut = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.expr("IF(removed_lines > 0, char_length(text), rest.n_chars)")
-    changed = {"text": F.col("text"), "n_chars": n_chars}
-    return cut.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
+    changed, rest = {"text": F.col("text"), "n_chars": n_chars}, F.col("rest")
+    return cut.select(*(changed.get(name, rest[name]).alias(name) for name in docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -131,7 +131,12 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The unchanged rows whose text is in one of ``languages`` (default: any learned one)."""
+    """The unchanged rows whose text is in one of ``languages``, by default any learned one.
+
+    A model that has learned none is no reason to drop a corpus: every text with a letter stays.
+    """
+    if not model.languages and languages is None:
+        return docs.where(text_or_empty(text).rlike(r"\pL"))
     judged = docs.select(F.struct("*").alias("row"), _prediction(docs, model, text).alias("found"))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     accepted = F.col("found.lang_pred").isin(sorted(wanted)) & (F.col("found.score") >= min_score)

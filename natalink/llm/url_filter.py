@@ -47,8 +47,8 @@ class TreeSettings:
     """How the tree generalises and when it rejects.
 
     The last of ``depth`` levels takes the whole rest of a path. A segment is rare below
-    ``min_urls``. It is like its siblings if both have ``min_labels`` and a two-proportion test stays
-    within ``max_z``. Purity counts ``prior_labels`` extra labels, of which ``prior_share`` are bad.
+    ``min_urls``. It is like its siblings if both have ``min_labels`` and a two-proportion test
+    stays within ``max_z``. Purity counts ``prior_labels`` more labels, ``prior_share`` of them bad.
     """
 
     depth: int = 6

@@ -92,12 +92,12 @@ def read_archives(
     Columns: ``record_type``, ``record_id``, ``refers_to``, ``url``, ``page_id``, ``file``, all
     ``headers`` by lower-case name, ``http_head`` (null unless the record holds an HTTP message) and
     ``payload``, as it is stored. Empty files and folders give no rows. If a file's chain of records
-    breaks off before its end, this raises; with ``allow_damaged`` it returns the records up to there.
+    breaks off early, this raises; with ``allow_damaged`` it returns the records up to there.
     """
     listing = spark.read.format("binaryFile").load(path)
     files = listing.select(F.col("_metadata.file_path").alias("file"), "length").where("length > 0")
     parts = F.ceil(F.col("length") / range_bytes)
-    n_ranges, longest_chain = (count or 1 for count in files.agg(F.sum(parts), F.max(parts)).first())
+    n_ranges, longest_chain = (n or 1 for n in files.agg(F.sum(parts), F.max(parts)).first())
     ranges = files.withColumn("start", F.expr(f"explode(sequence(0L, length - 1, {range_bytes}L))"))
 
     candidates = stored(_candidates(ranges.repartition(n_ranges), range_bytes), "warc-candidates")
@@ -149,7 +149,7 @@ def _write_files(records: DataFrame, folder_uri: str, date: str, compress: bool)
 
 
 def _candidates(ranges: DataFrame, range_bytes: int) -> DataFrame:
-    """Each candidate's ``offset``, its ``successor``, and the ``exit`` of its chain from the range."""
+    """Each candidate's ``offset`` and ``successor``, and its chain's ``exit`` from the range."""
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():

@@ -49,7 +49,8 @@ def test_any_text_is_coded_as_by_the_tokenizers_package(name, texts):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_odd_rows(spark, name):
     texts = [None, "", " \n", "ab" * 30_000, prose(0, 20_000), "".join(FRAGMENTS), "x", "x"]
-    docs = with_clashing(documents(spark, [(None, text) for text in texts]), "token_ids decoded row")
+    docs = documents(spark, [(None, text) for text in texts])
+    docs = with_clashing(docs, "token_ids decoded row")
     expected = [(None, text, "my row", *by_library(name, text)) for text in texts]
     assert_same_rows(bpe.round_trip(docs, codec(name)), expected)
     assert_same_rows(bpe.decode(bpe.encode(docs, codec(name)), codec(name)), expected)

@@ -62,12 +62,14 @@ def test_coverage_equals_a_plain_search(spark, monkeypatch, sieve_cells):
         for item_id, item in enumerate(items):
             width = min(8, len(item))
             windows = (range(start, start + width) for start in range(len(item) - width + 1))
-            found = {n for w in windows if " ".join(item[n] for n in w) in " ".join(text) for n in w}
+            present = (w for w in windows if " ".join(item[n] for n in w) in " ".join(text))
+            found = set().union(*present)
             if found:
                 is_leak = len(found) >= min(13, len(item))
                 expected.append((key, item_id, len(found) / len(item), 0, 0, is_leak))
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    assert_same_rows(benchmark_matches(docs, benchmark(spark, enumerate(map(" ".join, items)))), expected)
+    questions = benchmark(spark, enumerate(map(" ".join, items)))
+    assert_same_rows(benchmark_matches(docs, questions), expected)
 
 
 def test_odd_rows(spark):
@@ -75,7 +77,8 @@ def test_odd_rows(spark):
     items = with_clashing(benchmark(spark, [*items, (None, prose(1, 20))]), "doc_id ref width")
     leak, clean = (True, 2, 4, 1.0, 0), (False, 0, None, None, None)
     cases = [
-        (1, None, clean), (2, "", clean), (3, "Yes", clean), (3, ORIGINAL, leak), (3, ORIGINAL, leak),
+        (1, None, clean), (2, "", clean), (3, "Yes", clean),
+        (3, ORIGINAL, leak), (3, ORIGINAL, leak),
         (None, f"{prose(0, 100_000)} {ORIGINAL}", leak), (None, "no id", clean),
         (4, prose(1, 20), (True, 1, None, 1.0, 0)),
     ]
@@ -103,7 +106,8 @@ def test_the_corpus_is_searched_without_python_workers(spark, monkeypatch):
     folder = data_dir("sf0.01")
     flagged = queries.contaminated_documents(spark, folder)
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan(flagged) + str(plans))
-    docs, items = (rows_of(queries.read_table(spark, folder, n)) for n in ("documents", "benchmark"))
+    docs = rows_of(queries.read_table(spark, folder, "documents"))
+    items = rows_of(queries.read_table(spark, folder, "benchmark"))
     expected = [(doc[0], any(item[1] in doc[1] for item in items)) for doc in docs]
     assert any(row[1] for row in expected)
     assert_same_rows(flagged.select("doc_id", "contaminated"), expected)

@@ -72,7 +72,8 @@ def test_a_very_long_word_is_scored_whole_without_underflow():
 
 def test_training_raises_the_likelihood(labelled, vocabulary, model):
     texts = pa.array([prose(n, 40, ALPHABETS["cc"]) for n in range(9)])
-    first = fit_language_model(labelled, vocabulary, iterations=1).log_likelihoods(texts).sum(axis=0)
+    after_one_step = fit_language_model(labelled, vocabulary, iterations=1)
+    first = after_one_step.log_likelihoods(texts).sum(axis=0)
     assert model.languages == ("aa", "bb", "cc")
     assert first[-1] < first[2] < model.log_likelihoods(texts).sum(axis=0)[2]
 
@@ -107,8 +108,9 @@ def test_a_tie_goes_to_the_first_name(spark):
 def test_an_empty_table(spark, model):
     empty = frame(spark, [], LABELLED)
     assert identify_languages(empty, model).collect() == []
-    found = identify_languages(documents(spark, [(1, "text")]), fit_language_model(empty, SMALL))
-    assert_same_rows(found, [(1, "text", "und", 0.0)])
+    docs, untrained = documents(spark, [(1, "text"), (2, "12")]), fit_language_model(empty, SMALL)
+    assert_same_rows(identify_languages(docs, untrained).drop(*docs.columns), [("und", 0.0)] * 2)
+    assert_same_rows(keep_identified(docs, untrained), [(1, "text")])
 
 
 def test_held_out_accuracy_on_the_corpus(spark, setting):
@@ -116,5 +118,6 @@ def test_held_out_accuracy_on_the_corpus(spark, setting):
     folder = data_dir("sf0.01")
     truth = dict(queries.read_table(spark, folder, "documents").select("doc_id", "lang").collect())
     rows = queries.document_languages(spark, folder).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in truth}
+    held_out = {key: zlib.crc32(b"%d" % key) % 4 == 2 for key in truth}
+    assert {row.doc_id: row.held_out for row in rows} == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98

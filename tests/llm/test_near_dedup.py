@@ -51,7 +51,7 @@ def brute_force(texts):
 
 
 def drifting_families():
-    """Each text changes a few words of an earlier one, so classes are chains rather than cliques."""
+    """Each text changes a few words of an earlier one, so classes are chains, not cliques."""
     draw, texts = random.Random(1), []
     for family in range(4):
         members = [words(family, 120)]
@@ -97,13 +97,14 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, settings, tile_sid
     texts = drifting_families()
     expected = brute_force(texts)
     assert 20 < sum(row[3] for row in expected) < 70
-    assert_same_rows(near_duplicates(documents(spark, enumerate(texts)), settings=settings), expected)
+    docs = documents(spark, enumerate(texts))
+    assert_same_rows(near_duplicates(docs, settings=settings), expected)
 
 
 def test_a_bucket_of_one_class_needs_no_tile(spark):
     members = [(1, node, 100, 0) for node in range(500)] + [(2, 1, 100, 0), (2, 600, 50, 600)]
-    tiles = near_dedup._tiles(frame(spark, members, "bucket long, node long, size long, label long"))
-    assert_same_rows(tiles, [(2, 0, 1, 0, False), (2, 0, 600, 600, True)])
+    members = frame(spark, members, "bucket long, node long, size long, label long")
+    assert_same_rows(near_dedup._tiles(members), [(2, 0, 1, 0, False), (2, 0, 600, 600, True)])
 
 
 def test_odd_rows(spark):
@@ -111,7 +112,8 @@ def test_odd_rows(spark):
     cases = [
         (1, None, 1, 2, True), (2, "", 1, 2, False), (3, "?!", 3, 1, True), (4, "…", 4, 1, True),
         (5, "Two words", 5, 4, True), (5, "Two words", 5, 4, False), (6, "two, WORDS", 5, 4, False),
-        (None, "two words!", 5, 4, False), (None, "no id", None, 1, True), (5, "same id", 5, 1, True),
+        (None, "two words!", 5, 4, False), (None, "no id", None, 1, True),
+        (5, "same id", 5, 1, True),
         (7, f"{start} {long_text}", 7, 2, True), (8, long_text, 7, 2, False),
         (9, f"{start} {prose('other end', 3000)}", 9, 1, True),
     ]

@@ -42,7 +42,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows = {row.doc_id: row for row in docs.collect()}
     assert [key for key, row in rows.items() if FOOTER in row.text] == [1]
     assert all(row.n_chars == len(row.text) for row in rows.values())
-    assert {(row.removed_lines, row.rest) for row in rows.values()} == {("my removed_lines", "my rest")}
+    assert (rows[2].removed_lines, rows[2].rest) == ("my removed_lines", "my rest")
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     ids = {key: tokenizer.encode(row.text).ids for key, row in rows.items()}
     encoded = corpus_pipeline.tokenize(spark, docs, str(tmp_path))

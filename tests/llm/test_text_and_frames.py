@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, frame
 
 
 def test_a_hash_covers_the_whole_string_and_nothing_else():
-    strings = ["", "\0", "a", "a\0", "abcdefgh", "abcdefghé", "12345678abcdefgh", "abcdefgh12345678"]
+    strings = ["", "\0", "a", "a\0", "abcdefgh", "abcdefghé"]
+    strings += ["12345678abcdefgh", "abcdefgh12345678"]
     strings += ["x" * 5000 + end for end in "ab"] + sorted(set(words(0, 50_000)))
     hashes = hash_strings(pa.array(strings))
     assert len(set(hashes)) == len(strings)

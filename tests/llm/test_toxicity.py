@@ -102,7 +102,8 @@ def test_without_labels_nothing_is_flagged(spark):
 
 def test_held_out_accuracy_on_the_corpus(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
-    docs, labels = (queries.read_table(spark, data_dir("sf0.1"), n) for n in ("documents", "labels"))
+    docs = queries.read_table(spark, data_dir("sf0.1"), "documents")
+    labels = queries.read_table(spark, data_dir("sf0.1"), "labels")
     held_out = F.col("doc_id") % 3 == 0
     chain = fit_chain(docs, labels.where(~held_out), ["quality", "toxic"])
     scored = score_toxicity(docs.join(labels.where(held_out), "doc_id"), chain)
