@@ -87,6 +87,11 @@ def read_cells_sql(columns: Iterable[str], kind: Kind) -> str:
     return _for_each_cell(columns, _READERS[kind])
 
 
+def read_list_sql(cells: str, kind: Kind) -> str:
+    """SQL for :func:`read_cell` of each element of an array of raw cells."""
+    return f"transform({cells}, cell -> {_READERS[kind]})"
+
+
 def read_cell(column: str, kind: Kind) -> Column:
     """The cell without outer white space, as ``kind``; null if it is missing or unreadable."""
     return F.expr(f"{read_cells_sql([column], kind)}[0]")

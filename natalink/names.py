@@ -12,6 +12,8 @@ DISTANCE = "distance_km_capital_province"
 SEX = "sexo_bebe"
 WEIGHT = "peso_bebe_nacimiento_gr"
 LABEL = "bajo_peso"
+COPIES = "n_copies"
+BOOKKEEPING = (ROW, BIRTH_ROW, COPIES, "split")
 
 # Ids are reused for other people in other years, so the year is part of every key.
 HOUSEHOLD_KEY = (YEAR, HOUSEHOLD)

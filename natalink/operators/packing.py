@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import literal_sql, quoted
+from natalink.names import BOOKKEEPING
 
 _MEMBERS = "packed_members"
 
@@ -49,6 +50,11 @@ def value_names(df: DataFrame) -> list[str]:
     return list(_values(df))
 
 
+def data_columns(df: DataFrame) -> list[str]:
+    """:func:`value_names` without the columns that only number, count or split the rows."""
+    return [name for name in value_names(df) if name not in BOOKKEEPING]
+
+
 def packed_columns(df: DataFrame) -> dict[str, list[str]]:
     """Each packed column with the names of its members, in order."""
     packed = (field.name for field in df.schema if _MEMBERS in field.metadata)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from natalink.names import HOUSEHOLD, YEAR
 from natalink.operators.bounded import local_frame
 from natalink.operators.columns import union_tagged
+from natalink.operators.packing import data_columns
 from natalink.plans.modules import MODULES
 from natalink.runtime.session import run_concurrently
+from natalink.sources.layouts import LAYOUTS
 from natalink.sources.lines import faulty_lines
 from natalink.sources.sinks import YearlyTable
 from natalink.sources.survey import Survey
@@ -25,7 +27,7 @@ QUARANTINE = "rejected_lines"
 
 def rejected_lines(survey: Survey) -> DataFrame:
     """The lines that cannot be loaded, each with its header and the reason."""
-    return faulty_lines(survey.lines()).where("rejected").drop("rejected")
+    return faulty_lines(survey.lines(), survey.line_layouts).where("rejected").drop("rejected")
 
 
 def load_survey_years(
@@ -45,11 +47,15 @@ def load_survey_years(
         pending = [year for year in years if year not in finished]
         if pending or not finished:
             table.replace_years(read(survey.only(pending)), pending)
-            log.info("%s: stored %s", name, ", ".join(pending))
-
-    readers = {name: MODULES[name] for name in modules} | {QUARANTINE: rejected_lines}
-    run_concurrently(survey.spark, (partial(store, *reader) for reader in readers.items()))
-    stored = read_stored_modules(survey.spark, output, readers, years)
+            rows = table.read(pending)
+            shape = rows.count(), len(data_columns(rows.drop(YEAR)))
+            log.info("%s: stored %d rows of %d columns for %s", name, *shape, ", ".join(pending))
+
+    survey.report_gaps(LAYOUTS)
+    # The quarantine reads every line of a CSV tree, and the modules then reuse what it has landed.
+    store(QUARANTINE, rejected_lines)
+    run_concurrently(survey.spark, (partial(store, name, MODULES[name]) for name in modules))
+    stored = read_stored_modules(survey.spark, output, [*modules, QUARANTINE], years)
     if rejected := stored.pop(QUARANTINE).count():
         log.warning("%d unusable lines were set aside in %s/%s", rejected, output, QUARANTINE)
     return stored

@@ -87,6 +87,13 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    def move(self, source: str, path: str) -> None:
+        """Rename a file or folder; an existing one is never replaced."""
+        system, location = self._resolve(path)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path_class(source), location):
+            raise FileExistsError(f"{path} was written by another job in the meantime")
+
     def remove_folder(self, path: str) -> None:
         """For scratch folders that this application made."""
         system, location = self._resolve(path)
@@ -100,6 +107,4 @@ class Files:
             raise FileExistsError(f"{path} exists already")
         staging = f"{path}.unfinished-{uuid.uuid4().hex}"
         yield staging
-        system, location = self._resolve(path)
-        if system.exists(location) or not system.rename(self._path_class(staging), location):
-            raise FileExistsError(f"{path} was written by another job in the meantime")
+        self.move(staging, path)

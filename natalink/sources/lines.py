@@ -7,25 +7,27 @@ inner ones doubled. Splitting needs nothing but the row itself, so it never shuf
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import PADDING
 from natalink.names import ROW, YEAR
-from natalink.operators.running import running_totals
-from natalink.runtime.scratch import checkpoint, materialize
 from natalink.sources.layouts import LINE_LAYOUTS, Layout
 
 LINES_SCHEMA = "row_no bigint, anio string, source_file string, header string, line string"
 BYTE_ORDER_MARK = chr(0xFEFF)
-# Quotes that lie further apart than this are taken for strays.
-MAX_LINES_PER_RECORD = 100_000
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_WELL_FORMED = rf"^{_RECORD}\z"
 _FIELD_CONTENT = f'"?((?<="){_QUOTED_TEXT}|[^",]*+)"?,'
 _HEADER = f"IF(startswith(header, '{BYTE_ORDER_MARK}'), substring(header, 2), header)"
+_CELL = """IF(place > 0, replace(coalesce(get(fields, place - 1), ''), '""', '"'), NULL)"""
 _LINE_IS_EMPTY = rf"(line IS NULL OR line RLIKE r'^{PADDING}\z')"
 
 
@@ -38,94 +40,113 @@ def _fields(text: str) -> str:
     END"""
 
 
+def field_count_sql(text: str) -> str:
+    """SQL for the number of a line's fields; null if it is not well formed."""
+    return f"array_size({_fields(text)})"
+
+
+def is_well_formed(line: str) -> bool:
+    return bool(re.fullmatch(_RECORD, line))
+
+
+def is_malformed_sql(text: str) -> str:
+    return f"""contains({text}, '"') AND {text} NOT RLIKE r'{_WELL_FORMED}'"""
+
+
+HEADER_FIELDS_SQL = field_count_sql(_HEADER)
+
+
 def _header_names(layout: Layout) -> str:
     characters, replacement = layout.respelling
     respelled = f"translate({_HEADER}, '{characters}', '{replacement * len(characters)}')"
     return _fields(respelled if characters else _HEADER)
 
 
-def has_open_quote(line: str) -> Column:
-    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1""")
-
-
 def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The raw cells of one file's usable lines, found by header name.
 
     A cell is null only where the header lacks its column; one that a short line lacks is empty.
     """
-    wanted = ", ".join(repr(layout.respell(field.header)) for field in layout.fields)
-    places = f"transform(array({wanted}), name -> CAST(array_position(names, name) AS INT))"
-    cell = """IF(place > 0, replace(coalesce(get(fields, place - 1), ''), '""', '"'), NULL)"""
+    cells = f"transform({_places(_wanted(layout))}, place -> {_CELL})"
     usable = "fields IS NOT NULL AND names IS NOT NULL"
     if not layout.lenient:
-        usable += f" AND forall(array({wanted}), name -> array_contains(names, name))"
+        usable += f" AND forall({_wanted(layout)}, name -> array_contains(names, name))"
     # What a generator such as stack returns is computed once, whatever filters come later.
     return (
         lines.where(f"source_file = '{layout.name}' AND NOT {_LINE_IS_EMPTY}")
         .selectExpr("*", f"stack(1, {_header_names(layout)}, {_fields('line')}) AS (names, fields)")
         .where(usable)
-        .selectExpr(ROW, YEAR, f"stack(1, transform({places}, place -> {cell})) AS cells")
+        .selectExpr(ROW, YEAR, f"stack(1, {cells}) AS cells")
         .selectExpr(ROW, YEAR, *(f"cells[{i}] AS {f.raw}" for i, f in enumerate(layout.fields)))
     )
 
 
-def rejoin_records(lines: DataFrame) -> DataFrame | None:
-    """Put together the consecutively numbered lines of records whose cells hold line breaks.
+def split_all_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """:func:`split_lines` for several files in one pass, with each record's cells as a list."""
+    names = _per_file(layouts, _header_names)
+    cells = f"transform({_places(_per_file(layouts, _wanted))}, place -> {_CELL})"
+    lenient = _per_file(layouts, lambda layout: layout.lenient)
+    return (
+        lines.where(f"NOT {_LINE_IS_EMPTY}")
+        .selectExpr("*", f"stack(1, {names}, {_fields('line')}) AS (names, fields)")
+        .where("fields IS NOT NULL AND names IS NOT NULL")
+        .selectExpr(ROW, YEAR, "source_file", f"stack(1, {cells}) AS cells")
+        .where(f"{lenient} OR forall(cells, cell -> cell IS NOT NULL)")
+    )
+
+
+def _wanted(layout: Layout) -> str:
+    return _array(layout.respell(field.header) for field in layout.fields)
 
-    Such a record runs from a line with an odd number of quotes to the next one. None if the quotes
-    do not pair up into well-formed records.
-    """
-    ends = lines.where(has_open_quote("line")).select(YEAR, ROW, F.lit(1).alias("one"))
-    numbered = running_totals(ends, [YEAR], [ROW], ["one"])
-    pairs = numbered.groupBy(YEAR, F.expr("(running_one - 1) div 2 AS pair"))
-    spans = checkpoint(pairs.agg(F.min(ROW).alias("first"), F.max(ROW).alias("last")))
-    if not spans.where(f"last - first NOT BETWEEN 1 AND {MAX_LINES_PER_RECORD}").isEmpty():
-        return None
-    parts = spans.selectExpr("first", f"explode(sequence(first, last)) AS {ROW}")
-    marked = lines.join(parts, ROW, "left")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(ROW, "line")))["line"], "\n")
-    broken = marked.where("first IS NOT NULL").groupBy("first", YEAR, "source_file", "header")
-    rejoined = broken.agg(text.alias("line")).withColumnRenamed("first", ROW)
-    whole = marked.where("first IS NULL").drop("first")
-    records = materialize(whole.unionByName(rejoined), "records")
-    return records if records.where(f"({_fields('line')}) IS NULL").isEmpty() else None
-
-
-def _judge_headers(df: DataFrame) -> DataFrame:
-    """Add ``names``, ``missing_columns`` and ``status`` for each row's file and header."""
 
-    def per_file(expression) -> str:
-        cases = " ".join(f"WHEN '{file.name}' THEN {expression(file)}" for file in LINE_LAYOUTS)
-        return f"CASE source_file {cases} END"
+def _array(names: Iterable[str]) -> str:
+    return f"array({', '.join(map(repr, names))})"
 
-    def wanted(layout: Layout) -> str:
-        return f"array({', '.join(map(repr, sorted(field.header for field in layout.fields)))})"
 
+def _places(wanted: str) -> str:
+    return f"transform({wanted}, name -> CAST(array_position(names, name) AS INT))"
+
+
+def _per_file(layouts: Sequence[Layout], expression: Callable[[Layout], object]) -> str:
+    """Files with the same expression share a branch, which keeps the generated code small."""
+    files = defaultdict(list)
+    for layout in layouts:
+        files[expression(layout)].append(repr(layout.name))
+    cases = (f"WHEN source_file IN ({', '.join(own)}) THEN {sql}" for sql, own in files.items())
+    return f"CASE {' '.join(cases)} END"
+
+
+def _judge_headers(df: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add ``names``, ``missing_columns`` and ``status`` for each row's file and header."""
+    spelled = _per_file(layouts, lambda layout: _array(field.header for field in layout.fields))
+    lacking = f"filter({spelled}, (name, place) -> NOT array_contains(names, wanted[place]))"
     status = f"""CASE
         WHEN wanted IS NULL THEN 'unknown_file'
         WHEN names IS NULL THEN 'malformed'
         WHEN size(missing_columns) = 0 THEN 'complete'
-        WHEN {per_file(lambda layout: layout.lenient)} THEN 'partial'
+        WHEN {_per_file(layouts, lambda layout: layout.lenient)} THEN 'partial'
         ELSE 'rejected'
     END"""
+    names, wanted = _per_file(layouts, _header_names), _per_file(layouts, _wanted)
+    missing = f"IF(names IS NULL, NULL, array_sort({lacking}))"
     return (
-        df.selectExpr("*", f"{per_file(_header_names)} AS names", f"{per_file(wanted)} AS wanted")
-        .selectExpr("*", "array_except(wanted, names) AS missing_columns")
+        df.selectExpr("*", f"{names} AS names", f"{wanted} AS wanted")
+        .selectExpr("*", f"{missing} AS missing_columns")
         .selectExpr("*", f"{status} AS status")
     )
 
 
-def check_headers(lines: DataFrame) -> DataFrame:
+def check_headers(lines: DataFrame, layouts: Sequence[Layout] = LINE_LAYOUTS) -> DataFrame:
     """One row per distinct header of a file and year: its lines, what it lacks, and its status.
 
     The status is ``complete``, ``partial`` (a lenient file lacks columns), ``rejected`` (a strict
     one does), ``malformed`` or ``unknown_file``.
     """
     headers = lines.groupBy(YEAR, "source_file", "header").agg(F.count("*").alias("n_lines"))
-    return _judge_headers(headers).select(*headers.columns, "missing_columns", "status")
+    return _judge_headers(headers, layouts).select(*headers.columns, "missing_columns", "status")
 
 
-def faulty_lines(lines: DataFrame) -> DataFrame:
+def faulty_lines(lines: DataFrame, layouts: Sequence[Layout] = LINE_LAYOUTS) -> DataFrame:
     """The lines with a fault. Short and long ones still load; all others are ``rejected``."""
     kept = [ROW, YEAR, "source_file", "header", "line"]
     reason = f"""CASE
@@ -138,7 +159,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         WHEN surplus > 0 THEN 'long'
     END"""
     return (
-        _judge_headers(lines)
+        _judge_headers(lines, layouts)
         .selectExpr("*", f"array_size({_fields('line')}) - array_size(names) AS surplus")
         .selectExpr(*kept, f"stack(1, {reason}) AS reason")
         .where("reason IS NOT NULL")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from natalink.functions.cells import read_cells_sql
 from natalink.names import IDS, ROW, YEAR
 from natalink.operators.bounded import local_frame
-from natalink.sources.layouts import Field, Layout
+from natalink.sources.layouts import LINE_LAYOUTS, Field, Layout
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,9 @@ class Survey(ABC):
     logged, listed in ``skipped`` and treated as empty, so no result ever loses a column.
     """
 
+    # The files that this source holds as unsplit lines.
+    line_layouts: Sequence[Layout] = LINE_LAYOUTS
+
     def __init__(self, spark: SparkSession, years: Iterable[str] | None):
         self.spark = spark
         self._years = None if years is None else sorted(set(map(str, years)))
@@ -68,7 +71,7 @@ class Survey(ABC):
 
     @abstractmethod
     def lines(self) -> DataFrame:
-        """Every data line, usable or not, of the files that arrive as lines."""
+        """Every data line, usable or not, of the ``line_layouts``."""
 
     @abstractmethod
     def require_any(self, layouts: Sequence[Layout]) -> None:
@@ -82,6 +85,9 @@ class Survey(ABC):
     def codebook(self) -> DataFrame:
         """``question``, ``code`` and ``label``, with one row per question and code."""
 
+    def report_gaps(self, layouts: Sequence[Layout]) -> None:
+        """Report the years that lack one of the files, unless :meth:`check` finds them anyway."""
+
     def only(self, years: Iterable[str]) -> Self:
         """The same source, limited to the given years."""
         limited = copy.copy(self)

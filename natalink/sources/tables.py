@@ -85,6 +85,23 @@ class SurveyTables(Survey):
         if all(problems):
             raise SurveyFileError("; ".join(problems))
 
+    def report_gaps(self, layouts: Sequence[Layout]) -> None:
+        """A table cannot tell an absent file from an empty one, so a gap never stops the job."""
+        layouts = [layout for layout in layouts if not self._problem(layout)]
+
+        def files_in(layout: Layout) -> DataFrame:
+            table = self.table(layout.table)
+            name = F.col("source_file") if "source_file" in table.columns else F.lit(layout.name)
+            return table.select(name.alias("source_file"), YEAR)
+
+        if tables := {layout.table: layout for layout in layouts}:
+            found = union_all(map(files_in, tables.values())).distinct()
+            present = set(collect_bounded(found, "files and years"))
+            for year in self._years or sorted({year for _, year in present}):
+                for layout in layouts:
+                    if (layout.name, year) not in present:
+                        self._report(f"{layout.name} has no records of {year}", required=False)
+
     def provinces(self) -> DataFrame:
         return read_fields(self.table("provinces"), PROVINCE_FIELDS)
 

@@ -1,9 +1,10 @@
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from natalink.operators.packing import pack, unpack
 from natalink.plans import modules
-from natalink.sources import csv_files
 from natalink.sources import layouts as files
 from natalink.sources.folder import SurveyFolder
 from natalink.sources.lines import LINES_SCHEMA, check_headers, faulty_lines, split_lines
@@ -11,7 +12,7 @@ from natalink.sources.sinks import YearlyTable, write_result
 from natalink.sources.survey import SurveyFileError
 from natalink.sources.tables import SurveyTables
 from tests.support import assert_same_rows, frame, rows_of
-from tests.surveys import write_csv
+from tests.surveys import read_table, write_csv
 
 ANN = "000000001  2"
 
@@ -75,12 +76,23 @@ def test_a_module_folder_can_be_read_by_itself(spark, tmp_path):
     assert modules.autonomy(SurveyFolder(spark, folder, [2023])).first().id_hogar == ANN[:9]
 
 
-def test_an_unpaired_quote_is_reported(spark, tmp_path, caplog):
-    path = publish(tmp_path, files.REC83, None, [ANN])
-    # The unclosed quote is made up for the test.
-    path.write_text(path.read_text() + '"open\nhidden\n')
-    SurveyFolder(spark, tmp_path).records(files.REC83)
-    assert "REC83_2023.csv has an unpaired quote" in caplog.text
+def test_a_year_without_a_required_file_is_named(spark, tmp_path, caplog):
+    women = read_table("women")
+    lost = (pc.field("source_file") == "REC84DV") & (pc.field("anio") == "2024")
+    pq.write_table(women.filter(~lost), tmp_path / "women.parquet")
+    survey = SurveyTables(spark, tmp_path)
+    survey.report_gaps([files.REC0111, files.REC84DV])
+    assert survey.skipped == ["REC84DV has no records of 2024"] and survey.skipped[0] in caplog.text
+
+
+def test_a_piece_without_a_column_is_rejected_alone(spark, tmp_path):
+    path = tmp_path / "2023" / "module" / f"{files.DISCIPLINE.name}_2023.csv"
+    header = [field.header for field in files.DISCIPLINE.fields]
+    write_csv(path / "whole.csv", [header, [ANN, *"111111"]])
+    write_csv(path / "narrow.csv", [header[:-1], [ANN, *"22222"]])
+    survey = SurveyFolder(spark, tmp_path)
+    assert_same_rows(modules.discipline(survey).select("id_nacimiento"), [(1,)])
+    assert survey.skipped == [f"file:{path}/narrow.csv lacks column Q1040C"]
 
 
 def test_a_required_column_is_missed_by_name(spark, tmp_path):
@@ -122,34 +134,23 @@ def test_a_lenient_latin_1_file(spark, tmp_path):
     assert row[2:6] == ("ñandú", 0, None, 1)
 
 
-@pytest.mark.parametrize("one_task_bytes, stray", [(1 << 20, False), (0, False), (0, True)])
-def test_cells_may_hold_line_breaks(
-    spark, tmp_path, monkeypatch, setting, caplog, one_task_bytes, stray
-):
-    remarks = [f'line "{number}",\n\nand more' if number % 3 else None for number in range(40)]
+@pytest.mark.parametrize("split_bytes", ["128m", "100"])
+def test_cells_may_hold_line_breaks(spark, tmp_path, setting, split_bytes):
+    remarks = [f'line "{number}",\n\r\nand\rmore' if number % 3 else None for number in range(40)]
     rows = ([remark, str(number), remark] for number, remark in enumerate(remarks))
-    path = publish(tmp_path, files.RECH23, [chr(0xFEFF) + "HHID", "HV216", "hhid"], *rows)
-    if stray:
-        remarks += ['5" tall', "plain", '6" tall']
-        with path.open("a", newline="") as file:
-            file.writelines(f"{remarks[number]},{number}\r\n" for number in range(40, 43))
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", one_task_bytes)
-    setting("spark.sql.files.maxPartitionBytes", "100")
+    publish(tmp_path, files.RECH23, [chr(0xFEFF) + "HHID", "HV216", "hhid"], *rows)
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
     records = SurveyFolder(spark, tmp_path).records(files.RECH23)
     in_order = rows_of(records.select("row_no", "num_habitaciones_dormir", "id_hogar"))
     assert [row[1:] for row in in_order] == list(enumerate(remarks))
     assert len({row[0] for row in in_order}) == len(remarks)
-    assert ("read by one task" in caplog.text) == stray
 
 
 @pytest.mark.parametrize("layout", [files.REC83, files.REC91], ids=["cells", "lines"])
-def test_records_are_numbered_in_file_order_however_it_is_split(
-    spark, tmp_path, monkeypatch, setting, layout
-):
+def test_records_are_numbered_in_file_order_however_it_is_split(spark, tmp_path, setting, layout):
     path = tmp_path / "2023" / "module" / f"{layout.name}_2023.csv"
     write_csv(path / "a.csv", [["CASEID"], *([number] for number in range(60))])
     write_csv(path / "b.csv", [["X", "CASEID"], *(["x", number] for number in range(60, 200))])
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
     setting("spark.sql.files.maxPartitionBytes", "150")
     records = SurveyFolder(spark, tmp_path).records(layout, ["id_cuestionario_mujer"])
     assert_same_rows(records, [(2023 * 10**14 + n + 1, "2023", str(n)) for n in range(200)])
