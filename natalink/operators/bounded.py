@@ -6,11 +6,13 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_COLLECTED_ROWS = 100_000
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -21,8 +23,11 @@ def collect_bounded(df: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -
     return rows
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    return df.limit(rows + 1).count() <= rows
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether both the rows and their bytes, written as text, are few enough."""
+    width = F.octet_length(F.struct("*").cast("string"))
+    rows, size = df.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum(width)).first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def local_frame(

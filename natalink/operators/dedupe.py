@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import quoted
+from natalink.names import COPIES
 from natalink.operators.columns import columns_except
+from natalink.operators.packing import data_columns
 
-COPIES = "n_copies"
+# Where row counts go: to an observation, or under a name to the session's query listeners.
+Counts = Observation | str | None
 
 
 def total_copies(df: DataFrame) -> Column:
@@ -56,16 +59,19 @@ def dedupe_ignoring(
     return groups.selectExpr(*restored, COPIES)
 
 
-def observe_copies(deduped: DataFrame, counts: Observation | None) -> DataFrame:
-    """Drop ``n_copies``. The next action gives ``counts`` the rows before and after the dedupe."""
+def observe_copies(deduped: DataFrame, counts: Counts) -> DataFrame:
+    """Drop ``n_copies``. The next action reports the rows before and after, and the columns."""
     if counts is not None:
-        before = F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_before")
-        deduped = deduped.observe(counts, before, F.count("*").alias("rows_after"))
+        deduped = deduped.observe(
+            counts,
+            F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            F.lit(len(data_columns(deduped))).alias("columns"),
+        )
     return deduped.drop(COPIES)
 
 
 def log_counts(log: logging.Logger, what: str, counts: Observation) -> None:
     """Report what :func:`observe_copies` counted, once its action has run."""
-    seen = counts.get
-    before, after = seen.get("rows_before", 0), seen.get("rows_after", 0)
-    log.info("%s: %d rows before and %d after removing duplicates", what, before, after)
+    seen = (counts.get.get(name, 0) for name in ("rows_before", "rows_after", "columns"))
+    log.info("%s: %d rows before and %d after removing duplicates, %d columns", what, *seen)

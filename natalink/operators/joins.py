@@ -8,7 +8,8 @@ the other side. The sample only decides how the work is divided, never what the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from natalink.functions.cells import quoted
 from natalink.names import ROW, YEAR
-from natalink.operators.bounded import MAX_BROADCAST_ROWS, has_at_most, local_frame
+from natalink.operators.bounded import fits_broadcast, local_frame
 from natalink.operators.columns import matching, union_all
 from natalink.operators.dedupe import COPIES
 from natalink.runtime.files import Files
 from natalink.runtime.scratch import checkpoint
 from natalink.runtime.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 SMALL_INPUT_BYTES = 128 << 20
 SAMPLE_SHARE = 0.001
 ROWS_PER_PART = 100_000
@@ -34,13 +37,16 @@ MAX_HOT_KEYS = 10_000
 class Side:
     """A frame to join, ``inner``, ``left`` or ``full``.
 
-    ``reduced`` says that an aggregate has left it few rows per key, so it needs no sample.
+    ``reduced`` says that it has one row per key, so it needs no sample. ``collapse`` is an
+    aggregate to apply first, which groups by the keys and more. It shares the join's shuffle,
+    unless a key is hot; then it runs before, so that every task reduces its own copies.
     """
 
     frame: DataFrame
     keys: Sequence[str]
     how: str = "left"
     reduced: bool = False
+    collapse: Callable[[DataFrame], DataFrame] | None = None
 
 
 def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None = None) -> DataFrame:
@@ -60,12 +66,15 @@ def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None =
         # A sort is quickest if its first column tells most rows apart, which the year does not.
         keys = sorted(side.keys, key=lambda key: key == YEAR)
         right_samples = [] if side.reduced else _key_samples(side.frame, keys)
+        right, hot = side.frame, _hot_keys(left_samples, right_samples, keys)
+        if side.collapse:
+            right = side.collapse(right.repartition(*keys) if hot is None else right)
         # A side's row numbers stay to the end, since they tell copies apart when a key is split.
-        right = side.frame.withColumnsRenamed({ROW: f"_row_{number}", COPIES: f"_copies_{number}"})
-        if (hot := _hot_keys(left_samples, right_samples, keys)) is None:
+        right = right.withColumnsRenamed({ROW: f"_row_{number}", COPIES: f"_copies_{number}"})
+        if hot is None:
             joined = joined.join(right, keys, side.how)
         else:
-            joined = _join_in_parts(joined, right, keys, side.how, hot)
+            joined = join_in_parts(joined, right, keys, side.how, hot)
         if side.how == "full":
             left_samples += right_samples
     if counts := matching(joined.columns, [f"^{COPIES}$", r"^_copies_\d+$"]):
@@ -82,12 +91,17 @@ def join_exists_flag(df: DataFrame, other: DataFrame, keys: Sequence[str], name:
 
 
 def join_dimension(df: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast a dimension table if a count shows it is small, else shuffle it."""
-    if has_at_most(dimension, MAX_BROADCAST_ROWS):
+    """Broadcast a dimension table if its rows and bytes are few, else shuffle it."""
+    if fits_broadcast(dimension):
         return df.join(F.broadcast(dimension), list(keys), how)
     return join_sides(df, [Side(dimension, keys, how)])
 
 
+def find_hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that a join of the two tables would split; None if there are none."""
+    return _hot_keys(_key_samples(left, keys), _key_samples(right, keys), keys)
+
+
 def _key_samples(df: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """One sample of the keys, or none if the whole input would suit a single task."""
     if df.isStreaming:
@@ -131,12 +145,15 @@ def _hot_keys(
     )
     heaviest = hot.orderBy(F.greatest("_left_parts", "_right_parts").desc()).limit(MAX_HOT_KEYS)
     rows = heaviest.collect()
+    if len(rows) == MAX_HOT_KEYS:
+        log.warning("Only the %d heaviest values of %s are split", MAX_HOT_KEYS, ", ".join(keys))
     return local_frame(spark, rows, hot.schema) if rows else None
 
 
-def _join_in_parts(
+def join_in_parts(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: DataFrame
 ) -> DataFrame:
+    """Join two tables, or two streams, with the keys of :func:`find_hot_keys` split."""
     parts = ["_left_part", "_right_part"]
     joined = _deal(left, keys, hot, "left", "right").join(
         _deal(right, keys, hot, "right", "left"), [*keys, *parts], how

@@ -19,7 +19,7 @@ from natalink.functions.numbers import (
 )
 from natalink.functions.ordering import exact_fraction
 from natalink.functions.outcome import is_probability, risk_tier
-from natalink.operators.bounded import has_at_most
+from natalink.operators.joins import join_dimension
 from natalink.operators.running import running_totals_by_value
 from natalink.runtime.scratch import checkpoint
 
@@ -32,7 +32,6 @@ METRICS = (*SHARE_METRICS, "mcc")
 
 # An estimate cuts each group's scores at 2^11 - 1 quantiles of its positives.
 _CUT_BITS = 11
-MAX_ESTIMATED_GROUPS = 2000
 
 
 def usable_scores(
@@ -191,19 +190,18 @@ def estimate_ranking_areas(
 
     Each group's scores are cut at quantiles of its positives. A cut is a bin of its own, so heavy
     ties stay exact, and the bin between two cuts holds about 1/2000 of the positives at most. That
-    bounds the error whatever the scores' range. With many groups the exact method takes over.
+    bounds the error whatever the scores' range.
     """
     scores = usable_scores(df, by, label, score)
     shares = ", ".join(f"{i / (2**_CUT_BITS - 2)}D" for i in range(2**_CUT_BITS - 1))
-    quantiles = f"percentile_approx(score, array({shares}), {16 * 2**_CUT_BITS}) AS cuts"
+    quantiles = F.expr(f"percentile_approx(score, array({shares}), {16 * 2**_CUT_BITS})")
     keyed = scores.withColumn("_group", F.struct(F.lit(0), *by))
-    cuts = checkpoint(keyed.where("is_positive").groupBy("_group").agg(F.expr(quantiles)))
-    if not has_at_most(cuts, MAX_ESTIMATED_GROUPS):
-        return ranking_areas(df, by, label, score)
-
-    binned = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("passed", F.lit(0))
+    positives = keyed.where("is_positive")
+    cuts = positives.groupBy("_group").agg(F.array_distinct(quantiles).alias("cuts"))
+    binned = join_dimension(keyed, checkpoint(cuts), ["_group"], "left")
+    binned = binned.withColumn("passed", F.lit(0))
     for step in (1 << bit for bit in reversed(range(_CUT_BITS))):
-        advanced = f"passed + IF(cuts[passed + {step - 1}] <= score, {step}, 0)"
+        advanced = f"passed + IF(get(cuts, passed + {step - 1}) <= score, {step}, 0)"
         binned = binned.withColumn("passed", F.expr(advanced))
     binned = binned.withColumn("score", F.expr("2 * passed - int(get(cuts, passed - 1) <=> score)"))
 

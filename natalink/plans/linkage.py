@@ -8,8 +8,9 @@ multiply each other, and the product of the counts tells how many rows the plain
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalink.functions.ordering import nulls_last
@@ -24,10 +25,11 @@ from natalink.names import (
     ROW,
     WEIGHT,
     WOMAN,
+    WOMAN_KEY,
     YEAR,
 )
 from natalink.operators.columns import select_present, text_columns, union_all
-from natalink.operators.dedupe import COPIES, dedupe_ignoring, observe_copies, total_copies
+from natalink.operators.dedupe import COPIES, Counts, dedupe_ignoring, observe_copies, total_copies
 from natalink.operators.joins import Side, join_sides
 from natalink.operators.lookup import Lookup, decode
 from natalink.operators.packing import pack, unpack
@@ -82,11 +84,12 @@ LEADING_COLUMNS = (
     WEIGHT,
 )
 
-# Steps on one key are adjacent and share a shuffle; the most selective ones come first.
+# Steps on one key are adjacent and share a shuffle. The births arrive partitioned by woman.
 JOIN_ORDER = (
-    "prenatal", "child_health", "women", "autonomy", "violence", "child", "programs", "head",
+    "autonomy", "violence", "prenatal", "child_health", "women", "child", "programs", "head",
     "spouse", "dwelling",
 )
+SINGLE_FILE_STEPS = ("autonomy", "programs", "dwelling")
 
 
 def check_required_files(survey: Survey) -> None:
@@ -94,6 +97,7 @@ def check_required_files(survey: Survey) -> None:
     for layout in REQUIRED_FILES:
         survey.check(layout)
     survey.require_any(CHILD_HEALTH_FILES)
+    survey.report_gaps(REQUIRED_FILES)
     survey.provinces()
 
 
@@ -117,7 +121,6 @@ def linkage_steps(modules: Mapping[str, DataFrame]) -> dict[str, Side]:
     """What is joined to the births, in reporting order. The inner steps define the cohort."""
     if absent := [name for name in LINKED_MODULES if modules.get(name) is None]:
         raise ValueError(f"The linkage needs module {', '.join(absent)}")
-    woman_in_household = (YEAR, HOUSEHOLD, WOMAN)
 
     def step(name: str, keys: Sequence[str], how: str = "inner") -> Side:
         derived = [] if HOUSEHOLD in keys else [HOUSEHOLD]
@@ -126,17 +129,22 @@ def linkage_steps(modules: Mapping[str, DataFrame]) -> dict[str, Side]:
 
     return family_sides(modules["members"], LOCATION) | {
         "dwelling": step("dwelling", HOUSEHOLD_KEY, "left"),
-        "women": step("women", woman_in_household),
+        "women": step("women", (YEAR, HOUSEHOLD, WOMAN)),
         "prenatal": step("prenatal", BIRTH_KEY),
         "child_health": step("child_health", BIRTH_KEY),
-        "autonomy": step("autonomy", woman_in_household),
-        "violence": step("violence", woman_in_household),
+        "autonomy": step("autonomy", WOMAN_KEY),
+        "violence": step("violence", WOMAN_KEY),
         "programs": step("programs", HOUSEHOLD_KEY),
     }
 
 
 def read_linked_modules(survey: Survey) -> dict[str, DataFrame]:
-    return read_modules(survey, LINKED_MODULES, collapse=True)
+    """A year that lacks a required file loses its births, so that is reported as well."""
+    modules, _ = run_concurrently(survey.spark, [
+        lambda: read_modules(survey, LINKED_MODULES, collapse=True),
+        lambda: survey.report_gaps(REQUIRED_FILES),
+    ])
+    return modules
 
 
 def birth_keys(modules: Mapping[str, DataFrame]) -> DataFrame:
@@ -159,8 +167,13 @@ def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataF
     steps = linkage_steps(modules)
 
     def side(name: str) -> Side:
-        step = steps[name]
-        return Side(_distinct(name, step.frame.drop(ROW)), step.keys, step.how, reduced=True)
+        def distinct(frame: DataFrame) -> DataFrame:
+            return _distinct(name, frame.drop(ROW))
+
+        if name in SINGLE_FILE_STEPS:
+            return replace(steps[name], collapse=distinct)
+        # A module's own joins may multiply a key's rows, so it is sampled as it comes out.
+        return replace(steps[name], frame=distinct(steps[name].frame))
 
     births = _distinct("births", modules["births"]).withColumnRenamed(ROW, BIRTH_ROW)
     joined, labels = run_concurrently(
@@ -174,7 +187,7 @@ def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataF
 
 
 def link_births(
-    modules: Mapping[str, DataFrame], codebook: DataFrame, counts: Observation | None = None
+    modules: Mapping[str, DataFrame], codebook: DataFrame, counts: Counts = None
 ) -> DataFrame:
     """The linked births of every year in ``modules``.
 
@@ -182,15 +195,15 @@ def link_births(
     Within a year, rows that differ only in their ids or area code were filed twice, and the first
     one stays. ``counts`` receives the number of rows before and after that step.
     """
-    deduped = dedupe_ignoring(
-        join_modules(modules, codebook),
-        ignore=[BIRTH_ROW, *IDS, "ubigeo"],
-        prefer=[BIRTH_ROW, nulls_last("ubigeo")],
-    )
-    return observe_copies(deduped, counts)
+    return dedupe_within_years(join_modules(modules, codebook), counts)
+
+
+def dedupe_within_years(joined: DataFrame, counts: Counts = None) -> DataFrame:
+    ignore, prefer = [BIRTH_ROW, *IDS, "ubigeo"], [BIRTH_ROW, nulls_last("ubigeo")]
+    return observe_copies(dedupe_ignoring(joined, ignore, prefer), counts)
 
 
-def link_survey(survey: Survey, counts: Observation | None = None) -> DataFrame:
+def link_survey(survey: Survey, counts: Counts = None) -> DataFrame:
     """:func:`link_births`, straight from the files."""
     return link_births(read_linked_modules(survey), survey.codebook(), counts)
 

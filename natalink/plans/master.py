@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalink.functions.geo import great_circle_km, province_of
 from natalink.functions.ordering import nulls_last, text_descending
 from natalink.names import BIRTH_IDENTITY, BIRTH_ROW, DISTANCE, PROVINCE, YEAR
-from natalink.operators.dedupe import dedupe_ignoring, observe_copies
+from natalink.operators.dedupe import Counts, dedupe_ignoring, observe_copies
 from natalink.operators.joins import join_dimension
 from natalink.operators.packing import pack
 from natalink.plans import linkage
@@ -20,7 +20,7 @@ FILING_COLUMNS = (*BIRTH_IDENTITY, *PLACE)
 LEADING_COLUMNS = (*linkage.LEADING_COLUMNS, "departamento", "macroregion_inei", DISTANCE)
 
 
-def dedupe_across_years(linked: DataFrame, counts: Observation | None = None) -> DataFrame:
+def dedupe_across_years(linked: DataFrame, counts: Counts = None) -> DataFrame:
     """Of the births with equal answers, keep the first one of the latest year."""
     prefer = [text_descending(YEAR), BIRTH_ROW, *map(nulls_last, PLACE)]
     return observe_copies(dedupe_ignoring(linked, FILING_COLUMNS, prefer), counts)
@@ -39,21 +39,20 @@ def add_provinces(linked: DataFrame, provinces: DataFrame) -> DataFrame:
     return pack(locate(linked, provinces), LEADING_COLUMNS, linkage.OTHER_VALUES, drop=[PROVINCE])
 
 
-def build_master(
-    linked: DataFrame, provinces: DataFrame, counts: Observation | None = None
-) -> DataFrame:
+def build_master(linked: DataFrame, provinces: DataFrame, counts: Counts = None) -> DataFrame:
     """Linked births without duplicates across years, and only those with a listed province."""
     return add_provinces(dedupe_across_years(linked, counts), provinces)
 
 
-def survey_master(survey: Survey, counts: Observation | None = None) -> DataFrame:
+def survey_master(survey: Survey, counts: Counts = None) -> DataFrame:
     """:func:`build_master`, straight from the files.
 
-    A row that wins across years also wins within its year, so one dedupe does the work of both.
+    A row that wins across years also wins within its year. So one dedupe does the work of both,
+    unless ``counts`` asks how many linked births there were.
     """
-    modules = linkage.read_linked_modules(survey)
-    joined = linkage.join_modules(modules, survey.codebook())
-    return build_master(joined, survey.provinces(), counts)
+    link = linkage.join_modules if counts is None else linkage.link_births
+    linked = link(linkage.read_linked_modules(survey), survey.codebook())
+    return build_master(linked, survey.provinces(), counts)
 
 
 def preview(master: DataFrame, rows: int = 5) -> DataFrame:

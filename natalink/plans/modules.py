@@ -54,8 +54,11 @@ def _names(*layouts: Layout) -> list[str]:
 
 
 def _side(records: DataFrame, keys: Sequence[str], how: str, collapse: bool) -> Side:
-    frame = collapse_copies(records.drop(ROW)) if collapse else records
-    return Side(frame, keys, how, reduced=collapse)
+    return Side(records, keys, how, collapse=_distinct_records if collapse else None)
+
+
+def _distinct_records(records: DataFrame) -> DataFrame:
+    return collapse_copies(records.drop(ROW))
 
 
 def _extend(

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from natalink.operators import metrics
+from natalink.operators import bounded, metrics
 from natalink.queries import metrics as queries
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -86,9 +86,13 @@ def test_estimates_hold_for_awkward_scores(spark, monkeypatch):
         negatives=[(0, 0.1), (0, 0.2)],
     ).checkpoint()
     exact = metrics.ranking_areas(table, ["g"]).toArrow()
-    assert_estimates_hold(metrics.estimate_ranking_areas(table, ["g"]), exact)
-    monkeypatch.setattr(metrics, "MAX_ESTIMATED_GROUPS", 2)
-    assert_same_rows(metrics.estimate_ranking_areas(table, ["g"]), exact)
+    estimates = metrics.estimate_ranking_areas(table, ["g"]).toArrow()
+    assert_estimates_hold(estimates, exact)
+
+    others = scored(spark, **{f"other {number}": [(1, 0.5)] for number in range(3000)})
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 2)
+    among_others = metrics.estimate_ranking_areas(table.union(others), ["g"])
+    assert_same_rows(among_others.where("g NOT LIKE 'other%'"), estimates)
 
 
 def test_estimates_for_the_score_log(spark, odd):

@@ -44,6 +44,10 @@ def test_the_master_table_broadcasts_nothing_but_the_counted_provinces(plan_of):
     assert "sh11a" not in set().union(*scanned_columns(plan))
 
 
+def test_a_file_shares_one_shuffle_between_its_dedupe_and_its_join(plan_of):
+    assert plan_of(linkage.build_master).count("Exchange hashpartitioning") <= 32
+
+
 @pytest.mark.parametrize("query", [
     metrics.fold_metrics, sampling.stratified_folds, audits.column_profile,
     reports.distance_by_province, reports.province_priority,

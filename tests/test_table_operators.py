@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from natalink.operators import joins, lookup
+from natalink.operators import bounded, joins, lookup
 from natalink.operators.bounded import collect_bounded
 from natalink.operators.columns import select_present, union_tagged
-from natalink.operators.dedupe import dedupe_ignoring, first_per_key, observe_copies
+from natalink.operators.dedupe import (
+    collapse_copies,
+    dedupe_ignoring,
+    first_per_key,
+    observe_copies,
+)
 from natalink.operators.joins import Side, join_dimension, join_exists_flag, join_sides
 from natalink.operators.packing import gather, pack, packed_columns, unpack
 from natalink.operators.running import running_totals, running_totals_by_value, with_position
@@ -48,6 +53,18 @@ def test_null_keys_are_spread_too(spark, small_keys_are_hot, setting):
     assert sum(sizes) == 4001 and max(sizes) < 2200
 
 
+def test_many_differing_rows_of_one_key_are_split_after_their_copies_collapse(
+    spark, small_keys_are_hot, setting
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    spouses = keyed(spark, "b", {"x": 4000}).withColumn("b", F.col("b") % 2000)
+    side = Side(spouses, ["k"], collapse=collapse_copies)
+    joined = join_sides(keyed(spark, "a", {"x": 1}), [side])
+    assert_same_rows(joined, [("x", 0, b, 2) for b in range(2000)])
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1100
+
+
 def test_copies_multiply_and_the_first_row_number_stays(spark):
     schema = "k string, row_no long, n_copies long"
     base = frame(spark, [("x", 1, 2), ("y", 2, 5)], schema)
@@ -69,11 +86,12 @@ def test_an_exists_flag_never_multiplies(spark):
     assert_same_rows(flagged, [("x", 0, 1), ("y", 1, 0), (None, 2, 0)])
 
 
-def test_a_dimension_beyond_the_bound_is_shuffled(spark, monkeypatch, setting, capsys):
+@pytest.mark.parametrize("limit, size", [("MAX_BROADCAST_ROWS", 2), ("MAX_BROADCAST_BYTES", 12)])
+def test_a_dimension_beyond_the_bound_is_shuffled(spark, monkeypatch, setting, capsys, limit, size):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     facts, dimension = keyed(spark, "a", {"x": 2}), keyed(spark, "b", {"x": 1, "y": 1})
-    for bound, broadcast in ((2, True), (1, False)):
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", bound)
+    for bound, broadcast in ((size, True), (size - 1, False)):
+        monkeypatch.setattr(bounded, limit, bound)
         joined = join_dimension(facts, dimension, ["k"], "inner")
         joined.explain()
         assert ("Broadcast" in capsys.readouterr().out) == broadcast
@@ -100,7 +118,7 @@ def test_dedupe_keeps_the_preferred_row_and_counts_the_rest(spark):
     assert_same_rows(dedupe_ignoring(once, ["id"], ["id"]), expected)
     counts = Observation()
     observe_copies(once, counts).collect()
-    assert counts.get == {"rows_before": 5, "rows_after": 3}
+    assert counts.get == {"rows_before": 5, "rows_after": 3, "columns": 3}
 
 
 def test_the_first_record_counts_even_if_its_answer_is_null(spark):
