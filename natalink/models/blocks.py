@@ -2,40 +2,53 @@
 
 Trees are grown from histograms: every task sums over its own rows, and only those sums travel.
 For that, each feature is reduced to one byte, its bin, and the rows are cached in blocks of bounded
-size. The layout depends on the data alone, so a fit is the same on any cluster.
+size. A cohort's layout depends on its own rows alone, so a fit is the same on any cluster.
 """
 
 from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from natalink.names import COHORT, EXAMPLE_COLUMNS, FEATURES, LABEL, ROW_ID
+from natalink.operators.running import running_totals_by_value
 from natalink.operators.sampling import stratum_sizes
-from natalink.runtime.matrices import as_matrix
+from natalink.runtime.matrices import as_matrix, sorted_groups
 from natalink.runtime.scratch import shared_folder
 from natalink.runtime.session import ship_package
 
 MAX_BINS = 64
-BIN_SAMPLE_ROWS = 20_000
 MAX_BLOCK_ROWS = 1 << 18
+# A task adds up the sums of this many full blocks before it sends any.
+BLOCKS_PER_PARTITION = 8
+
+_BLOCK_SCHEMA = (
+    "cohort long, number long, bins binary, labels binary, ids binary, earlier array<long>"
+)
 
 
 class Block(NamedTuple):
-    """Some rows of one cohort; ``bins`` has one row per feature."""
+    """Some rows of one cohort; ``bins`` has one row per feature.
+
+    ``earlier`` counts the negatives and the positives in the cohort's blocks before this one.
+    """
 
     cohort: int
     number: int
     bins: np.ndarray
     labels: np.ndarray
+    ids: np.ndarray
+    earlier: tuple[int, int]
 
 
 class ClassSizes(NamedTuple):
@@ -57,7 +70,12 @@ def bin_counts(edges: np.ndarray) -> np.ndarray:
 class TrainingSet:
     """A table of examples whose cohorts are fitted together. Close it to release the cache."""
 
-    def __init__(self, examples: DataFrame, cohorts: Sequence[int], n_features: int):
+    def __init__(
+        self, examples: DataFrame, cohorts: Sequence[int], n_features: int, max_bins: int = MAX_BINS
+    ):
+        if not 2 <= max_bins <= 255:
+            raise ValueError("A feature must have between 2 and 255 bins")
+        self.max_bins = max_bins
         self.spark = examples.sparkSession
         self.cohorts = list(cohorts)
         self.n_features = n_features
@@ -88,59 +106,96 @@ class TrainingSet:
             return self._binned
 
     def _fit_edges(self) -> dict[int, np.ndarray]:
-        """Candidate cuts come from a bounded sample; the trees then learn from all rows."""
-        largest = max(1, *map(sum, self.sizes.values()))
-        draw = f"pmod(xxhash64('bins', {ROW_ID}), {largest})"
-        sample = self.examples.where(f"{draw} < {BIN_SAMPLE_ROWS}")
-        fitted = sample.groupBy(COHORT).applyInArrow(_sample_edges, f"{COHORT} int, edges binary")
-        shape = (self.n_features, MAX_BINS - 1)
-        edges = {cohort: np.full(shape, np.inf) for cohort in self.cohorts}
-        return edges | {c: np.frombuffer(raw).reshape(shape) for c, raw in fitted.collect()}
+        """Midpoints between a feature's values, or between its exact quantiles if it has many.
+
+        All rows count, so a rare value gets its cut, and a frequent one a bin of its own.
+        """
+        feature, bins = [COHORT, "place"], self.max_bins
+        schema = f"{COHORT} int, place long, value double, rows long"
+        counted = self.examples.select(COHORT, FEATURES).mapInArrow(_count_values, schema)
+        counts = counted.groupBy(*feature, "value").agg(F.sum("rows").alias("rows"))
+        counts = counts.withColumn("one", F.lit(1))
+        ranked = running_totals_by_value(counts, feature, "value", ["rows", "one"])
+        quantile = f"floor({bins} * (running_rows - rows / 2) / total_rows)"
+        number = F.expr(f"IF(total_one > {bins}, {quantile}, running_one)")
+        by_bin = ranked.groupBy(*feature, number)
+        ranges = sorted(by_bin.agg(F.min("value"), F.max("value")).collect())
+        edges = {cohort: np.full((self.n_features, bins - 1), np.inf) for cohort in self.cohorts}
+        for (cohort, place), own in groupby(ranges, itemgetter(0, 1)):
+            least, greatest = np.array([row[-2:] for row in own]).T
+            edges[cohort][place, : len(least) - 1] = greatest[:-1] / 2 + least[1:] / 2
+        return edges
 
     def cached_blocks(self, edges: dict[int, np.ndarray]) -> RDD[Block]:
-        """The rows, binned by the given edges, with one block per partition."""
-        rows = [sum(sizes) for sizes in self.sizes.values()]
-        # Every block adds a histogram to each pass, so small inputs get only a few of them.
-        balanced = round(math.sqrt(sum(rows) / 1024) / len(rows))
-        count = max(1, balanced, math.ceil(max(rows) / MAX_BLOCK_ROWS))
-        numbered = self.examples.withColumn("block", F.expr(f"pmod(xxhash64({ROW_ID}), {count})"))
-        place = f"array_position(array({', '.join(map(str, self.cohorts))}), {COHORT}) - 1"
-        partition = F.expr(f"int(({place}) * {count} + block)")
-
-        def bin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bins, labels = [], []
-            for batch in batches:
-                cohort, number = batch[COHORT][0].as_py(), batch["block"][0].as_py()
-                bins.append(to_bins(as_matrix(batch[FEATURES]), edges[cohort]))
-                labels.append(batch[LABEL].to_numpy() == 1)
-            if bins:
-                content = cohort, number, np.hstack(bins).tobytes(), np.hstack(labels).tobytes()
-                yield pa.record_batch([[value] for value in content], names=Block._fields)
-
+        """The rows, binned by the given edges before they are shuffled into blocks."""
+
+        def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cohort, rows in _by_cohort(batches):
+                bins = np.ascontiguousarray(to_bins(as_matrix(rows[FEATURES]), edges[cohort]).T)
+                cells = pa.Array.from_buffers(
+                    pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)]
+                )
+                yield rows.drop_columns(FEATURES).append_column("bins", cells.cast(pa.binary()))
+
+        def per_cohort(values: Iterable[int]) -> str:
+            pairs = ", ".join(f"{cohort}, {value}" for cohort, value in zip(self.cohorts, values))
+            return f"map({pairs})[{COHORT}]"
+
+        blocks, partitions = zip(*(_layout(sum(self.sizes[cohort])) for cohort in self.cohorts))
+        block = F.expr(f"pmod(xxhash64({ROW_ID}), {per_cohort(blocks)}) AS block")
+        first = per_cohort(accumulate(partitions, initial=0))
+        partition = F.expr(f"int({first} + block % {per_cohort(partitions)})")
+
+        schema = f"{self.examples.drop(FEATURES).schema.toNullable().toDDL()}, bins binary"
+        rows = self.examples.mapInArrow(bin_rows, schema).select("*", block)
+        # Each block gets one extra first row, which tells it the sizes of the blocks before it.
+        classes = {name: F.count_if(F.col(LABEL) == n) for n, name in enumerate(ClassSizes._fields)}
+        sizes = self.examples.groupBy(COHORT, block).agg(*(c.alias(n) for n, c in classes.items()))
+        so_far = Window.partitionBy(COHORT).orderBy("block")
+        earlier = F.array(*(F.sum(name).over(so_far) - F.col(name) for name in classes))
+        heads = sizes.select(COHORT, "block", earlier.alias("earlier"))
         return (
-            numbered.repartitionById(count * len(rows), partition)
-            .sortWithinPartitions(ROW_ID, LABEL, FEATURES)
-            .mapInArrow(bin_partition, "cohort long, number long, bins binary, labels binary")
+            rows.unionByName(heads, allowMissingColumns=True)
+            .repartitionById(sum(partitions), partition)
+            .sortWithinPartitions(COHORT, "block", ROW_ID, LABEL, "bins")
+            .mapInArrow(_gather_blocks, _BLOCK_SCHEMA)
             .rdd.map(_as_block)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
 
+def _layout(rows: int) -> tuple[int, int]:
+    """A cohort's blocks and partitions. Each adds to every pass, so small cohorts get few."""
+    side_by_side = min(max(1, math.isqrt(rows >> 13)), 16)
+    blocks = max(side_by_side, math.ceil(rows / MAX_BLOCK_ROWS))
+    return blocks, max(side_by_side, math.ceil(blocks / BLOCKS_PER_PARTITION))
+
+
+def _by_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        cohorts = batch[COHORT].to_numpy()
+        yield from ((cohort, batch.filter(cohorts == cohort)) for cohort in np.unique(cohorts))
+
+
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cohort, rows in _by_cohort(batches):
+        columns = as_matrix(rows[FEATURES]).T
+        values, counts = zip(*(np.unique(own, return_counts=True) for own in columns))
+        places = np.repeat(np.arange(len(values)), list(map(len, values)))
+        content = np.full(len(places), cohort), places, np.hstack(values), np.hstack(counts)
+        yield pa.record_batch(list(content), [COHORT, "place", "value", "rows"])
+
+
+def _gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for key, parts in sorted_groups(batches, [COHORT, "block"]):
+        table = pa.Table.from_batches(list(parts))
+        rows, earlier = table[1:], table["earlier"][0].as_py()
+        labels, ids = rows[LABEL].to_numpy() == 1, rows[ROW_ID].to_numpy()
+        content = *key, b"".join(rows["bins"].to_pylist()), labels.tobytes(), ids.tobytes(), earlier
+        yield pa.record_batch([[value] for value in content], names=Block._fields)
+
+
 def _as_block(row: Row) -> Block:
-    labels = np.frombuffer(row.labels, bool)
-    bins = np.frombuffer(row.bins, np.uint8).reshape(-1, len(labels))
-    return Block(row.cohort, row.number, bins, labels)
-
-
-def _sample_edges(sample: pa.Table) -> pa.Table:
-    """Midpoints between all distinct values of a feature, or after its quantiles if it has many."""
-    features = as_matrix(sample[FEATURES])
-    edges = np.full((features.shape[1], MAX_BINS - 1), np.inf)
-    for own, column in zip(edges, features.T):
-        values, counts = np.unique(column, return_counts=True)
-        lower = np.arange(len(values) - 1)
-        if len(values) > MAX_BINS:
-            targets = np.arange(1, MAX_BINS) * len(column) / MAX_BINS
-            lower = np.intersect1d(lower, np.searchsorted(np.cumsum(counts), targets))
-        own[: len(lower)] = values[lower] / 2 + values[lower + 1] / 2
-    return pa.table({COHORT: sample[COHORT][:1], "edges": [edges.tobytes()]})
+    labels, ids = np.frombuffer(row.labels, bool), np.frombuffer(row.ids, np.uint64)
+    bins = np.frombuffer(row.bins, np.uint8).reshape(len(labels), -1).T.copy()
+    return Block(row.cohort, row.number, bins, labels, ids, tuple(row.earlier))

@@ -1,9 +1,8 @@
 """Gradient-boosted trees for logistic loss, from histograms that Spark sums over all rows.
 
-MLlib's booster has no leaf penalties, leaf limit or patience, and runs a job for every level of
-every tree. Here one pass over the data advances many trees of all cohorts by one step each. Trees
-start in waves: a wave gains a level per pass, and in its last pass gets its leaf values from the
-gradients that all earlier trees have left. So only the choice of splits looks a few trees ahead.
+MLlib's booster has no leaf penalties, leaf limit or patience. Here a pass over the data adds one
+level to the growing trees of all cohorts. Trees finish one at a time: each gets its last level and
+its leaf values, exact Newton steps, from the gradients that all earlier trees have left.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +19,12 @@ from pyspark import RDD, StorageLevel
 
 from natalink.models.blocks import Block, ClassSizes, TrainingSet, bin_counts
 from natalink.models.fitted import TreeModel, sigmoid
-from natalink.models.histograms import LEVELS, histogram, pack_amounts
 from natalink.models.trees import NO_CUT, SplitRule, Trees
 from natalink.runtime.scratch import shared_folder
 
 # The rows' cached log-odds are renewed every so many trees, and every so many renewals they are
 # checkpointed, which bounds the work that the loss of an executor can cause.
-TREES_PER_RENEWAL = 20
+TREES_PER_RENEWAL = 10
 RENEWALS_PER_CHECKPOINT = 6
 
 SUMS_PER_REDUCER = 48
@@ -34,7 +33,13 @@ MAX_COLLECTED_SUMS = 6
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A positive row weighs ``(negatives / positives) ** balance``, a negative one 1."""
+    """A positive row weighs ``(negatives / positives) ** balance``, a negative one 1.
+
+    A tree keeps the splits that best-first growth to ``max_leaves`` makes within ``max_depth``.
+    With ``pipelined``, a new tree starts in every pass instead of waiting for the one before it.
+    That needs ``max_depth`` times fewer passes; in return, a split ``n`` levels above the last is
+    chosen without the latest ``n`` trees.
+    """
 
     rounds: int
     learning_rate: float
@@ -44,7 +49,7 @@ class BoostedTrees:
     balance: float = 0.0
     row_share: float = 1.0
     feature_share: float = 1.0
-    trees_per_wave: int = 1
+    pipelined: bool = True
 
     def fit(self, data: TrainingSet, seed: int) -> dict[int, TreeModel]:
         with Boosting(self, data, seed) as boosting:
@@ -52,9 +57,10 @@ class BoostedTrees:
 
 
 class _Loss(NamedTuple):
-    """A cohort's weighted loss. Its derivatives are rounded to multiples of ``quantum``.
+    """A cohort's weighted loss.
 
-    Their sums are then exact, so the model does not depend on the order in which tasks finish.
+    A block's sums keep 46 bits of the cohort's total weight, as multiples of ``quantum``. They then
+    add up exactly, so the model does not depend on the order in which tasks finish.
     """
 
     positive_weight: float
@@ -69,17 +75,10 @@ class _Loss(NamedTuple):
         return cls(weight, math.log(positive / negative), quantum)
 
     def derivatives(self, log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Each row's gradient, Hessian and third derivative."""
+        """Each row's gradient and Hessian, as one complex number so that one sum adds both."""
         chance = sigmoid(log_odds)
-        spread = chance * (1 - chance)
-        unweighted = np.stack([chance - labels, spread, spread * (1 - 2 * chance)])
         weights = np.where(labels, self.positive_weight, 1.0)
-        return np.rint(weights * unweighted / self.quantum) * self.quantum
-
-    def coarse_units(self) -> np.ndarray:
-        """What a histogram's 1 stands for: of the gradient, of the Hessian and of the rows."""
-        steepest = max(self.positive_weight, 1.0)
-        return np.array([[steepest / LEVELS], [steepest / 4 / LEVELS], [1.0]])
+        return weights * (chance - labels) + 1j * (weights * chance * (1 - chance))
 
 
 class Boosting:
@@ -118,28 +117,36 @@ class Boosting:
             for c, trees in self._trees.items()
         }
 
+    @property
+    def _passes_per_tree(self) -> int:
+        return 1 if self._settings.pipelined else self._settings.max_depth
+
     @property
     def _finished(self) -> int:
-        return max(self._passes - self._settings.max_depth, 0) * self._settings.trees_per_wave
+        return max((self._passes - self._settings.max_depth) // self._passes_per_tree + 1, 0)
 
     def _run_pass(self) -> None:
-        started = min((self._passes + 1) * self._settings.trees_per_wave, self._settings.rounds)
+        started = min(self._passes // self._passes_per_tree + 1, self._settings.rounds)
+        levels = {
+            tree - self._applied: self._passes - tree * self._passes_per_tree
+            for tree in range(self._finished, started)
+        }
         steps = {
             cohort: _Step(
                 self._settings,
                 self._seed,
-                self._passes,
                 self._losses[cohort],
                 bin_counts(self._edges[cohort]),
                 self._applied,
                 trees.between(self._applied, started),
                 self._features[self._applied : started],
+                levels,
             )
             for cohort, trees in self._trees.items()
         }
-        per_block = self._scored.mapPartitions(partial(_measure, steps))
-        blocks = self._scored.getNumPartitions() // len(self._losses)
-        for cohort, sums in _sum_by_cohort(per_block, blocks, len(steps)).items():
+        per_task = self._scored.mapPartitionsWithIndex(partial(_measure, steps))
+        tasks = self._scored.getNumPartitions() // len(self._losses)
+        for cohort, sums in _sum_by_cohort(per_task, tasks, len(steps)).items():
             steps[cohort].grow(sums)
         self._passes += 1
 
@@ -166,76 +173,100 @@ def _apply(trees: dict[int, Trees], scored: Iterable[tuple]) -> Iterator[tuple]:
             yield block, trees[block.cohort].add_to(log_odds, block.bins)
 
 
-def _measure(steps: dict[int, _Step], scored: Iterable[tuple]) -> Iterator[tuple]:
+def _measure(steps: dict[int, _Step], task: int, scored: Iterable[tuple]) -> Iterable[tuple]:
+    totals = {}
     for block, log_odds in scored:
         if block.cohort in steps:
-            yield (block.cohort, block.number), steps[block.cohort].measure(block, log_odds)
+            key, sums = (block.cohort, task), steps[block.cohort].measure(block, log_odds)
+            totals[key] = _add(totals[key], sums) if key in totals else sums
+    return totals.items()
 
 
-def _sum_by_cohort(sums: RDD, blocks: int, cohorts: int) -> dict[int, list[np.ndarray]]:
-    """Add up each cohort's ``blocks`` in stages, so that only a few sums leave the executors."""
+def _add(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
+    return [one + other for one, other in zip(first, second, strict=True)]
 
-    def add(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
-        return [np.add(one, other, dtype=float) for one, other in zip(first, second, strict=True)]
 
-    while blocks > MAX_COLLECTED_SUMS:
-        blocks = math.ceil(blocks / SUMS_PER_REDUCER)
-        grouped = sums.map(lambda item, n=blocks: ((item[0][0], item[0][1] % n), item[1]))
-        sums = grouped.reduceByKey(add, blocks * cohorts)
-    return sums.map(lambda item: (item[0][0], item[1])).reduceByKeyLocally(add)
+def _sum_by_cohort(sums: RDD, tasks: int, cohorts: int) -> dict[int, list[np.ndarray]]:
+    """Add up each cohort's ``tasks`` in stages, so that only a few sums leave the executors."""
+    while tasks > MAX_COLLECTED_SUMS:
+        tasks = math.ceil(tasks / SUMS_PER_REDUCER)
+        grouped = sums.map(lambda item, n=tasks: ((item[0][0], item[0][1] % n), item[1]))
+        sums = grouped.reduceByKey(_add, tasks * cohorts)
+    return sums.map(lambda item: (item[0][0], item[1])).reduceByKeyLocally(_add)
+
+
+def histogram(
+    bins: np.ndarray, widths: np.ndarray, leaf: np.ndarray, leaves: int, amounts: np.ndarray | None
+) -> np.ndarray:
+    """Sums of ``amounts``, or row counts, by feature, then leaf, then the feature's bins."""
+    sums = []
+    for own, width in zip(bins, widths.tolist()):
+        cells = leaf * width + own
+        if amounts is None:
+            sums.append(np.bincount(cells, minlength=leaves * width))
+        else:
+            sums.append(np.zeros(leaves * width, amounts.dtype))
+            np.add.at(sums[-1], cells, amounts)
+    return np.concatenate(sums)
+
+
+def sampled_rows(ids: np.ndarray, share: float, seed: int, tree: int) -> np.ndarray:
+    """The rows that a tree learns from. A row's draw depends on nothing but its id."""
+    keys = np.random.default_rng([seed, 1, tree]).integers(2**64, size=3, dtype=np.uint64) | 1
+    draws = (ids ^ keys[0]) * keys[1]
+    return np.flatnonzero((draws ^ (draws >> 32)) * keys[2] >> 32 < round(share * 2**32))
 
 
 @dataclass(frozen=True)
 class _Step:
-    """One cohort's part in one pass. ``trees`` is a view that starts at tree number ``first``."""
+    """One cohort's part in one pass.
+
+    ``trees`` is a view that starts at tree number ``first``, and ``levels`` says how many levels
+    each of its growing trees has so far.
+    """
 
     settings: BoostedTrees
     seed: int
-    passes: int
     loss: _Loss
     bins: np.ndarray
     first: int
     trees: Trees
     features: np.ndarray
+    levels: dict[int, int]
 
     def measure(self, block: Block, log_odds: np.ndarray) -> list[np.ndarray]:
-        """In a task: the block's sums for each unfinished tree."""
-        unfinished = self._unfinished()
-        log_odds = self.trees.between(0, unfinished[0][0]).add_to(log_odds, block.bins)
-        derivatives = self.loss.derivatives(log_odds, block.labels)
-        random = np.random.default_rng([self.seed, 0, self.passes, block.cohort, block.number])
-        amounts = pack_amounts(derivatives[:2] / self.loss.coarse_units()[:2], random)
-        sums, wave = [], []
-        by_row = np.ascontiguousarray(block.bins.T) if self.settings.row_share < 1 else None
-        for tree, level in unfinished:
-            rows = self._rows(block, tree)
-            if level == self.settings.max_depth:
-                wave.append(self.trees.leaves(block.bins, tree))
-                sums.append(self._leaf_sums([own[rows] for own in wave], derivatives.take(rows, 1)))
-                continue
+        """In a task: the block's gradients, Hessians and, if needed, rows for each growing tree."""
+        log_odds = self.trees.between(0, min(self.levels)).add_to(log_odds, block.bins)
+        derivatives, quantum = self.loss.derivatives(log_odds, block.labels), self.loss.quantum
+        histograms = []
+        for tree, level in self.levels.items():
+            rows = sampled_rows(block.ids, self.settings.row_share, self.seed, self.first + tree)
             features, leaves = self.features[tree], self._leaves_so_far(tree, level)
             leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level))
             leaf = leaf_at.take(self.trees.route(block.bins, tree, rows, level))
-            bins = block.bins if by_row is None else by_row.take(rows, 0).T
-            widths = self.bins[features]
-            sums.append(histogram(bins[features], widths, leaf, len(leaves), amounts[rows]))
-        return sums
-
-    def grow(self, sums: list[np.ndarray]) -> None:
-        """From the sums over all blocks: split the growing trees and finish the oldest wave."""
-        wave = []
-        for (tree, level), own in zip(self._unfinished(), sums, strict=True):
-            if level < self.settings.max_depth:
-                self._split(tree, level, own * self.loss.coarse_units())
-            else:
-                self.trees.value[tree] = self._leaf_values(own, self.trees.value[wave])
-                wave.append(tree)
-
-    def _unfinished(self) -> list[tuple[int, int]]:
-        """Each tree that still needs a pass, with the number of levels that it has."""
-        wave_size, depth = self.settings.trees_per_wave, self.settings.max_depth
-        levels = (self.passes - (self.first + tree) // wave_size for tree in range(self.trees.size))
-        return [(tree, level) for tree, level in enumerate(levels) if level <= depth]
+            bins = block.bins[features]
+            bins = bins if len(rows) == len(block.ids) else bins.take(rows, axis=1)
+            sum_of = partial(histogram, bins, self.bins[features], leaf, len(leaves))
+            sums = np.rint(sum_of(derivatives[rows]) / quantum) * quantum
+            counts = [sum_of(None)] if self.settings.rule.min_rows else []
+            histograms.append(np.stack([sums.real, sums.imag, *counts]))
+        return histograms
+
+    def grow(self, histograms: list[np.ndarray]) -> None:
+        """From the sums over all blocks: add a level to each growing tree."""
+        for (tree, level), sums in zip(self.levels.items(), histograms, strict=True):
+            leaves, features = self._leaves_so_far(tree, level), self.features[tree]
+            candidates = np.repeat(features[:, None], len(leaves), axis=1)
+            splits = self.settings.rule.best_splits(sums, candidates, self.bins)
+            self.trees.feature[tree, leaves] = splits.feature
+            self.trees.cut[tree, leaves] = splits.cut
+            self.trees.gain[tree, leaves] = splits.gain
+            self._keep_best_splits(tree)
+            if level == self.settings.max_depth - 1:
+                first_feature = sums[:2, : len(leaves) * self.bins[features[0]]]
+                whole = first_feature.reshape(2, len(leaves), -1).sum(axis=2)
+                sides = np.hstack([splits.left[:2], whole - splits.left[:2]])
+                self._set_leaf_values(tree, np.hstack([2 * leaves, 2 * leaves + 1]), sides)
 
     def _leaves_so_far(self, tree: int, level: int) -> np.ndarray:
         nodes, is_split = [1], (self.trees.cut[tree] != NO_CUT).tolist()
@@ -243,41 +274,31 @@ class _Step:
             nodes = [2 * node + side for node in nodes for side in range(1 + is_split[node])]
         return np.array(nodes)
 
-    def _rows(self, block: Block, tree: int) -> np.ndarray:
-        """The block's rows that the tree learns from, the same in all of its passes."""
-        seed = [self.seed, 1, self.first + tree, block.cohort, block.number]
-        draws = np.random.default_rng(seed).random(len(block.labels), np.float32)
-        return np.flatnonzero(draws < self.settings.row_share)
-
-    def _leaf_sums(self, wave: list[np.ndarray], derivatives: np.ndarray) -> np.ndarray:
-        """Sums per leaf of the wave's last tree, alone and paired with earlier trees' leaves."""
-        (*earlier, leaf), width = wave, self.trees.value.shape[1]
-        own = (np.bincount(leaf, amount, width) for amount in derivatives[:2])
-        shared = (
-            np.bincount(other * width + leaf, amount, width * width)
-            for amount in derivatives[1:]
-            for other in earlier
-        )
-        return np.concatenate([*own, *shared]).reshape(-1, width)
-
-    def _leaf_values(self, sums: np.ndarray, earlier_values: np.ndarray) -> np.ndarray:
-        """A Newton step. The wave's earlier trees are accounted for by a Taylor expansion."""
-        shift, (second, third) = earlier_values.reshape(-1, 1), np.split(sums[2:], 2)
-        gradient = sums[0] + (second * shift + third * shift**2 / 2).sum(axis=0)
-        hessian = np.maximum(sums[1] + (third * shift).sum(axis=0), sums[1] / 2)
-        rule = self.settings.rule
+    def _keep_best_splits(self, tree: int) -> None:
+        """Take the leaf with the greatest gain until the limit, and undo all other splits."""
+        gains, frontier = self.trees.gain[tree].tolist(), []
+        undone = np.ones(len(gains), bool)
+
+        def offer(node: int) -> None:
+            while node < len(gains) and not gains[node]:
+                node *= 2
+            if node < len(gains):
+                heappush(frontier, (-gains[node], node))
+
+        offer(1)
+        for _ in range(self.settings.max_leaves - 1):
+            if frontier:
+                _, node = heappop(frontier)
+                undone[node] = False
+                offer(2 * node)
+                offer(2 * node + 1)
+        self.trees.cut[tree, undone], self.trees.gain[tree, undone] = NO_CUT, 0
+
+    def _set_leaf_values(self, tree: int, nodes: np.ndarray, sums: np.ndarray) -> None:
+        """A Newton step per leaf, from the sums of last-level nodes whose splits may be undone."""
+        leaf, cuts, rule = np.ones_like(nodes), self.trees.cut[tree], self.settings.rule
+        for level in reversed(range(self.settings.max_depth)):
+            leaf = 2 * leaf + (nodes >> level & 1) * (cuts[leaf] != NO_CUT)
+        gradient, hessian = (np.bincount(leaf - len(cuts), own, len(cuts)) for own in sums)
         step = rule.shrink(gradient) / np.maximum(hessian + rule.l2, rule.min_hessian)
-        return -self.settings.learning_rate * step
-
-    def _split(self, tree: int, level: int, sums: np.ndarray) -> None:
-        """Split the most promising leaves, saving some of the leaf limit for later levels."""
-        leaves = self._leaves_so_far(tree, level)
-        candidates = np.repeat(self.features[tree][:, None], len(leaves), axis=1)
-        splits = self.settings.rule.best_splits(sums, candidates, self.bins)
-        levels_left = self.settings.max_depth - level
-        allowance = math.ceil((self.settings.max_leaves - len(leaves)) / levels_left)
-        best = np.argsort(-splits.gain, kind="stable")[:allowance]
-        best = best[splits.gain[best] > 0]
-        self.trees.feature[tree, leaves[best]] = splits.feature[best]
-        self.trees.cut[tree, leaves[best]] = splits.cut[best]
-        self.trees.gain[tree, leaves[best]] = splits.gain[best]
+        self.trees.value[tree] = -self.settings.learning_rate * step

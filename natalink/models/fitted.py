@@ -47,6 +47,28 @@ class TreeModel:
         gains = np.bincount(self.trees.feature.ravel(), self.trees.gain.ravel(), len(self.edges))
         return gains / (gains.sum() or 1)
 
+    def tally(self, features: np.ndarray) -> np.ndarray:
+        """What :meth:`contributions` needs to know of the train rows: how many are in each leaf."""
+        bins, width = to_bins(features, self.edges), self.trees.value.shape[1]
+        leaves = (self.trees.leaves(bins, tree) for tree in range(self.trees.size))
+        return np.concatenate([np.bincount(own, minlength=width) for own in leaves])
+
+    def contributions(self, features: np.ndarray, tally: np.ndarray) -> tuple[float, np.ndarray]:
+        """The train rows' mean sum, and each feature's part in a row's difference from it.
+
+        A node's value is the mean output for the train rows that reach it. Each split on a row's
+        path credits its feature with the child's value minus the parent's.
+        """
+        bins, rows = to_bins(features, self.edges), np.arange(len(features))
+        means, credits = self.trees.node_means(tally), np.zeros(features.shape)
+        for feature, cut, mean in zip(self.trees.feature, self.trees.cut, means):
+            node = np.ones(len(rows), np.intp)
+            for _ in range(self.trees.depth):
+                child = 2 * node + (bins[feature[node], rows] > cut[node])
+                credits[rows, feature[node]] += mean[child] - mean[node]
+                node = child
+        return self.offset + means[:, 1].sum(), credits
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -64,6 +86,14 @@ class LinearModel:
     def importances(self) -> np.ndarray:
         return np.abs(self.coefficients)
 
+    def tally(self, features: np.ndarray) -> np.ndarray:
+        """Each feature's sum, and the number of rows."""
+        return np.append(features.sum(axis=0), len(features))
+
+    def contributions(self, features: np.ndarray, tally: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, means = self.coefficients / self.scale, tally[:-1] / max(tally[-1], 1)
+        return self.intercept + weights @ means, (features - means) * weights
+
 
 Model = TreeModel | LinearModel
 

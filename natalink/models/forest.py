@@ -2,7 +2,8 @@
 
 MLlib's forest cannot draw a balanced sample for each tree. Here one job grows one level of all
 trees of all cohorts: every block counts its rows per open node, feature and bin, the counts are
-summed by group of trees, and the reducers choose the splits (Panda et al. 2009).
+summed by group of trees, first within each task, and the reducers choose the splits (Panda et al.
+2009).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, Broadcast
+from pyspark import Broadcast
 
 from natalink.models.blocks import Block, ClassSizes, TrainingSet, bin_counts
 from natalink.models.fitted import TreeModel
@@ -26,8 +27,6 @@ TREES_PER_GROVE = 20
 class _Cohort(NamedTuple):
     sizes: ClassSizes
     bins: np.ndarray
-    # For each block, the number of negatives and of positives in the blocks before it.
-    earlier_rows: dict[int, tuple[int, int]]
 
 
 class _Grove(NamedTuple):
@@ -50,8 +49,7 @@ class BalancedForest:
     def fit(self, data: TrainingSet, seed: int) -> dict[int, TreeModel]:
         edges, blocks = data.binned()
         context = data.spark.sparkContext
-        earlier = _earlier_rows(blocks, data.cohorts)
-        cohorts = {c: _Cohort(data.sizes[c], bin_counts(edges[c]), earlier[c]) for c in edges}
+        cohorts = {c: _Cohort(data.sizes[c], bin_counts(edges[c])) for c in edges}
         growth = _Growth(self, cohorts, seed)
         groves = {
             (cohort, start): growth.plant((cohort, start), min(TREES_PER_GROVE, self.trees - start))
@@ -62,7 +60,7 @@ class BalancedForest:
         for _ in range(self.max_depth):
             shared = context.broadcast((growth, groves))
             counts = blocks.flatMap(partial(_count_block, shared))
-            summed = counts.reduceByKey(partial(np.add, dtype=np.int64), reducers)
+            summed = counts.reduceByKey(_add_counts, reducers)
             grown = summed.map(partial(_split_grove, shared)).collectAsMap()
             shared.destroy()
             groves = {key: grown.get(key) or growth.deepen(key, groves[key]) for key in groves}
@@ -82,15 +80,6 @@ def _as_model(groves: list[_Grove], edges: np.ndarray, sizes: ClassSizes) -> Tre
     return TreeModel(edges, trees._replace(value=votes), offset, is_log_odds=False)
 
 
-def _earlier_rows(blocks: RDD[Block], cohorts: list[int]) -> dict[int, dict[int, tuple[int, int]]]:
-    sizes = blocks.map(lambda b: (b.cohort, b.number, len(b.labels), int(b.labels.sum())))
-    earlier, so_far = {cohort: {} for cohort in cohorts}, dict.fromkeys(cohorts, (0, 0))
-    for cohort, number, rows, positives in sorted(sizes.collect()):
-        earlier[cohort][number] = negatives_before, positives_before = so_far[cohort]
-        so_far[cohort] = negatives_before + rows - positives, positives_before + positives
-    return earlier
-
-
 def _count_block(shared: Broadcast, block: Block) -> Iterator[tuple[tuple, np.ndarray]]:
     growth, groves = shared.value
     for key, grove in groves.items():
@@ -98,14 +87,20 @@ def _count_block(shared: Broadcast, block: Block) -> Iterator[tuple[tuple, np.nd
             yield key, growth.count(key, grove, block)
 
 
+def _add_counts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _compact(np.add(one, other, dtype=np.uint64))
+
+
+def _compact(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
 def _split_grove(shared: Broadcast, counted: tuple[tuple, np.ndarray]) -> tuple[tuple, _Grove]:
     (growth, groves), (key, counts) = shared.value, counted
     return key, growth.deepen(key, groves[key], counts)
 
 
-def balanced_rows(
-    block: Block, sizes: ClassSizes, earlier_rows: tuple[int, int], count: int, seed: list[int]
-) -> list[np.ndarray]:
+def balanced_rows(block: Block, sizes: ClassSizes, count: int, seed: list[int]) -> list[np.ndarray]:
     """The block's part of ``count`` balanced samples of its cohort.
 
     The rows to draw are shared among the blocks in proportion, rounded at a random phase. So the
@@ -113,7 +108,7 @@ def balanced_rows(
     """
     common = int(sizes.positives > sizes.negatives)
     pool, kept = np.flatnonzero(block.labels == common), np.flatnonzero(block.labels != common)
-    wanted, available, start = sizes[1 - common], sizes[common], earlier_rows[common]
+    wanted, available, start = sizes[1 - common], sizes[common], block.earlier[common]
     random = np.random.default_rng([*seed, 1 + block.number])
     samples = []
     for phase in np.random.default_rng(seed).integers(available, size=count).tolist():
@@ -139,8 +134,7 @@ class _Growth:
     def count(self, key: tuple, grove: _Grove, block: Block) -> np.ndarray:
         """Negatives and positives, side by side, for every bin of every candidate feature."""
         cohort, trees = self.cohorts[block.cohort], grove.trees
-        earlier = cohort.earlier_rows[block.number]
-        samples = balanced_rows(block, cohort.sizes, earlier, trees.size, [self.seed, 0, *key])
+        samples = balanced_rows(block, cohort.sizes, trees.size, [self.seed, 0, *key])
         rows, tree = np.concatenate(samples), np.repeat(range(trees.size), list(map(len, samples)))
         place = tree * grove.is_open.shape[1] + trees.route(block.bins, tree, rows, trees.depth)
         in_open_node = grove.is_open.take(place)
@@ -149,10 +143,9 @@ class _Growth:
         for features in grove.candidates.astype(np.intp):
             widths = 2 * cohort.bins[features]
             bins = block.bins.take((features * len(block.labels)).take(node) + rows)
-            cells = (np.cumsum(widths) - widths).take(node) + (2 * bins + labels)
+            cells = (np.cumsum(widths) - widths).take(node) + 2 * bins.astype(np.intp) + labels
             counts.append(np.bincount(cells, minlength=widths.sum()))
-        counts = np.concatenate(counts)
-        return counts.astype(np.min_scalar_type(counts.max()))
+        return _compact(np.concatenate(counts))
 
     def deepen(self, key: tuple, grove: _Grove, counts: np.ndarray | None = None) -> _Grove:
         """Add a level, with a split at every open node that gains from one."""

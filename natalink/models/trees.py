@@ -7,8 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from natalink.models.blocks import MAX_BINS
-
 NO_CUT = 255
 
 
@@ -61,6 +59,15 @@ class Trees(NamedTuple):
             total = total + self.value[tree].take(self.leaves(bins, tree))
         return total
 
+    def node_means(self, leaf_rows: np.ndarray) -> np.ndarray:
+        """Per tree and node, last level included: the mean value of the rows that reach it."""
+        rows = leaf_rows.reshape(self.value.shape)
+        sums, levels = rows * self.value, []
+        for _ in range(self.depth + 1):
+            levels.insert(0, sums / np.maximum(rows, 1))
+            sums, rows = (own[:, :-1:2] + own[:, 1::2] for own in (sums, rows))
+        return np.hstack([np.zeros((self.size, 1)), *levels])
+
 
 class Splits(NamedTuple):
     """The best split of each node, with the sums of its left side. A gain of 0 means none."""
@@ -104,7 +111,7 @@ class SplitRule:
         nodes = np.arange(candidates.shape[1])
         slot = np.maximum.reduceat(merit, starts).reshape(candidates.shape).argmax(axis=0)
         chosen = slot * len(nodes) + nodes
-        cells = np.minimum(starts[chosen, None] + np.arange(MAX_BINS), ends[chosen, None] - 1)
+        cells = np.minimum(starts[chosen, None] + np.arange(widths.max()), ends[chosen, None] - 1)
         cut = merit[cells].argmax(axis=1)
         best = starts[chosen] + cut
         unsplit = np.maximum(self._merit(whole[:, chosen]), 0)

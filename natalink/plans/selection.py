@@ -35,16 +35,16 @@ from natalink.plans.training import Prepared, deal_folds, prepare_unsplit, with_
 from natalink.runtime.scratch import checkpoint
 from natalink.runtime.session import run_concurrently
 
-# The study's settings. A wave of boosted trees covers a fifth of a full Newton step.
+# The study's settings.
 CANDIDATES: Mapping[str, Learner] = {
     "balanced_forest": BalancedForest(trees=600, max_depth=8, min_leaf_rows=5),
     "boosted_balanced": BoostedTrees(
         rounds=300, learning_rate=0.1, max_depth=6, max_leaves=24, balance=1.0, feature_share=0.7,
-        rule=SplitRule(l1=0.5, l2=10.0, min_rows=35), trees_per_wave=2,
+        rule=SplitRule(l1=0.5, l2=10.0, min_rows=35),
     ),
     "boosted_sqrt": BoostedTrees(
         rounds=500, learning_rate=0.05, max_depth=4, max_leaves=16, balance=0.5, row_share=0.6,
-        feature_share=0.6, rule=SplitRule(l2=10.0, min_hessian=1.0), trees_per_wave=4,
+        feature_share=0.6, rule=SplitRule(l2=10.0, min_hessian=1.0),
     ),
     "l1_logistic": SparseLogistic(c=0.1, max_iterations=6000),
 }

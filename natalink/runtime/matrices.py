@@ -1,7 +1,11 @@
-"""Convert between Arrow list columns and NumPy arrays without touching single values."""
+"""Work on Arrow batches as NumPy arrays, without touching single values."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,3 +23,18 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Cut flat values into lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def sorted_groups(
+    batches: Iterator[pa.RecordBatch], names: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each key of batches that are sorted by some non-negative integer columns, with its rows."""
+
+    def runs():
+        for batch in batches:
+            keys = np.column_stack([batch[name].to_numpy() for name in names])
+            starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield tuple(keys[start]), batch.slice(start, end - start)
+
+    return ((key, map(itemgetter(1), parts)) for key, parts in groupby(runs(), itemgetter(0)))

@@ -1,22 +1,24 @@
 from dataclasses import replace
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
 from natalink.models import blocks, boosting, stopping
 from natalink.models.blocks import Block, ClassSizes, TrainingSet, to_bins
-from natalink.models.boosting import BoostedTrees, Boosting
+from natalink.models.boosting import BoostedTrees, Boosting, histogram, sampled_rows
+from natalink.models.explanation import explain, tally_rows
 from natalink.models.fitted import model_from_bytes, model_to_bytes, score, sigmoid
 from natalink.models.forest import BalancedForest, balanced_rows
-from natalink.models.histograms import LEVELS, histogram, pack_amounts
 from natalink.models.logistic import SparseLogistic
 from natalink.models.stopping import Trace, boost_with_early_stopping
 from natalink.models.trees import SplitRule
+from natalink.plans.selection import CANDIDATES
 from tests.support import examples_frame
 
 BOOSTER = BoostedTrees(
     rounds=30, learning_rate=0.1, max_depth=4, max_leaves=7, balance=0.5, feature_share=0.7,
-    rule=SplitRule(l1=0.5, l2=10.0, min_rows=20), trees_per_wave=2,
+    rule=SplitRule(l1=0.5, l2=10.0, min_rows=20),
 )
 FOREST = BalancedForest(trees=30, max_depth=5, min_leaf_rows=5)
 LEARNERS = {
@@ -98,37 +100,121 @@ def test_a_fit_without_any_row_still_scores(spark, name):
 def test_histograms_equal_plain_sums():
     random, rows, widths = np.random.default_rng(0), 40_000, np.array([1, 64, 3])
     bins = random.integers(widths[:, None], size=(3, rows)).astype(np.uint8)
-    gradients = random.integers(-LEVELS, LEVELS + 1, rows)
-    units = np.stack([gradients, random.integers(LEVELS + 1, size=rows)])
+    amounts = random.normal(size=rows) + 1j * random.random(rows)
     leaf = random.integers(5, size=rows)
-    units[:, :17_000], leaf[:17_000] = [[-LEVELS], [LEVELS]], 0
-    expected = [
-        [*units[:, cell].sum(axis=1), cell.sum()]
+    cells = [
+        (leaf == own) & (bins[feature] == value)
         for feature, width in enumerate(widths)
         for own in range(5)
-        for cell in ((leaf == own) & (bins[feature] == value) for value in range(width))
+        for value in range(width)
     ]
-    assert histogram(bins, widths, leaf, 5, pack_amounts(units, random)).T.tolist() == expected
+    assert histogram(bins, widths, leaf, 5, None).tolist() == [cell.sum() for cell in cells]
+    expected = [amounts[cell].sum() for cell in cells]
+    assert histogram(bins, widths, leaf, 5, amounts) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("wave, tolerance", [(1, 1e-8), (2, 3e-3)])
-def test_every_tree_takes_a_newton_step_within_its_limits(spark, wave, tolerance):
-    features, labels = planted(0)
-    model = fit(spark, replace(BOOSTER, trees_per_wave=wave), features, labels)
+def test_rare_values_get_a_cut_among_millions_of_rows(spark):
+    flag, mostly_at_the_top = "double(id % 50000 = 7)", "least(id, 300)"
+    features = f"CAST(array({flag}, {mostly_at_the_top}, id % 1000) AS array<double>) AS features"
+    rows = spark.range(2_000_000)
+    examples = rows.selectExpr("0 AS cohort", "id AS row_id", "0 AS bajo_peso", features)
+    edges = TrainingSet(examples, [0], 3, max_bins=4)._fit_edges()[0]
+    assert edges.tolist() == [[0.5, np.inf, np.inf], [299.5, np.inf, np.inf], [249.5, 499.5, 749.5]]
+
+
+def derivatives(learner, labels, log_odds):
+    weights = np.where(labels, ((~labels).sum() / labels.sum()) ** learner.balance, 1)
+    chance = sigmoid(log_odds)
+    return weights * (chance - labels), weights * chance * (1 - chance)
+
+
+def newton_step(learner, gradient, hessian):
+    shrunk = np.sign(gradient) * np.maximum(np.abs(gradient) - learner.rule.l1, 0)
+    return -learner.learning_rate * shrunk / (hessian + learner.rule.l2)
+
+
+def plain_booster(learner, bins, labels, prior):
+    """The log-odds after growing one tree at a time, always by the best split of any leaf."""
+
+    def merit(rows):
+        slope = gradient[rows].sum()
+        return -slope * newton_step(learner, slope, hessian[rows].sum())
+
+    def best_split(rows, depth):
+        cuts = (own[rows] <= cut for own in bins for cut in np.unique(own[rows]))
+        sides = ((rows[left], rows[~left]) for left in cuts if depth < learner.max_depth)
+        allowed = (pair for pair in sides if min(map(len, pair)) >= learner.rule.min_rows)
+        gains = ((sum(map(merit, pair)) - merit(rows), pair) for pair in allowed)
+        return *max(gains, key=itemgetter(0), default=(0, ())), rows, depth
+
+    log_odds = np.full(len(labels), prior)
+    for _ in range(learner.rounds):
+        gradient, hessian = derivatives(learner, labels, log_odds)
+        leaves = [best_split(np.arange(len(labels)), 0)]
+        while len(leaves) < learner.max_leaves and leaves[-1][0] > 0:
+            _, sides, _, depth = leaves.pop()
+            leaves += [best_split(rows, depth + 1) for rows in sides]
+            leaves.sort(key=itemgetter(0))
+        for _, _, rows, _ in leaves:
+            log_odds[rows] += newton_step(learner, gradient[rows].sum(), hessian[rows].sum())
+    return log_odds
+
+
+def test_boosting_equals_a_plain_booster_and_tracks_it_when_pipelined(spark):
+    (features, labels), learner = planted(0, 1500), replace(BOOSTER, rounds=12, feature_share=1.0)
+    with training_set(spark, {0: (features, labels)}) as data:
+        strict, pipelined = (replace(learner, pipelined=on).fit(data, 1)[0] for on in (False, True))
+    bins = to_bins(features, strict.edges)
+    expected = sigmoid(plain_booster(learner, bins, labels, strict.offset))
+    assert strict.probability(features) == pytest.approx(expected, abs=1e-8)
+
+    def loss(chance):
+        return -np.log(np.where(labels, chance, 1 - chance)).mean()
+
+    assert loss(pipelined.probability(features)) == pytest.approx(loss(expected), rel=0.01)
+
+
+@pytest.mark.parametrize("name", ["boosted_balanced", "boosted_sqrt"])
+def test_every_tree_takes_a_newton_step_within_its_limits(spark, name):
+    (features, labels), learner = planted(0), replace(CANDIDATES[name], rounds=30)
+    model = fit(spark, learner, features, labels)
     bins, log_odds = to_bins(features, model.edges), np.full(len(labels), model.offset)
-    weights = np.where(labels, np.sqrt((~labels).sum() / labels.sum()), 1)
-    assert model.trees.size == BOOSTER.rounds
+    assert model.trees.size == learner.rounds
     for tree, values in enumerate(model.trees.value):
-        leaf, chance = model.trees.leaves(bins, tree), sigmoid(log_odds)
-        gradient = np.bincount(leaf, weights * (chance - labels), len(values))
-        hessian = np.bincount(leaf, weights * chance * (1 - chance), len(values))
-        shrunk = np.sign(gradient) * np.maximum(np.abs(gradient) - 0.5, 0)
-        assert values == pytest.approx(-0.1 * shrunk / (hessian + 10), abs=tolerance)
+        rows = sampled_rows(np.arange(len(labels), dtype=np.uint64), learner.row_share, 1, tree)
+        assert len(rows) / len(labels) == pytest.approx(learner.row_share, abs=0.04)
+        leaf, amounts = model.trees.leaves(bins, tree), derivatives(learner, labels, log_odds)
+        sums = (np.bincount(leaf[rows], own[rows], len(values)) for own in amounts)
+        assert values == pytest.approx(newton_step(learner, *sums), abs=1e-8)
         sizes = np.unique(leaf, return_counts=True)[1]
-        assert 1 < len(sizes) <= BOOSTER.max_leaves and sizes.min() >= 20
+        assert 1 < len(sizes) <= learner.max_leaves and sizes.min() >= learner.rule.min_rows
         log_odds += values[leaf]
 
 
+@pytest.mark.parametrize("name", ["booster", "forest"])
+def test_a_fit_is_the_same_beside_other_cohorts(spark, monkeypatch, name):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 200)
+    features, labels = planted(0, 1000)
+    with training_set(spark, {3: planted(1, 4000), 0: (features, labels)}) as data:
+        together = LEARNERS[name].fit(data, seed=1)[0].probability(features)
+        assert data.binned()[1].glom().map(len).collect() == [7, 7, 6, 5]
+    assert (together == fit(spark, LEARNERS[name], features, labels).probability(features)).all()
+
+
+@pytest.mark.parametrize("name", LEARNERS)
+def test_contributions_lead_from_the_train_mean_to_the_score(spark, name):
+    features, labels = planted(0)
+    model = fit(spark, LEARNERS[name], features, labels)
+    rows, names = examples_frame(spark, {0: (features, labels)}), list("ihgfedcba")
+    found = rows.select(explain(spark, model, tally_rows(model, rows, WIDTH), names).alias("found"))
+    chance, base, parts, factor = map(np.array, zip(*found.select("found.*").collect()))
+    total = chance if name == "forest" else np.log(chance / (1 - chance))
+    assert base + parts.sum(axis=1) == pytest.approx(total, abs=1e-7)
+    assert parts.mean(axis=0) == pytest.approx(0, abs=1e-9) and not parts[:, CONSTANT].any()
+    assert np.abs(parts).mean(axis=0).argmax() == 0
+    assert list(factor) == [names[own.argmax()] if own.max() > 0 else None for own in parts]
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 400)
     features, labels = planted(0)
@@ -151,7 +237,7 @@ def test_balanced_samples_are_exact_across_blocks():
     sizes = ClassSizes(*np.bincount(np.concatenate(labels)).tolist())
     drawn, earlier = [], 0
     for number, own in enumerate(labels):
-        samples = balanced_rows(Block(0, number, None, own), sizes, (earlier, 0), 2000, [1])
+        samples = balanced_rows(Block(0, number, None, own, None, (earlier, 0)), sizes, 2000, [1])
         drawn.append([np.bincount(rows, minlength=len(own)) for rows in samples])
         earlier += int((~own).sum())
     times, is_rare = np.hstack(drawn), np.concatenate(labels)
