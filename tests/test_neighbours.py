@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from natalink.operators import neighbours, resampling
 from natalink.operators.neighbours import nearest_neighbours
-from natalink.operators.space import Residents
+from natalink.operators.space import Residents, SpaceTree
 from natalink.queries import sampling as queries
 from natalink.queries.sql import statement
 from tests.support import assert_same_rows, data_dir, examples_frame, rows_of, run_sql
@@ -47,16 +47,29 @@ def test_a_task_finds_what_brute_force_finds(seed, count, width, k):
     assert found[np.isfinite(distances)].tolist() == [row[2] for row in brute_force(points, k)]
 
 
-@pytest.mark.parametrize("unit_points, depth", [(1 << 17, 13), (40, 13), (100, 1)])
+@pytest.mark.parametrize("unit_points, depth", [(1 << 17, 13), (40, 13), (100, 2)])
 def test_the_search_is_exact_however_space_is_cut(spark, monkeypatch, setting, unit_points, depth):
     monkeypatch.setattr(neighbours, "UNIT_POINTS", unit_points)
-    monkeypatch.setattr(neighbours, "MAX_CELL_DEPTH", depth)
+    monkeypatch.setattr(neighbours, "LEVELS_PER_SAMPLE", depth)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     cohorts = {c: awkward_points(c, count) for c, count in enumerate([1200, 300, 3, 1])}
     expected = [(c, *row) for c, points in cohorts.items() for row in brute_force(points, 5)]
     assert_same_rows(nearest_neighbours(unlabelled(spark, cohorts), 5), expected)
 
 
+def test_visits_per_point_do_not_grow_with_the_data(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEVELS_PER_SAMPLE", 4)
+    visits = []
+    for count in (1000, 8000):
+        points, ids = np.random.default_rng(count).random((count, 2)), np.arange(count)
+        tree = SpaceTree(points, depth=1)
+        neighbours._divide_overfull_units(unlabelled(spark, {0: points}), tree, limit=60)
+        assert np.bincount(tree.locate(points)).max() <= 60
+        radius = Residents(ids, points).nearest(ids, points, 5, np.full(count, np.inf))[1][:, -1]
+        visits.append(sum(len(near) for _, near in tree.reach(points, radius)) / count)
+    assert visits[1] < 1.5 * visits[0] < 4
+
+
 def test_no_points_have_no_neighbours(spark):
     assert nearest_neighbours(unlabelled(spark, {}), 5).count() == 0
     assert resampling.synthetic_examples(unlabelled(spark, {})).count() == 0
