@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from pathlib import Path
 
 from pyspark.sql import Observation, SparkSession
 
@@ -13,13 +16,14 @@ from natalink.names import BIRTH_IDENTITY, DISTANCE, WEIGHT, YEAR
 from natalink.operators.dedupe import log_counts
 from natalink.operators.metrics import THRESHOLD_METRICS
 from natalink.plans import evaluation, incremental, linkage, loading, master
+from natalink.plans.ingest import ingest_tree
 from natalink.plans.modules import MODULES
 from natalink.plans.scoring import RiskModel
 from natalink.plans.study import Study, StudySettings
 from natalink.queries.catalog import QUERIES
 from natalink.runtime.session import build_session
 from natalink.sources.folder import SurveyFolder
-from natalink.sources.sinks import RESULT_FORMATS, YearlyTable, write_result
+from natalink.sources.sinks import RESULT_FORMATS, KeyedTable, YearlyTable, write_result
 from natalink.sources.survey import Survey, SurveyFileError
 from natalink.sources.tables import SurveyTables
 from natalink.streaming import endpoints
@@ -28,6 +32,12 @@ from natalink.streaming.jobs import JOBS
 log = logging.getLogger(__name__)
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every record of a CSV tree by file and year, and quarantine its broken lines."""
+    counts = ingest_tree(SurveyFolder(spark, args.csv, args.years), args.output).counts
+    counts.show(counts.count(), truncate=False)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the survey's modules as typed tables, by year."""
     survey = _survey(spark, args)
@@ -69,19 +79,21 @@ def study(spark: SparkSession, args: argparse.Namespace) -> None:
     run = Study(_survey(spark, args), args.output, settings)
     run.run().show(truncate=False)
     evaluation.held_out_metrics(run.prepared, run.model).show(vertical=True)
-    evaluation.top_features(evaluation.feature_importance(spark, run.model)).show(truncate=False)
+    run.top_features().show(truncate=False)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score births of a stored master table with a stored model."""
     births = YearlyTable(spark, args.master_table).read(args.years)
-    write_result(RiskModel.load(spark, args.model).score(births), args.output, args.result_format)
+    model = RiskModel.load(spark, args.model)
+    scores = model.explain(births) if args.explain else model.score(births)
+    write_result(scores, args.output, args.result_format)
 
 
 def upsert_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet batch of raw delivery records into the table of current ones."""
-    current = YearlyTable(spark, f"{args.output}/current")
-    keyless = YearlyTable(spark, f"{args.output}/keyless")
+    current = KeyedTable(spark, f"{args.output}/current")
+    keyless = KeyedTable(spark, f"{args.output}/keyless")
     incremental.upsert_deliveries(spark.read.parquet(args.batch), current, keyless)
 
 
@@ -93,7 +105,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the result of a ready-made query, and show its first rows."""
-    write_result(QUERIES[args.name](spark, args.tables), args.output, args.result_format).show()
+    run = QUERIES[args.name]
+    if "output" in inspect.signature(run).parameters:
+        result, path = run(spark, args.tables, args.output), f"{args.output}/result"
+    else:
+        result, path = run(spark, args.tables), args.output
+    write_result(result, path, args.result_format).show()
+    log.info("Stored the result in %s", path)
 
 
 def _survey(spark: SparkSession, args: argparse.Namespace) -> Survey:
@@ -103,6 +121,10 @@ def _survey(spark: SparkSession, args: argparse.Namespace) -> Survey:
     return tables.only(tables.years())
 
 
+def _read_labels(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="natalink")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -119,6 +141,10 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--years", nargs="+", help="default: every year found")
         return options
 
+    options = command(ingest, reads_survey=False)
+    options.add_argument("--csv", required=True, help="root of <year>/<module>/<FILE>_<year>.csv")
+    options.add_argument("--years", nargs="+", help="default: every year found")
+
     options = command(load)
     options.add_argument("--modules", nargs="+", choices=MODULES, default=list(MODULES))
     options.add_argument("--reload", action="store_true", help="replace years already stored")
@@ -136,12 +162,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument(
         "--fit-on-train", action="store_true", help="take fills and codes from train rows alone"
     )
+    options.add_argument("--exclude", nargs="+", default=(), help="features that no model may see")
+    options.add_argument(
+        "--labels", type=_read_labels, default={}, help="local JSON file of {feature: display name}"
+    )
     options.add_argument("--result-format", choices=RESULT_FORMATS, default="parquet")
 
     options = command(score, reads_survey=False)
     options.add_argument("--model", required=True, help="the model folder of a study")
     options.add_argument("--master-table", required=True, help="the output of build-master")
     options.add_argument("--years", nargs="+", help="default: every stored year")
+    options.add_argument("--explain", action="store_true", help="add each feature's contribution")
     options.add_argument("--result-format", choices=RESULT_FORMATS, default="parquet")
 
     options = command(upsert_deliveries, reads_survey=False)

@@ -56,17 +56,12 @@ def sex_by_birth(survey: Survey) -> DataFrame:
     return first_per_key(survey.records(files.REC21, [WOMAN, BIRTH, SEX]), BIRTH_KEY, ROW)
 
 
-def label_deliveries(deliveries: DataFrame, sexes: DataFrame) -> DataFrame:
-    """The weighed deliveries, a batch or a stream, with the child's sex and ``bajo_peso``."""
-    weighed = deliveries.where(F.col(WEIGHT).isNotNull())
-    with_sex = join_sides(weighed, [Side(sexes, BIRTH_KEY, reduced=True)])
-    return with_sex.withColumn(LABEL, is_low_weight())
-
-
 def labelled_births(survey: Survey, extra: Sequence[str] = ()) -> DataFrame:
     """One labelled row per weighed delivery record, with its stratum and any ``extra`` answers."""
     deliveries = survey.records(files.REC41, [WOMAN, BIRTH, WEIGHT, *extra])
-    return label_deliveries(deliveries, sex_by_birth(survey)).select(
+    weighed = deliveries.where(F.col(WEIGHT).isNotNull())
+    with_sex = join_sides(weighed, [Side(sex_by_birth(survey), BIRTH_KEY, reduced=True)])
+    return with_sex.withColumn(LABEL, is_low_weight()).select(
         ROW, *BIRTH_KEY, SEX, WEIGHT, LABEL, stratum_key(YEAR, LABEL).alias("estrato"), *extra
     )
 
@@ -105,7 +100,7 @@ def link_remaining_modules(survey: Survey) -> DataFrame:
         (survey.records(files.CSALUD08, required=False), MEMBER_KEY),
         (modules.discipline(survey).drop(HOUSEHOLD), BIRTH_KEY),
     ]
-    sides = [Side(frame.drop(ROW).distinct(), keys, reduced=True) for frame, keys in sources]
+    sides = [Side(*source, collapse=lambda df: df.drop(ROW).distinct()) for source in sources]
     joined = join_sides(birth_identities(survey), sides)
     return joined.select(*BIRTH_IDENTITY, *columns_except(joined, BIRTH_IDENTITY))
 

@@ -16,7 +16,7 @@ from natalink.plans.modules import with_household
 from natalink.runtime.scratch import materialize
 from natalink.runtime.session import run_concurrently
 from natalink.sources.layouts import REC41
-from natalink.sources.sinks import YearlyTable
+from natalink.sources.sinks import KeyedTable, YearlyTable
 from natalink.sources.survey import Survey, read_fields
 from natalink.sources.tables import distinct_years
 
@@ -30,26 +30,7 @@ def read_deliveries(cells: DataFrame, keep: Sequence[str] = ARRIVAL_COLUMNS) ->
     return with_household(read_fields(cells, REC41.fields, keep))
 
 
-def upsert(
-    table: YearlyTable, batch: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> None:
-    """Make the table hold, per key, the whole row with the greatest ``version``, nulls oldest.
-
-    Only the batch's years are rewritten. The result depends neither on how batches are cut and
-    ordered nor on how often one is applied.
-    """
-    batch = materialize(batch, "batch")
-    years, keys = distinct_years(batch), list(keys)
-    stored = table.read(years) if table.years() else batch.limit(0)
-    # Stored rows that the batch does not touch pass by the aggregate.
-    touched = batch.select(*keys).distinct()
-    versions = stored.join(touched, keys, "left_semi").unionByName(batch)
-    newest = F.max_by(F.struct(*batch.columns), F.struct(*version)).alias("row")
-    latest = versions.groupBy(*keys).agg(newest).select("row.*")
-    table.replace_years(latest.unionByName(stored.join(touched, keys, "left_anti")), years)
-
-
-def upsert_deliveries(cells: DataFrame, current: YearlyTable, quarantine: YearlyTable) -> None:
+def upsert_deliveries(cells: DataFrame, current: KeyedTable, quarantine: KeyedTable) -> None:
     """Merge raw delivery records into the table of each birth's latest version.
 
     Records that name no birth go to the quarantine with their raw cells.
@@ -58,8 +39,8 @@ def upsert_deliveries(cells: DataFrame, current: YearlyTable, quarantine: Yearly
     keyless = records.where(f"NOT ({HAS_BIRTH_KEY})").select(*cells.columns)
     keyed = records.where(HAS_BIRTH_KEY).drop(*columns_except(cells, ARRIVAL_COLUMNS))
     run_concurrently(cells.sparkSession, [
-        lambda: upsert(current, keyed, BIRTH_KEY, [SENT_AT, ROW]),
-        lambda: upsert(quarantine, keyless, [YEAR, ROW], [SENT_AT]),
+        lambda: current.upsert(keyed, BIRTH_KEY, [SENT_AT, ROW]),
+        lambda: quarantine.upsert(keyless, [YEAR, ROW], [SENT_AT]),
     ])
 
 

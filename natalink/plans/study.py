@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +16,7 @@ from natalink.operators.dedupe import log_counts
 from natalink.operators.metrics import check_threshold_metric
 from natalink.operators.preparation import Preparation
 from natalink.operators.sampling import SEED, TEST_SHARE
-from natalink.plans.evaluation import evaluation_table, feature_importance
+from natalink.plans.evaluation import evaluation_table, feature_importance, top_features
 from natalink.plans.linkage import check_required_files, link_survey
 from natalink.plans.master import build_master
 from natalink.plans.scoring import RiskModel
@@ -36,12 +36,16 @@ IMPORTANCE_TABLE = "importancia_variables"
 
 @dataclass(frozen=True)
 class StudySettings:
+    """``exclude`` names features that no model may see; ``labels`` gives features display names."""
+
     seed: int = SEED
     test_share: float = TEST_SHARE
     threshold_metric: str = "f1"
     resample: bool = False
     fit_on_train: bool = False
     result_format: str = "parquet"
+    exclude: Sequence[str] = ()
+    labels: Mapping[str, str] = field(default_factory=dict)
 
 
 class Study:
@@ -99,9 +103,13 @@ class Study:
     @cached_property
     def model(self) -> RiskModel:
         if not self._has("model"):
-            self._selection.winner.save(self._path("model"))
+            self._selection.winner.with_train_rows(self.prepared.train).save(self._path("model"))
         return RiskModel.load(self.spark, self._path("model"))
 
+    def top_features(self) -> DataFrame:
+        """The winner's leading features, with their display labels."""
+        return top_features(feature_importance(self.spark, self.model), self.settings.labels)
+
     @cached_property
     def _fresh_preparation(self) -> Prepared:
         prepare = prepare_fitted_on_train if self.settings.fit_on_train else prepare_training
@@ -111,7 +119,7 @@ class Study:
     def _selection(self) -> Selection:
         settings = self.settings
         return train_and_select(
-            self.prepared,
+            self.prepared.without(settings.exclude),
             self.candidates,
             settings.seed,
             settings.threshold_metric,
@@ -148,6 +156,8 @@ class Study:
         path = self._path("study.json")
         learners = {name: repr(learner) for name, learner in self.candidates.items()}
         claim = {"years": self.survey.years(), **asdict(self.settings), "candidates": learners}
+        claim["exclude"] = sorted(set(self.settings.exclude))
+        del claim["labels"]
         if not self._files.exists(path):
             with self._files.staged(path) as staging:
                 self._files.write_bytes(staging, json.dumps(claim, indent=1).encode())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -26,7 +26,7 @@ from natalink.operators.dedupe import COPIES, dedupe_ignoring, log_counts, obser
 from natalink.operators.packing import pack, packed_columns, value_column, value_names
 from natalink.operators.preparation import Preparation
 from natalink.operators.sampling import FOLDS, SEED, TEST_SHARE, stratified_folds, stratified_split
-from natalink.runtime.scratch import materialize
+from natalink.runtime.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +63,17 @@ class Prepared:
     def test(self) -> DataFrame:
         return self.table.where(F.col("split") == "test")
 
+    def without(self, names: Iterable[str]) -> Prepared:
+        """The same rows without some features; unknown names change nothing.
+
+        Rows may become equal by this, so they are given their ``row_id`` first.
+        """
+        if not (left_out := set(names) & set(self.features)):
+            return self
+        table = with_row_id(self.table)
+        narrower = pack(table, columns_except(table, [FEATURES]), FEATURES, drop=left_out)
+        return Prepared(materialize(narrower, "prepared"), self.preparation)
+
 
 def feature_names(master: DataFrame, patterns: Sequence[str] = POST_BIRTH_PATTERNS) -> list[str]:
     """Everything but ids, year, weight, location and post-birth columns, in code-point order."""
@@ -116,7 +127,9 @@ def prepare_training(
     """:func:`prepare_unsplit`, with a ``split`` that keeps the mix of years and labels."""
     unsplit = prepare_unsplit(master, patterns)
     table = stratified_split(unsplit.table, [YEAR, LABEL], ROW_KEY, test_share, seed)
-    return Prepared(materialize(table.select(*PREPARED_COLUMNS), "prepared"), unsplit.preparation)
+    table = materialize(table.select(*PREPARED_COLUMNS), "prepared")
+    release(unsplit.table)
+    return Prepared(table, unsplit.preparation)
 
 
 def prepare_fitted_on_train(
@@ -139,17 +152,19 @@ def prepare_fitted_on_train(
     distinct = materialize(distinct, "weighed")
     drawn = stratified_split(distinct, [YEAR, LABEL], keys, test_share, seed)
     split = materialize(drawn, "split")
+    release(distinct)
     preparation = fit_preparation(split.where("split = 'train'"), features)
     table = encode_births(split, preparation, features, carry=["split"]).select(*PREPARED_COLUMNS)
     return Prepared(materialize(table, "prepared"), preparation)
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
-    """Prepared rows with a ``row_id`` that follows from their content alone."""
-    return rows.withColumn(ROW_ID, F.xxhash64(*ROW_KEY))
+    """Prepared rows with a ``row_id`` that follows from their content, unless they have one."""
+    return rows if ROW_ID in rows.columns else rows.withColumn(ROW_ID, F.xxhash64(*ROW_KEY))
 
 
 def deal_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Prepared rows with their validation ``fold``."""
-    dealt = with_row_id(stratified_folds(rows, LABEL, ROW_KEY, folds, seed))
+    key = (*ROW_KEY, ROW_ID) if ROW_ID in rows.columns else ROW_KEY
+    dealt = with_row_id(stratified_folds(rows, LABEL, key, folds, seed))
     return materialize(dealt.select(BIRTH_ROW, ROW_ID, "fold", LABEL, FEATURES), "folds")

@@ -5,25 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from natalink.plans import attrition, births, households, incremental, linkage, master
+from natalink.queries.shared import output_path
 from natalink.runtime.scratch import scratch_path
 from natalink.sources.layouts import REC21, REC41
-from natalink.sources.sinks import YearlyTable
+from natalink.sources.sinks import KeyedTable, YearlyTable
 from natalink.sources.tables import SurveyTables, distinct_years
 
 
 def link_births(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine modules linked into decoded births, without duplicates within a year."""
-    return linkage.link_survey(SurveyTables(spark, data_dir))
+    """Nine modules linked into decoded births, without duplicates within a year.
+
+    The session's query listeners receive its row and column counts as the metrics ``linked``.
+    """
+    return linkage.link_survey(SurveyTables(spark, data_dir), counts="linked")
 
 
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linked births of all years, with province figures and the distance to the capital."""
-    return master.survey_master(SurveyTables(spark, data_dir))
+    """The linked births of all years, with province figures and the distance to the capital.
+
+    The session's query listeners receive its row and column counts as the metrics ``master``.
+    """
+    return master.survey_master(SurveyTables(spark, data_dir), counts="master")
 
 
 def master_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the master table, latest year first."""
-    return master.preview(build_master(spark, data_dir))
+    return master.preview(master.survey_master(SurveyTables(spark, data_dir)))
 
 
 def linkage_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +73,11 @@ def capital_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.capital_distance(SurveyTables(spark, data_dir))
 
 
-def upsert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current version of each delivery, after merging the mid-year and year-end batches."""
     records = SurveyTables(spark, data_dir).table(REC41.table)
-    current = YearlyTable(spark, scratch_path(spark, "deliveries"))
-    quarantine = YearlyTable(spark, scratch_path(spark, "keyless"))
+    current = KeyedTable(spark, output_path(spark, output, "current"))
+    quarantine = KeyedTable(spark, output_path(spark, output, "keyless"))
     by_mid_year = f"month({incremental.SENT_AT}) <= 6"
     for batch in (by_mid_year, f"({by_mid_year}) IS NOT TRUE"):
         incremental.upsert_deliveries(records.where(batch), current, quarantine)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from natalink.plans import loading, modules
-from natalink.runtime.scratch import materialize, scratch_path
+from natalink.queries.shared import output_path
+from natalink.runtime.scratch import materialize
 from natalink.sources.lines import check_headers, faulty_lines
 from natalink.sources.sinks import write_result
 from natalink.sources.tables import SurveyTables
@@ -76,11 +77,11 @@ def module_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     return modules.programs(SurveyTables(spark, data_dir))
 
 
-def load_survey_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_survey_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all 13 modules by year, and report their rows and households."""
     tables = SurveyTables(spark, data_dir)
     survey = tables.only(tables.years())
-    stored = loading.load_survey_years(survey, scratch_path(spark, "modules"))
+    stored = loading.load_survey_years(survey, output_path(spark, output, "modules"))
     return loading.module_sizes(stored, survey.years())
 
 
@@ -89,8 +90,9 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_headers(SurveyTables(spark, data_dir).lines())
 
 
-def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The CSV lines with a fault. The unusable ones are also written to a quarantine table."""
     faults = materialize(faulty_lines(SurveyTables(spark, data_dir).lines()), "faults")
-    write_result(faults.where("rejected").drop("rejected"), scratch_path(spark, loading.QUARANTINE))
+    quarantine = output_path(spark, output, loading.QUARANTINE)
+    write_result(faults.where("rejected").drop("rejected"), quarantine)
     return faults.drop("header")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from natalink.operators import metrics
 from natalink.operators.columns import columns_except
 from natalink.plans.study import METRICS_TABLE
-from natalink.runtime.scratch import checkpoint, scratch_path
+from natalink.queries.shared import output_path
+from natalink.runtime.scratch import checkpoint
 from natalink.sources.layouts import SCORES_TABLE
 from natalink.sources.sinks import write_result
 from natalink.sources.tables import table_path
@@ -47,12 +48,12 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.binary_metrics(_score_log(spark, data_dir), BY_FOLD)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each model's mean fold measures and each run's winner; also written as CSV."""
     means = metrics.leaderboard(fold_metrics(spark, data_dir), ["run_name"], "modelo")
     board = metrics.with_percentages(means)
     board = checkpoint(board.select(*columns_except(board, ["is_best"]), "is_best"))
-    write_result(board, f"{scratch_path(spark, 'results')}/{METRICS_TABLE}", "csv")
+    write_result(board, output_path(spark, output, METRICS_TABLE), "csv")
     return board
 
 

@@ -3,18 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from natalink.functions.outcome import apply_threshold
+from natalink.models.explanation import explain, tally_rows
 from natalink.models.fitted import score
+from natalink.models.validation import MODEL
 from natalink.names import BIRTH_ROW, FEATURES, LABEL, YEAR
 from natalink.operators.metrics import SCORE
 from natalink.plans import evaluation, selection
-from natalink.plans.study import IMPORTANCE_TABLE, SCORED_TABLE, Study
+from natalink.plans.study import IMPORTANCE_TABLE, SCORED_TABLE, Study, StudySettings
 from natalink.plans.training import Prepared, prepare_training, prepare_unsplit
-from natalink.queries.shared import stored_master, stored_model_and_new_births
-from natalink.runtime.scratch import scratch_path
+from natalink.queries.shared import output_path, stored_master, stored_model_and_new_births
+from natalink.runtime.scratch import release, scratch_path
 from natalink.sources.sinks import write_result
 from natalink.sources.tables import SurveyTables
 
+# The health card and the age at a development check exist only once the child is born.
+KNOWN_AFTER_BIRTH = ("tiene_carnet_salud", "edad_meses_eval_desarrollo")
+# English captions for the usual risk factors.
+CHART_LABELS = {
+    "altitud_metros": "Altitude of the home",
+    "consumio_suplemento_hierro_embarazo": "Iron during pregnancy",
+    "controles_prenatales_num": "Antenatal visits",
+    "distance_km_capital_province": "Distance to the province capital",
+    "intervalo_nacimiento_anterior_meses": "Time since the previous birth",
+    "madre_hemoglobina_ajustada": "Mother's haemoglobin",
+    "madre_imc": "Mother's body mass index",
+    "madre_peso_kg": "Mother's weight",
+    "madre_talla_cm": "Mother's height",
+    "puntaje_riqueza": "Household wealth",
+}
+
 
 def fit_balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared birth, scored by a forest whose trees see balanced samples."""
@@ -53,14 +73,16 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.trace_early_stopping(_prepared(spark, data_dir))
 
 
-def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_select(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The four candidates' validation measures. The winner is refitted and stored."""
-    return _select_and_store(spark, data_dir, resample=False)
+    return _select_and_store(spark, data_dir, output, resample=False)
 
 
-def train_and_select_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_select_resampled(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The same comparison, with every fit's rows oversampled and cleaned of Tomek links."""
-    return _select_and_store(spark, data_dir, resample=True)
+    return _select_and_store(spark, data_dir, output, resample=True)
 
 
 def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,22 +109,56 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner's five most important features with their display labels, ready for a chart."""
-    return evaluation.top_features(feature_importance(spark, data_dir))
+    return evaluation.top_features(feature_importance(spark, data_dir), CHART_LABELS)
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The new year's births, scored by a model that was fitted on the year before and stored."""
-    model, new_births = stored_model_and_new_births(spark, data_dir)
+    model, new_births = stored_model_and_new_births(spark, data_dir, output)
     return model.score(new_births)
 
 
-def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_study_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study, and count the rows that each stage has stored."""
-    return Study(SurveyTables(spark, data_dir), scratch_path(spark, "study")).run()
+    return Study(SurveyTables(spark, data_dir), output_path(spark, output, "study")).run()
+
+
+def study_without_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every birth of the leak-free training table, scored by a study without post-birth answers."""
+    settings = StudySettings(fit_on_train=True, exclude=KNOWN_AFTER_BIRTH)
+    study = Study(SurveyTables(spark, data_dir), output_path(spark, output, "study"), settings)
+    study.run()
+    rows, winner = study.prepared.table, study.model
+    return rows.select(
+        BIRTH_ROW,
+        YEAR,
+        LABEL,
+        "split",
+        F.lit(winner.name).alias(MODEL),
+        F.lit(winner.threshold).alias("threshold"),
+        F.lit(len(winner.features)).alias("n_features"),
+        winner.probability(rows),
+    ).withColumn("predicted", apply_threshold(SCORE, winner.threshold))
+
+
+def explain_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score of the shallow boosted trees, broken into the contributions of the features."""
+    prepared = _prepared(spark, data_dir)
+    model = selection.fit_model(prepared.train, selection.CANDIDATES["boosted_sqrt"])
+    tally = tally_rows(model, prepared.train, len(prepared.features))
+    explained = prepared.table.withColumn("found", explain(spark, model, tally, prepared.features))
+    return explained.select(BIRTH_ROW, YEAR, LABEL, "split", "found.*")
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> Prepared:
-    return prepare_training(stored_master(spark, data_dir))
+    master = stored_master(spark, data_dir)
+    prepared = prepare_training(master)
+    release(master)
+    return prepared
 
 
 def _fit_and_score(prepared: Prepared, candidate: str) -> DataFrame:
@@ -111,7 +167,10 @@ def _fit_and_score(prepared: Prepared, candidate: str) -> DataFrame:
     return prepared.table.select(BIRTH_ROW, YEAR, LABEL, "split", probability.alias(SCORE))
 
 
-def _select_and_store(spark: SparkSession, data_dir: str, resample: bool) -> DataFrame:
-    result = selection.train_and_select(_prepared(spark, data_dir), resample=resample)
-    result.winner.save(scratch_path(spark, "model"))
+def _select_and_store(
+    spark: SparkSession, data_dir: str, output: str | None, resample: bool
+) -> DataFrame:
+    prepared = _prepared(spark, data_dir)
+    result = selection.train_and_select(prepared, resample=resample)
+    result.winner.with_train_rows(prepared.train).save(output_path(spark, output, "model"))
     return result.comparison

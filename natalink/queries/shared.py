@@ -16,13 +16,20 @@ from natalink.sources.tables import SurveyTables
 FITTING_YEAR, SCORING_YEAR = "2023", "2024"
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a query stores something beside its result; without ``output``, only for a while."""
+    return f"{output.rstrip('/')}/{name}" if output else scratch_path(spark, name)
+
+
 def stored_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table, computed once for a job that reads it several times."""
     return materialize(survey_master(SurveyTables(spark, data_dir)), "master")
 
 
-def stored_model_and_new_births(spark: SparkSession, data_dir: str) -> tuple[RiskModel, DataFrame]:
+def stored_model_and_new_births(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> tuple[RiskModel, DataFrame]:
     """A model of the fitting year as loaded from storage, and the scoring year's master rows."""
-    master, path = stored_master(spark, data_dir), scratch_path(spark, "model")
+    master, path = stored_master(spark, data_dir), output_path(spark, output, "model")
     fit_for_scoring(master.where(F.col(YEAR) == FITTING_YEAR)).save(path)
     return RiskModel.load(spark, path), master.where(F.col(YEAR) == SCORING_YEAR)

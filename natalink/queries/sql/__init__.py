@@ -92,8 +92,8 @@ def _one_row_per_cell(name: str) -> str:
     layout = _FILES[name]
     cells = ", ".join(
         f"struct_pack(raw_name := {f.raw!r}, name := {f.name!r}, kind := {f.kind.value!r}, "
-        f"in_key := {f.name in layout.key}, cell := {f.raw})"
-        for f in layout.fields
+        f"in_key := {f.name in layout.key}, place := {place}, cell := {f.raw})"
+        for place, f in enumerate(layout.fields)
     )
     return (
         f"SELECT {layout.name!r} AS source_file, {layout.arrives_as_lines} AS from_lines, "

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -55,6 +56,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
+def materialize_by_key(df: DataFrame, keys: Sequence[str], purpose: str) -> DataFrame:
+    """:func:`materialize` in hash buckets, so that no join on the keys shuffles the table again."""
+    spark, name = df.sparkSession, f"natalink_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, purpose))
+    table = spark.table(name)
+    # The frame has learned the layout, so the catalog need not keep the name.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that :func:`materialize` returned; other frames are left alone."""
     for table in tables:

@@ -5,17 +5,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from natalink.names import YEAR
-from natalink.operators.bounded import local_frame
+from natalink.operators.bounded import collect_bounded, local_frame
 from natalink.operators.columns import union_all
 from natalink.operators.packing import unpack
 from natalink.runtime.files import Files, escape_glob
+from natalink.runtime.scratch import materialize, release
+from natalink.runtime.session import shuffle_partitions
 
 RESULT_FORMATS = ("parquet", "csv")
 CSV_OPTIONS = {
@@ -26,6 +28,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CSV_SCHEMA_FILE = "_schema.json"
+_BUCKET = "key_bucket"
+_PART = f"{YEAR} || '/' || {_BUCKET}"
 
 
 def write_result(df: DataFrame, path: str, result_format: str = "parquet") -> DataFrame:
@@ -67,10 +71,9 @@ def read_by_year(
     return stored if years is None else stored.where(F.col(YEAR).isin(years))
 
 
-class YearlyTable:
-    """A Parquet table whose survey years can be replaced, several at once, in one step.
+class _VersionedTable:
+    """New rows go to a new folder; then a small numbered file says which folder holds which part.
 
-    New rows go to a new folder; then a small numbered file says which folder holds which year.
     A job that stops earlier leaves the previous version in force. One job may write at a time.
     """
 
@@ -79,45 +82,93 @@ class YearlyTable:
         self.path = str(path).rstrip("/")
         self._files = Files(spark)
 
-    def years(self) -> list[str]:
-        """The years that have been stored, even if without rows."""
-        return sorted(self._current()["folders"])
+    def unused_folders(self) -> list[str]:
+        """Data of earlier versions and of stopped jobs, for the owner's retention policy."""
+        in_use = set(self._current()["folders"].values())
+        folders = self._files.glob(f"{escape_glob(self.path)}/data-*")
+        return [folder.path for folder in folders if folder.name not in in_use]
 
-    def read(self, years: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of some years or all. Later writes do not affect the returned frame."""
+    def _current(self) -> dict:
+        versions = self._files.glob(f"{escape_glob(self.path)}/versions/*.json")
+        if not versions:
+            return {"number": 0, "schema": None, "folders": {}}
+        return json.loads(self._files.read_bytes(versions[-1].path))
+
+    def _read(self, parts: Iterable[str] | None, read_folder: Callable) -> DataFrame:
         version = self._current()
         if version["schema"] is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
         schema = StructType.fromJson(version["schema"])
-        wanted = set(version["folders"] if years is None else years)
-        years_in = defaultdict(list)
-        for year, folder in version["folders"].items():
-            if year in wanted:
-                years_in[f"{self.path}/{folder}"].append(year)
-        parts = [read_by_year(self.spark, path, schema, held) for path, held in years_in.items()]
-        return union_all(parts) if parts else local_frame(self.spark, [], schema)
-
-    def replace_years(self, rows: DataFrame, years: Iterable[str]) -> None:
-        """Make ``rows`` the whole content of these years; all other years stay as they are."""
+        wanted = set(version["folders"] if parts is None else parts)
+        parts_in = defaultdict(list)
+        for part, folder in version["folders"].items():
+            if part in wanted:
+                parts_in[f"{self.path}/{folder}"].append(part)
+        frames = [read_folder(self.spark, path, schema, held) for path, held in parts_in.items()]
+        return union_all(frames) if frames else local_frame(self.spark, [], schema)
+
+    def _replace(self, rows: DataFrame, by: list[str], parts: Iterable[str], **notes) -> None:
         previous = self._current()
         number, folder = previous["number"] + 1, f"data-{uuid.uuid4().hex}"
-        rows.write.partitionBy(YEAR).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*by).parquet(f"{self.path}/{folder}")
         version = {
             "number": number,
             "schema": rows.schema.jsonValue(),
-            "folders": previous["folders"] | dict.fromkeys(years, folder),
+            "folders": previous["folders"] | dict.fromkeys(parts, folder),
+            **notes,
         }
         with self._files.staged(f"{self.path}/versions/{number:012d}.json") as staging:
             self._files.write_bytes(staging, json.dumps(version).encode())
 
-    def unused_folders(self) -> list[str]:
-        """Data of earlier versions and of stopped jobs, for the owner's retention policy."""
-        in_use = set(self._current()["folders"].values())
-        folders = self._files.glob(f"{escape_glob(self.path)}/data-*")
-        return [folder.path for folder in folders if folder.name not in in_use]
 
-    def _current(self) -> dict:
-        versions = self._files.glob(f"{escape_glob(self.path)}/versions/*.json")
-        if not versions:
-            return {"number": 0, "schema": None, "folders": {}}
-        return json.loads(self._files.read_bytes(versions[-1].path))
+class YearlyTable(_VersionedTable):
+    """A Parquet table whose survey years can be replaced, several at once, in one step."""
+
+    def years(self) -> list[str]:
+        """The years that have been stored, even if without rows."""
+        return sorted(self._current()["folders"])
+
+    def read(self, years: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some years or all. Later writes do not affect the returned frame."""
+        return self._read(years, read_by_year)
+
+    def replace_years(self, rows: DataFrame, years: Iterable[str]) -> None:
+        """Make ``rows`` the whole content of these years; all other years stay as they are."""
+        self._replace(rows, [YEAR], years)
+
+
+class KeyedTable(_VersionedTable):
+    """A Parquet table with one row per key, whose years are divided into hash buckets.
+
+    The first write fixes the number of buckets, by default that of the shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        super().__init__(spark, path)
+        self._buckets = buckets or shuffle_partitions(spark)
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the returned frame."""
+        return self._read(None, _read_buckets).drop(_BUCKET)
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+        """Make the table hold, per key, the whole row with the greatest ``version``, nulls oldest.
+
+        Only the buckets that the batch touches are read and rewritten. The result depends neither
+        on how batches are cut and ordered nor on how often one is applied.
+        """
+        current = self._current()
+        buckets = current.get("buckets", self._buckets)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        rows = batch = materialize(batch.withColumn(_BUCKET, bucket), "batch")
+        touched = [part for part, in collect_bounded(batch.selectExpr(_PART).distinct(), "buckets")]
+        if current["schema"]:
+            rows = batch.unionByName(self._read(touched, _read_buckets))
+        newest = F.max_by(F.struct(*batch.columns), F.struct(*version)).alias("row")
+        latest = rows.groupBy(*keys).agg(newest).select("row.*").hint("rebalance", YEAR, _BUCKET)
+        self._replace(latest, [YEAR, _BUCKET], touched, buckets=buckets)
+        release(batch)
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: StructType, parts: list) -> DataFrame:
+    return read_by_year(spark, path, schema).where(F.expr(_PART).isin(parts))

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from natalink.names import YEAR
@@ -27,6 +27,21 @@ BYTES_PER_BATCH = 16 << 30
 SCORES_SCHEMA = (
     "case_id bigint, run_name string, modelo string, fold int, outcome int, probability double"
 )
+# State never expires here, so it must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _writer(stream: DataFrame, trigger: Mapping) -> DataStreamWriter:
+    """Selects RocksDB for the session, unless its owner has chosen a state store."""
+    settings = stream.sparkSession.conf
+    for key, value in STATE_SETTINGS.items():
+        settings.set(key, settings.get(key, value))
+    return stream.writeStream.trigger(**trigger)
 
 
 def cells_schema(layout: Layout) -> str:
@@ -60,7 +75,7 @@ class AppendedTable:
     folder: str
 
     def start(self, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
-        writer = self.stream.writeStream.format("parquet").trigger(**trigger)
+        writer = _writer(self.stream, trigger).format("parquet")
         if YEAR in self.stream.columns:
             writer = writer.partitionBy(YEAR)
         return writer.start(f"{self.folder}/rows", checkpointLocation=f"{self.folder}/checkpoint")
@@ -87,8 +102,8 @@ class SummaryTable:
             finally:
                 figures.unpersist()
 
-        writer = self.stream.writeStream.outputMode("complete").foreachBatch(publish)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = _writer(self.stream, trigger).outputMode("complete").foreachBatch(publish)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def read(self) -> DataFrame:
         return self._table().read()

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natalink.names import BIRTH_KEY
 from natalink.plans.births import sex_by_birth
-from natalink.runtime.scratch import materialize
+from natalink.runtime.files import Files
+from natalink.runtime.scratch import materialize_by_key
 from natalink.sources.layouts import REC21, REC41, RECH1, SCORES_TABLE, Layout
+from natalink.sources.sinks import read_result, write_result
 from natalink.sources.tables import SurveyTables, table_path
 from natalink.streaming import transforms
 from natalink.streaming.endpoints import (
@@ -37,14 +40,26 @@ def distinct_members(spark: SparkSession, landed: str, output: str) -> Tables:
 
 
 def link_deliveries(spark: SparkSession, landed: str, output: str) -> Tables:
-    """Each pair of a birth record and its delivery record, labelled."""
+    """Each pair of a birth record and its delivery record, labelled.
+
+    Hot keys are looked for when the job first starts, and stored beside its checkpoint.
+    """
+    files, path = Files(spark), f"{output}/hot_keys"
+    if not files.exists(path) and not files.exists(f"{output}/checkpoint"):
+        so_far = (
+            spark.read.schema(cells_schema(layout)).parquet(table_path(landed, layout.table))
+            for layout in (REC21, REC41)
+        )
+        if (found := transforms.hot_birth_keys(*so_far)) is not None:
+            write_result(found, path)
+    hot = read_result(spark, path) if files.exists(path) else None
     births, deliveries = _records(spark, landed, REC21), _records(spark, landed, REC41)
-    return [AppendedTable(transforms.pair_births_with_deliveries(births, deliveries), output)]
+    return [AppendedTable(transforms.pair_births_with_deliveries(births, deliveries, hot), output)]
 
 
 def monthly_low_weight(spark: SparkSession, landed: str, output: str) -> Tables:
     """Monthly rates, by the birth roster as it is when the job starts."""
-    sexes = materialize(sex_by_birth(SurveyTables(spark, landed)), "sexes")
+    sexes = materialize_by_key(sex_by_birth(SurveyTables(spark, landed)), BIRTH_KEY, "sexes")
     monthly = transforms.monthly_low_weight(_records(spark, landed, REC41), sexes)
     return [SummaryTable(monthly, output)]
 

@@ -2,7 +2,7 @@
 
 None of them sets a watermark. Field teams send records months late or without a time, and no
 record may be dropped or repeated for that. State therefore grows with the distinct keys, and
-belongs in the RocksDB state store, which the library's own sessions select.
+belongs in the RocksDB state store, which the library's sinks select when they start.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import Kind, any_unreadable
-from natalink.functions.outcome import RISK_TIERS, is_low_weight, risk_tier
+from natalink.functions.outcome import BOY, RISK_TIERS, is_low_weight, risk_tier
 from natalink.names import BIRTH, BIRTH_KEY, BIRTH_ROW, LABEL, ROW, SEX, WEIGHT, WOMAN, YEAR
 from natalink.operators.columns import columns_except
-from natalink.plans.births import label_deliveries
+from natalink.operators.joins import find_hot_keys, join_in_parts
 from natalink.plans.incremental import ARRIVAL_COLUMNS, HAS_BIRTH_KEY, SENT_AT, read_deliveries
 from natalink.sources.layouts import REC21, REC41, RECH1, Layout
 from natalink.sources.survey import read_fields
@@ -47,32 +47,57 @@ def distinct_members(cells: DataFrame) -> DataFrame:
     return drop_repeats(read_fields(cells, RECH1.fields, keep=[YEAR]))
 
 
-def pair_births_with_deliveries(birth_cells: DataFrame, delivery_cells: DataFrame) -> DataFrame:
-    """A labelled row for every pair of records of one birth, as soon as both have arrived."""
+def hot_birth_keys(birth_cells: DataFrame, delivery_cells: DataFrame) -> DataFrame | None:
+    """The keys that hold too many of the records landed so far for one task."""
+    return find_hot_keys(*_sides(birth_cells, delivery_cells), list(BIRTH_KEY))
 
+
+def pair_births_with_deliveries(
+    birth_cells: DataFrame, delivery_cells: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """A labelled row for every pair of records of one birth, as soon as both have arrived.
+
+    The state of the ``hot`` keys is spread over many tasks. They must not change between restarts.
+    """
+    (births, deliveries), key = _sides(birth_cells, delivery_cells), list(BIRTH_KEY)
+    if hot is None:
+        pairs = births.join(deliveries, key)
+    else:
+        pairs = join_in_parts(births, deliveries, key, "inner", hot)
+    return pairs.select(BIRTH_ROW, "delivery_row", *key, SEX, WEIGHT, is_low_weight().alias(LABEL))
+
+
+def _sides(birth_cells: DataFrame, delivery_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     def side(cells: DataFrame, layout: Layout, answer: str, row: str) -> DataFrame:
         records = read_fields(cells, map(layout.field, (WOMAN, BIRTH, answer)), keep=(ROW, YEAR))
         return records.where(HAS_BIRTH_KEY).withColumnRenamed(ROW, row)
 
     births = side(birth_cells, REC21, SEX, BIRTH_ROW)
-    deliveries = side(delivery_cells, REC41, WEIGHT, "delivery_row")
-    return births.join(deliveries, list(BIRTH_KEY)).select(
-        BIRTH_ROW, "delivery_row", *BIRTH_KEY, SEX, WEIGHT, is_low_weight().alias(LABEL)
-    )
+    return births, side(delivery_cells, REC41, WEIGHT, "delivery_row")
 
 
 def monthly_low_weight(delivery_cells: DataFrame, sexes: DataFrame) -> DataFrame:
     """The low-weight rate per year and month of sending, in UTC whatever the session's zone.
 
-    ``sexes`` is read for every batch, so it should be a stored table.
+    Records are counted where they are read, as if the child were a boy and as if not, so a hot key
+    reaches the join as a few rows. Every batch reads ``sexes``, so it should be bucketed by key.
     """
     fields = map(REC41.field, (WOMAN, BIRTH, WEIGHT))
-    labelled = label_deliveries(read_fields(delivery_cells, fields, (YEAR, SENT_AT)), sexes)
+    weighed = read_fields(delivery_cells, fields, (YEAR, SENT_AT)).where(F.isnotnull(WEIGHT))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(SENT_AT) / SECONDS_PER_DAY).cast("int"))
-    return labelled.groupBy(YEAR, F.date_format(day, "yyyy-MM").alias("sent_month")).agg(
-        F.expr("count(*) AS n_births"),
-        F.expr(f"sum({LABEL}) AS n_low"),
-        F.expr(f"sum({LABEL}) / count(*) AS low_rate"),
+    amounts = {
+        "records": F.lit(1),
+        "low_if_boy": is_low_weight(sex=F.lit(BOY)),
+        "low_otherwise": is_low_weight(sex=F.lit(None)),
+    }
+    month = F.date_format(day, "yyyy-MM").alias("sent_month")
+    rows = weighed.select(*BIRTH_KEY, month, *(c.cast("long").alias(n) for n, c in amounts.items()))
+    with_sex = _sum_in_batches(rows, list(amounts)).join(sexes, list(BIRTH_KEY), "left")
+    low = f"sum(IF({SEX} = {BOY}, low_if_boy, low_otherwise))"
+    return with_sex.groupBy(YEAR, "sent_month").agg(
+        F.expr("sum(records) AS n_births"),
+        F.expr(f"{low} AS n_low"),
+        F.expr(f"{low} / sum(records) AS low_rate"),
     )
 
 
@@ -89,10 +114,18 @@ def drop_repeats(stream: DataFrame) -> DataFrame:
     Streaming deduplication has no map-side step, so a flood of copies would all go to one task.
     They are first thinned out where they are read.
     """
+    return _sum_in_batches(stream, []).dropDuplicates()
+
+
+def _sum_in_batches(stream: DataFrame, amounts: list[str]) -> DataFrame:
+    """Within each Arrow batch, merge the rows that differ only in the amounts."""
+    names, keys = stream.columns, columns_except(stream, amounts)
 
-    def distinct_in_batch(batches):
+    def merge(batches):
         for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            sums = groups.aggregate([(name, "sum") for name in amounts])
+            sums = sums.rename_columns({f"{name}_sum": name for name in amounts})
+            yield from sums.select(names).to_batches()
 
-    return stream.mapInArrow(distinct_in_batch, stream.schema.toNullable()).dropDuplicates()
+    return stream.mapInArrow(merge, stream.schema.toNullable())

@@ -33,6 +33,7 @@ SAME_NAME = [
     reports.province_priority, reports.distance_by_province,
 ]
 STATEMENTS = {query: query.__name__ for query in SAME_NAME} | {
+    audits.apply_inferred_types: "values_by_inferred_type",
     linkage.add_survey_year: "build_master",
     linkage.upsert_deliveries: "current_deliveries",
     streams.stream_ingest_deliveries: "validated_deliveries",
@@ -73,6 +74,7 @@ def test_with_hot_keys_split_and_nothing_broadcast(spark, odd, small_keys_are_ho
     audits.column_profile, preparation.apply_saved_preparation, sampling.class_balance,
     sampling.split_shares, metrics.model_leaderboard, reports.province_priority,
     streams.stream_ingest_deliveries, streams.stream_monthly_low_weight,
+    audits.apply_inferred_types,
 ])
 def test_without_any_record(spark, tmp_path, query):
     check(spark, query, write_empty_survey(tmp_path))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from natalink import cli
 from natalink.operators.packing import unpack
-from natalink.plans import incremental, linkage, loading, master, modules
-from natalink.queries.sql import statement
+from natalink.plans import incremental, linkage, loading, master, modules, training
+from natalink.queries import audits
+from natalink.queries.sql import expand, statement
 from natalink.sources.layouts import REC41
-from natalink.sources.sinks import YearlyTable, read_result
+from natalink.sources.sinks import KeyedTable, YearlyTable, read_result
 from natalink.sources.tables import SurveyTables
 from natalink.streaming.endpoints import cells_schema
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 from tests.surveys import write_flooded_survey
 
 
@@ -26,7 +27,7 @@ def test_upserts_commute_and_repeat(spark, tmp_path):
     late = [delivery(4, "a", 4, "1"), delivery(5, "b", 1, ""), delivery(6, "c", None, "2")]
     late.append(delivery(7, " ", 9, "s/d"))
     for name, batches in {"in order": [early, late], "shuffled": [late, early, late]}.items():
-        current, quarantine = (YearlyTable(spark, tmp_path / name / part) for part in "cq")
+        current, quarantine = (KeyedTable(spark, tmp_path / name / part) for part in "cq")
         for batch in batches:
             cells = frame(spark, batch, cells_schema(REC41))
             incremental.upsert_deliveries(cells, current, quarantine)
@@ -35,6 +36,28 @@ def test_upserts_commute_and_repeat(spark, tmp_path):
         assert_same_rows(quarantine.read().select("row_no", "m19"), [(7, "s/d")])
 
 
+def test_one_correction_rewrites_one_bucket(spark, tmp_path):
+    rows = [(year, key, 0) for year in "12" for key in range(200)]
+    schema = "anio string, k long, v long"
+    KeyedTable(spark, tmp_path, buckets=16).upsert(frame(spark, rows, schema), ["anio", "k"], ["v"])
+    before, table = set(tmp_path.rglob("*.parquet")), KeyedTable(spark, tmp_path)
+    table.upsert(frame(spark, [("1", 0, 1)], schema), ["anio", "k"], ["v"])
+    assert len(before) == 32 and len(set(tmp_path.rglob("*.parquet")) - before) == 1
+    assert_same_rows(table.read(), [("1", 0, 1), *rows[1:]])
+
+
+def test_what_a_query_stores_outlives_the_command(spark, tmp_path, tiny):
+    for name in ("csv_bad_lines", "model_leaderboard"):
+        cli.main(["query", name, "--tables", tiny, "--output", str(tmp_path / name)])
+        assert_matches_sql(read_result(spark, f"{tmp_path}/{name}/result"), statement(name), tiny)
+    quarantine = read_result(spark, f"{tmp_path}/csv_bad_lines/rejected_lines")
+    rejected = expand("SELECT row_no, line, reason FROM {csv_bad_lines} WHERE rejected")
+    assert_matches_sql(quarantine.select("row_no", "line", "reason"), rejected, tiny)
+    board = tmp_path / "model_leaderboard" / "metricas_modelo"
+    assert list(board.glob("*.csv"))
+    assert_matches_sql(read_result(spark, str(board)), statement("model_leaderboard"), tiny)
+
+
 def test_years_are_added_one_by_one_from_the_command_line(spark, tmp_path, tiny, caplog, capsys):
     where = ["--tables", tiny, "--output", str(tmp_path)]
     cli.main(["build-master", *where, "--years", "2023"])
@@ -43,7 +66,8 @@ def test_years_are_added_one_by_one_from_the_command_line(spark, tmp_path, tiny,
     cli.main(["add-year", *where, "--years", "2024"])
     stored = YearlyTable(spark, tmp_path)
     assert_matches_sql(stored.read(), statement("build_master"), tiny)
-    assert {row.anio for row in master.preview(stored.read()).collect()} == {"2024"}
+    first = rows_of(stored.read(["2024"]).select("birth_row", "anio"))[:5]
+    assert [row[:2] for row in master.preview(stored.read()).collect()] == first
     with pytest.raises(ValueError, match="not the latest year"):
         incremental.add_survey_year(stored, SurveyTables(spark, tiny), "2023")
 
@@ -93,15 +117,41 @@ def test_the_linkage_counts_what_plain_joins_would_give(spark, odd):
     linked = linkage.link_survey(SurveyTables(spark, odd, ["2024"]), counts).toArrow()
     stages = run_sql(statement("linkage_attrition"), odd).to_pylist()
     rows = {row["stage"]: row["n_rows"] for row in stages if row["anio"] == "2024"}
-    assert counts.get == {"rows_before": rows["programs"], "rows_after": rows["dedupe_year"]}
+    assert tuple(counts.get.values()) == (rows["programs"], rows["dedupe_year"], 96)
     assert linked.num_rows == rows["dedupe_year"]
 
 
+def test_the_shape_audit_agrees_with_the_tables_and_the_master_job(spark, odd, odd_master):
+    shapes = {(row.anio, row.stage): row[2:] for row in audits.shape_audit(spark, odd).collect()}
+    assert len(shapes) == 4 * 19
+    stages = {"programs": "joined", "dedupe_year": "linked", "dedupe_all": "combined"}
+    for row in run_sql(statement("linkage_attrition"), odd).to_pylist():
+        if row["stage"] in stages:
+            assert shapes[row["anio"], stages[row["stage"]]][:2] == (row["n_rows"], 96)
+    tables = {
+        "module_women": (modules.women(SurveyTables(spark, odd)), ["row_no", "anio"]),
+        "master": (odd_master, ["birth_row"]),
+        "prepared": (training.prepare_unsplit(odd_master).table, ["birth_row"]),
+    }
+    for stage, (table, ignored) in tables.items():
+        rows = unpack(table).toArrow().to_pandas()
+        for year in ("", "02024", "2023", "2024"):
+            own = rows[rows.anio == year].drop(columns=ignored)
+            assert shapes[year, stage] == (*own.shape, own.isna().all().sum())
+
+    counts = Observation()
+    master.survey_master(SurveyTables(spark, odd), counts).toArrow()
+    for count, stage in (("rows_before", "linked"), ("rows_after", "combined")):
+        assert counts.get[count] == sum(own[0] for key, own in shapes.items() if key[1] == stage)
+
+
 def test_copies_in_every_file_do_not_multiply_each_other(spark, tmp_path, tiny):
     expected = run_sql(statement("build_master"), tiny)
     flooded = write_flooded_survey(tmp_path, min(expected["id_hogar"].to_pylist()), times=2000)
     counts = Observation()
-    assert_same_rows(master.survey_master(SurveyTables(spark, flooded), counts), expected)
+    survey = SurveyTables(spark, flooded)
+    assert_same_rows(master.survey_master(survey), expected)
+    linkage.link_survey(survey, counts).toArrow()
     assert counts.get["rows_before"] > 2000**10
 
 

@@ -5,9 +5,10 @@ import pytest
 
 from natalink.plans.births import sex_by_birth
 from natalink.queries.sql import statement
+from natalink.runtime.scratch import materialize_by_key
 from natalink.sources.layouts import REC21, REC41, RECH1
 from natalink.sources.tables import SurveyTables
-from natalink.streaming import transforms
+from natalink.streaming import jobs, transforms
 from natalink.streaming.endpoints import (
     SCORES_SCHEMA,
     AppendedTable,
@@ -64,6 +65,34 @@ def test_pairs_form_whichever_side_comes_first(deliver, odd, tmp_path):
     assert_matches_sql(stored, statement("paired_deliveries"), odd)
 
 
+def test_a_hot_key_is_paired_in_several_tasks_also_after_a_restart(
+    spark, small_keys_are_hot, tmp_path
+):
+    def land(name, part, count):
+        table = read_table(name)
+        key = {"anio": "2023", "caseid": "hot", "bidx": "1", "midx": "1"}
+        rows = [key | {"row_no": 1000 * part + number} for number in range(count)]
+        (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+        path = tmp_path / f"{name}.parquet" / f"{part}.parquet"
+        pq.write_table(table.from_pylist(rows, table.schema), path)
+
+    for part, births in enumerate((2, 9)):
+        land("births", part, births)
+        land("deliveries", part, 100)
+        stored = catch_up(*jobs.link_deliveries(spark, str(tmp_path), str(tmp_path / "pairs")))
+    assert_matches_sql(stored, statement("paired_deliveries"), str(tmp_path))
+    tasks = stored.selectExpr("regexp_extract(input_file_name(), 'part-(.....)')").distinct()
+    assert tasks.count() > 2
+    assert "RocksDB" in (tmp_path / "pairs/checkpoint/offsets/0").read_text()
+
+
+def test_a_bucketed_roster_is_joined_without_being_shuffled(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = spark.range(5).join(materialize_by_key(spark.range(100), ["id"], "roster"), "id")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1 and joined.count() == 5
+
+
 def test_late_records_count_in_their_own_utc_month(spark, deliver, odd, tmp_path, setting):
     setting("spark.sql.session.timeZone", "Pacific/Kiritimati")
     sexes = sex_by_birth(SurveyTables(spark, odd))

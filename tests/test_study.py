@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from natalink.queries.sql import statement
 from natalink.sources.folder import SurveyFolder
 from natalink.sources.sinks import read_result
 from natalink.sources.survey import SurveyFileError
+from natalink.sources.tables import SurveyTables
 from natalink.streaming.endpoints import AppendedTable, arrivals, catch_up
 from tests.support import assert_same_rows, data_dir, rows_of, run_sql
 
@@ -108,6 +111,42 @@ def test_one_class_has_no_coefficients(spark, prepared):
     assert_same_rows(found, [(True, None, None)] * 75)
 
 
+def test_the_coefficients_of_the_survey_are_optimal(spark, prepared):
+    model = selection.fit_model(prepared.table, selection.CANDIDATES["l1_logistic"])
+    *terms, intercept = evaluation.coefficient_table(spark, model, prepared.features).collect()
+    labels, features = map(np.array, zip(*prepared.table.select("bajo_peso", "features").collect()))
+    scaled = features / [row.scale for row in terms]
+    slopes = np.array([row.coefficient for row in terms])
+    chance = 1 / (1 + np.exp(-scaled @ slopes - intercept.coefficient))
+    residual = 0.05 / np.where(labels, labels.mean(), 1 - labels.mean()) * (chance - labels)
+    gradient = residual @ (scaled - scaled.mean(axis=0))
+    assert [row.feature for row in terms] == prepared.features and 0 < (slopes != 0).sum() < 74
+    assert gradient[slopes != 0] == pytest.approx(-np.sign(slopes[slopes != 0]), abs=1e-4)
+    assert np.abs(gradient).max() < 1 + 1e-4 and residual.sum() == pytest.approx(0, abs=1e-4)
+
+
+def test_a_study_leaves_features_out(spark, tmp_path, tiny, short_candidates):
+    left_out = ["tiene_carnet_salud", "unknown", "tiene_carnet_salud", "macroregion_inei"]
+    settings = StudySettings(fit_on_train=True, exclude=left_out)
+    candidates = {"boosted_balanced": short_candidates["boosted_balanced"]}
+    run = Study(SurveyTables(spark, tiny), tmp_path, settings, candidates)
+    rows = dict(run.run().collect())
+    assert rows["importancia_variables"] == 72 and rows["datos_con_probabilidad"] == rows["test"]
+    assert set(run.prepared.features) - set(run.model.features) == set(left_out) - {"unknown"}
+
+    narrower = unpack(run.master).drop(*left_out)
+    scores = run.model.score(run.master, ["birth_row"]).select("birth_row", "probability")
+    explained = run.model.explain(narrower, ["birth_row"])
+    total = "aggregate(contributions, base_value, (sum, part) -> sum + part)"
+    assert_same_rows(explained.selectExpr("birth_row", f"1 / (1 + exp(-{total}))"), scores)
+    held_out = run.prepared.test.select("birth_row", run.model.probability(run.prepared.test))
+    assert set(rows_of(held_out)) <= set(rows_of(scores))
+
+    labelled = replace(settings, labels={name: name.upper() for name in run.model.features})
+    top = Study(run.survey, tmp_path, labelled, candidates).top_features().collect()
+    assert len(top) == 5 and all(row.label == row.feature.upper() for row in top)
+
+
 def test_a_stored_model_scores_from_features_alone(spark, tmp_path, odd_master, last_years_model):
     last_years_model.save(str(tmp_path / "model"))
     stored = RiskModel.load(spark, str(tmp_path / "model"))
