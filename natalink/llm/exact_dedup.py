@@ -39,10 +39,7 @@ def exact_duplicates(
     even if rows or keys are repeated. Null keys come last. Other columns are ignored, and an empty
     table gives no rows.
     """
-    rows = docs.select(
-        column(key).alias("id"),
-        F.regexp_replace(text_or_empty(text), _WHITE_SPACE, " ").alias("content"),
-    )
+    rows = docs.select(column(key).alias("id"), _normalized(text).alias("content"))
     local = _combine_locally(rows).withColumn("digest", digest(F.col("content")))
     contested = _contested_salts(rows.select("id", digest(F.col("content")).alias("digest")))
     salted = stored(_combine_within_salts(local, contested), "salted-copies")
@@ -61,6 +58,23 @@ def exact_duplicates(
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
+
+    def identity(digest: Column) -> Column:
+        return F.struct(column(key).alias("id"), digest.alias("digest")).alias("identity")
+
+    kept = exact_duplicates(docs, key, text).where("kept").select(identity(F.col("digest")))
+    rows = docs.select(F.struct("*").alias("row"), identity(sha256(_normalized(text))))
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.col("row")[text]))
+    chosen = rows.join(kept, "identity", "left_semi").withColumn("copy", copy)
+    return chosen.where("copy = 1").select("row.*")
+
+
+def _normalized(text: str) -> Column:
+    return F.regexp_replace(text_or_empty(text), _WHITE_SPACE, " ")
+
+
 def _combine_locally(rows: DataFrame) -> DataFrame:
     """One row per batch and text, with the sorted ids of its copies; no shuffle."""
 

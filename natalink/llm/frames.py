@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from natalink.functions.cells import quoted
 from natalink.llm.text import text_slices
+from natalink.runtime.files import Files
 from natalink.runtime.scratch import materialize
 from natalink.runtime.session import ship_package, shuffle_partitions
 
@@ -23,6 +27,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def save_arrays(spark: SparkSession, path: str, **arrays: ArrayLike) -> None:
+    """Store a model as a new file of plain arrays, so that loading it never runs code."""
+    content, files = io.BytesIO(), Files(spark)
+    np.savez_compressed(content, **arrays)
+    with files.staged(path) as staging:
+        files.write_bytes(staging, content.getvalue())
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(Files(spark).read_bytes(path)), allow_pickle=False) as arrays:
+        return dict(arrays)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
     return F.col(quoted(name))

@@ -18,10 +18,19 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalink.llm.frames import column, map_batches, per_text, stored, text_or_empty, with_fields
+from natalink.llm.frames import (
+    column,
+    load_arrays,
+    map_batches,
+    per_text,
+    save_arrays,
+    stored,
+    text_or_empty,
+    with_fields,
+)
 from natalink.llm.lattice import Lattice, PieceVocabulary
 from natalink.llm.text import Memo, list_lengths, slices, split_words, text_slices
 from natalink.operators.bounded import collect_bounded
@@ -48,6 +57,18 @@ class LanguageModel:
     def __reduce__(self):
         return type(self), (self.vocabulary, self.languages, self.priors, self.probabilities)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store all but the vocabulary, which is public."""
+        learned = {"priors": self.priors, "probabilities": self.probabilities}
+        save_arrays(spark, path, languages=self.languages, **learned)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, vocabulary: PieceVocabulary) -> LanguageModel:
+        arrays = load_arrays(spark, path)
+        if len(arrays["probabilities"]) != len(vocabulary) + 1:
+            raise ValueError(f"{path} was fitted with another vocabulary")
+        return cls(vocabulary, tuple(arrays.pop("languages").tolist()), **arrays)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text, with its posterior probability."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))

@@ -17,11 +17,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import quoted
-from natalink.llm.frames import column, map_batches, per_text, stored, text_or_empty, with_fields
+from natalink.llm.frames import (
+    column,
+    load_arrays,
+    map_batches,
+    per_text,
+    save_arrays,
+    stored,
+    text_or_empty,
+    with_fields,
+)
 from natalink.llm.linear import SparseMatrix, fit_logistic, sigmoid
 from natalink.llm.text import filter_lists, hash_strings, list_lengths, lists_of, mix, split_tokens
 from natalink.runtime.scratch import release
@@ -95,6 +104,20 @@ def fit_chain(
     return chain
 
 
+def save_chain(spark: SparkSession, chain: Sequence[Link], path: str) -> None:
+    words = {f"words_{place}": link.words for place, link in enumerate(chain)}
+    weights = {f"weights_{place}": link.weights for place, link in enumerate(chain)}
+    save_arrays(spark, path, categories=[link.category for link in chain], **words, **weights)
+
+
+def load_chain(spark: SparkSession, path: str) -> list[Link]:
+    arrays = load_arrays(spark, path)
+    return [
+        Link(category, arrays[f"words_{place}"], arrays[f"weights_{place}"])
+        for place, category in enumerate(arrays["categories"].tolist())
+    ]
+
+
 def score_toxicity(
     docs: DataFrame, chain: Sequence[Link], text: str = "text", threshold: float = 0.5
 ) -> DataFrame:

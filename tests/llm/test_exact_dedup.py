@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from natalink.llm import exact_dedup, queries
-from natalink.llm.exact_dedup import exact_duplicates, sha256
+from natalink.llm.__main__ import main
+from natalink.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
 from natalink.llm.frames import stored
 from tests.llm.corpora import documents, with_clashing
 from tests.support import assert_matches_sql, assert_same_rows, data_dir
@@ -48,10 +49,18 @@ def test_a_hot_text_is_combined_before_the_shuffle_and_then_salted(spark, monkey
     assert_same_rows(tables[0].select("content").dropna(), [("hot",)] * 4)
 
 
+def test_the_kept_rows_come_back_unchanged(spark):
+    kept = [(1, "a  b"), (3, None), (None, "no id")]
+    docs = documents(spark, [*kept, *kept, (2, "a\nb"), (4, "")])
+    found = drop_exact_duplicates(with_clashing(docs, "identity"))
+    assert_same_rows(found, [(*row, "my identity") for row in kept])
+
+
 def test_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_corpus_matches_its_sql(spark):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(queries.exact_copies(spark, folder), queries.EXACT_COPIES_SQL, folder)
+def test_the_command_line_stores_what_the_sql_says(spark, tmp_path):
+    folder, output = data_dir("sf0.01"), str(tmp_path / "copies")
+    main(["exact_copies", "--tables", folder, "--output", output])
+    assert_matches_sql(spark.read.parquet(output), queries.EXACT_COPIES_SQL, folder)

@@ -7,7 +7,12 @@ import pytest
 
 from natalink.llm import queries
 from natalink.llm.frames import tokenizer_file
-from natalink.llm.language_id import fit_language_model, identify_languages, keep_identified
+from natalink.llm.language_id import (
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+)
 from natalink.llm.lattice import Lattice, PieceVocabulary
 from tests.llm.corpora import documents, plan, prose, with_clashing
 from tests.support import assert_same_rows, data_dir, frame
@@ -95,6 +100,14 @@ def test_unseen_and_odd_texts(spark, model):
     assert_same_rows(only_one, docs.where("lang = 'cc'"))
 
 
+def test_a_stored_model_predicts_alike(spark, tmp_path, vocabulary, model):
+    path, texts = str(tmp_path / "languages.npz"), pa.array(["list", "ruin", "prop"])
+    model.save(spark, path)
+    assert LanguageModel.load(spark, path, vocabulary).predict(texts) == model.predict(texts)
+    with pytest.raises(ValueError, match="another vocabulary"):
+        LanguageModel.load(spark, path, SMALL)
+
+
 def test_a_foreign_script_is_rejected(spark, model):
     assert keep_identified(documents(spark, [(1, "совсем другой язык")]), model).count() == 0
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from natalink.llm import queries, toxicity
 from natalink.llm.linear import SparseMatrix, fit_logistic, sigmoid
-from natalink.llm.toxicity import ChainSettings, fit_chain, score_toxicity
+from natalink.llm.toxicity import ChainSettings, fit_chain, load_chain, save_chain, score_toxicity
 from tests.llm.corpora import documents, prose, with_clashing, words
 from tests.support import assert_same_rows, data_dir, frame
 
@@ -38,8 +38,10 @@ def corpus(spark):
 
 
 @pytest.fixture(scope="module")
-def chain(corpus):
-    return fit_chain(*corpus, CATEGORIES)
+def chain(spark, tmp_path_factory, corpus):
+    path = str(tmp_path_factory.mktemp("toxicity") / "chain.npz")
+    save_chain(spark, fit_chain(*corpus, CATEGORIES), path)
+    return load_chain(spark, path)
 
 
 def test_the_fit_has_a_zero_gradient():
