@@ -21,6 +21,7 @@ from natalink.models.blocks import Block, ClassSizes, TrainingSet, bin_counts
 from natalink.models.fitted import TreeModel, sigmoid
 from natalink.models.trees import NO_CUT, SplitRule, Trees
 from natalink.runtime.scratch import shared_folder
+from natalink.runtime.session import prepare_worker_for_short_tasks
 
 # The rows' cached log-odds are renewed every so many trees, and every so many renewals they are
 # checkpointed, which bounds the work that the loss of an executor can cause.
@@ -174,6 +175,7 @@ def _apply(trees: dict[int, Trees], scored: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _measure(steps: dict[int, _Step], task: int, scored: Iterable[tuple]) -> Iterable[tuple]:
+    prepare_worker_for_short_tasks()
     totals = {}
     for block, log_odds in scored:
         if block.cohort in steps:
@@ -199,9 +201,9 @@ def histogram(
     bins: np.ndarray, widths: np.ndarray, leaf: np.ndarray, leaves: int, amounts: np.ndarray | None
 ) -> np.ndarray:
     """Sums of ``amounts``, or row counts, by feature, then leaf, then the feature's bins."""
-    sums = []
+    sums, starts = [], {width: leaf * width for width in set(widths.tolist())}
     for own, width in zip(bins, widths.tolist()):
-        cells = leaf * width + own
+        cells = starts[width] + own
         if amounts is None:
             sums.append(np.bincount(cells, minlength=leaves * width))
         else:

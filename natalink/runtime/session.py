@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -63,6 +65,15 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
         return [future.result() for future in futures]
 
 
+@cache
+def prepare_worker_for_short_tasks() -> None:
+    """Exempt what a Python worker has imported from its garbage collection after every task.
+
+    Walking the objects of pandas and Arrow takes longer than a pass of an iterative fit.
+    """
+    gc.freeze()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers."""
     with _shipping_lock:
