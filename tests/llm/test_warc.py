@@ -94,6 +94,16 @@ def test_odd_pages_come_back(spark, tmp_path, compress):
         assert content.startswith(b"WARC/1.1\r\nWARC-Type: ") and content.endswith(b"\r\n\r\n")
 
 
+def test_repeated_and_lost_tasks_add_no_records(spark, tmp_path):
+    schema = "record_id string, refers_to string, page_id string, url string, payload binary"
+    records = frame(spark, [(f"{n:032x}", None, str(n), None, b"x") for n in range(9)], schema)
+    (tmp_path / ".left by a lost task").write_bytes(record(b"unfinished"))
+    for _ in range(2):
+        warc._write_files(records, tmp_path.as_uri(), "2024-01-02T00:00:00Z", compress=True)
+    found = read_archives(spark, str(tmp_path)).select("page_id")
+    assert_same_rows(found, records.select("page_id"))
+
+
 @pytest.mark.parametrize("html", [
     [],
     [None, "", "a" * 999, "a" * 999, "é" * 500, "é" * 500, "b" * 1000, *["hot" * 400] * 200],
