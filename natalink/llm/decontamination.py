@@ -72,7 +72,8 @@ def benchmark_matches(
 
     ``coverage`` is the share of the item's tokens in consistent alignments, ``changed_slots``
     counts the values that one of these replaces, and ``slot_conflicts`` those that a rejected
-    alignment replaces inconsistently. ``leaked`` is the decision.
+    alignment replaces inconsistently. ``leaked`` is the decision. Items of equal text are one item,
+    with the least of their ids, so that copies on both sides do not multiply each other.
     """
     matches = _matches(docs, benchmark, key, text, settings)
     return matches.select(F.col("ref.id").alias(key), *matches.drop("ref").columns)
@@ -85,13 +86,16 @@ def flag_contaminated(
     text: str = "text",
     settings: MatchSettings = MatchSettings(),
 ) -> DataFrame:
-    """One row per input row: ``key``, ``contaminated`` and ``n_items``, the number of leaked items.
+    """One row per input row: ``key``, ``contaminated``, and what has leaked into it.
 
-    ``item_id``, ``coverage`` and ``changed_slots`` describe the item with the greatest coverage,
-    the least id among equals, and are null for a clean document. Whole texts are searched, without
-    regard to punctuation and spacing. Null and empty texts are clean, and as items match nothing;
-    nor does an item below ``min_literals`` tokens. Rows with null or repeated keys are judged by
-    their own text. Other columns are ignored. Without items, every document is clean.
+    ``n_items`` counts the leaked items of different texts. ``item_id``, ``coverage`` and
+    ``changed_slots`` describe the one with the greatest coverage, the least id among equals, and
+    are null for a clean document.
+
+    Whole texts are searched, without regard to punctuation and spacing. Null and empty texts are
+    clean, and as items match nothing; nor does an item below ``min_literals`` tokens. Rows with
+    null or repeated keys are judged by their own text. Other columns are ignored. An empty table
+    gives no rows, and without items every document is clean.
     """
     best = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "changed_slots")
     leaks = _matches(docs, benchmark, key, text, settings).where("leaked")
@@ -176,7 +180,8 @@ def _inside(tokens: str, name: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    items = _tokenized(benchmark.select("item_id", "text").distinct(), "item_id", "text")
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = _tokenized(distinct, "item_id", "text")
     items = items.withColumn("width", F.least(F.size("words"), F.lit(settings.window)))
     items = items.withColumn("templated", F.explode(F.lit([False, True])))
     windows = _windows(items, settings.window).select(

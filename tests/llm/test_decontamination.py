@@ -75,12 +75,13 @@ def test_coverage_equals_a_plain_search(spark, monkeypatch, sieve_cells):
 def test_odd_rows(spark):
     items = [(5, ORIGINAL), (5, ORIGINAL), (4, ORIGINAL), (6, None), (7, ""), (8, "Yes")]
     items = with_clashing(benchmark(spark, [*items, (None, prose(1, 20))]), "doc_id ref width")
-    leak, clean = (True, 2, 4, 1.0, 0), (False, 0, None, None, None)
+    leak, clean = (True, 1, 4, 1.0, 0), (False, 0, None, None, None)
     cases = [
         (1, None, clean), (2, "", clean), (3, "Yes", clean),
         (3, ORIGINAL, leak), (3, ORIGINAL, leak),
         (None, f"{prose(0, 100_000)} {ORIGINAL}", leak), (None, "no id", clean),
         (4, prose(1, 20), (True, 1, None, 1.0, 0)),
+        (5, f"{prose(1, 15)} {ORIGINAL}", (True, 2, 4, 1.0, 0)),
     ]
     clashing = "item_id ref hash words start contaminated row"
     docs = with_clashing(documents(spark, [case[:2] for case in cases]), clashing)
