@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalink.functions.cells import quoted
@@ -34,6 +35,7 @@ from natalink.llm.frames import (
 from natalink.llm.linear import SparseMatrix, fit_logistic, sigmoid
 from natalink.llm.text import filter_lists, hash_strings, list_lengths, lists_of, mix, split_tokens
 from natalink.runtime.scratch import release
+from natalink.runtime.session import run_concurrently
 
 STEM_LETTERS = (4, 6)
 # One word says more about a text that is shorter than this. No length drowns a word out.
@@ -229,8 +231,7 @@ def _signalling_words(
     chi_square = F.try_divide(
         size * excess * excess, positives * negatives * (hits + misses) * (size - hits - misses)
     )
-    strongest = Window.partitionBy("fit").orderBy(F.desc("chi_square"), "word")
-    chosen = (
+    significant = (
         examples.withColumn("word", F.explode("words"))
         .groupBy("word")
         .agg(tallies)
@@ -238,12 +239,15 @@ def _signalling_words(
         .where((hits >= settings.min_positives) & (excess > 0))
         .select("fit", "word", chi_square.alias("chi_square"))
         .where(F.col("chi_square") >= settings.min_chi_square)
-        .withColumn("rank", F.row_number().over(strongest))
-        .where(F.col("rank") <= settings.max_words)
-        .toArrow()
     )
-    number, word = chosen["fit"].to_numpy(), chosen["word"].to_numpy()
-    return {fit: np.sort(word[number == index]) for index, fit in enumerate(fits)}
+    significant = stored(significant, "signalling-words")
+
+    def strongest(number: int) -> np.ndarray:
+        own = significant.where(F.col("fit") == number).orderBy(F.desc("chi_square"), "word")
+        return np.sort(np.array([row.word for row in own.take(settings.max_words)], np.int64))
+
+    jobs = (partial(strongest, number) for number in range(len(fits)))
+    return dict(zip(fits, run_concurrently(examples.sparkSession, jobs)))
 
 
 def _restricted_sample(examples: DataFrame, words: np.ndarray, settings: ChainSettings) -> pa.Table:
