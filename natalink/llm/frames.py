@@ -108,6 +108,16 @@ def per_text(
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(text_or_empty(text))
 
 
+def packed_rows(df: DataFrame, key: Column, name: str) -> DataFrame:
+    """Each row as the struct ``row``, beside a struct to join it on.
+
+    The key gets the nullable type that it has in a stored table. Otherwise the join would cast it,
+    and a window over the same key would shuffle the rows a second time.
+    """
+    stored_type = df.select(key).schema.toNullable()[0].dataType
+    return df.select(F.struct("*").alias("row"), key.cast(stored_type).alias(name))
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add a struct's fields as columns, in place of any columns that have their names."""
     return unpack_rows(df.select(F.struct("*").alias("row"), struct.alias("added")))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalink.llm.frames import column, stored, unpack_rows, with_fields
+from natalink.llm.frames import column, packed_rows, stored, unpack_rows, with_fields
 from natalink.llm.text import GOLDEN, mix
 from natalink.operators.running import running_totals
 from natalink.runtime.session import ship_package
@@ -72,9 +72,8 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", seed: int = 0
     if shards < 1:
         raise ValueError("There must be at least one shard")
     ship_package(df.sparkSession)
-    row = F.struct("*")
-    order = F.struct(column(key).alias("key"), F.xxhash64(row.cast("string")).alias("content"))
-    rows = df.select(row.alias("row"), order.alias("order"))
+    content = F.xxhash64(F.struct("*").cast("string")).alias("content")
+    rows = packed_rows(df, F.struct(column(key).alias("key"), content), "order")
     counts = stored(rows.groupBy("order").agg(F.count("*").alias("copies")), "row-counts")
     permutation = FeistelPermutation(counts.agg(F.sum("copies")).first()[0] or 0, seed)
 

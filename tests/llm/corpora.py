@@ -31,3 +31,7 @@ def with_clashing(df: DataFrame, names: str) -> DataFrame:
 
 def plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_after_its_last_join(df: DataFrame) -> bool:
+    return "Exchange" in plan(df).split("Join")[0]

@@ -9,7 +9,7 @@ from natalink.llm import exact_dedup, queries
 from natalink.llm.__main__ import main
 from natalink.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
 from natalink.llm.frames import stored
-from tests.llm.corpora import documents, with_clashing
+from tests.llm.corpora import documents, shuffles_after_its_last_join, with_clashing
 from tests.support import assert_matches_sql, assert_same_rows, data_dir
 
 
@@ -53,6 +53,7 @@ def test_the_kept_rows_come_back_unchanged(spark):
     kept = [(1, "a  b"), (3, None), (None, "no id")]
     docs = documents(spark, [*kept, *kept, (2, "a\nb"), (4, "")])
     found = drop_exact_duplicates(with_clashing(docs, "identity"))
+    assert not shuffles_after_its_last_join(found)
     assert_same_rows(found, [(*row, "my identity") for row in kept])
 
 

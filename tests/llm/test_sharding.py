@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from natalink.llm import queries
 from natalink.llm.sharding import FeistelPermutation, assign_shards, write_shards
-from tests.llm.corpora import documents, with_clashing
+from tests.llm.corpora import documents, shuffles_after_its_last_join, with_clashing
 from tests.support import assert_same_rows, rows_of
 
 
@@ -38,6 +38,7 @@ def test_odd_rows_fill_gapless_slots_however_they_are_partitioned(spark, setting
     docs = documents(spark, rows + [(7, f"one key {n}") for n in range(30)])
     docs = with_clashing(docs, "shard slot order position copies row")
     sharded = assign_shards(docs, 5)
+    assert not shuffles_after_its_last_join(sharded)
     assert_same_rows(sharded.drop("row_number", "shard", "slot"), docs.drop("shard", "slot"))
     assert_same_rows(sharded.select("shard", "slot"), [(n % 5, n // 5) for n in range(36)])
     expected = rows_of(sharded)
