@@ -137,8 +137,8 @@ def plain_booster(learner, bins, labels, prior):
     """The log-odds after growing one tree at a time, always by the best split of any leaf."""
 
     def merit(rows):
-        slope = gradient[rows].sum()
-        return -slope * newton_step(learner, slope, hessian[rows].sum())
+        slope = max(abs(gradient[rows].sum()) - learner.rule.l1, 0)
+        return slope**2 / (hessian[rows].sum() + learner.rule.l2)
 
     def best_split(rows, depth):
         cuts = (own[rows] <= cut for own in bins for cut in np.unique(own[rows]))
