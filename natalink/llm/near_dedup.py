@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalink.llm.components import component_roots
-from natalink.llm.frames import attach, column, map_batches, stored, text_or_empty
+from natalink.llm.frames import attach, column, map_batches, packed_rows, stored, text_or_empty
 from natalink.llm.shingles import weighted_shingles, word_blocks
 from natalink.llm.text import offsets_of, unpack
 from natalink.llm.weighted_minhash import band_buckets, weighted_jaccard, weighted_samples
@@ -75,7 +75,7 @@ def drop_near_duplicates(
     """The rows that :func:`near_duplicates` keeps, with all their columns unchanged."""
     classes = _text_classes(docs, key, text, settings)
     winners = classes.where("digest = winner.digest").select(F.col("winner").alias("identity"))
-    rows = docs.select(F.struct("*").alias("row"), _identity(key, text).alias("identity"))
+    rows = packed_rows(docs, _identity(key, text), "identity")
     chosen = rows.join(winners, "identity", "left_semi").select("row", _is_first_copy())
     return chosen.where("is_first_copy").select("row.*")
 

@@ -12,7 +12,7 @@ from natalink.llm.frames import stored
 from natalink.llm.near_dedup import NearDedupSettings, drop_near_duplicates, near_duplicates
 from natalink.llm.text import mix
 from natalink.llm.weighted_minhash import weighted_jaccard, weighted_samples
-from tests.llm.corpora import documents, prose, with_clashing, words
+from tests.llm.corpora import documents, prose, shuffles_after_its_last_join, with_clashing, words
 from tests.support import assert_same_rows, frame
 
 
@@ -121,7 +121,9 @@ def test_odd_rows(spark):
     docs = with_clashing(documents(spark, [case[:2] for case in cases]), clashing)
     assert_same_rows(near_duplicates(docs), [(case[0], *case[2:]) for case in cases])
     kept = with_clashing(documents(spark, [case[:2] for case in cases if case[-1]]), clashing)
-    assert_same_rows(drop_near_duplicates(docs), kept)
+    found = drop_near_duplicates(docs)
+    assert not shuffles_after_its_last_join(found)
+    assert_same_rows(found, kept)
 
 
 def test_an_empty_table(spark):
