@@ -92,6 +92,12 @@ def read_list_sql(cells: str, kind: Kind) -> str:
     return f"transform({cells}, cell -> {_READERS[kind]})"
 
 
+def spell_list_sql(cells: str, kinds: str) -> str:
+    """SQL that reads each cell as its own kind, and spells equal values as the same text."""
+    cases = (f"WHEN '{kind.value}' THEN string({reader})" for kind, reader in _READERS.items())
+    return f"zip_with({cells}, {kinds}, (cell, kind) -> CASE kind {' '.join(cases)} END)"
+
+
 def read_cell(column: str, kind: Kind) -> Column:
     """The cell without outer white space, as ``kind``; null if it is missing or unreadable."""
     return F.expr(f"{read_cells_sql([column], kind)}[0]")
@@ -103,6 +109,6 @@ def any_unreadable(columns: Iterable[str], kind: Kind) -> Column:
     return F.expr(f"array_contains({_for_each_cell(columns, unreadable)}, true) IS TRUE")
 
 
-def cell_classes(columns: Iterable[str]) -> Column:
-    """For each cell, the index of the first of ``CELL_CLASSES`` that fits it."""
-    return F.expr(_for_each_cell(columns, _CLASS))
+def cell_classes(cells: str) -> Column:
+    """For each of an array of raw cells, the index of the first of ``CELL_CLASSES`` that fits."""
+    return F.expr(f"transform({cells}, cell -> {_CLASS})")

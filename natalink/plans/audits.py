@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalink.functions.cells import CELL_CLASSES, Kind, cell_classes
+from natalink.functions.cells import CELL_CLASSES, Kind, cell_classes, spell_list_sql
 from natalink.names import BIRTH, HOUSEHOLD, HOUSEHOLD_KEY, YEAR
 from natalink.operators.bounded import local_frame
 from natalink.operators.columns import columns_except, union_all
@@ -20,7 +20,6 @@ from natalink.sources.layouts import CELL_LAYOUTS, LAYOUTS, RECH1, Layout
 from natalink.sources.survey import Survey
 
 FILE = "source_file"
-_NO_VALUE = {Kind.TEXT: "''", Kind.INTEGER: f"{10**18}L", Kind.DECIMAL: "double('NaN')"}
 
 
 def infer_column_types(survey: Survey, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -28,13 +27,11 @@ def infer_column_types(survey: Survey, layouts: Sequence[Layout] = LAYOUTS) -> D
 
     Declared text stays text, so that ids keep their leading zeros. Blanks never make a column text.
     """
-
-    def classes(layout: Layout) -> DataFrame:
-        found = cell_classes(field.raw for field in layout.fields)
-        return survey.cells(layout, required=False).select(YEAR, found.alias("classes"))
-
+    records = survey.cell_lists(layouts).select(
+        YEAR, _file_number(layouts), cell_classes("cells").alias("classes")
+    )
     # Most records share a few patterns of classes, which are counted before they are taken apart.
-    patterns = _stack(survey, layouts, classes).groupBy(YEAR, "file_no", "classes").count()
+    patterns = records.groupBy(YEAR, "file_no", "classes").count()
     cells = patterns.select("*", F.posexplode("classes").alias("place", "class"))
     counts = cells.groupBy(YEAR, "file_no", "place").agg(*(
         F.expr(f"sum(IF(class = {code}, count, 0)) AS n_{name}")
@@ -62,19 +59,26 @@ def duplicate_key_report(survey: Survey, layouts: Sequence[Layout] = LAYOUTS) ->
     """
     keyed = [layout for layout in layouts if layout.key]
 
-    def versions(layout: Layout) -> DataFrame:
-        records = survey.records(layout, required=False)
-        owner, *part = layout.key
+    def per_file(expression: Callable[[Layout], str]) -> str:
+        return f"array({', '.join(map(expression, keyed))})[file_no]"
+
+    def kinds(layout: Layout) -> str:
+        return f"array({', '.join(repr(field.kind.value) for field in layout.fields)})"
+
+    def key_part(part: int) -> str:
+        return f"spelled[{per_file(lambda layout: str(layout.names.index(layout.key[part])))}]"
+
+    records = survey.cell_lists(keyed).select(YEAR, "cells", _file_number(keyed))
+    spelled = records.withColumn("spelled", F.expr(spell_list_sql("cells", per_file(kinds))))
+    versions = spelled.selectExpr(
+        YEAR,
+        "file_no",
+        f"{key_part(0)} AS owner",
+        f"IF({per_file(lambda layout: str(len(layout.key)))} > 1, {key_part(-1)}, '') AS part",
         # A hash skips nulls, so each becomes a value that no cell can have.
-        answers = (f"coalesce({n}, {_NO_VALUE[layout.field(n).kind]})" for n in layout.answers)
-        return records.selectExpr(
-            YEAR,
-            f"{owner} AS owner",
-            f"string({part[0] if part else 0}) AS part",
-            f"xxhash64({', '.join(answers)}) AS version",
-        )
-
-    keys = _stack(survey, keyed, versions).groupBy(YEAR, "file_no", "owner", "part").agg(
+        "xxhash64(transform(spelled, value -> coalesce(value, ''))) AS version",
+    )
+    keys = versions.groupBy(YEAR, "file_no", "owner", "part").agg(
         F.expr("count(*) AS records"), F.expr("min(version) <> max(version) AS conflicts")
     )
     has_key = "owner IS NOT NULL AND part IS NOT NULL"
@@ -151,6 +155,11 @@ def _profile_answers(survey: Survey, layouts: Sequence[Layout], summarize: Calla
     return _name_columns(statistics, columns).select(FILE, "column_name", *figures)
 
 
+def _file_number(layouts: Sequence[Layout]) -> Column:
+    place = F.array_position(F.lit([layout.name for layout in layouts]), F.col(FILE))
+    return (place - 1).cast("int").alias("file_no")
+
+
 def _stack(survey: Survey, layouts: Sequence[Layout], read: Callable) -> DataFrame:
     """What ``read`` makes of each file, with the file's index as ``file_no``."""
     frames = run_concurrently(survey.spark, (partial(read, layout) for layout in layouts))

@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalink.functions.cells import PADDING
+from natalink.functions.cells import PADDING, literal_sql
 from natalink.names import ROW, YEAR
 from natalink.sources.layouts import LINE_LAYOUTS, Layout
 
 LINES_SCHEMA = "row_no bigint, anio string, source_file string, header string, line string"
 BYTE_ORDER_MARK = chr(0xFEFF)
 
+# Per file and header: where each of the file's fields stands, from 1, or 0 if it is absent.
+Places = Mapping[Layout, Mapping[str, Sequence[int]]]
+
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
@@ -49,6 +52,10 @@ def is_well_formed(line: str) -> bool:
     return bool(re.fullmatch(_RECORD, line))
 
 
+def is_well_formed_header(header: str) -> bool:
+    return is_well_formed(header.removeprefix(BYTE_ORDER_MARK))
+
+
 def is_malformed_sql(text: str) -> str:
     return f"""contains({text}, '"') AND {text} NOT RLIKE r'{_WELL_FORMED}'"""
 
@@ -62,49 +69,55 @@ def _header_names(layout: Layout) -> str:
     return _fields(respelled if characters else _HEADER)
 
 
-def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def split_lines(lines: DataFrame, layout: Layout, known: Places | None = None) -> DataFrame:
     """The raw cells of one file's usable lines, found by header name.
 
     A cell is null only where the header lacks its column; one that a short line lacks is empty.
+    A source that has read all its headers passes them as ``known``, and then no line splits one.
     """
-    cells = f"transform({_places(_wanted(layout))}, place -> {_CELL})"
-    usable = "fields IS NOT NULL AND names IS NOT NULL"
-    if not layout.lenient:
-        usable += f" AND forall({_wanted(layout)}, name -> array_contains(names, name))"
-    # What a generator such as stack returns is computed once, whatever filters come later.
-    return (
-        lines.where(f"source_file = '{layout.name}' AND NOT {_LINE_IS_EMPTY}")
-        .selectExpr("*", f"stack(1, {_header_names(layout)}, {_fields('line')}) AS (names, fields)")
-        .where(usable)
-        .selectExpr(ROW, YEAR, f"stack(1, {cells}) AS cells")
-        .selectExpr(ROW, YEAR, *(f"cells[{i}] AS {f.raw}" for i, f in enumerate(layout.fields)))
-    )
+    cells = (f"cells[{place}] AS {field.raw}" for place, field in enumerate(layout.fields))
+    return split_all_lines(lines, [layout], known).selectExpr(ROW, YEAR, *cells)
 
 
-def split_all_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def split_all_lines(
+    lines: DataFrame, layouts: Sequence[Layout], known: Places | None = None
+) -> DataFrame:
     """:func:`split_lines` for several files in one pass, with each record's cells as a list."""
-    names = _per_file(layouts, _header_names)
-    cells = f"transform({_places(_per_file(layouts, _wanted))}, place -> {_CELL})"
-    lenient = _per_file(layouts, lambda layout: layout.lenient)
+
+    def per_file(expression: Callable[[Layout], object]) -> object:
+        return _per_file(layouts, expression) if len(layouts) > 1 else expression(layouts[0])
+
+    if known is None:
+        heading, places = per_file(_header_names), _places(per_file(_wanted), "heading")
+    else:
+        heading, places = per_file(lambda layout: _look_up_header(known[layout])), "heading"
+    files = ", ".join(repr(layout.name) for layout in layouts)
+    cells = f"transform({places}, place -> {_CELL})"
+    # What a generator such as stack returns is computed once, whatever filters come later.
     return (
-        lines.where(f"NOT {_LINE_IS_EMPTY}")
-        .selectExpr("*", f"stack(1, {names}, {_fields('line')}) AS (names, fields)")
-        .where("fields IS NOT NULL AND names IS NOT NULL")
+        lines.where(f"source_file IN ({files}) AND NOT {_LINE_IS_EMPTY}")
+        .selectExpr("*", f"stack(1, {heading}, {_fields('line')}) AS (heading, fields)")
+        .where("fields IS NOT NULL AND heading IS NOT NULL")
         .selectExpr(ROW, YEAR, "source_file", f"stack(1, {cells}) AS cells")
-        .where(f"{lenient} OR forall(cells, cell -> cell IS NOT NULL)")
+        .where(f"{per_file(lambda layout: layout.lenient)} OR forall(cells, c -> c IS NOT NULL)")
     )
 
 
+def _look_up_header(places: Mapping[str, Sequence[int]]) -> str:
+    entries = ", ".join(f"{literal_sql(header)}, {_array(own)}" for header, own in places.items())
+    return f"CAST(map({entries}) AS map<string, array<int>>)[header]"
+
+
 def _wanted(layout: Layout) -> str:
     return _array(layout.respell(field.header) for field in layout.fields)
 
 
-def _array(names: Iterable[str]) -> str:
-    return f"array({', '.join(map(repr, names))})"
+def _array(values: Iterable[str | int]) -> str:
+    return f"array({', '.join(map(repr, values))})"
 
 
-def _places(wanted: str) -> str:
-    return f"transform({wanted}, name -> CAST(array_position(names, name) AS INT))"
+def _places(wanted: str, names: str) -> str:
+    return f"transform({wanted}, name -> CAST(array_position({names}, name) AS INT))"
 
 
 def _per_file(layouts: Sequence[Layout], expression: Callable[[Layout], object]) -> str:

@@ -8,6 +8,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from natalink.functions.cells import read_cells_sql
 from natalink.names import IDS, ROW, YEAR
 from natalink.operators.bounded import local_frame
+from natalink.operators.columns import union_all
+from natalink.runtime.session import run_concurrently
 from natalink.sources.layouts import LINE_LAYOUTS, Field, Layout
+from natalink.sources.lines import LINES_SCHEMA, Places, split_all_lines
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +92,10 @@ class Survey(ABC):
     def report_gaps(self, layouts: Sequence[Layout]) -> None:
         """Report the years that lack one of the files, unless :meth:`check` finds them anyway."""
 
+    def known_places(self, layouts: Sequence[Layout]) -> Places | None:
+        """The files' headers, if this source knows them all without reading any record."""
+        return None
+
     def only(self, years: Iterable[str]) -> Self:
         """The same source, limited to the given years."""
         limited = copy.copy(self)
@@ -101,6 +109,33 @@ class Survey(ABC):
         fields = layout.fields if columns is None else map(layout.field, columns)
         return read_fields(self.cells(layout, required), fields, keep=(ROW, YEAR))
 
+    def cell_lists(self, layouts: Sequence[Layout]) -> DataFrame:
+        """``row_no``, ``anio``, ``source_file`` and the list of unread ``cells`` of optional files.
+
+        All the files that are held as lines share one scan.
+        """
+
+        def from_lines() -> DataFrame:
+            for layout in unsplit:
+                self.check(layout, required=False)
+            lines = self.lines() if self._has_lines() else local_frame(self.spark, [], LINES_SCHEMA)
+            return split_all_lines(lines, unsplit, self.known_places(unsplit))
+
+        def from_columns(layout: Layout) -> DataFrame:
+            cells = ", ".join(field.raw for field in layout.fields)
+            return self.cells(layout, required=False).selectExpr(
+                ROW, YEAR, f"'{layout.name}' AS source_file", f"array({cells}) AS cells"
+            )
+
+        unsplit = [layout for layout in layouts if layout in self.line_layouts]
+        readers = [partial(from_columns, layout) for layout in layouts if layout not in unsplit]
+        if unsplit:
+            readers.append(from_lines)
+        return union_all(run_concurrently(self.spark, readers))
+
+    def _has_lines(self) -> bool:
+        return True
+
     def _open_once(self, key: Hashable, open_it: Callable[[], Any]) -> Any:
         """Modules are read side by side, and those that share a file must not both open it."""
         with self._opening.setdefault(key, threading.Lock()):

@@ -108,6 +108,9 @@ class SurveyTables(Survey):
     def codebook(self) -> DataFrame:
         return self.table("codebook").select("question", "code", "label")
 
+    def _has_lines(self) -> bool:
+        return self._files.exists(table_path(self.folder, LINES_TABLE))
+
     def _problem(self, layout: Layout) -> str | None:
         try:
             stored = self.table(layout.table).columns

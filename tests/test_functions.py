@@ -52,7 +52,7 @@ PIECES = st.sampled_from([*CHARACTERS, "NA", "123456"])
 @given(st.lists(st.lists(PIECES, max_size=5).map("".join), min_size=100, max_size=200))
 def test_cells_read_by_the_rules(spark, drawn):
     cells = [*drawn, *ODD_CELLS, *MISSING_TOKENS, *(f"{space}7{space}" for space in WHITE_SPACE)]
-    readers = F.struct(*(read_cell("c", kind) for kind in Kind), cell_classes(["c"])[0])
+    readers = F.struct(*(read_cell("c", kind) for kind in Kind), cell_classes("array(c)")[0])
     rows = evaluate(spark, "c string", cells, readers)
     found = [(*row[:3], CELL_CLASSES[row[3]]) for row in rows]
     assert found == list(map(read_by_hand, cells))

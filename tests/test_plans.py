@@ -37,6 +37,11 @@ def test_one_file_loads_without_a_shuffle_and_is_picked_at_the_scan(plan_of, que
     assert "Exchange" not in plan and "EqualTo(source_file," in plan
 
 
+@pytest.mark.parametrize("query", [audits.duplicate_key_report, audits.infer_column_types])
+def test_an_audit_reads_all_unsplit_files_in_one_scan(plan_of, query):
+    assert sum("line" in columns for columns in scanned_columns(plan_of(query))) == 1
+
+
 def test_the_master_table_broadcasts_nothing_but_the_counted_provinces(plan_of):
     plan = plan_of(linkage.build_master)
     assert plan.count("BroadcastExchange") == 1

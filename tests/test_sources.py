@@ -1,10 +1,12 @@
+from dataclasses import replace
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from natalink.operators.packing import pack, unpack
-from natalink.plans import modules
+from natalink.plans import audits, modules
 from natalink.sources import layouts as files
 from natalink.sources.folder import SurveyFolder
 from natalink.sources.lines import LINES_SCHEMA, check_headers, faulty_lines, split_lines
@@ -52,6 +54,37 @@ def test_lines_are_split_by_their_own_header(spark):
     assert_same_rows(faulty_lines(table).select("row_no", "reason"), faults)
 
 
+@pytest.mark.parametrize("lenient, usable", [(False, 3), (True, 5)])
+def test_known_headers_place_cells_as_each_line_would(spark, tmp_path, lenient, usable):
+    # The broken headers are made up for the test.
+    headers = [
+        "CASEID,VCOL,VCAL", '\ufeff"VCAL",CASEID,VCOL,VCOL', "it's \\,VCAL,VCOL,CASEID",
+        "CASEID,VCOL, VCAL", "", 'CASEID,VCOL,"VCAL',
+    ]
+    pieces = tmp_path / "2023" / "REC82_2023.csv"
+    pieces.mkdir(parents=True)
+    for no, header in enumerate(headers):
+        (pieces / f"{no}.csv").write_text(f"{header}\na,b,c,d\n", encoding="utf-8")
+    layout = replace(files.REC82, lenient=lenient)
+    known = SurveyFolder(spark, str(tmp_path), ["2023"]).known_places([layout])
+    rows = [(no, "2023", "REC82", header, "a,b,c,d") for no, header in enumerate(headers)]
+    table = frame(spark, rows, LINES_SCHEMA)
+    expected = rows_of(split_lines(table, layout))
+    assert len(expected) == usable
+    assert_same_rows(split_lines(table, layout, known), expected)
+
+
+def test_a_csv_tree_gives_the_same_key_report_as_the_tables(spark, csv_tree, tiny):
+    sources = SurveyFolder(spark, csv_tree), SurveyTables(spark, tiny)
+    assert_same_rows(*map(audits.duplicate_key_report, sources))
+
+
+def test_an_audit_skips_absent_tables(spark, tmp_path):
+    survey = SurveyTables(spark, str(tmp_path))
+    assert audits.duplicate_key_report(survey, [files.RECH0, files.REC82]).collect() == []
+    assert sorted(problem.split(":")[0] for problem in survey.skipped) == ["REC82", "RECH0"]
+
+
 def test_a_csv_tree_gives_the_same_modules_as_the_tables(spark, csv_tree, tiny):
     folder, tables = SurveyFolder(spark, csv_tree), SurveyTables(spark, tiny)
     expected = modules.read_modules(tables)
