@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from natalink.llm.frames import column, map_batches, packed_rows, salt, stored, text_or_empty
+from natalink.llm.frames import (
+    column,
+    map_batches,
+    one_row_each,
+    packed_rows,
+    salt,
+    stored,
+    text_or_empty,
+)
 
 # Runs of ASCII white space, except for the lone spaces that need no change.
 _WHITE_SPACE = r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]"
@@ -64,12 +72,10 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def identity(digest: Column) -> Column:
         return F.struct(column(key).alias("id"), digest.alias("digest"))
 
-    kept = exact_duplicates(docs, key, text).where("kept")
-    kept = kept.select(identity(F.col("digest")).alias("identity"))
+    kept = stored(exact_duplicates(docs, key, text).where("kept"), "kept-copies")
+    kept = kept.select(identity(F.col("digest")).alias("identity"), F.expr("group_size AS size"))
     rows = packed_rows(docs, identity(sha256(_normalized(text))), "identity")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.col("row")[text]))
-    chosen = rows.join(kept, "identity", "left_semi").withColumn("copy", copy)
-    return chosen.where("copy = 1").select("row.*")
+    return one_row_each(rows, kept, "identity", F.col("row")[text])
 
 
 def _normalized(text: str) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,10 @@ from natalink.runtime.session import ship_package, shuffle_partitions
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+HOT_KEY_ROWS = 100_000
+# A key that is not among the heaviest 10,000 holds less than a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a public vocabulary; the folder defaults to ``$TOKENIZER_DIR``."""
@@ -84,6 +88,30 @@ def attach(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_test(sizes: DataFrame, key: str, size: str) -> Column | None:
+    """A condition that holds for the keys that are too large for one task; None if there are none.
+
+    It only ever decides how work is divided, so another key may pass it without harm.
+    """
+    heaviest = sizes.where(F.col(size) > HOT_KEY_ROWS).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+    hashes = [row[0] for row in heaviest.select(F.xxhash64(key)).collect()]
+    return F.xxhash64(key).isin(hashes) if hashes else None
+
+
+def one_row_each(rows: DataFrame, wanted: DataFrame, key: str, order: Column) -> DataFrame:
+    """Of :func:`packed_rows`, the first by ``order`` for each ``key`` of ``wanted``, unpacked.
+
+    ``wanted.size`` is at least the number of a key's rows. Those of a large key are reduced to one
+    per task before the shuffle.
+    """
+    if (is_hot := hot_key_test(wanted, key, "size")) is not None:
+        firsts = rows.where(is_hot).groupBy(key).agg(F.min_by("row", F.struct(order)).alias("row"))
+        rows = rows.where(~is_hot).unionByName(firsts)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    chosen = rows.join(wanted, key, "left_semi").withColumn("copy", copy)
+    return chosen.where("copy = 1").select("row.*")
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],

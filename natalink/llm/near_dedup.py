@@ -16,11 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalink.llm.components import component_roots
-from natalink.llm.frames import attach, column, map_batches, packed_rows, stored, text_or_empty
+from natalink.llm.frames import (
+    attach,
+    column,
+    map_batches,
+    one_row_each,
+    packed_rows,
+    stored,
+    text_or_empty,
+)
 from natalink.llm.shingles import weighted_shingles, word_blocks
 from natalink.llm.text import offsets_of, unpack
 from natalink.llm.weighted_minhash import band_buckets, weighted_jaccard, weighted_samples
@@ -56,13 +64,16 @@ def near_duplicates(
     gives no rows.
     """
     classes = _text_classes(docs, key, text, settings)
-    rows = docs.select(_identity(key, text).alias("identity"))
-    rows = stored(rows.select("identity.digest", "identity", _is_first_copy()), "identities")
-    return attach(rows, classes, ["digest"], "identity").select(
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = docs.select(_identity(key, text).alias("identity"), serial)
+    rows = stored(rows.select("identity.digest", "identity", "serial"), "identities")
+    first = F.min(F.struct("identity", "serial"))["serial"].alias("first_serial")
+    texts = classes.join(rows.groupBy("digest").agg(first), "digest")
+    return attach(rows, texts, ["digest"], "serial").select(
         F.col("identity.id").alias(key),
         F.col("winner.id").alias("class_id"),
         "class_size",
-        F.expr("is_first_copy AND identity = winner").alias("kept"),
+        F.expr("serial = first_serial AND identity = winner").alias("kept"),
     )
 
 
@@ -74,10 +85,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns unchanged."""
     classes = _text_classes(docs, key, text, settings)
-    winners = classes.where("digest = winner.digest").select(F.col("winner").alias("identity"))
+    winners = classes.where("digest = winner.digest")
+    winners = winners.selectExpr("winner AS identity", "class_size AS size")
     rows = packed_rows(docs, _identity(key, text), "identity")
-    chosen = rows.join(winners, "identity", "left_semi").select("row", _is_first_copy())
-    return chosen.where("is_first_copy").select("row.*")
+    return one_row_each(rows, winners, "identity", F.col("identity"))
 
 
 def _identity(key: str, text: str) -> Column:
@@ -89,11 +100,6 @@ def _identity(key: str, text: str) -> Column:
     )
 
 
-def _is_first_copy() -> Column:
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    return (copy == 1).alias("is_first_copy")
-
-
 def _text_classes(docs: DataFrame, key: str, text: str, settings: NearDedupSettings) -> DataFrame:
     """Each distinct text's ``digest``, with the ``winner`` and ``class_size`` of its class."""
     texts = docs.groupBy(text_or_empty(text).alias("text")).agg(

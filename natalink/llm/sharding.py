@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from natalink.llm.frames import column, packed_rows, stored, unpack_rows, with_fields
+from natalink.llm.frames import (
+    column,
+    hot_key_test,
+    packed_rows,
+    salt,
+    stored,
+    unpack_rows,
+    with_fields,
+)
 from natalink.llm.text import GOLDEN, mix
 from natalink.operators.running import running_totals
 from natalink.runtime.session import ship_package
@@ -72,9 +80,7 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", seed: int = 0
     if shards < 1:
         raise ValueError("There must be at least one shard")
     ship_package(df.sparkSession)
-    content = F.xxhash64(F.struct("*").cast("string")).alias("content")
-    rows = packed_rows(df, F.struct(column(key).alias("key"), content), "order")
-    counts = stored(rows.groupBy("order").agg(F.count("*").alias("copies")), "row-counts")
+    rows, counts = _ordered_rows(df, key)
     permutation = FeistelPermutation(counts.agg(F.sum("copies")).first()[0] or 0, seed)
 
     @F.arrow_udf("long")
@@ -94,6 +100,28 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", seed: int = 0
     return unpack_rows(placed.select("row", place.alias("added")))
 
 
+def _ordered_rows(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``order``, and a stored table of how many ``copies`` share an order.
+
+    Copies of a row are interchangeable, so very many of them are dealt into parts in any way, and
+    the parts are numbered by different tasks. That deal is stored, to hold for every later read.
+    """
+
+    def count(rows: DataFrame) -> DataFrame:
+        return stored(rows.groupBy("order").agg(F.count("*").alias("copies")), "row-counts")
+
+    content = F.xxhash64(F.struct("*").cast("string")).alias("content")
+    order = F.struct(column(key).alias("key"), content, F.lit(0).alias("part"))
+    rows = packed_rows(df, order, "order")
+    counts = count(rows)
+    if (is_hot := hot_key_test(counts, "order", "copies")) is None:
+        return rows, counts
+    part = salt(df.sparkSession, F.monotonically_increasing_id())
+    dealt = rows.where(is_hot).withColumn("order", F.col("order").withField("part", part))
+    rows = rows.where(~is_hot).union(stored(dealt, "repeated-rows"))
+    return rows, count(rows)
+
+
 def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) -> None:
     """Write Parquet folders ``shard=<s>/part=<slot div rows_per_part>``, each in slot order.
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from natalink.llm import near_dedup, shingles
+from natalink.llm import frames, near_dedup, shingles
 from natalink.llm.components import component_roots
 from natalink.llm.frames import stored
 from natalink.llm.near_dedup import NearDedupSettings, drop_near_duplicates, near_duplicates
@@ -107,7 +107,9 @@ def test_a_bucket_of_one_class_needs_no_tile(spark):
     assert_same_rows(near_dedup._tiles(members), [(2, 0, 1, 0, False), (2, 0, 600, 600, True)])
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("hot_rows", [frames.HOT_KEY_ROWS, 1], ids=["no hot class", "hot classes"])
+def test_odd_rows(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(frames, "HOT_KEY_ROWS", hot_rows)
     start, long_text = prose("start", 3000), prose("long", 40_000)
     cases = [
         (1, None, 1, 2, True), (2, "", 1, 2, False), (3, "?!", 3, 1, True), (4, "…", 4, 1, True),
