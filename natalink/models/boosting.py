@@ -19,10 +19,13 @@ from pyspark import RDD, StorageLevel
 
 from natalink.models.blocks import Block, ClassSizes, TrainingSet, bin_counts
 from natalink.models.fitted import TreeModel, sigmoid
+from natalink.models.histograms import Division, histogram, tree_histograms
 from natalink.models.trees import NO_CUT, SplitRule, Trees
 from natalink.runtime.scratch import shared_folder
 from natalink.runtime.session import prepare_worker_for_short_tasks
 
+__all__ = ["BoostedTrees", "Boosting", "histogram", "sampled_rows"]
+
 # The rows' cached log-odds are renewed every so many trees, and every so many renewals they are
 # checkpointed, which bounds the work that the loss of an executor can cause.
 TREES_PER_RENEWAL = 10
@@ -78,8 +81,11 @@ class _Loss(NamedTuple):
     def derivatives(self, log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Each row's gradient and Hessian, as one complex number so that one sum adds both."""
         chance = sigmoid(log_odds)
-        weights = np.where(labels, self.positive_weight, 1.0)
-        return weights * (chance - labels) + 1j * (weights * chance * (1 - chance))
+        weights = np.array([1.0, self.positive_weight]).take(labels.view(np.uint8))
+        both = np.empty(len(labels), complex)
+        np.multiply(weights, chance - labels, both.real)
+        np.multiply(weights * chance, 1 - chance, both.imag)
+        return both
 
 
 class Boosting:
@@ -197,26 +203,15 @@ def _sum_by_cohort(sums: RDD, tasks: int, cohorts: int) -> dict[int, list[np.nda
     return sums.map(lambda item: (item[0][0], item[1])).reduceByKeyLocally(_add)
 
 
-def histogram(
-    bins: np.ndarray, widths: np.ndarray, leaf: np.ndarray, leaves: int, amounts: np.ndarray | None
-) -> np.ndarray:
-    """Sums of ``amounts``, or row counts, by feature, then leaf, then the feature's bins."""
-    sums, starts = [], {width: leaf * width for width in set(widths.tolist())}
-    for own, width in zip(bins, widths.tolist()):
-        cells = starts[width] + own
-        if amounts is None:
-            sums.append(np.bincount(cells, minlength=leaves * width))
-        else:
-            sums.append(np.zeros(leaves * width, amounts.dtype))
-            np.add.at(sums[-1], cells, amounts)
-    return np.concatenate(sums)
-
-
 def sampled_rows(ids: np.ndarray, share: float, seed: int, tree: int) -> np.ndarray:
     """The rows that a tree learns from. A row's draw depends on nothing but its id."""
+    return np.flatnonzero(_is_sampled(ids, share, seed, tree))
+
+
+def _is_sampled(ids: np.ndarray, share: float, seed: int, tree: int) -> np.ndarray:
     keys = np.random.default_rng([seed, 1, tree]).integers(2**64, size=3, dtype=np.uint64) | 1
     draws = (ids ^ keys[0]) * keys[1]
-    return np.flatnonzero((draws ^ (draws >> 32)) * keys[2] >> 32 < round(share * 2**32))
+    return (draws ^ (draws >> 32)) * keys[2] >> 32 < round(share * 2**32)
 
 
 @dataclass(frozen=True)
@@ -240,20 +235,23 @@ class _Step:
         """In a task: the block's gradients, Hessians and, if needed, rows for each growing tree."""
         log_odds = self.trees.between(0, min(self.levels)).add_to(log_odds, block.bins)
         derivatives, quantum = self.loss.derivatives(log_odds, block.labels), self.loss.quantum
-        histograms = []
-        for tree, level in self.levels.items():
-            rows = sampled_rows(block.ids, self.settings.row_share, self.seed, self.first + tree)
-            features, leaves = self.features[tree], self._leaves_so_far(tree, level)
-            leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level))
-            leaf = leaf_at.take(self.trees.route(block.bins, tree, rows, level))
-            bins = block.bins[features]
-            bins = bins if len(rows) == len(block.ids) else bins.take(rows, axis=1)
-            sum_of = partial(histogram, bins, self.bins[features], leaf, len(leaves))
-            sums = np.rint(sum_of(derivatives[rows]) / quantum) * quantum
-            counts = [sum_of(None)] if self.settings.rule.min_rows else []
-            histograms.append(np.stack([sums.real, sums.imag, *counts]))
+        divisions = [self._divide(block, tree, level) for tree, level in self.levels.items()]
+        count_rows = self.settings.rule.min_rows > 0
+        histograms = tree_histograms(block.bins, self.bins, divisions, derivatives, count_rows)
+        for sums in histograms:
+            sums[:2] = np.rint(sums[:2] / quantum) * quantum
         return histograms
 
+    def _divide(self, block: Block, tree: int, level: int) -> Division:
+        leaves, share = self._leaves_so_far(tree, level), self.settings.row_share
+        left_out = np.min_scalar_type(len(leaves)).type(len(leaves))
+        leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level)).astype(left_out.dtype)
+        leaf = leaf_at.take(self.trees.places(block.bins, tree, level))
+        if share < 1:
+            is_sampled = _is_sampled(block.ids, share, self.seed, self.first + tree)
+            leaf = np.maximum(leaf, ~is_sampled * left_out)
+        return Division(self.features[tree], leaf, len(leaves))
+
     def grow(self, histograms: list[np.ndarray]) -> None:
         """From the sums over all blocks: add a level to each growing tree."""
         for (tree, level), sums in zip(self.levels.items(), histograms, strict=True):
