@@ -2,7 +2,7 @@
 
 Trees are grown from histograms: every task sums over its own rows, and only those sums travel.
 For that, each feature is reduced to one byte, its bin, and the rows are cached in blocks of bounded
-size. A cohort's layout depends on its own rows alone, so a fit is the same on any cluster.
+size. A cohort's blocks depend on its own rows alone, so a fit is the same on any cluster.
 """
 
 from __future__ import annotations
@@ -141,7 +141,8 @@ class TrainingSet:
             pairs = ", ".join(f"{cohort}, {value}" for cohort, value in zip(self.cohorts, values))
             return f"map({pairs})[{COHORT}]"
 
-        blocks, partitions = zip(*(_layout(sum(self.sizes[cohort])) for cohort in self.cohorts))
+        cores = max(self.spark.sparkContext.defaultParallelism // len(self.cohorts), 1)
+        blocks, partitions = zip(*(_layout(sum(self.sizes[c]), cores) for c in self.cohorts))
         block = F.expr(f"pmod(xxhash64({ROW_ID}), {per_cohort(blocks)}) AS block")
         first = per_cohort(accumulate(partitions, initial=0))
         partition = F.expr(f"int({first} + block % {per_cohort(partitions)})")
@@ -164,11 +165,15 @@ class TrainingSet:
         )
 
 
-def _layout(rows: int) -> tuple[int, int]:
-    """A cohort's blocks and partitions. Each adds to every pass, so small cohorts get few."""
+def _layout(rows: int, cores: int) -> tuple[int, int]:
+    """A cohort's blocks and partitions. Each adds to every pass, so small cohorts get few.
+
+    Every task sends sums of the same size, so there are no more than the cohort's share of the
+    ``cores`` can run at once, unless they are full.
+    """
     side_by_side = min(max(1, math.isqrt(rows >> 13)), 16)
     blocks = max(side_by_side, math.ceil(rows / MAX_BLOCK_ROWS))
-    return blocks, max(side_by_side, math.ceil(blocks / BLOCKS_PER_PARTITION))
+    return blocks, math.ceil(blocks / min(math.ceil(blocks / cores), BLOCKS_PER_PARTITION))
 
 
 def _by_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

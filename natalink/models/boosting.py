@@ -32,7 +32,8 @@ TREES_PER_RENEWAL = 10
 RENEWALS_PER_CHECKPOINT = 6
 
 SUMS_PER_REDUCER = 48
-MAX_COLLECTED_SUMS = 6
+# Over all cohorts of a pass.
+MAX_COLLECTED_SUMS = 30
 
 
 @dataclass(frozen=True)
@@ -196,7 +197,7 @@ def _add(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
 
 def _sum_by_cohort(sums: RDD, tasks: int, cohorts: int) -> dict[int, list[np.ndarray]]:
     """Add up each cohort's ``tasks`` in stages, so that only a few sums leave the executors."""
-    while tasks > MAX_COLLECTED_SUMS:
+    while tasks > max(MAX_COLLECTED_SUMS // cohorts, 1):
         tasks = math.ceil(tasks / SUMS_PER_REDUCER)
         grouped = sums.map(lambda item, n=tasks: ((item[0][0], item[0][1] % n), item[1]))
         sums = grouped.reduceByKey(_add, tasks * cohorts)
