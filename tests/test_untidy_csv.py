@@ -6,6 +6,8 @@ import re
 import pytest
 
 from natalink import cli
+from natalink.runtime.scratch import materialize
+from natalink.sources import csv_files, multiline
 from natalink.sources import layouts as files
 from natalink.sources.folder import SurveyFolder
 from natalink.sources.lines import is_well_formed
@@ -78,3 +80,18 @@ def test_the_province_list_follows_the_same_rules(spark, tmp_path, caplog):
     found = provinces.select("ubigeo_prov", "departamento")
     assert_same_rows(found, [("02", "plain"), ("03", "two\nlines"), ("04", "last")])
     assert "ubigeo_provincia.csv has 1 lines with stray quotes" in caplog.text
+
+
+def test_lines_meet_the_spans_of_their_records_in_one_join(spark, tmp_path, monkeypatch, capsys):
+    def explained(df, purpose):
+        df.explain()
+        return materialize(df, purpose)
+
+    publish(tmp_path, "2023/REC83_2023.csv", 'CASEID,X\na,"one\ntwo\nthree"\nb,c\n')
+    for module in (csv_files, multiline):
+        monkeypatch.setattr(module, "materialize", explained)
+    lines = SurveyFolder(spark, tmp_path).lines()
+    lines.explain()
+    scan_of_spans = r"FileScan parquet \[source_file#\d+,first#\d+L,row_no#\d+L\]"
+    assert len(re.findall(scan_of_spans, capsys.readouterr().out)) == 1
+    assert_same_rows(lines.select("line"), [('a,"one\ntwo\nthree"',), ("b,c",)])
