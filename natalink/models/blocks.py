@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import threading
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -31,6 +32,8 @@ MAX_BINS = 64
 MAX_BLOCK_ROWS = 1 << 18
 # A task adds up the sums of this many full blocks before it sends any.
 BLOCKS_PER_PARTITION = 8
+# A task counts the values of so many rows at a time.
+ROWS_PER_COUNT = 1 << 17
 
 _BLOCK_SCHEMA = (
     "cohort long, number long, bins binary, labels binary, ids binary, earlier array<long>"
@@ -153,8 +156,9 @@ class TrainingSet:
         classes = {name: F.count_if(F.col(LABEL) == n) for n, name in enumerate(ClassSizes._fields)}
         sizes = self.examples.groupBy(COHORT, block).agg(*(c.alias(n) for n, c in classes.items()))
         so_far = Window.partitionBy(COHORT).orderBy("block")
-        earlier = F.array(*(F.sum(name).over(so_far) - F.col(name) for name in classes))
-        heads = sizes.select(COHORT, "block", earlier.alias("earlier"))
+        # As plain numbers: Spark needs quadratic time to hand a batch of null lists to Python.
+        earlier = ((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in classes)
+        heads = sizes.select(COHORT, "block", *earlier)
         return (
             rows.unionByName(heads, allowMissingColumns=True)
             .repartitionById(sum(partitions), partition)
@@ -182,9 +186,20 @@ def _by_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Reco
         yield from ((cohort, batch.filter(cohorts == cohort)) for cohort in np.unique(cohorts))
 
 
+def _feature_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """A cohort's features over many batches, with one row per feature."""
+    waiting, rows = defaultdict(list), 0
+    for cohort, own in _by_cohort(batches):
+        waiting[cohort].append(as_matrix(own[FEATURES]).T.copy())
+        rows += len(own)
+        if rows >= ROWS_PER_COUNT:
+            yield from ((cohort, np.hstack(parts)) for cohort, parts in waiting.items())
+            waiting, rows = defaultdict(list), 0
+    yield from ((cohort, np.hstack(parts)) for cohort, parts in waiting.items())
+
+
 def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cohort, rows in _by_cohort(batches):
-        columns = as_matrix(rows[FEATURES]).T
+    for cohort, columns in _feature_columns(batches):
         values, counts = zip(*(np.unique(own, return_counts=True) for own in columns))
         places = np.repeat(np.arange(len(values)), list(map(len, values)))
         content = np.full(len(places), cohort), places, np.hstack(values), np.hstack(counts)
@@ -194,7 +209,7 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for key, parts in sorted_groups(batches, [COHORT, "block"]):
         table = pa.Table.from_batches(list(parts))
-        rows, earlier = table[1:], table["earlier"][0].as_py()
+        rows, earlier = table[1:], [table[name][0].as_py() for name in ClassSizes._fields]
         labels, ids = rows[LABEL].to_numpy() == 1, rows[ROW_ID].to_numpy()
         content = *key, b"".join(rows["bins"].to_pylist()), labels.tobytes(), ids.tobytes(), earlier
         yield pa.record_batch([[value] for value in content], names=Block._fields)

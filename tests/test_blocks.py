@@ -1,6 +1,21 @@
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from natalink.models import blocks
 
 
 def test_cores_decide_the_tasks_of_a_pass_but_never_its_blocks():
     layouts = [blocks._layout(1_800_000, cores) for cores in (1, 2, 12, 100)]
     assert layouts == [(14, 2), (14, 2), (14, 7), (14, 14)]
+
+
+@pytest.mark.parametrize("rows_per_count, counts", [(1000, 20), (100, 40)])
+def test_values_are_counted_over_many_batches(monkeypatch, rows_per_count, counts):
+    monkeypatch.setattr(blocks, "ROWS_PER_COUNT", rows_per_count)
+    features = [[float(value)] for value in range(20)]
+    batch = pa.record_batch({"cohort": np.arange(20) % 2, "features": features})
+    counted = pa.Table.from_batches(blocks._count_values(iter([batch] * 10)))
+    assert len(counted) == counts
+    totals = counted.group_by(["cohort", "value"]).aggregate([("rows", "sum")]).sort_by("value")
+    assert totals.to_pylist() == [dict(cohort=n % 2, value=n, rows_sum=10) for n in range(20)]
