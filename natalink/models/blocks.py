@@ -177,7 +177,8 @@ def _layout(rows: int, cores: int) -> tuple[int, int]:
     """
     side_by_side = min(max(1, math.isqrt(rows >> 13)), 16)
     blocks = max(side_by_side, math.ceil(rows / MAX_BLOCK_ROWS))
-    return blocks, math.ceil(blocks / min(math.ceil(blocks / cores), BLOCKS_PER_PARTITION))
+    at_once = min(side_by_side, math.ceil(blocks / math.ceil(blocks / cores)))
+    return blocks, max(at_once, math.ceil(blocks / BLOCKS_PER_PARTITION))
 
 
 def _by_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
