@@ -11,6 +11,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,7 @@ from natalink.operators.columns import matching, union_all
 from natalink.operators.dedupe import COPIES
 from natalink.runtime.files import Files
 from natalink.runtime.scratch import checkpoint
-from natalink.runtime.session import shuffle_partitions
+from natalink.runtime.session import run_concurrently, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +34,26 @@ SAMPLE_SHARE = 0.001
 ROWS_PER_PART = 100_000
 MAX_HOT_KEYS = 10_000
 
+_SKEW = "join_skew"
+
+
+class Skew(IntEnum):
+    """Where the joins that made a frame met hot keys: nowhere, in their base alone, or anywhere."""
+
+    NONE = 0
+    BASE = 1
+    ANY = 2
+
 
 @dataclass(frozen=True)
 class Side:
     """A frame to join, ``inner``, ``left`` or ``full``.
 
-    ``reduced`` says that it has one row per key, so it needs no sample. ``collapse`` is an
-    aggregate to apply first, which groups by the keys and more. It shares the join's shuffle,
-    unless a key is hot; then it runs before, so that every task reduces its own copies.
+    ``reduced`` says that it has one row per key, and ``balanced`` that it was searched for hot keys
+    before and has none; either way it needs no sample. ``collapse`` is an aggregate to apply first,
+    which groups by the keys and more. It shares the join's shuffle, unless a key is hot; then it
+    runs before, so that every task reduces its own copies. ``probe`` is sampled in place of
+    ``frame``.
     """
 
     frame: DataFrame
@@ -47,6 +61,8 @@ class Side:
     how: str = "left"
     reduced: bool = False
     collapse: Callable[[DataFrame], DataFrame] | None = None
+    balanced: bool = False
+    probe: DataFrame | None = None
 
 
 def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None = None) -> DataFrame:
@@ -59,14 +75,10 @@ def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None =
     kinds = [side.how for side in sides]
     if "inner" in kinds and "full" in kinds[kinds.index("inner"):]:
         raise ValueError("Full joins must come before inner joins")
-    base_keys = list(dict.fromkeys(key for side in sides for key in side.keys))
-    left_samples = _key_samples(base if probe is None else probe, base_keys)
+    hot_keys = _hot_keys_by_side(base if probe is None else probe, sides)
     joined = base
-    for number, side in enumerate(sides):
-        # A sort is quickest if its first column tells most rows apart, which the year does not.
-        keys = sorted(side.keys, key=lambda key: key == YEAR)
-        right_samples = [] if side.reduced else _key_samples(side.frame, keys)
-        right, hot = side.frame, _hot_keys(left_samples, right_samples, keys)
+    for number, (side, hot) in enumerate(zip(sides, hot_keys)):
+        right, keys = side.frame, _join_keys(side)
         if side.collapse:
             right = side.collapse(right.repartition(*keys) if hot is None else right)
         # A side's row numbers stay to the end, since they tell copies apart when a key is split.
@@ -75,15 +87,20 @@ def join_sides(base: DataFrame, sides: Sequence[Side], probe: DataFrame | None =
             joined = joined.join(right, keys, side.how)
         else:
             joined = join_in_parts(joined, right, keys, side.how, hot)
-        if side.how == "full":
-            left_samples += right_samples
     if counts := matching(joined.columns, [f"^{COPIES}$", r"^_copies_\d+$"]):
         # In doubles, because the product may be far beyond the range of a long.
         product = " * ".join(f"coalesce({count}, 1D)" for count in counts)
         joined = joined.withColumn(COPIES, F.expr(product))
+        joined = joined.withMetadata(COPIES, {_SKEW: int(max(map(_skew, hot_keys), default=0))})
     return joined.drop(*matching(joined.columns, [r"^_(row|copies)_\d+$"]))
 
 
+def skew_of(df: DataFrame) -> Skew:
+    """What :func:`join_sides` noted when it counted these rows' copies; ``ANY`` if it did not."""
+    notes = df.schema[COPIES].metadata if COPIES in df.columns else {}
+    return Skew(notes.get(_SKEW, Skew.ANY))
+
+
 def join_exists_flag(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add 1 where ``other`` has the row's key, else 0. Rows are never multiplied."""
     present = other.select(*keys).distinct().withColumn(name, F.lit(1))
@@ -102,6 +119,43 @@ def find_hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     return _hot_keys(_key_samples(left, keys), _key_samples(right, keys), keys)
 
 
+def _join_keys(side: Side) -> list[str]:
+    """A sort is quickest if its first column tells most rows apart, which the year does not."""
+    return sorted(side.keys, key=lambda key: key == YEAR)
+
+
+def _skew(hot: DataFrame | None) -> Skew:
+    """Null keys multiply no rows, however many there are."""
+    if hot is None or hot.dropna().isEmpty():
+        return Skew.NONE
+    return Skew.BASE if hot.dropna().where("_right_parts > 1").isEmpty() else Skew.ANY
+
+
+def _hot_keys_by_side(base: DataFrame, sides: Sequence[Side]) -> list[DataFrame | None]:
+    """The keys that each join must split. The many small jobs for this run side by side."""
+
+    def sample(side: Side) -> list[DataFrame]:
+        frame = side.frame if side.probe is None else side.probe
+        return [] if side.reduced or side.balanced else _key_samples(frame, side.keys)
+
+    def search(side: Side, left: list[DataFrame], right: list[DataFrame]) -> DataFrame | None:
+        # Spark drops null keys before the shuffle, unless the join keeps unmatched rows.
+        if side.how != "full":
+            right = [one.dropna() for one in right]
+        if side.how == "inner":
+            left = [one.dropna(subset=sorted(set(side.keys) & set(one.columns))) for one in left]
+        return _hot_keys(left, right, _join_keys(side))
+
+    spark, base_keys = base.sparkSession, dict.fromkeys(key for side in sides for key in side.keys)
+    jobs = (partial(sample, side) for side in (Side(base, list(base_keys)), *sides))
+    (left_samples, *samples), searches = run_concurrently(spark, jobs), []
+    for side, right_samples in zip(sides, samples):
+        searches.append(partial(search, side, left_samples, right_samples))
+        if side.how == "full":
+            left_samples = left_samples + right_samples
+    return run_concurrently(spark, searches)
+
+
 def _key_samples(df: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """One sample of the keys, or none if the whole input would suit a single task."""
     if df.isStreaming:
@@ -161,7 +215,10 @@ def join_in_parts(
     # A row is only copied if the other side is known to have its key. So a copy that met an
     # empty part is not an unmatched row.
     idle_copy = "_left_copied AND _right_copied IS NULL OR _right_copied AND _left_copied IS NULL"
-    return joined.where(f"({idle_copy}) IS NOT TRUE").drop(*parts, "_left_copied", "_right_copied")
+    # Without the filter, Spark can leave out a left join whose columns nobody reads.
+    if how != "left" or not hot.where("_right_parts > 1").isEmpty():
+        joined = joined.where(f"({idle_copy}) IS NOT TRUE")
+    return joined.drop(*parts, "_left_copied", "_right_copied")
 
 
 def _deal(df: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:

@@ -30,7 +30,7 @@ from natalink.names import (
 )
 from natalink.operators.columns import select_present, text_columns, union_all
 from natalink.operators.dedupe import COPIES, Counts, dedupe_ignoring, observe_copies, total_copies
-from natalink.operators.joins import Side, join_sides
+from natalink.operators.joins import Side, Skew, join_sides, skew_of
 from natalink.operators.lookup import Lookup, decode
 from natalink.operators.packing import pack, unpack
 from natalink.plans.modules import CHILD_HEALTH_FILES, read_modules
@@ -49,6 +49,7 @@ REQUIRED_FILES = (
 
 # Codes of a member's relation to the head of the household.
 HEAD, SPOUSE = 1, 2
+RELATION = "parentesco_jefe_hogar"
 LOCATION = ("ubigeo", "latitud", "longitud", "altitud_metros")
 
 # Module columns that the study does not use.
@@ -89,7 +90,8 @@ JOIN_ORDER = (
     "autonomy", "violence", "prenatal", "child_health", "women", "child", "programs", "head",
     "spouse", "dwelling",
 )
-SINGLE_FILE_STEPS = ("autonomy", "programs", "dwelling")
+# These have one row per record of one file, so a sample of their keys is drawn at the scan.
+SINGLE_FILE_STEPS = ("autonomy", "violence", "programs", "dwelling")
 
 
 def check_required_files(survey: Survey) -> None:
@@ -109,7 +111,7 @@ def family_sides(roster: DataFrame, from_head: Sequence[str] = ()) -> dict[str,
         columns = [ROW, *keys, *names.values(), *extra, COPIES]
         return Side(select_present(members.withColumnsRenamed(names), columns), keys)
 
-    relation = F.col("parentesco_jefe_hogar")
+    relation = F.col(RELATION)
     return {
         "child": role(roster, "nino", MEMBER_KEY),
         "head": role(roster.where(relation == HEAD), "padre", HOUSEHOLD_KEY, *from_head),
@@ -162,6 +164,19 @@ def _distinct(name: str, module: DataFrame) -> DataFrame:
     return groups.agg(total_copies(module).alias(COPIES), *first_row)
 
 
+def _with_probe(step: Side) -> Side:
+    """Find a module's hot keys from what its own joins have seen, without computing it twice.
+
+    If they split no key, one task has held each key's rows already. If only the main file had hot
+    keys, its records show them; being distinct, they need none of the joins. A hot key of a further
+    file multiplies rows, so only then is the module sampled as it comes out.
+    """
+    skew = skew_of(step.frame)
+    if skew == Skew.BASE and ROW in step.frame.columns:
+        return replace(step, probe=step.frame.select(ROW, *step.keys).distinct())
+    return replace(step, balanced=skew == Skew.NONE)
+
+
 def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataFrame:
     """The decoded combinations of matching records, with their ``n_copies``."""
     steps = linkage_steps(modules)
@@ -172,8 +187,7 @@ def join_modules(modules: Mapping[str, DataFrame], codebook: DataFrame) -> DataF
 
         if name in SINGLE_FILE_STEPS:
             return replace(steps[name], collapse=distinct)
-        # A module's own joins may multiply a key's rows, so it is sampled as it comes out.
-        return replace(steps[name], frame=distinct(steps[name].frame))
+        return replace(_with_probe(steps[name]), frame=distinct(steps[name].frame))
 
     births = _distinct("births", modules["births"]).withColumnRenamed(ROW, BIRTH_ROW)
     joined, labels = run_concurrently(
