@@ -17,12 +17,15 @@ from natalink.operators.dedupe import total_copies
 from natalink.operators.joins import Side, join_sides
 from natalink.plans.linkage import (
     JOIN_ORDER,
+    LINKED_MODULES,
+    RELATION,
     birth_keys,
     link_births,
     linkage_steps,
     read_linked_modules,
 )
 from natalink.plans.master import PLACE, dedupe_across_years, locate
+from natalink.plans.modules import read_modules
 from natalink.runtime.scratch import materialize
 from natalink.sources.survey import Survey
 
@@ -37,7 +40,8 @@ def trace_births(survey: Survey) -> DataFrame:
 
     For a join, that is the number of its matches; for a later stage, the rows it still has.
     """
-    modules = read_linked_modules(survey)
+    # Matches depend on the keys alone, so no other answer is parsed or shuffled to count them.
+    modules = read_modules(survey.only_answers([RELATION]), LINKED_MODULES, collapse=True)
     steps = linkage_steps(modules)
 
     def count(frame: DataFrame, keys, name: str) -> DataFrame:
@@ -50,7 +54,7 @@ def trace_births(survey: Survey) -> DataFrame:
     births = modules["births"].withColumnRenamed(ROW, BIRTH_ROW)
     traced = join_sides(count(births, BIRTH_IDENTITY, "births"), matches, birth_keys(modules))
 
-    linked = materialize(link_births(modules, survey.codebook()), "linked")
+    linked = materialize(link_births(read_linked_modules(survey), survey.codebook()), "linked")
     kept = materialize(dedupe_across_years(linked).select(BIRTH_ROW, *PLACE), "kept")
     located = locate(kept, survey.provinces())
     for name, frame in zip(FILTERS, (linked, kept, located), strict=True):

@@ -57,6 +57,7 @@ class Survey(ABC):
     def __init__(self, spark: SparkSession, years: Iterable[str] | None):
         self.spark = spark
         self._years = None if years is None else sorted(set(map(str, years)))
+        self._answers: frozenset[str] | None = None
         self.skipped: list[str] = []
         self._opened: dict[Hashable, Any] = {}
         self._opening: dict[Hashable, threading.Lock] = {}
@@ -102,11 +103,19 @@ class Survey(ABC):
         limited._years = sorted(set(map(str, years)))
         return limited
 
+    def only_answers(self, names: Iterable[str]) -> Self:
+        """The same source, whose :meth:`records` have their ids and no answers but these."""
+        limited = copy.copy(self)
+        limited._answers = frozenset(names)
+        return limited
+
     def records(
         self, layout: Layout, columns: Iterable[str] | None = None, required: bool = True
     ) -> DataFrame:
         """``row_no``, ``anio`` and some or all of the file's typed columns, by readable name."""
         fields = layout.fields if columns is None else map(layout.field, columns)
+        if self._answers is not None:
+            fields = [field for field in fields if field.name in IDS or field.name in self._answers]
         return read_fields(self.cells(layout, required), fields, keep=(ROW, YEAR))
 
     def cell_lists(self, layouts: Sequence[Layout]) -> DataFrame:
