@@ -61,11 +61,14 @@ def add_survey_year(master: YearlyTable, survey: Survey, year: str) -> None:
         numbers = packed_columns(new)[OTHER_VALUES]
 
         def with_answers(df: DataFrame) -> DataFrame:
-            return df.withColumn("answers", F.struct(*plain, gather(df, numbers).alias("numbers")))
+            answers = F.struct(*plain, gather(df, numbers).alias("numbers"))
+            return df.withColumn("answers", answers).withColumn("digest", F.xxhash64("answers"))
 
-        earlier = with_answers(master.read(earlier_years))
-        answers = with_answers(new).select("answers")
-        changed = distinct_years(earlier.join(answers, "answers", "left_semi"))
-        staying = earlier.where(F.col(YEAR).isin(changed)).join(answers, "answers", "left_anti")
-        rows = rows.unionByName(staying.drop("answers"))
+        # The leading hash settles nearly every comparison of the sort without reading the answers.
+        keys, earlier = ["digest", "answers"], with_answers(master.read(earlier_years))
+        repeated = earlier.select(*keys, YEAR).join(with_answers(new), keys, "left_semi")
+        superseded = materialize(repeated, "superseded")
+        changed = distinct_years(superseded)
+        staying = earlier.where(F.col(YEAR).isin(changed)).join(superseded, keys, "left_anti")
+        rows = rows.unionByName(staying.drop(*keys))
     master.replace_years(rows, [year, *changed])
