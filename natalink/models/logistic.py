@@ -24,6 +24,8 @@ from natalink.runtime.session import ship_package
 
 STEP_TOLERANCE = 1e-8
 _MAX_SWEEPS = 1000
+# Relative to the greatest; a direction with less is one in which features repeat each other.
+_FLAT_CURVATURE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -131,5 +133,27 @@ def _minimize_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.nda
             slope += (new - weights[index]) * hessian[index]
             weights[index] = new
         if np.abs(weights - previous).max() <= 1e-4 * np.abs(weights - start).max() + 1e-14:
-            break
+            exact = _solve_kept_weights(weights, slope, hessian)
+            has_stalled = np.abs(exact - weights).max() > 0.25 * np.abs(weights - start).max()
+            return exact if has_stalled else weights
+    return _solve_kept_weights(weights, slope, hessian)
+
+
+def _solve_kept_weights(weights: np.ndarray, slope: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """Go to the minimum at which no weight changes its sign; one that would is left at zero.
+
+    Coordinate descent crawls where features nearly repeat each other, and whatever it leaves
+    undone costs further passes over the rows.
+    """
+    for _ in weights:
+        signs = np.append(0, np.sign(weights[1:]))
+        kept = np.flatnonzero(np.append(1, signs[1:]))
+        curvature, step = hessian[np.ix_(kept, kept)], np.zeros(len(weights))
+        step[kept] = np.linalg.lstsq(curvature, -(slope + signs)[kept], _FLAT_CURVATURE)[0]
+        crossing = np.flatnonzero(signs * (weights + step) < 0)
+        if not len(crossing):
+            return weights + step
+        shares = -weights[crossing] / step[crossing]
+        weights, slope = weights + shares.min() * step, slope + shares.min() * (hessian @ step)
+        weights[crossing[shares.argmin()]] = 0
     return weights
