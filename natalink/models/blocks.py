@@ -53,6 +53,33 @@ class Block(NamedTuple):
     ids: np.ndarray
     earlier: tuple[int, int]
 
+    def __reduce__(self) -> tuple:
+        """Every pass reads all blocks from the cache, so there the narrow features share bytes."""
+        fields = _bit_fields(self.bins.max(axis=1, initial=0).tolist())
+        shared = np.zeros((len({byte for byte, _, _ in fields}), len(self.labels)), np.uint8)
+        for own, (byte, shift, _) in zip(self.bins, fields):
+            shared[byte] |= own * np.uint8(1 << shift)
+        return _restore_block, (tuple(self._replace(bins=shared)), fields)
+
+
+def _bit_fields(greatest: list[int]) -> list[tuple[int, int, int]]:
+    """Each feature's byte, shift and bits. From the widest down, each takes the first that fits."""
+    widths = [max(value.bit_length(), 1) for value in greatest]
+    fields, used = {}, [0] * len(widths)
+    for feature, bits in sorted(enumerate(widths), key=itemgetter(1), reverse=True):
+        byte = next(n for n, taken in enumerate(used) if taken + bits <= 8)
+        fields[feature] = byte, used[byte], bits
+        used[byte] += bits
+    return [fields[feature] for feature in range(len(widths))]
+
+
+def _restore_block(parts: tuple, fields: list[tuple[int, int, int]]) -> Block:
+    stored = Block(*parts)
+    bins = np.empty((len(fields), len(stored.labels)), np.uint8)
+    for own, (byte, shift, bits) in zip(bins, fields):
+        np.bitwise_and(stored.bins[byte] // np.uint8(1 << shift), np.uint8((1 << bits) - 1), own)
+    return stored._replace(bins=bins)
+
 
 class ClassSizes(NamedTuple):
     negatives: int

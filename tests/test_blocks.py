@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -19,3 +21,14 @@ def test_values_are_counted_over_many_batches(monkeypatch, rows_per_count, count
     assert len(counted) == counts
     totals = counted.group_by(["cohort", "value"]).aggregate([("rows", "sum")]).sort_by("value")
     assert totals.to_pylist() == [dict(cohort=n % 2, value=n, rows_sum=10) for n in range(20)]
+
+
+@pytest.mark.parametrize("widths, shared_bytes", [([2] * 16, 2), ([255, 1, 64, 3, 5, 9, 2], 4)])
+def test_narrow_features_share_bytes_in_the_cache(widths, shared_bytes):
+    random, rows = np.random.default_rng(0), 10_001
+    bins = random.integers(np.array(widths)[:, None], size=(len(widths), rows)).astype(np.uint8)
+    block = blocks.Block(1, 2, bins, bins[0] > 0, np.arange(rows, dtype=np.uint64), (3, 4))
+    stored = pickle.dumps(block)
+    assert len(stored) // rows == shared_bytes + block.labels.itemsize + block.ids.itemsize
+    restored = pickle.loads(stored)
+    assert restored.bins.dtype == np.uint8 and all(map(np.array_equal, restored, block))
