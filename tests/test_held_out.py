@@ -2,6 +2,10 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pytest
+
+from natalink.models import stopping
 from natalink.models.blocks import TrainingSet
 from natalink.models.validation import fitting_examples, out_of_fold_scores
 from natalink.plans.selection import CANDIDATES
@@ -22,3 +26,21 @@ def test_boosters_share_the_binned_held_out_rows(spark, monkeypatch):
     with TrainingSet(fitting_examples(folded, [1, 2]), [1, 2], 2) as data:
         assert out_of_fold_scores(boosters, data, folded, ["row_id"], seed=1).count() == 400
     assert [blocks.is_cached for blocks in made] == [False, False]
+
+
+@pytest.mark.parametrize("positive_share", [0, 0.05, 1])
+def test_a_range_sorts_only_the_scores_of_its_positives(monkeypatch, positive_share):
+    random, parts, unique, sorted_sizes = np.random.default_rng(0), [], np.unique, []
+    scores, labels = random.integers(500, size=(3, 400)), random.random((3, 400)) < positive_share
+    for own, is_positive in zip(scores, labels):
+        distinct, place, rows = unique(own / 500, return_inverse=True, return_counts=True)
+        parts.append((distinct, np.stack([np.bincount(place, is_positive), rows]).astype(np.uint8)))
+
+    def counted(values, **options):
+        sorted_sizes.append(len(values))
+        return unique(values, **options)
+
+    monkeypatch.setattr(np, "unique", counted)
+    _, total = stopping._sum_precisions({}, ((1, 1, 0), parts))
+    assert total == pytest.approx(sum(labels[scores >= own].mean() for own in scores[labels]))
+    assert sum(sorted_sizes) <= labels.sum()
