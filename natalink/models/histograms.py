@@ -30,17 +30,29 @@ class Division(NamedTuple):
 
 
 def histogram(
-    bins: np.ndarray, widths: np.ndarray, leaf: np.ndarray, leaves: int, amounts: np.ndarray | None
+    bins: np.ndarray,
+    widths: np.ndarray,
+    leaf: np.ndarray,
+    leaves: int,
+    amounts: np.ndarray | None,
+    counts: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Sums of ``amounts``, or row counts, by feature, then leaf, then the feature's bins."""
-    sums = []
+    """Sums of ``amounts``, or row counts, by feature, then leaf, then the feature's bins.
+
+    If ``counts`` is given, the same visit adds the row counts to it.
+    """
+    sums, start = [], 0
     for own, width in zip(bins, widths.tolist()):
-        cells = leaf.astype(np.min_scalar_type(leaves * width), copy=False) * width + own
+        size = leaves * width
+        cells = (leaf.astype(np.min_scalar_type(size), copy=False) * width + own).astype(np.intp)
         if amounts is None:
-            sums.append(np.bincount(cells, minlength=leaves * width))
+            sums.append(np.bincount(cells, minlength=size))
         else:
-            sums.append(np.zeros(leaves * width, amounts.dtype))
-            np.add.at(sums[-1], cells.astype(np.intp), amounts)
+            sums.append(np.zeros(size, amounts.dtype))
+            np.add.at(sums[-1], cells, amounts)
+        if counts is not None:
+            np.add.at(counts[start : start + size], cells, counts.dtype.type(1))
+        start += size
     return np.concatenate(sums) if sums[1:] else sums[0]
 
 
@@ -61,10 +73,12 @@ def tree_histograms(
             for feature, size in zip(bundle[1:], sizes[1:]):
                 code = code * size + bins[feature]
             table = code[None], np.array([math.prod(sizes)]), combination, leaves.shape[1]
-            sums = membership @ histogram(*table, amounts).view(float).reshape(leaves.shape[1], -1)
+            counts = np.zeros(leaves.shape[1] * math.prod(sizes)) if count_rows else None
+            joint = histogram(*table, amounts, counts)
+            sums = membership @ joint.view(float).reshape(leaves.shape[1], -1)
             by_code = [sums[:, ::2], sums[:, 1::2]]
             if count_rows:
-                by_code.append(membership @ histogram(*table, None).reshape(leaves.shape[1], -1))
+                by_code.append(membership @ counts.reshape(leaves.shape[1], -1))
             by_bin = (np.vstack(by_code) @ _code_bins(sizes)).reshape(parts, len(membership), -1)
             for feature, size, end in zip(bundle, sizes, accumulate(sizes)):
                 margins[feature] = by_bin[:, :, end - size : end]

@@ -40,3 +40,15 @@ def test_a_row_is_visited_once_per_bundle_and_not_per_tree_and_feature(monkeypat
     monkeypatch.setattr(histograms, "histogram", counted)
     tree_histograms(bins, WIDTHS, divisions, amounts, count_rows=False)
     assert sum(visits) <= 4
+
+
+def test_rows_are_counted_in_the_visit_that_sums_them(monkeypatch):
+    (bins, divisions, amounts), visits = drawn(80_000, [8, 4, 2, 1]), []
+
+    def counted(codes, *others):
+        visits.append(len(codes))
+        return histogram(codes, *others)
+
+    monkeypatch.setattr(histograms, "histogram", counted)
+    tree_histograms(bins, WIDTHS, divisions, amounts, count_rows=True)
+    assert 0 < sum(visits) <= 4
