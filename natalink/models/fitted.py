@@ -57,17 +57,19 @@ class TreeModel:
         """The train rows' mean sum, and each feature's part in a row's difference from it.
 
         A node's value is the mean output for the train rows that reach it. Each split on a row's
-        path credits its feature with the child's value minus the parent's.
+        path credits its feature with the child's value minus the parent's. That depends on the
+        row's leaf alone, so the paths are followed once per leaf.
         """
-        bins, rows = to_bins(features, self.edges), np.arange(len(features))
-        means, credits = self.trees.node_means(tally), np.zeros(features.shape)
-        for feature, cut, mean in zip(self.trees.feature, self.trees.cut, means):
-            node = np.ones(len(rows), np.intp)
-            for _ in range(self.trees.depth):
-                child = 2 * node + (bins[feature[node], rows] > cut[node])
-                credits[rows, feature[node]] += mean[child] - mean[node]
-                node = child
-        return self.offset + means[:, 1].sum(), credits
+        bins, depth = to_bins(features, self.edges), self.trees.depth
+        means, credits = self.trees.node_means(tally), np.zeros(bins.shape)
+        leaves = np.arange(1 << depth)
+        paths = (leaves + (1 << depth)) >> np.arange(depth, -1, -1)[:, None]
+        for tree, (feature, mean) in enumerate(zip(self.trees.feature, means)):
+            by_leaf, reached = np.zeros((len(bins), len(leaves))), self.trees.leaves(bins, tree)
+            np.add.at(by_leaf, (feature[paths[:-1]], leaves), np.diff(mean[paths], axis=0))
+            for credited in np.flatnonzero(by_leaf.any(axis=1)).tolist():
+                credits[credited] += by_leaf[credited][reached]
+        return self.offset + means[:, 1].sum(), np.ascontiguousarray(credits.T)
 
 
 @dataclass(frozen=True)
