@@ -24,6 +24,7 @@ MISSING_TOKENS = (
 PADDING = r"\p{IsWhite_Space}*+"
 _TOKENS = "|".join(map(re.escape, MISSING_TOKENS))
 _TEXT = rf"(?s)^{PADDING}(?!(?:{_TOKENS}){PADDING}\z)(.*\P{{IsWhite_Space}})"
+_PADDED_ID = r"^[ 0-9]*[0-9]\z"
 _PLAIN_INTEGER = r"^[0-9]{1,15}\z"
 _INTEGER = rf"^{PADDING}([+-]?[0-9]{{1,15}})(?:\.0*+)?{PADDING}\z"
 _MANTISSA = r"[+-]?(?:[0-9]{1,15}(?:\.[0-9]*+)?|\.[0-9]++)"
@@ -59,7 +60,7 @@ def _starts_with_digit(text: str) -> str:
 
 
 # Most cells are bare digits or an id padded with blanks, and skip the full pattern.
-_IS_ID = f"{_starts_with_digit('ltrim(cell)')} AND {_starts_with_digit('substring(cell, -1)')}"
+_IS_ID = f"cell RLIKE r'{_PADDED_ID}'"
 _IS_DIGITS = (
     f"octet_length(cell) = 1 AND {_starts_with_digit('cell')} OR cell RLIKE r'{_PLAIN_INTEGER}'"
 )
@@ -87,6 +88,11 @@ def read_cells_sql(columns: Iterable[str], kind: Kind) -> str:
     return _for_each_cell(columns, _READERS[kind])
 
 
+def read_key_sql(column: str, kind: Kind) -> str:
+    """:func:`read_cell` as SQL without a loop, so that a filter on it is compiled into the scan."""
+    return re.sub(r"\bcell\b", lambda _: quoted(column), _READERS[kind])
+
+
 def read_list_sql(cells: str, kind: Kind) -> str:
     """SQL for :func:`read_cell` of each element of an array of raw cells."""
     return f"transform({cells}, cell -> {_READERS[kind]})"

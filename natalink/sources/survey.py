@@ -13,7 +13,7 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from natalink.functions.cells import read_cells_sql
+from natalink.functions.cells import read_cells_sql, read_key_sql
 from natalink.names import IDS, ROW, YEAR
 from natalink.operators.bounded import local_frame
 from natalink.operators.columns import union_all
@@ -31,17 +31,21 @@ class SurveyFileError(Exception):
 def read_fields(cells: DataFrame, fields: Iterable[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Clean, type and rename raw cells; the ``keep`` columns pass unchanged."""
     arrays: dict[str, list[Field]] = defaultdict(list)
-    named = []
+    keys, named = [], []
     for field in fields:
-        # A key is read by itself, so that a join's filter on it does not read the answers too.
-        array = f"_{field.raw if field.name in IDS else field.kind.value}"
-        named.append(f"{array}[{len(arrays[array])}] AS {field.name}")
-        arrays[array].append(field)
+        if field.name in IDS:
+            # A key is read by itself, so that a join's filter on it does not read the answers too.
+            keys.append(f"{read_key_sql(field.raw, field.kind)} AS _{field.name}")
+            named.append(f"_{field.name} AS {field.name}")
+        else:
+            array = f"_{field.kind.value}"
+            named.append(f"{array}[{len(arrays[array])}] AS {field.name}")
+            arrays[array].append(field)
     read = (
         f"{read_cells_sql((field.raw for field in group), group[0].kind)} AS {array}"
         for array, group in arrays.items()
     )
-    return cells.selectExpr(*keep, *read).selectExpr(*keep, *named)
+    return cells.selectExpr(*keep, *keys, *read).selectExpr(*keep, *named)
 
 
 class Survey(ABC):
