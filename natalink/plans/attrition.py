@@ -55,7 +55,7 @@ def trace_births(survey: Survey) -> DataFrame:
     traced = join_sides(count(births, BIRTH_IDENTITY, "births"), matches, birth_keys(modules))
 
     linked = materialize(link_births(read_linked_modules(survey), survey.codebook()), "linked")
-    kept = materialize(dedupe_across_years(linked).select(BIRTH_ROW, *PLACE), "kept")
+    kept = materialize(dedupe_across_years(linked, stored=True).select(BIRTH_ROW, *PLACE), "kept")
     located = locate(kept, survey.provinces())
     for name, frame in zip(FILTERS, (linked, kept, located), strict=True):
         traced = traced.join(count(frame, [BIRTH_ROW], name), BIRTH_ROW, "left")

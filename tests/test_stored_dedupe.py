@@ -6,6 +6,8 @@ import pytest
 
 from natalink.operators import dedupe
 from natalink.operators.dedupe import dedupe_ignoring, dedupe_stored
+from natalink.plans.attrition import trace_births
+from natalink.sources.tables import SurveyTables
 from tests.support import frame
 
 
@@ -38,3 +40,8 @@ def test_rows_without_a_duplicate_are_not_compared(spark, compared):
     df = spark.range(1000).selectExpr("id", "id % 990 AS answer")
     assert dedupe_stored(df, ["id"], ["id"]).count() == 990
     assert compared == [20]
+
+
+def test_tracing_births_compares_only_possible_duplicates_across_years(spark, odd, compared):
+    trace_births(SurveyTables(spark, odd))
+    assert len(compared) == 1
