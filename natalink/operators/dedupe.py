@@ -7,7 +7,7 @@ group of any size costs one row per task.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -64,14 +64,21 @@ def dedupe_ignoring(
 
 
 def dedupe_stored(
-    df: DataFrame, ignore: Sequence[str], prefer: Sequence[Column | str]
+    df: DataFrame,
+    ignore: Sequence[str],
+    prefer: Sequence[Column | str],
+    screen: Sequence[Column | str] | None = None,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """:func:`dedupe_ignoring` for a table that is cheap to read three times, as a stored one is.
 
-    A row that cannot have a duplicate is neither sorted nor shuffled.
+    A row that cannot have a duplicate is neither sorted nor shuffled. ``convert`` is applied once
+    to every row before rows are compared. ``screen`` lists values of ``df`` in which duplicates
+    must agree; by default, all columns outside ``ignore``.
     """
-    screen = [quoted(name) for name in columns_except(df, [*ignore, COPIES])]
-    single, others = split_by_repeats(df, screen)
+    screen = screen or [quoted(name) for name in columns_except(df, [*ignore, COPIES])]
+    parts = split_by_repeats(df, screen)
+    single, others = map(convert, parts) if convert else parts
     copies = COPIES if COPIES in single.columns else f"1L AS {COPIES}"
     single = single.selectExpr(*map(quoted, columns_except(single, [COPIES])), copies)
     return single.union(dedupe_ignoring(others, ignore, prefer))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,7 +23,13 @@ from natalink.names import (
     YEAR,
 )
 from natalink.operators.columns import columns_except, matching, text_columns
-from natalink.operators.dedupe import COPIES, dedupe_ignoring, log_counts, observe_copies
+from natalink.operators.dedupe import (
+    COPIES,
+    dedupe_ignoring,
+    dedupe_stored,
+    log_counts,
+    observe_copies,
+)
 from natalink.operators.packing import pack, packed_columns, value_column, value_names
 from natalink.operators.preparation import Preparation
 from natalink.operators.sampling import FOLDS, SEED, TEST_SHARE, stratified_folds, stratified_split
@@ -107,13 +114,17 @@ def encode_births(
 def prepare_unsplit(master: DataFrame, patterns: Sequence[str] = POST_BIRTH_PATTERNS) -> Prepared:
     """Fit on all rows, encode them, and keep the first of those that have become equal.
 
-    ``master`` is read three times, so it should be stored or materialized.
+    ``master`` is read five times, so it should be stored or materialized.
     """
     features = feature_names(master, patterns)
     preparation = fit_preparation(master, [*features, SEX])
-    encoded, counts = encode_births(master, preparation, features), Observation()
-    distinct = observe_copies(dedupe_ignoring(encoded, [BIRTH_ROW, *IDS], [BIRTH_ROW]), counts)
-    table = materialize(distinct, "encoded")
+    encode = partial(encode_births, preparation=preparation, features=features)
+    # Year, place and weight, as they will be filled, tell most births apart before any is encoded.
+    fills = preparation.only([name for name in CONTEXT if name in master.columns]).number_fills
+    screen = [YEAR, *(F.coalesce(name, F.lit(fill)) for name, fill in fills.items())]
+    distinct = dedupe_stored(master, [BIRTH_ROW, *IDS], [BIRTH_ROW], screen, encode)
+    counts = Observation()
+    table = materialize(observe_copies(distinct, counts), "encoded")
     log_counts(log, "prepared births", counts)
     return Prepared(table, preparation)
 

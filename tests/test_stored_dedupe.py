@@ -3,9 +3,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from natalink.names import BIRTH_ROW, IDS, SEX, WEIGHT, YEAR
 from natalink.operators import dedupe
 from natalink.operators.dedupe import dedupe_ignoring, dedupe_stored
+from natalink.plans import training
 from natalink.plans.attrition import trace_births
 from natalink.sources.tables import SurveyTables
 from tests.support import frame
@@ -45,3 +48,23 @@ def test_rows_without_a_duplicate_are_not_compared(spark, compared):
 def test_tracing_births_compares_only_possible_duplicates_across_years(spark, odd, compared):
     trace_births(SurveyTables(spark, odd))
     assert len(compared) == 1
+
+
+def births(spark):
+    """A hundred births at one place, of which the last five repeat the first five."""
+    place = [f"1D AS {name}" for name in training.CONTEXT if name != WEIGHT]
+    ids = [f"id AS {name}" for name in (BIRTH_ROW, *IDS)]
+    answers = f"'2023' AS {YEAR}", f"2000 + 10 * (id % 95) AS {WEIGHT}", f"1 AS {SEX}", "3 AS rooms"
+    return spark.range(100).selectExpr(*ids, *place, *answers)
+
+
+def test_preparing_compares_only_births_of_equal_place_and_weight(spark, compared):
+    table = training.prepare_unsplit(births(spark)).table
+    assert sorted(row[BIRTH_ROW] for row in table.collect()) == list(range(95))
+    assert compared == [10]
+
+
+def test_births_that_become_equal_by_a_fill_are_duplicates(spark):
+    weight = F.expr(f"IF({BIRTH_ROW} = 0, NULL, 3000)")
+    table = training.prepare_unsplit(births(spark).withColumn(WEIGHT, weight)).table
+    assert [row[BIRTH_ROW] for row in table.collect()] == [0]
