@@ -23,13 +23,7 @@ from natalink.names import (
     YEAR,
 )
 from natalink.operators.columns import columns_except, matching, text_columns
-from natalink.operators.dedupe import (
-    COPIES,
-    dedupe_ignoring,
-    dedupe_stored,
-    log_counts,
-    observe_copies,
-)
+from natalink.operators.dedupe import COPIES, dedupe_stored, log_counts, observe_copies
 from natalink.operators.packing import pack, packed_columns, value_column, value_names
 from natalink.operators.preparation import Preparation
 from natalink.operators.sampling import FOLDS, SEED, TEST_SHARE, stratified_folds, stratified_split
@@ -157,8 +151,9 @@ def prepare_fitted_on_train(
     features = feature_names(master, patterns)
     weighed = with_label(master).where(F.col(LABEL).isNotNull())
     plain = [*BIRTH_IDENTITY, *CONTEXT, LABEL, *text_columns(master, features)]
-    known = pack(weighed, plain, "numbers", drop=set(value_names(master)) - set(features))
-    distinct = dedupe_ignoring(known, [BIRTH_ROW, *IDS], [BIRTH_ROW]).drop(COPIES)
+    known = partial(pack, keep=plain, into="numbers", drop=set(value_names(master)) - set(features))
+    screen = [name for name in (YEAR, *CONTEXT) if name in master.columns]
+    distinct = dedupe_stored(weighed, [BIRTH_ROW, *IDS], [BIRTH_ROW], screen, known).drop(COPIES)
     keys = columns_except(distinct, [BIRTH_ROW, *IDS])
     distinct = materialize(distinct, "weighed")
     drawn = stratified_split(distinct, [YEAR, LABEL], keys, test_share, seed)

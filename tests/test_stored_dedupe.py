@@ -68,3 +68,9 @@ def test_births_that_become_equal_by_a_fill_are_duplicates(spark):
     weight = F.expr(f"IF({BIRTH_ROW} = 0, NULL, 3000)")
     table = training.prepare_unsplit(births(spark).withColumn(WEIGHT, weight)).table
     assert [row[BIRTH_ROW] for row in table.collect()] == [0]
+
+
+def test_the_leak_free_table_compares_only_births_of_equal_place_and_weight(spark, compared):
+    table = training.prepare_fitted_on_train(births(spark)).table
+    assert sorted(row[BIRTH_ROW] for row in table.collect()) == list(range(95))
+    assert compared == [10]
