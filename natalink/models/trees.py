@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from natalink.runtime.matrices import stretches
+
 NO_CUT = 255
 # Comparing so many whole columns of bytes costs about as much as looking up one bin per row.
 COMPARISONS_PER_LOOKUP = 12
@@ -56,13 +58,21 @@ class Trees(NamedTuple):
         splits = np.flatnonzero(self.cut[tree, 1 : 1 << level] != NO_CUT) + 1
         if len(splits) > COMPARISONS_PER_LOOKUP * level:
             return self.between(tree, tree + 1).route(bins, 0, np.arange(bins.shape[1]), level)
-        # A row waits at the leftmost place below its node.
-        place = np.zeros(bins.shape[1], np.min_scalar_type((1 << level) - 1))
+        # Sets of rows take one bit per row. A row waits at the leftmost place below its node.
+        turns = np.zeros((level, (bins.shape[1] + 7) // 8), np.uint8)
+        waiting = {0: np.full(turns.shape[1], 255, np.uint8)}
         for node in splits.tolist():
             below = level - node.bit_length()
-            goes_right = bins[self.feature[tree, node]] > self.cut[tree, node]
-            goes_right &= place == (2 * node << below) - (1 << level)
-            place += goes_right.view(np.uint8) * place.dtype.type(1 << below)
+            if (leftmost := (2 * node << below) - (1 << level)) in waiting:
+                goes_right = np.packbits(bins[self.feature[tree, node]] > self.cut[tree, node])
+                goes_right &= waiting[leftmost]
+                waiting[leftmost] ^= goes_right
+                waiting[leftmost + (1 << below)] = goes_right
+                turns[below] |= goes_right
+        place = np.zeros(bins.shape[1], np.min_scalar_type((1 << level) - 1))
+        for turn in turns[::-1]:
+            place += place
+            place += np.unpackbits(turn, count=len(place))
         return place
 
     def leaves(self, bins: np.ndarray, tree: int) -> np.ndarray:
@@ -70,9 +80,11 @@ class Trees(NamedTuple):
 
     def add_to(self, total: np.ndarray | float, bins: np.ndarray) -> np.ndarray:
         """Add the trees' values one by one, so that a row's sum never depends on other rows."""
-        total = np.broadcast_to(total, bins.shape[1])
-        for tree in range(self.size):
-            total = total + self.value[tree].take(self.leaves(bins, tree))
+        total = np.full(bins.shape[1], total, float)
+        for tree, values in enumerate(self.value):
+            leaves = self.places(bins, tree, self.depth)
+            for rows in stretches(len(total)):
+                total[rows] += values.take(leaves[rows], mode="clip")
         return total
 
     def node_means(self, leaf_rows: np.ndarray) -> np.ndarray:

@@ -9,6 +9,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
+# The intermediate arrays of so many rows stay in the processor's cache.
+ROWS_PER_STRETCH = 1 << 14
+
+
+def stretches(rows: int) -> Iterator[slice]:
+    """Consecutive slices that cover all rows."""
+    return (slice(start, start + ROWS_PER_STRETCH) for start in range(0, rows, ROWS_PER_STRETCH))
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists, as one row per list."""
