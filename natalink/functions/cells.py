@@ -1,9 +1,9 @@
 """Read raw text cells as cleaned text, integers or decimals.
 
-A cell is matched against a pattern before it is cast, so a bad one never costs an exception. The
-cells of a record are read in one loop, as an array: that runs several times faster than the code
-that Spark generates for a separate expression per column. Expressions are built as SQL text,
-which is far cheaper to send to the JVM than a tree of ``Column`` calls.
+A cell is checked before it is cast, so a bad one never costs an exception. Most cells are bare
+digits, a blank or an id padded with blanks; only the others are matched against a pattern.
+Expressions are built as SQL text, which is far cheaper to send to the JVM than a tree of ``Column``
+calls.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ MISSING_TOKENS = (
 PADDING = r"\p{IsWhite_Space}*+"
 _TOKENS = "|".join(map(re.escape, MISSING_TOKENS))
 _TEXT = rf"(?s)^{PADDING}(?!(?:{_TOKENS}){PADDING}\z)(.*\P{{IsWhite_Space}})"
-_PADDED_ID = r"^[ 0-9]*[0-9]\z"
-_PLAIN_INTEGER = r"^[0-9]{1,15}\z"
+_DIGITS = "'0123456789'"
 _INTEGER = rf"^{PADDING}([+-]?[0-9]{{1,15}})(?:\.0*+)?{PADDING}\z"
 _MANTISSA = r"[+-]?(?:[0-9]{1,15}(?:\.[0-9]*+)?|\.[0-9]++)"
 _DECIMAL = rf"^{PADDING}({_MANTISSA}(?:[eE][+-]?[0-9]{{1,2}})?){PADDING}\z"
@@ -51,28 +50,37 @@ def literal_sql(value: str | int | float) -> str:
     return f"double('{value!r}')" if isinstance(value, float) else f"{value}L"
 
 
-def _capture(pattern: str) -> str:
-    return f"get(regexp_extract_all(cell, r'{pattern}', 1), 0)"
+_PATTERNS = {Kind.TEXT: _TEXT, Kind.INTEGER: _INTEGER, Kind.DECIMAL: _DECIMAL}
 
 
-def _starts_with_digit(text: str) -> str:
-    return f"{text} >= '0' AND {text} < ':'"
+def _capture(cell: str, kind: Kind) -> str:
+    return f"get(regexp_extract_all({cell}, r'{_PATTERNS[kind]}', 1), 0)"
 
 
-# Most cells are bare digits or an id padded with blanks, and skip the full pattern.
-_IS_ID = f"cell RLIKE r'{_PADDED_ID}'"
-_IS_DIGITS = (
-    f"octet_length(cell) = 1 AND {_starts_with_digit('cell')} OR cell RLIKE r'{_PLAIN_INTEGER}'"
-)
-_READERS = {
-    Kind.TEXT: f"IF({_IS_ID}, ltrim(cell), {_capture(_TEXT)})",
-    Kind.INTEGER: f"CAST(IF({_IS_DIGITS}, cell, {_capture(_INTEGER)}) AS BIGINT)",
+def _is_digits(cell: str) -> str:
+    return f"{cell} >= '0' AND octet_length({cell}) <= 15 AND btrim({cell}, {_DIGITS}) = ''"
+
+
+def _is_id(cell: str) -> str:
+    """Text that starts and ends with a digit is neither padded nor a spelling of "no value"."""
+    starts = f"ltrim({cell}) >= '0' AND ltrim({cell}) < ':'"
+    return f"{starts} AND contains({_DIGITS}, substring({cell}, -1)) AND is_valid_utf8({cell})"
+
+
+def _reader(cell: str, kind: Kind, captured: str) -> str:
+    """``captured`` is SQL for what the kind's pattern finds in an untidy cell."""
+    tidy = f"{_is_digits(cell)} THEN {cell}"
+    if kind is Kind.TEXT:
+        tidy = f"{_is_id(cell)} THEN ltrim({cell})"
+    value = f"CAST(CASE WHEN {tidy} WHEN {cell} <> ' ' THEN {captured} END AS {kind.value})"
     # Adding zero turns -0.0 into 0.0.
-    Kind.DECIMAL: f"CAST(IF({_IS_DIGITS}, cell, {_capture(_DECIMAL)}) AS DOUBLE) + 0D",
-}
+    return f"{value} + 0D" if kind is Kind.DECIMAL else value
+
+
+_READERS = {kind: _reader("cell", kind, _capture("cell", kind)) for kind in Kind}
 CELL_CLASSES = ("missing", "integer", "decimal", "text")
 _CLASS = f"""CASE
-    WHEN {_IS_DIGITS} OR cell RLIKE r'{_INTEGER}' THEN {CELL_CLASSES.index("integer")}
+    WHEN {_is_digits("cell")} OR cell RLIKE r'{_INTEGER}' THEN {CELL_CLASSES.index("integer")}
     WHEN cell IS NULL OR cell NOT RLIKE r'{_TEXT}' THEN {CELL_CLASSES.index("missing")}
     WHEN cell RLIKE r'{_DECIMAL}' THEN {CELL_CLASSES.index("decimal")}
     ELSE {CELL_CLASSES.index("text")}
@@ -83,14 +91,18 @@ def _for_each_cell(columns: Iterable[str], expression: str) -> str:
     return f"transform(array({', '.join(map(quoted, columns))}), cell -> {expression})"
 
 
-def read_cells_sql(columns: Iterable[str], kind: Kind) -> str:
-    """SQL for an array with :func:`read_cell` of each column."""
-    return _for_each_cell(columns, _READERS[kind])
-
-
 def read_key_sql(column: str, kind: Kind) -> str:
     """:func:`read_cell` as SQL without a loop, so that a filter on it is compiled into the scan."""
-    return re.sub(r"\bcell\b", lambda _: quoted(column), _READERS[kind])
+    return _reader(quoted(column), kind, _capture(quoted(column), kind))
+
+
+def read_answer_sql(column: str, kind: Kind) -> str:
+    """:func:`read_cell` as SQL for one of many columns; only an untidy cell is interpreted.
+
+    The lambda around the pattern makes Spark generate a small method per column. Without it, all
+    columns share one method with their stage, which is too large for the JVM to compile.
+    """
+    return _reader(quoted(column), kind, f"{_for_each_cell([column], _capture('cell', kind))}[0]")
 
 
 def read_list_sql(cells: str, kind: Kind) -> str:
@@ -106,7 +118,7 @@ def spell_list_sql(cells: str, kinds: str) -> str:
 
 def read_cell(column: str, kind: Kind) -> Column:
     """The cell without outer white space, as ``kind``; null if it is missing or unreadable."""
-    return F.expr(f"{read_cells_sql([column], kind)}[0]")
+    return F.expr(read_answer_sql(column, kind))
 
 
 def any_unreadable(columns: Iterable[str], kind: Kind) -> Column:

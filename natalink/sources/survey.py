@@ -6,14 +6,13 @@ import copy
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from natalink.functions.cells import read_cells_sql, read_key_sql
+from natalink.functions.cells import read_answer_sql, read_key_sql
 from natalink.names import IDS, ROW, YEAR
 from natalink.operators.bounded import local_frame
 from natalink.operators.columns import union_all
@@ -29,23 +28,16 @@ class SurveyFileError(Exception):
 
 
 def read_fields(cells: DataFrame, fields: Iterable[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """Clean, type and rename raw cells; the ``keep`` columns pass unchanged."""
-    arrays: dict[str, list[Field]] = defaultdict(list)
-    keys, named = [], []
-    for field in fields:
-        if field.name in IDS:
-            # A key is read by itself, so that a join's filter on it does not read the answers too.
-            keys.append(f"{read_key_sql(field.raw, field.kind)} AS _{field.name}")
-            named.append(f"_{field.name} AS {field.name}")
-        else:
-            array = f"_{field.kind.value}"
-            named.append(f"{array}[{len(arrays[array])}] AS {field.name}")
-            arrays[array].append(field)
-    read = (
-        f"{read_cells_sql((field.raw for field in group), group[0].kind)} AS {array}"
-        for array, group in arrays.items()
-    )
-    return cells.selectExpr(*keep, *keys, *read).selectExpr(*keep, *named)
+    """Clean, type and rename raw cells; the ``keep`` columns pass unchanged.
+
+    Each cell is read by itself, so a filter or a job pays only for the cells that it uses.
+    """
+
+    def read(field: Field) -> str:
+        reader = read_key_sql if field.name in IDS else read_answer_sql
+        return f"{reader(field.raw, field.kind)} AS {field.name}"
+
+    return cells.selectExpr(*keep, *map(read, fields))
 
 
 class Survey(ABC):
