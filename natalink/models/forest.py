@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from natalink.models.blocks import Block, ClassSizes, TrainingSet, bin_counts
 from natalink.models.fitted import TreeModel
 from natalink.models.trees import SplitRule, Trees
+from natalink.runtime.matrices import stretches
 
 TREES_PER_GROVE = 20
 
@@ -135,17 +136,23 @@ class _Growth:
         """Negatives and positives, side by side, for every bin of every candidate feature."""
         cohort, trees = self.cohorts[block.cohort], grove.trees
         samples = balanced_rows(block, cohort.sizes, trees.size, [self.seed, 0, *key])
-        rows, tree = np.concatenate(samples), np.repeat(range(trees.size), list(map(len, samples)))
-        place = tree * grove.is_open.shape[1] + trees.route(block.bins, tree, rows, trees.depth)
-        in_open_node = grove.is_open.take(place)
-        rows, node = rows[in_open_node], (np.cumsum(grove.is_open) - 1)[place[in_open_node]]
-        labels, counts = block.labels[rows], []
-        for features in grove.candidates.astype(np.intp):
-            widths = 2 * cohort.bins[features]
-            bins = block.bins.take((features * len(block.labels)).take(node) + rows)
-            cells = (np.cumsum(widths) - widths).take(node) + 2 * bins.astype(np.intp) + labels
-            counts.append(np.bincount(cells, minlength=widths.sum()))
-        return _compact(np.concatenate(counts))
+        # In ascending order, rows find their bins in memory that their neighbours have fetched.
+        drawn = np.concatenate([np.sort(sample.astype(np.int32)) for sample in samples])
+        owners = np.repeat(range(trees.size), list(map(len, samples)))
+        widths, nodes = 2 * cohort.bins[grove.candidates], np.cumsum(grove.is_open) - 1
+        first_cells = np.cumsum(widths).reshape(widths.shape) - widths
+        column_starts = grove.candidates.astype(np.intp) * len(block.labels)
+        counts = np.zeros(widths.sum(), np.uint32)
+        for part in stretches(len(drawn)):
+            rows, tree = drawn[part].astype(np.intp), owners[part]
+            place = tree * grove.is_open.shape[1] + trees.route(block.bins, tree, rows, trees.depth)
+            in_open_node = grove.is_open.take(place)
+            rows, node = rows[in_open_node], nodes.take(place[in_open_node])
+            labels = block.labels.take(rows).astype(np.uint16)
+            for starts, firsts in zip(column_starts, first_cells):
+                bins = block.bins.take(starts.take(node) + rows)
+                np.add.at(counts, firsts.take(node) + (labels + bins + bins), np.uint32(1))
+        return _compact(counts)
 
     def deepen(self, key: tuple, grove: _Grove, counts: np.ndarray | None = None) -> _Grove:
         """Add a level, with a split at every open node that gains from one."""
