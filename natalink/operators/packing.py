@@ -71,20 +71,24 @@ def gather(df: DataFrame, names: Sequence[str]) -> Column:
     """An ``array<double>`` of the named values, whether they are columns or packed members."""
     require_values(df, names)
     values = _values(df)
-    plain = [name for name in names if values[name].place is None]
-    parts = [f"CAST(array({', '.join(values[n].sql('DOUBLE') for n in plain)}) AS ARRAY<DOUBLE>)"]
-    order = list(plain)
-    for column, members in packed_columns(df).items():
-        if not set(members).isdisjoint(names):
-            # An outer join leaves a whole array null.
-            parts.append(f"coalesce({quoted(column)}, array_repeat(double(NULL), {len(members)}))")
-            order += members
-    joined = f"concat({', '.join(parts)})" if parts[1:] else parts[0]
-    if order == list(names):
-        return F.expr(joined)
-    members = ", ".join(f"joined[{order.index(name)}]" for name in names)
-    # The lambda keeps this long expression out of the code that is generated for its stage.
-    return F.expr(f"transform(array({joined}), joined -> array({members}))[0]")
+    members = [values[name].sql("DOUBLE") for name in names]
+    if all(values[name].place is None for name in names):
+        return F.expr(f"CAST(array({', '.join(members)}) AS ARRAY<DOUBLE>)")
+    column = values[names[0]].column
+    if packed_columns(df).get(column) == list(names):
+        # An outer join leaves a whole array null.
+        return F.expr(f"coalesce({quoted(column)}, array_repeat(double(NULL), {len(names)}))")
+    return F.expr(_long_array(members))
+
+
+def _long_array(members: Sequence[str]) -> str:
+    """SQL for an array of many doubles, built by compiled code.
+
+    The lambda around the first member makes Spark generate several small methods. Without it, all
+    members share one method with their stage, which is too large for the JVM to compile.
+    """
+    first = [f"transform(array({member}), x -> x)[0]" for member in members[:1]]
+    return f"CAST(array({', '.join([*first, *members[1:]])}) AS ARRAY<DOUBLE>)"
 
 
 def packed(df: DataFrame, names: Sequence[str], into: str) -> Column:
@@ -117,9 +121,10 @@ def unpack(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
 
 def fill_packed(df: DataFrame, column: str, fills: dict[str, float]) -> Column:
     """The packed column with the nulls of some members replaced; those members become doubles."""
-    members = _members(df, column)
-    defaults = ", ".join(literal_sql(fills[n]) if n in fills else "NULL" for n, _ in members)
-    filled = f"zip_with({quoted(column)}, array({defaults}), (x, fill) -> coalesce(x, fill))"
+    members, array = _members(df, column), quoted(column)
+    defaults = (literal_sql(fills[name]) if name in fills else "NULL" for name, _ in members)
+    values = [f"coalesce({array}[{place}], {fill})" for place, fill in enumerate(defaults)]
+    filled = f"IF({array} IS NULL, NULL, {_long_array(values)})"
     types = [f"{name}:{'double' if name in fills else sql_type}" for name, sql_type in members]
     return F.expr(filled).alias(column, metadata={_MEMBERS: types})
 
