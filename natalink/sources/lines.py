@@ -20,6 +20,9 @@ from natalink.sources.layouts import LINE_LAYOUTS, Layout
 
 LINES_SCHEMA = "row_no bigint, anio string, source_file string, header string, line string"
 BYTE_ORDER_MARK = chr(0xFEFF)
+# The lines of a file with more or longer headers split their own.
+MAX_KNOWN_HEADERS = 64
+MAX_KNOWN_HEADER_BYTES = 1 << 14
 
 # Per file and header: where each of the file's fields stands, from 1, or 0 if it is absent.
 Places = Mapping[Layout, Mapping[str, Sequence[int]]]
@@ -69,6 +72,20 @@ def _header_names(layout: Layout) -> str:
     return _fields(respelled if characters else _HEADER)
 
 
+def find_places(lines: DataFrame, layout: Layout) -> Places | None:
+    """Resolve each distinct header of one file once; None if they are no fit for a small map."""
+    headers = lines.where(F.col("source_file") == layout.name).select("header").distinct()
+    is_plain = f"is_valid_utf8(header) AND octet_length(header) <= {MAX_KNOWN_HEADER_BYTES}"
+    found = (
+        headers.selectExpr("header", f"{_header_names(layout)} AS names")
+        .where("names IS NOT NULL")
+        .selectExpr(f"IF({is_plain}, header, NULL)", _places(_wanted(layout), "names"))
+        .take(MAX_KNOWN_HEADERS + 1)
+    )
+    places = dict(found)
+    return None if None in places or len(places) > MAX_KNOWN_HEADERS else {layout: places}
+
+
 def split_lines(lines: DataFrame, layout: Layout, known: Places | None = None) -> DataFrame:
     """The raw cells of one file's usable lines, found by header name.
 

@@ -12,7 +12,7 @@ from natalink.operators.bounded import collect_bounded
 from natalink.operators.columns import union_all
 from natalink.runtime.files import Files
 from natalink.sources.layouts import LINES_TABLE, PROVINCE_FIELDS, RECORD_TABLES, Layout
-from natalink.sources.lines import split_lines
+from natalink.sources.lines import Places, find_places, split_lines
 from natalink.sources.survey import Survey, SurveyFileError, read_fields
 
 
@@ -67,7 +67,7 @@ class SurveyTables(Survey):
             return self._no_cells(layout)
         table = self.table(layout.table)
         if layout.arrives_as_lines:
-            return split_lines(table, layout)
+            return split_lines(table, layout, self._places(table, layout))
         stored = table.columns
         if "source_file" in stored:
             table = table.where(F.col("source_file") == layout.name)
@@ -108,6 +108,13 @@ class SurveyTables(Survey):
     def codebook(self) -> DataFrame:
         return self.table("codebook").select("question", "code", "label")
 
+    def _places(self, lines: DataFrame, layout: Layout) -> Places | None:
+        """A stream may bring a new header at any time."""
+        if lines.isStreaming:
+            return None
+        years = None if self._years is None else tuple(self._years)
+        return self._open_once((layout.name, years), lambda: find_places(lines, layout))
+
     def _has_lines(self) -> bool:
         return self._files.exists(table_path(self.folder, LINES_TABLE))
 
