@@ -11,10 +11,13 @@ import math
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
+from operator import mul
 from typing import NamedTuple
 
 import numpy as np
 
+from natalink.runtime.matrices import pick
+
 # A joint table must fit the processor's cache, and be cheaper to fold than to fill.
 MAX_CODES = 64
 MAX_COMBINATIONS = 512
@@ -51,7 +54,7 @@ def histogram(
             sums.append(np.zeros(size, amounts.dtype))
             np.add.at(sums[-1], cells, amounts)
         if counts is not None:
-            np.add.at(counts[start : start + size], cells, counts.dtype.type(1))
+            counts[start : start + size] += np.bincount(cells, minlength=size)
         start += size
     return np.concatenate(sums) if sums[1:] else sums[0]
 
@@ -90,20 +93,27 @@ def tree_histograms(
 
 def _combine(divisions: Sequence[Division]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Runs of divisions, with each row's combination and each division's leaf per combination."""
-    group, combination, leaves = [], None, None
-    for division in divisions:
-        choices = division.leaves + 1
-        if group:
-            pairs = combination.astype(np.intp) * choices + division.leaf
-            occurs = np.bincount(pairs) > 0
-            if occurs.sum() <= min(MAX_COMBINATIONS, len(pairs) // ROWS_PER_COMBINATION):
-                earlier, leaf = np.divmod(np.flatnonzero(occurs), choices)
-                combination = (np.cumsum(occurs) - 1).astype(np.uint16).take(pairs)
-                group, leaves = [*group, division], np.vstack([leaves[:, earlier], leaf])
-                continue
-            yield group, combination, leaves
-        group, combination, leaves = [division], division.leaf, np.arange(choices)[None]
-    if group:
+    waiting = list(divisions)
+    while waiting:
+        group = [waiting.pop(0)]
+        combination, leaves = group[0].leaf, np.arange(group[0].leaves + 1)[None]
+        limit = min(MAX_COMBINATIONS, len(combination) // ROWS_PER_COMBINATION)
+        while waiting:
+            # Those that fit even if every combination occurs join in one step.
+            sizes = accumulate((one.leaves + 1 for one in waiting), mul)
+            joining = waiting[: max(sum(leaves.shape[1] * size <= limit for size in sizes), 1)]
+            shape = leaves.shape[1], *(one.leaves + 1 for one in joining)
+            joint = combination.astype(np.min_scalar_type(math.prod(shape)))
+            for one in joining:
+                joint *= one.leaves + 1
+                joint += one.leaf.astype(joint.dtype)
+            occurs = np.bincount(joint := joint.astype(np.intp)) > 0
+            if occurs.sum() > limit:
+                break
+            earlier, *own = np.unravel_index(np.flatnonzero(occurs), shape)
+            combination = pick((np.cumsum(occurs) - 1).astype(np.uint16), joint)
+            group, leaves = group + joining, np.vstack([leaves[:, earlier], *own])
+            del waiting[: len(joining)]
         yield group, combination, leaves
 
 

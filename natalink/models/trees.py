@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from natalink.runtime.matrices import stretches
+from natalink.runtime.matrices import pick, stretches
 
 NO_CUT = 255
 # Comparing so many whole columns of bytes costs about as much as looking up one bin per row.
@@ -50,7 +50,10 @@ class Trees(NamedTuple):
         node = np.ones(len(rows), np.intp)
         for _ in range(level):
             at = root + node
-            node = 2 * node + (bins.take(column_starts.take(at) + rows) > cuts.take(at))
+            wanted = pick(column_starts, at)
+            wanted += rows
+            node += node
+            node += pick(bins, wanted) > pick(cuts, at)
         return node - (1 << level)
 
     def places(self, bins: np.ndarray, tree: int, level: int) -> np.ndarray:

@@ -18,6 +18,11 @@ def stretches(rows: int) -> Iterator[slice]:
     return (slice(start, start + ROWS_PER_STRETCH) for start in range(0, rows, ROWS_PER_STRETCH))
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``take`` for places that are known to be valid, which is much quicker without its check."""
+    return values.take(places, mode="wrap")
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists, as one row per list."""
     if not len(lists):
