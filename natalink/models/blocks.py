@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 import threading
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from natalink.names import COHORT, EXAMPLE_COLUMNS, FEATURES, LABEL, ROW_ID
 from natalink.operators.running import running_totals_by_value
@@ -89,8 +91,15 @@ class ClassSizes(NamedTuple):
 
 def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For each feature and row, how many of the feature's edges lie below the value."""
-    columns = zip(edges, features.T, strict=True)
-    return np.array([np.searchsorted(own, values) for own, values in columns], np.uint8)
+    columns = zip(edges, np.ascontiguousarray(features.T), strict=True)
+    return np.array([_edges_below(own, values) for own, values in columns], np.uint8)
+
+
+def _edges_below(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Comparing a whole column with each edge is quicker than a search, but cannot place NaN."""
+    if np.isnan(values).any() or np.isnan(edges).any():
+        return np.searchsorted(edges, values)
+    return (edges[edges < np.inf, None] < values).view(np.uint8).sum(axis=0, dtype=np.uint8)
 
 
 def bin_counts(edges: np.ndarray) -> np.ndarray:
@@ -99,7 +108,10 @@ def bin_counts(edges: np.ndarray) -> np.ndarray:
 
 
 class TrainingSet:
-    """A table of examples whose cohorts are fitted together. Close it to release the cache."""
+    """A table of examples whose cohorts are fitted together. Close it to release the cache.
+
+    The ``cohort`` column may be an array, for rows that belong to several cohorts.
+    """
 
     def __init__(
         self, examples: DataFrame, cohorts: Sequence[int], n_features: int, max_bins: int = MAX_BINS
@@ -110,6 +122,10 @@ class TrainingSet:
         self.spark = examples.sparkSession
         self.cohorts = list(cohorts)
         self.n_features = n_features
+        self._rows = examples.select(*EXAMPLE_COLUMNS)
+        self._has_shared_rows = isinstance(examples.schema[COHORT].dataType, ArrayType)
+        if self._has_shared_rows:
+            examples = examples.withColumn(COHORT, F.explode(COHORT))
         self.examples = examples.where(F.col(COHORT).isin(self.cohorts)).select(*EXAMPLE_COLUMNS)
         counts = stratum_sizes(self.examples, [COHORT, LABEL])
         self.sizes = {c: ClassSizes(counts.get((c, 0), 0), counts.get((c, 1), 0)) for c in cohorts}
@@ -125,6 +141,12 @@ class TrainingSet:
         if self._binned:
             self._binned[1].unpersist()
 
+    def rows_of(self, cohorts: list[int]) -> DataFrame:
+        """The rows of some cohorts, a shared one only once; see :func:`cohort_rows`."""
+        if self._has_shared_rows:
+            return self._rows.where(F.arrays_overlap(COHORT, F.lit(cohorts)))
+        return self._rows.where(F.col(COHORT).isin(cohorts))
+
     @contextmanager
     def binned_like(self, data: TrainingSet) -> Iterator[RDD[Block]]:
         """These rows in the bins of ``data``, cached once for all who use them at the same time."""
@@ -160,7 +182,8 @@ class TrainingSet:
         """
         feature, bins = [COHORT, "place"], self.max_bins
         schema = f"{COHORT} int, place long, value double, rows long"
-        counted = self.examples.select(COHORT, FEATURES).mapInArrow(_count_values, schema)
+        rows = self.rows_of(self.cohorts).select(COHORT, FEATURES)
+        counted = rows.mapInArrow(partial(_count_values, wanted=self.cohorts), schema)
         counts = counted.groupBy(*feature, "value").agg(F.sum("rows").alias("rows"))
         counts = counts.withColumn("one", F.lit(1))
         ranked = running_totals_by_value(counts, feature, "value", ["rows", "one"])
@@ -177,14 +200,6 @@ class TrainingSet:
     def cached_blocks(self, edges: dict[int, np.ndarray]) -> RDD[Block]:
         """The rows, binned by the given edges before they are shuffled into blocks."""
 
-        def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for cohort, rows in _by_cohort(batches):
-                bins = np.ascontiguousarray(to_bins(as_matrix(rows[FEATURES]), edges[cohort]).T)
-                cells = pa.Array.from_buffers(
-                    pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)]
-                )
-                yield rows.drop_columns(FEATURES).append_column("bins", cells.cast(pa.binary()))
-
         def per_cohort(values: Iterable[int]) -> str:
             pairs = ", ".join(f"{cohort}, {value}" for cohort, value in zip(self.cohorts, values))
             return f"map({pairs})[{COHORT}]"
@@ -196,7 +211,8 @@ class TrainingSet:
         partition = F.expr(f"int({first} + block % {per_cohort(partitions)})")
 
         schema = f"{self.examples.drop(FEATURES).schema.toNullable().toDDL()}, bins binary"
-        rows = self.examples.mapInArrow(bin_rows, schema).select("*", block)
+        bin_rows = partial(_bin_rows, {cohort: edges[cohort] for cohort in self.cohorts})
+        rows = self.rows_of(self.cohorts).mapInArrow(bin_rows, schema).select("*", block)
         # Each block gets one extra first row, which tells it the sizes of the blocks before it.
         classes = {name: F.count_if(F.col(LABEL) == n) for n, name in enumerate(ClassSizes._fields)}
         sizes = self.examples.groupBy(COHORT, block).agg(*(c.alias(n) for n, c in classes.items()))
@@ -226,26 +242,52 @@ def _layout(rows: int, cores: int) -> tuple[int, int]:
     return blocks, max(at_once, math.ceil(blocks / BLOCKS_PER_PARTITION))
 
 
-def _by_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        cohorts = batch[COHORT].to_numpy()
-        yield from ((cohort, batch.filter(cohorts == cohort)) for cohort in np.unique(cohorts))
+def cohort_rows(
+    batch: pa.RecordBatch, wanted: Container[int] | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cohort of a batch, or each ``wanted`` one, with the positions of its rows."""
+    cohorts, rows = batch[COHORT], np.arange(len(batch))
+    if pa.types.is_list(cohorts.type):
+        cohorts, rows = cohorts.flatten(), np.repeat(rows, cohorts.value_lengths())
+    cohorts = cohorts.to_numpy()
+    for cohort in np.unique(cohorts):
+        if wanted is None or cohort in wanted:
+            yield cohort, rows[cohorts == cohort]
 
 
-def _feature_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+def _bin_rows(
+    edges: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        features, others = as_matrix(batch[FEATURES]), batch.select([ROW_ID, LABEL])
+        for cohort, rows in cohort_rows(batch, edges):
+            bins = np.ascontiguousarray(to_bins(features[rows], edges[cohort]).T)
+            cells = pa.Array.from_buffers(
+                pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)]
+            )
+            own = others.take(rows).add_column(0, COHORT, pa.array(np.full(len(rows), cohort)))
+            yield own.append_column("bins", cells.cast(pa.binary()))
+
+
+def _feature_columns(
+    batches: Iterator[pa.RecordBatch], wanted: Container[int] | None
+) -> Iterator[tuple[int, np.ndarray]]:
     """A cohort's features over many batches, with one row per feature."""
     waiting, rows = defaultdict(list), 0
-    for cohort, own in _by_cohort(batches):
-        waiting[cohort].append(as_matrix(own[FEATURES]).T.copy())
-        rows += len(own)
+    for batch in batches:
+        for cohort, own in cohort_rows(batch, wanted):
+            waiting[cohort].append(as_matrix(batch[FEATURES])[own].T.copy())
+            rows += len(own)
         if rows >= ROWS_PER_COUNT:
             yield from ((cohort, np.hstack(parts)) for cohort, parts in waiting.items())
             waiting, rows = defaultdict(list), 0
     yield from ((cohort, np.hstack(parts)) for cohort, parts in waiting.items())
 
 
-def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cohort, columns in _feature_columns(batches):
+def _count_values(
+    batches: Iterator[pa.RecordBatch], wanted: Container[int] | None = None
+) -> Iterator[pa.RecordBatch]:
+    for cohort, columns in _feature_columns(batches, wanted):
         values, counts = zip(*(np.unique(own, return_counts=True) for own in columns))
         places = np.repeat(np.arange(len(values)), list(map(len, values)))
         content = np.full(len(places), cohort), places, np.hstack(values), np.hstack(counts)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from natalink.models.blocks import ClassSizes, TrainingSet
+from natalink.models.blocks import ClassSizes, TrainingSet, cohort_rows
 from natalink.models.fitted import LinearModel, sigmoid
 from natalink.names import COHORT, FEATURES, LABEL
 from natalink.operators.profile import unit_variance_scale
@@ -59,10 +59,8 @@ def _sum_derivatives(data: TrainingSet, searches: dict[int, _Search]) -> dict[in
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            owner, labels = batch[COHORT].to_numpy(), batch[LABEL].to_numpy()
-            features = as_matrix(batch[FEATURES])
-            for cohort in np.unique(owner):
-                own = owner == cohort
+            features, labels = as_matrix(batch[FEATURES]), batch[LABEL].to_numpy()
+            for cohort, own in cohort_rows(batch, searches):
                 sums = searches[cohort].derivatives(features[own], labels[own])
                 totals[cohort] = totals.get(cohort, 0) + sums
         for cohort, sums in totals.items():
@@ -70,7 +68,7 @@ def _sum_derivatives(data: TrainingSet, searches: dict[int, _Search]) -> dict[in
             cohorts = np.full(len(sums), cohort)
             yield pa.record_batch({COHORT: cohorts, "place": places, "sum": sums})
 
-    rows = data.examples.where(F.col(COHORT).isin(list(searches))).select(COHORT, LABEL, FEATURES)
+    rows = data.rows_of(list(searches)).select(COHORT, LABEL, FEATURES)
     parts = rows.mapInArrow(per_partition, f"{COHORT} int, place long, sum double")
     totals = parts.groupBy(COHORT, "place").agg(F.sum("sum").alias("sum")).toArrow()
     ordered = totals.sort_by([(COHORT, "ascending"), ("place", "ascending")])["sum"].to_numpy()

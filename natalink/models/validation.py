@@ -21,9 +21,14 @@ MODEL = "modelo"
 ALL_FOLDS = 0
 
 
+def fitting_rows(folded: DataFrame, cohorts: Sequence[int]) -> DataFrame:
+    """Each row with its cohorts: ``f`` if it lies outside fold ``f``, and ``ALL_FOLDS`` always."""
+    return folded.withColumn(COHORT, F.array_remove(F.lit(list(cohorts)), F.col(FOLD)))
+
+
 def fitting_examples(folded: DataFrame, cohorts: Sequence[int]) -> DataFrame:
-    """Cohort ``f`` holds the rows outside fold ``f``; cohort ``ALL_FOLDS`` holds every row."""
-    return folded.withColumn(COHORT, F.explode(F.array_remove(F.lit(list(cohorts)), F.col(FOLD))))
+    """:func:`fitting_rows` with a copy of the row for each of its cohorts."""
+    return fitting_rows(folded, cohorts).withColumn(COHORT, F.explode(COHORT))
 
 
 def held_out_rows(folded: DataFrame, data: TrainingSet) -> TrainingSet:

@@ -21,6 +21,7 @@ from natalink.models.validation import (
     FOLD,
     MODEL,
     fitting_examples,
+    fitting_rows,
     held_out_rows,
     out_of_fold_scores,
 )
@@ -108,9 +109,10 @@ def train_and_select(
     """
     metrics.check_threshold_metric(threshold_metric)
     folded = deal_folds(prepared.train, seed=seed)
-    examples, resampling = fitting_examples(folded, [ALL_FOLDS, *EVERY_FOLD]), []
+    cohorts = [ALL_FOLDS, *EVERY_FOLD]
+    examples, resampling = fitting_rows(folded, cohorts), []
     if resample:
-        rebalanced = rebalance(examples, seed=seed)
+        rebalanced = rebalance(fitting_examples(folded, cohorts), seed=seed)
         examples, resampling = rebalanced.where("NOT removed"), _count_changes(folded, rebalanced)
 
     with TrainingSet(examples, EVERY_FOLD, _feature_count(folded)) as data:
@@ -156,7 +158,7 @@ def _feature_count(rows: DataFrame) -> int:
 
 
 def _outside_folds(folded: DataFrame, cohorts) -> TrainingSet:
-    return TrainingSet(fitting_examples(folded, cohorts), cohorts, _feature_count(folded))
+    return TrainingSet(fitting_rows(folded, cohorts), cohorts, _feature_count(folded))
 
 
 def _count_changes(folded: DataFrame, rebalanced: DataFrame) -> list:
