@@ -21,6 +21,7 @@ from natalink.models.blocks import Block, ClassSizes, TrainingSet, bin_counts
 from natalink.models.fitted import TreeModel, sigmoid
 from natalink.models.histograms import Division, histogram, tree_histograms
 from natalink.models.trees import NO_CUT, SplitRule, Trees
+from natalink.runtime.matrices import pick, stretches
 from natalink.runtime.scratch import shared_folder
 from natalink.runtime.session import prepare_worker_for_short_tasks
 
@@ -81,11 +82,12 @@ class _Loss(NamedTuple):
 
     def derivatives(self, log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Each row's gradient and Hessian, as one complex number so that one sum adds both."""
-        chance = sigmoid(log_odds)
-        weights = np.array([1.0, self.positive_weight]).take(labels.view(np.uint8))
-        both = np.empty(len(labels), complex)
-        np.multiply(weights, chance - labels, both.real)
-        np.multiply(weights * chance, 1 - chance, both.imag)
+        both, by_class = np.empty(len(labels), complex), np.array([1.0, self.positive_weight])
+        for rows in stretches(len(labels)):
+            chance = sigmoid(log_odds[rows])
+            weights = pick(by_class, labels[rows].view(np.uint8))
+            np.multiply(weights, chance - labels[rows], both.real[rows])
+            np.multiply(weights * chance, 1 - chance, both.imag[rows])
         return both
 
 
@@ -211,8 +213,14 @@ def sampled_rows(ids: np.ndarray, share: float, seed: int, tree: int) -> np.ndar
 
 def _is_sampled(ids: np.ndarray, share: float, seed: int, tree: int) -> np.ndarray:
     keys = np.random.default_rng([seed, 1, tree]).integers(2**64, size=3, dtype=np.uint64) | 1
-    draws = (ids ^ keys[0]) * keys[1]
-    return (draws ^ (draws >> 32)) * keys[2] >> 32 < round(share * 2**32)
+    is_sampled = np.empty(len(ids), bool)
+    for rows in stretches(len(ids)):
+        draws = ids[rows] ^ keys[0]
+        draws *= keys[1]
+        draws ^= draws >> 32
+        draws *= keys[2]
+        np.less(draws, round(share * 2**32) << 32, is_sampled[rows])
+    return is_sampled
 
 
 @dataclass(frozen=True)
@@ -246,8 +254,10 @@ class _Step:
     def _divide(self, block: Block, tree: int, level: int) -> Division:
         leaves, share = self._leaves_so_far(tree, level), self.settings.row_share
         left_out = np.min_scalar_type(len(leaves)).type(len(leaves))
-        leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level)).astype(left_out.dtype)
-        leaf = leaf_at.take(self.trees.places(block.bins, tree, level))
+        leaf = self.trees.places(block.bins, tree, level)
+        if len(leaves) < 1 << level:
+            leaf_at = np.searchsorted(leaves, np.arange(1 << level, 2 << level))
+            leaf = pick(leaf_at.astype(left_out.dtype), leaf)
         if share < 1:
             is_sampled = _is_sampled(block.ids, share, self.seed, self.first + tree)
             leaf = np.maximum(leaf, ~is_sampled * left_out)

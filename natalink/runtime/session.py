@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import io
+import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
@@ -23,6 +25,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
+# The freed memory that a worker keeps for its next task, and glibc's numbers for these settings.
+MAX_SPARE_BYTES, MAX_REUSED_ARRAY_BYTES = 128 << 20, 32 << 20
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -67,11 +73,16 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
 
 @cache
 def prepare_worker_for_short_tasks() -> None:
-    """Exempt what a Python worker has imported from its garbage collection after every task.
+    """Spare a Python worker the tidying up that would follow each pass of an iterative fit.
 
-    Walking the objects of pandas and Arrow takes longer than a pass of an iterative fit.
+    Collecting garbage among the objects of pandas and Arrow takes longer than such a pass. And
+    glibc would return the freed arrays to the system, only to fetch them again page by page.
     """
     gc.freeze()
+    if platform.libc_ver()[0] == "glibc":
+        mallopt = ctypes.CDLL(None).mallopt
+        mallopt(_M_MMAP_THRESHOLD, MAX_REUSED_ARRAY_BYTES)
+        mallopt(_M_TRIM_THRESHOLD, MAX_SPARE_BYTES)
 
 
 def ship_package(spark: SparkSession) -> None:
