@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from natalink.models.blocks import TrainingSet, to_bins
 from natalink.models.trees import Trees
-from natalink.runtime.matrices import as_matrix
+from natalink.runtime.matrices import as_lists, as_matrix
 from natalink.runtime.session import ship_package
 
+# Every split of every tree has a fixed cost, which a single Arrow batch has too few rows to repay.
+ROWS_PER_SCORING = 1 << 15
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
@@ -126,21 +129,49 @@ def model_from_bytes(content: bytes) -> Model:
 
 def score(spark: SparkSession, model: Model, features: Column | str) -> Column:
     """The model's probability for each row, in a batch or a stream."""
-    return score_by_cohort(spark, {0: model}, F.lit(0), features)
+    return scores_by_cohort(spark, [{0: model}], F.lit(0), features)[0]
 
 
-def score_by_cohort(
-    spark: SparkSession, models: Mapping[int, Model], cohort: Column | str, features: Column | str
+def scores_by_cohort(
+    spark: SparkSession,
+    fits: Sequence[Mapping[int, Model]],
+    cohort: Column | str,
+    features: Column | str,
 ) -> Column:
-    """For each row, the probability from the model of its cohort."""
+    """For each row, an array with the probability from each fit's model of its cohort."""
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(dict(models))
+    shared = spark.sparkContext.broadcast([dict(models) for models in fits])
 
-    @F.arrow_udf("double")
-    def probability(cohorts: pa.Array, lists: pa.Array) -> pa.Array:
-        owner, matrix, scores = cohorts.to_numpy(), as_matrix(lists), np.empty(len(lists))
-        for own in np.unique(owner):
-            scores[owner == own] = shared.value[own].probability(matrix[owner == own])
-        return pa.array(scores)
+    @F.arrow_udf("array<double>")
+    def probabilities(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _score_batches(shared.value, batches)
+
+    return probabilities(cohort, features)
 
-    return probability(cohort, features)
+
+def _score_batches(
+    fits: Sequence[Mapping[int, Model]], batches: Iterator[tuple[pa.Array, pa.Array]]
+) -> Iterator[pa.Array]:
+    for run in _runs(batches):
+        owner = np.concatenate([cohorts.to_numpy() for cohorts, _ in run])
+        matrix = np.vstack([as_matrix(lists) for _, lists in run])
+        scores = np.empty((len(owner), len(fits)))
+        for own in np.unique(owner):
+            rows = matrix[owner == own]
+            for place, models in enumerate(fits):
+                scores[owner == own, place] = models[own].probability(rows)
+        yield as_lists(scores.ravel(), np.full(len(owner), len(fits)))
+
+
+def _runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[list[tuple]]:
+    """Consecutive batches that have ``ROWS_PER_SCORING`` rows together, and the rest."""
+    run, rows = [], 0
+    for batch in batches:
+        if len(batch[0]):
+            run.append(batch)
+            rows += len(batch[0])
+        if rows >= ROWS_PER_SCORING:
+            yield run
+            run, rows = [], 0
+    if run:
+        yield run

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from natalink.models.blocks import TrainingSet
 from natalink.models.boosting import BoostedTrees
-from natalink.models.fitted import Learner, Model, score_by_cohort
+from natalink.models.fitted import Learner, Model, scores_by_cohort
 from natalink.models.stopping import boost_with_early_stopping
 from natalink.names import COHORT, FEATURES
 from natalink.operators.metrics import SCORE
@@ -52,10 +52,7 @@ def out_of_fold_scores(
         return learner.fit(data, seed)
 
     fitted = run_concurrently(data.spark, (partial(fit, learner) for learner in learners.values()))
-    scores = (
-        score_by_cohort(data.spark, models, FOLD, FEATURES).alias(name)
-        for name, models in zip(learners, fitted)
-    )
-    side_by_side = folded.select(FOLD, *keep, *scores)
-    scored = side_by_side.unpivot([FOLD, *keep], list(learners), MODEL, SCORE)
+    scores = scores_by_cohort(data.spark, fitted, FOLD, FEATURES)
+    by_name = F.map_from_arrays(F.lit(list(learners)), scores)
+    scored = folded.select(FOLD, *keep, F.explode(by_name).alias(MODEL, SCORE))
     return scored.select(MODEL, FOLD, *keep, SCORE)
