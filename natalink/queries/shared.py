@@ -26,10 +26,16 @@ def stored_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(survey_master(SurveyTables(spark, data_dir)), "master")
 
 
+def stored_model(master: DataFrame, output: str | None = None) -> RiskModel:
+    """A model of the fitting year's master rows, as loaded from storage."""
+    path = output_path(master.sparkSession, output, "model")
+    fit_for_scoring(master.where(F.col(YEAR) == FITTING_YEAR)).save(path)
+    return RiskModel.load(master.sparkSession, path)
+
+
 def stored_model_and_new_births(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> tuple[RiskModel, DataFrame]:
     """A model of the fitting year as loaded from storage, and the scoring year's master rows."""
-    master, path = stored_master(spark, data_dir), output_path(spark, output, "model")
-    fit_for_scoring(master.where(F.col(YEAR) == FITTING_YEAR)).save(path)
-    return RiskModel.load(spark, path), master.where(F.col(YEAR) == SCORING_YEAR)
+    master = stored_master(spark, data_dir)
+    return stored_model(master, output), master.where(F.col(YEAR) == SCORING_YEAR)

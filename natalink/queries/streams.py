@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from natalink.queries.shared import stored_model_and_new_births
+from natalink.names import YEAR
+from natalink.plans.master import survey_master
+from natalink.queries.shared import SCORING_YEAR, stored_model
 from natalink.runtime.scratch import scratch_path
 from natalink.sources.sinks import write_result
+from natalink.sources.tables import SurveyTables
 from natalink.streaming import jobs
 from natalink.streaming.endpoints import AppendedTable, arrivals, catch_up
 
@@ -38,7 +42,8 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new year's linked births, scored by the stored model as their files arrive."""
-    model, new_births = stored_model_and_new_births(spark, data_dir)
-    inbox = scratch_path(spark, "new-births")
-    births = arrivals(spark, inbox, write_result(new_births, inbox).schema)
+    inbox = scratch_path(spark, "master")
+    master = write_result(survey_master(SurveyTables(spark, data_dir)), inbox)
+    model = stored_model(master)
+    births = arrivals(spark, inbox, master.schema).where(F.col(YEAR) == SCORING_YEAR)
     return catch_up(AppendedTable(model.score(births), scratch_path(spark, "scored")))
